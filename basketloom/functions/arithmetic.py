@@ -40,7 +40,8 @@ def exact_decimal(score: Column) -> Column:
 
 def decimal_sum(score: str, decimal: str) -> Column:
     """Sum scores by their ``exact_decimal``, so that 0.1 + 0.2 ties with 0.3; as doubles if one has none."""
-    return F.when(F.count(decimal) == F.count(score), F.sum(decimal).cast("double")).otherwise(F.sum(score))
+    exact = F.when(F.count(decimal) == F.count(score), F.try_sum(decimal))
+    return F.coalesce(exact.cast("double"), F.sum(score))
 
 
 def to_four_places(score: Column) -> Column:

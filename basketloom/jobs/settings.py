@@ -31,6 +31,7 @@ class Settings:
         vertical: Which of those templates to use.
         min_support: The share of training baskets that a frequent set must be in.
         min_count: The number of training baskets that it must be in as well.
+        min_transactions: In place of ``min_support``, that share as a number out of all cleaned orders.
         k: The length of the stored lists, and the k of Hit@k.
         trials: How many settings of the factor model to try.
     """
@@ -50,6 +51,7 @@ class Settings:
     train_percent: int = 80
     min_support: float = DEFAULT_THRESHOLD.min_support
     min_count: int = DEFAULT_THRESHOLD.min_count
+    min_transactions: int | None = None
     min_confidence: float = 0.0
     k: int = 5
     trials: int = 20
@@ -61,10 +63,10 @@ class Settings:
         if not (0 < self.train_percent <= 100 and 0 <= self.min_confidence <= 1):
             raise ValueError("train_percent must lie between 1 and 100, and min_confidence between 0 and 1")
 
-    @property
-    def threshold(self) -> Threshold:
-        """When a product set is frequent."""
-        return Threshold(self.min_support, self.min_count)
+    def threshold(self, n_orders: int) -> Threshold:
+        """When a product set is frequent, given the number of cleaned orders."""
+        share = self.min_support if self.min_transactions is None else self.min_transactions / max(n_orders, 1)
+        return Threshold(share, self.min_count)
 
     @property
     def volume(self) -> OrderVolume:

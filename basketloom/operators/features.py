@@ -25,7 +25,7 @@ def count_items(baskets: DataFrame, *by: str) -> DataFrame:
 
 def item_support(baskets: DataFrame) -> DataFrame:
     """``(product, basket_count, support)``: how many baskets hold each product, and what share of all."""
-    counts = with_total(count_items(baskets), "first_count", "n_baskets")
+    counts = with_total(checkpoint(count_items(baskets)), "first_count", "n_baskets")
     return counts.select("product", "basket_count", (F.col("basket_count") / F.col("n_baskets")).alias("support"))
 
 

@@ -40,8 +40,8 @@ class Threshold:
     min_count: int = 1
 
     def __post_init__(self):
-        if not 0 <= self.min_support <= 1 or self.min_count < 1:
-            raise ValueError("min_support must lie between 0 and 1, and min_count must be at least 1")
+        if self.min_support < 0 or self.min_count < 1:
+            raise ValueError("min_support must not be negative, and min_count must be at least 1")
 
     def baskets_needed(self, n_baskets: Column) -> Column:
         """The least count of a frequent set among this many baskets."""
@@ -86,14 +86,12 @@ def approx_frequent_itemsets(
         raise ValueError("sampling needs a threshold with a min_support")
     sample_size = math.ceil(1200 / threshold.min_support)
     share = min(1.0, sample_size / max(baskets.count(), 1))
-    sample = baskets if share == 1 else baskets.where(draw_uniform(row_key, F.lit(seed)) < share)
+    if share < 1:
+        # Kept, so that the passes over the sample do not scan the whole table again.
+        sample = baskets.where(draw_uniform(row_key, F.lit(seed)) < share)
+        baskets = checkpoint(sample.select(BASKET).hint("rebalance"))
     scaled = Threshold(threshold.min_support, max(1, math.floor(threshold.min_count * share)))
-    return frequent_itemsets(_compact(sample, share), scaled).select("items", "support")
-
-
-def _compact(sample: DataFrame, share: float) -> DataFrame:
-    """Keep a true sample, so that the passes over it do not scan the whole table again."""
-    return sample if share == 1 else checkpoint(sample.select(BASKET).hint("rebalance"))
+    return frequent_itemsets(baskets, scaled).select("items", "support")
 
 
 def _frequent_items(baskets: DataFrame, threshold: Threshold, by: Sequence[str]) -> DataFrame:

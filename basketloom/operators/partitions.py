@@ -21,7 +21,8 @@ def spread(rows: DataFrame) -> DataFrame:
     than to copy, and is returned as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return checkpoint(rows.repartition(cores)) if rows.rdd.getNumPartitions() <= cores else rows
+    is_narrow = rows.rdd.getNumPartitions() <= cores and len(rows.inputFiles()) < cores
+    return checkpoint(rows.repartition(cores)) if is_narrow else rows
 
 
 def ordered_slices(rows: DataFrame, *order: Column | str) -> DataFrame:

@@ -108,7 +108,7 @@ def sampled_user_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     lists = checkpoint(parse_lookup(shop.table("live_user_lists")).where(F.size("entries") > 0))
     cases = Lookup(lists.select("user_id"), "user_id").join(shop.answerable_cases.drop("cart"), "semi")
-    return user_evaluation.user_hit_rate(splitting.sample_holdout(cases, 2000), lists)
+    return user_evaluation.user_hit_rate(splitting.sample_holdout(cases, 2000), lists).fillna(0.0)
 
 
 def baseline_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,11 @@ def top_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.top_items(Shop(spark, data_dir).baskets)
 
 
+def user_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In how many orders each user bought each product."""
+    return ratings.user_item_counts(Shop(spark, data_dir).baskets)
+
+
 def implicit_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each user bought each product, and its share of all that they bought."""
     return ratings.implicit_ratings(Shop(spark, data_dir).baskets)
@@ -49,6 +54,11 @@ def approx_interaction_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.approx_interaction_stats(Shop(spark, data_dir).baskets)
 
 
+def primary_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's most visited store."""
+    return features.primary_store(Shop(spark, data_dir).table("raw_orders"))
+
+
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's most visited store and number of orders."""
     return features.user_profiles(Shop(spark, data_dir).table("raw_orders"))

@@ -17,6 +17,8 @@ SELECT user_id, product AS product_slug, count(*) AS item_order_count,
        count(*) / sum(count(*)) OVER (PARTITION BY user_id) AS proportion_of_orders
 FROM lines WHERE user_id IS NOT NULL GROUP BY user_id, product"""
 
+USER_ITEM_COUNTS = f"SELECT * EXCLUDE (proportion_of_orders) FROM ({IMPLICIT_RATINGS})"
+
 DENSE_IDS = f"""
 WITH {BASKETS}
 SELECT *, (row_number() OVER (PARTITION BY kind ORDER BY entity))::INT AS dense_id
@@ -37,4 +39,6 @@ SELECT count(DISTINCT user_id) AS n_users, count(DISTINCT product) AS n_items, c
        n_pairs / nullif(n_users * n_items, 0) AS density
 FROM (SELECT DISTINCT user_id, product FROM lines)"""
 
+PRIMARY_STORES = f"WITH {PROFILES} SELECT * EXCLUDE (total_orders) FROM profiles"
+
 USER_PROFILES = f"WITH {PROFILES} FROM profiles"

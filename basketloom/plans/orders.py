@@ -22,6 +22,22 @@ def prepare_till_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return workspace.tables.read("cleaned_orders")
 
 
+def drop_empty_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that hold a product, with their baskets as delivered."""
+    return cleaning.drop_empty_baskets(Shop(spark, data_dir).table("raw_orders"))
+
+
+def dedupe_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All orders, empty ones included, with each product listed once."""
+    return cleaning.dedupe_baskets(Shop(spark, data_dir).table("raw_orders"))
+
+
+def map_to_slugs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The till tickets in the catalog's terms, with nothing excluded."""
+    shop = Shop(spark, data_dir)
+    return cleaning.map_to_slugs(shop.table("till_orders"), shop.catalog)
+
+
 def exclude_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The till orders without their checkout extras, as a merchant who has no catalog would clean them."""
     return cleaning.exclude_items(Shop(spark, data_dir).table("till_orders"), CHECKOUT_EXTRAS)

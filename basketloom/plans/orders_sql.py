@@ -1,10 +1,17 @@
 """The results of ``orders``, stated in DuckDB SQL."""
 
-from basketloom.plans.shop_sql import BASKETS, CHECKOUT_EXTRAS, TILL_BASKETS, distinct_products
+from basketloom.plans.shop_sql import BASKETS, CHECKOUT_EXTRAS, distinct_products, till_baskets
 
 CLEANED_ORDERS = f"WITH {BASKETS} SELECT * EXCLUDE (basket), basket AS order_product_list FROM baskets"
 
-CLEANED_TILL_ORDERS = f"WITH {TILL_BASKETS} SELECT * EXCLUDE (basket), basket AS order_product_list FROM till_baskets"
+CLEANED_TILL_ORDERS = f"""
+WITH {till_baskets()} SELECT * EXCLUDE (basket), basket AS order_product_list FROM till_baskets"""
+
+NON_EMPTY_ORDERS = "FROM raw_orders WHERE list_count(products) > 0"
+
+ORDERS_WITHOUT_REPEATS = f"SELECT * REPLACE ({distinct_products('products')} AS products) FROM raw_orders"
+
+TILL_ORDERS_AS_SLUGS = f"WITH {till_baskets('true')} SELECT * EXCLUDE (basket), basket AS products FROM till_baskets"
 
 TILL_ORDERS_WITHOUT_EXTRAS = f"""
 FROM (

@@ -61,11 +61,20 @@ def recommend_for_carts_by_lift(spark: SparkSession, data_dir: str) -> DataFrame
     return cart_scoring.recommend_for_carts(shop.carts, shop.rules, metric="lift")
 
 
+def match_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rule that applies to each cart, and how many products the two share."""
+    return _scored_matches(Shop(spark, data_dir)).select("request_id", "antecedent", "consequent", "shared")
+
+
+def score_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The score of every such match, the losing rules included."""
+    scored = _scored_matches(Shop(spark, data_dir))
+    return scored.select("request_id", "antecedent", "consequent", "match_score", "rule_score")
+
+
 def best_rule_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every candidate of every cart: how many rules match, which one wins and how its score is made up."""
-    shop = Shop(spark, data_dir)
-    scored = cart_scoring.score_rules(cart_scoring.match_rules(shop.carts, shop.rules))
-    return cart_scoring.best_rule_per_item(scored, "request_id")
+    return cart_scoring.best_rule_per_item(_scored_matches(Shop(spark, data_dir)), "request_id")
 
 
 def predict_carts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,3 +88,7 @@ def complete_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An add-on bundle of up to three products for every cart."""
     shop = Shop(spark, data_dir)
     return cart_scoring.RuleIndex(shop.rules).complete(shop.carts)
+
+
+def _scored_matches(shop: Shop) -> DataFrame:
+    return cart_scoring.score_rules(cart_scoring.match_rules(shop.carts, shop.rules))

@@ -41,6 +41,13 @@ CART_OFFERS_BY_LIFT = f"""
 SELECT cart_key AS request_id, lift_rank AS rank, consequent, lift_score AS rule_score
 FROM offers WHERE lift_rank <= 5"""
 
+RULE_MATCHES = f"""
+{_SCORED_REQUESTS} SELECT cart_key AS request_id, antecedent, consequent, shared::INT AS shared FROM matches"""
+
+RULE_SCORES = f"""
+{_SCORED_REQUESTS}
+SELECT cart_key AS request_id, antecedent, consequent, match_score, by_confidence AS rule_score FROM matches"""
+
 WINNING_RULES = f"""
 {_SCORED_REQUESTS}
 SELECT cart_key AS request_id, consequent, count(*) OVER (PARTITION BY cart_key, consequent) AS matching_rules,

@@ -26,12 +26,15 @@ linked AS (
     FROM cases WHERE user_id IN (SELECT user_id FROM train) AND added IN (SELECT product FROM train_lines)
 )"""
 
-TILL_BASKETS = f"""
+
+def till_baskets(is_kept: str = f"product_name NOT IN {CHECKOUT_EXTRAS}") -> str:
+    """The till tickets with the names that meet a condition mapped to slugs."""
+    return f"""
 till_slugs AS (
     SELECT order_id, user_id, order_date, store_id, product_slug, min(place) AS place
     FROM (SELECT *, unnest(products) AS product_name, generate_subscripts(products, 1) AS place FROM till_orders)
     JOIN product_catalog USING (product_name)
-    WHERE product_name NOT IN {CHECKOUT_EXTRAS}
+    WHERE {is_kept}
     GROUP BY ALL
 ),
 till_baskets AS (
@@ -39,6 +42,7 @@ till_baskets AS (
     FROM till_slugs GROUP BY ALL
 )"""
 
+
 REQUEST_CARTS = f"""
 request_carts AS (
     SELECT DISTINCT request_id, cart AS sent_cart, {distinct_products("cart")} AS products FROM recommend_requests

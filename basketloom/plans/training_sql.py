@@ -4,15 +4,15 @@ from basketloom.plans.shop_sql import (
     IS_TRAINING,
     PRODUCT_OFFERS,
     STORED_ENTRIES,
-    TILL_BASKETS,
     TRAINING_RULES,
     mined_rules,
+    till_baskets,
 )
 
 PRODUCT_LOOKUP = f"WITH RECURSIVE {TRAINING_RULES}, {PRODUCT_OFFERS} FROM product_lookup"
 
 TILL_PRODUCT_LOOKUP = f"""
-WITH RECURSIVE {TILL_BASKETS}, {mined_rules(f"SELECT 0, basket FROM till_baskets WHERE {IS_TRAINING}")},
+WITH RECURSIVE {till_baskets()}, {mined_rules(f"SELECT 0, basket FROM till_baskets WHERE {IS_TRAINING}")},
 {PRODUCT_OFFERS} FROM product_lookup"""
 
 PUBLISHED_COUNTS = """

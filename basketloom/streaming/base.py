@@ -67,7 +67,12 @@ class StreamJob(ABC):
     def drain(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived, stop, and return the result."""
         self.start(stream, availableNow=True).awaitTermination()
-        return self.result()
+        try:
+            return self.result()
+        except FileNotFoundError:
+            # Nothing has ever arrived, so an empty batch ahead of the first creates the tables.
+            self.store(stream.sparkSession.createDataFrame([], self.transform(stream).schema), -1)
+            return self.result()
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         # Spark saves a batch's state only if the batch is computed, even when its write is skipped as a replay.

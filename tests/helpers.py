@@ -1,9 +1,12 @@
 """Compare results with DuckDB and with rows that a test spells out."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -25,6 +28,18 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in arrow.columns)), key=_sort_key)
 
 
+def vectors_of(table: DataFrame) -> dict[str, np.ndarray]:
+    """A table of a key and its features as a dictionary."""
+    return {key: np.array(features) for key, features in rows_of(table)}
+
+
+def plan_of(table: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        table.explain()
+    return text.getvalue()
+
+
 def assert_rows(actual: DataFrame | pa.Table, expected: list[tuple]) -> None:
     """The same rows in any order, with doubles equal to nine digits."""
     found, expected = rows_of(actual), sorted(expected, key=_sort_key)
@@ -47,5 +62,5 @@ def _same(left, right) -> bool:
     if isinstance(left, list | tuple) and isinstance(right, list | tuple):
         return len(left) == len(right) and all(map(_same, left, right))
     if isinstance(left, float) and right is not None:
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12)
+        return math.isnan(right) if math.isnan(left) else math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12)
     return left == right
