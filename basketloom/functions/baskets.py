@@ -18,6 +18,11 @@ def distinct_products(products: Column | str, without: Iterable[str] = ()) -> Co
     return F.array_except(products, F.array(F.lit(None).cast("string"), *map(F.lit, without)))
 
 
+def with_null(products: Column | str) -> Column:
+    """The list led by a null entry. When the list is exploded, that entry's row stands for the list as a whole."""
+    return F.concat(F.array(F.lit(None).cast("string")), products)
+
+
 def has_product(products: Column | str) -> Column:
     """Whether the list has a non-null entry; false for a null list."""
     return F.array_max(products).isNotNull()
@@ -28,6 +33,12 @@ def has_null_entry(products: Column | str) -> Column:
     return F.coalesce(F.exists(products, lambda entry: entry.isNull()), F.lit(False))
 
 
+def contains_all(products: Column | str, wanted: Column | str) -> Column:
+    """Whether all ``wanted`` products are in the list. The first one settles most rows without building a set."""
+    is_rest_there = (F.array_size(wanted) == 1) | (F.size(F.array_except(wanted, products)) == 0)
+    return (F.array_size(wanted) == 0) | (F.array_contains(products, F.get(wanted, 0)) & is_rest_there)
+
+
 def entry_count(entries: Column | str) -> Column:
     """The length of a list, 0 for a null one."""
     return F.coalesce(F.array_size(entries), F.lit(0))

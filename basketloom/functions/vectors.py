@@ -32,12 +32,6 @@ def chunks(length: int, numbers_per_row: int) -> Iterator[slice]:
     return (slice(start, start + step) for start in range(0, length, step))
 
 
-def run_starts(keys: pa.Array) -> np.ndarray:
-    """Where each run of equal keys begins."""
-    codes = keys.dictionary_encode().indices.to_numpy()
-    return np.flatnonzero(np.diff(codes, prepend=-1))
-
-
 def keep_best(found: Iterable[Matches], k: int) -> Matches:
     """Each user's ``k`` best of ``(user, product, score)`` triples, in order; ties go to the smaller product."""
     users, products, scores = map(np.concatenate, zip(*found))

@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.functions.arithmetic import exact_ratio
-from basketloom.functions.baskets import distinct_products, no_products, subset, subset_masks
+from basketloom.functions.baskets import contains_all, distinct_products, no_products, subset, subset_masks
+from basketloom.functions.binding import once
 from basketloom.operators.joins import Lookup
 from basketloom.operators.partitions import checkpoint
-from basketloom.operators.ranking import ranked_rows, top_per_group
+from basketloom.operators.product_offers import best_offers
+from basketloom.operators.ranking import ranked_rows
 from basketloom.operators.rules import COUNTS
 
 
@@ -54,26 +56,19 @@ class RuleIndex:
         keys = carts.drop("cart").columns
         lines = carts.withColumn("held", distinct_products("cart"))
         lines = lines.select("*", F.posexplode_outer("held").alias("position", "item"))
-        is_held = F.forall("also_needs", lambda product: F.array_contains("held", product))
+        is_triggered = contains_all("held", "also_needs")
         # Each product of the cart outside the trigger can knock one offer out of the head.
         head = F.slice("ranking", 1, k + F.size("held") - F.size("also_needs") - 1)
+        # The first line carries the cart, so that one without any trigger still comes out.
         is_first_line = F.coalesce("position", F.lit(0)) == 0
         gathered = (
             self._triggers.join(lines, "left")
-            .withColumn("head", F.when(is_held, head))
-            .where(is_first_line | F.col("head").isNotNull())
-            .select(*keys, "head", F.when(is_first_line, F.col("cart")).alias("cart"))
+            .where(is_first_line | is_triggered)
+            .select(*keys, F.when(is_triggered, head).alias("head"), F.when(is_first_line, F.col("cart")).alias("cart"))
             .groupBy(*keys)
-            .agg(F.first("cart", True).alias("cart"), F.sort_array(F.flatten(F.collect_list("head"))).alias("all"))
-            .withColumn("held", F.coalesce(distinct_products("cart"), no_products()))
+            .agg(F.first("cart", True).alias("cart"), F.flatten(F.collect_list("head")).alias("heads"))
         )
-
-        def offer(product: Column) -> Column:
-            best = F.element_at("all", F.array_position(F.col("all.consequent"), product).cast("int"))
-            return F.struct(product.alias("consequent"), (-best["negated"] / F.size("held")).alias("rule_score"))
-
-        products = F.slice(F.array_except("all.consequent", "held"), 1, k)
-        return gathered.select(*carts.columns, F.transform(products, offer).alias("offers"))
+        return gathered.select(*carts.columns, _best_offers("heads", "cart", k).alias("offers"))
 
     def recommend(self, carts: DataFrame, k: int = 5) -> DataFrame:
         """One row per cart and ``rank``, with ``consequent`` and ``rule_score``. An unmatched cart has none."""
@@ -97,14 +92,8 @@ def recommend_for_carts(carts: DataFrame, rules: DataFrame, k: int = 5, metric:
 
 def recommend_for_products(rules: DataFrame, k: int = 5, by: Sequence[str] = ()) -> DataFrame:
     """What a cart holding one product alone is offered: ``(product_slug, rank, consequent, rule_score)``."""
-    offers = (
-        _one_consequent_each(rules)
-        .withColumn("product_slug", F.explode("antecedent"))
-        .groupBy(*by, "product_slug", "consequent")
-        .agg(F.max(_strength(rules, "confidence", F.lit(1))).alias("rule_score"))
-    )
-    best = top_per_group(offers, [*by, "product_slug"], k, F.desc("rule_score"), "consequent")
-    return best.select(*by, "product_slug", "rank", "consequent", "rule_score")
+    scored = _one_consequent_each(rules).withColumn("rule_score", _strength(rules, "confidence", F.lit(1)))
+    return best_offers(scored.withColumn("product_slug", F.explode("antecedent")), k, by)
 
 
 def match_rules(carts: DataFrame, rules: DataFrame) -> DataFrame:
@@ -143,6 +132,23 @@ def best_rule_per_item(scored: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _best_offers(heads: str, cart: str, k: int) -> Column:
+    """The first ``k`` distinct products outside the cart among the sorted heads, each with its best score."""
+
+    def pick(given: Column) -> Column:
+        def offer(product: Column) -> Column:
+            negated = given["negated"][F.array_position(given["products"], product) - 1]
+            return F.struct(product.alias("consequent"), (-negated / F.size(given["held"])).alias("rule_score"))
+
+        return F.transform(F.slice(F.array_except(given["products"], given["held"]), 1, k), offer)
+
+    def unzip(ranked: Column) -> Column:
+        held = F.coalesce(distinct_products(cart), no_products())
+        return F.struct(ranked["consequent"].alias("products"), ranked["negated"].alias("negated"), held.alias("held"))
+
+    return once(once(F.sort_array(heads), unzip), pick)
+
+
 def _one_consequent_each(rules: DataFrame) -> DataFrame:
     """Offer each product of a bundle rule on its own."""
     is_bundle = dict(rules.dtypes)["consequent"].startswith("array")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from basketloom.functions.arithmetic import is_finite
 from basketloom.functions.hashing import draw_uniform
 from basketloom.operators.joins import Lookup
-from basketloom.operators.least_squares import alternate, solve_side
+from basketloom.operators.least_squares import alternate, solve_users
 from basketloom.operators.partitions import checkpoint
 from basketloom.operators.ratings import IdMaps, encode_ratings
 from basketloom.operators.vector_search import top_products
@@ -51,7 +51,7 @@ class FactorModel:
     def fold_in(self, ratings: DataFrame, regularisation: float = REGULARISATION) -> DataFrame:
         """Vectors for the users of ``implicit_ratings`` whom the model lacks, with the products held fixed."""
         strangers = _weighted(ratings).join(self.users.select("user_id"), "user_id", "anti")
-        return solve_side(strangers, "user_id", self.products, regularisation)
+        return solve_users(strangers, self.products, regularisation)
 
     def save(self, path: str) -> None:
         """Save the vectors, id maps and details as one new version of the model at ``path``."""

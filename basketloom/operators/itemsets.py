@@ -4,8 +4,8 @@ The baskets are scanned three times, however long the sets turn out to be:
 
 1. Count products.
 2. Count pairs of frequent products, and file each frequent pair under its rarer product.
-3. For each product of a basket, cut the basket down to that product's frequent partners. These *tails* are short
-   and repeat a lot, so equal ones collapse into one weighted row.
+3. For each product of a basket, cut the basket down to the partners filed under it. These *tails* are short and
+   repeat a lot, so equal ones collapse into one weighted row.
 
 Longer sets grow from the tails alone. Only counts are shuffled, and no task ever holds all the baskets of one
 product, store or month, which is what limits tree-based miners when there is a best seller.
@@ -30,6 +30,10 @@ from basketloom.operators.partitions import checkpoint, spread
 # All subsets of the tails are counted at once when that costs no more than a few single steps would.
 _LONGEST_LISTED_TAIL = 16
 _STEPS_WORTH_SKIPPING = 4
+# A frequent set of this size has over a trillion frequent subsets.
+_UNLISTABLE_SIZE = 40
+# A sample holds this many baskets of a set that lies on the threshold.
+_SAMPLED_OCCURRENCES = 1200
 
 
 @dataclass(frozen=True)
@@ -59,18 +63,15 @@ def frequent_itemsets(
     With ``by``, each group of baskets is mined on its own, all in the same passes. Group keys must not be null.
     """
     baskets = spread(baskets.select(*by, BASKET))
-    items = _frequent_items(baskets, threshold, by)
-    group = [*by, "n_baskets", "needed"]
-    pairs = _frequent_pairs(baskets, items, by)
-    tails = baskets.select(*by, each_product().alias("item"), F.col(BASKET).alias("tail"))
-    tails = tails.select(*by, F.array("item").alias("prefix"), "tail", F.lit(1).alias("weight"))
-
-    levels = [items.select(*group, F.array("item").alias("items"), "freq")]
-    for found in _extend(tails, pairs, by):
-        levels.append(found.select(*group, F.sort_array(F.concat("prefix", "added")).alias("items"), "freq"))
+    items = frequent_items(baskets, threshold, by)
+    pairs = frequent_pairs(baskets, items, by)
+    pairs = pairs.withColumns({"prefix": F.array("rarer.item"), "added": F.array("commoner.item")})
+
+    levels = [items.select(*by, F.array("item").alias("items"), "freq", "n_baskets")]
+    for found in _extend(whole_tails(baskets, by), pairs, by):
+        levels.append(found.select(*by, F.sort_array(F.concat("prefix", "added")).alias("items"), "freq", "n_baskets"))
     itemsets = checkpoint(reduce(DataFrame.unionByName, levels).hint("rebalance"))
-    support = (F.col("freq") / F.col("n_baskets")).alias("support")
-    return itemsets.select(*by, "items", "freq", "n_baskets", support)
+    return itemsets.withColumn("support", F.col("freq") / F.col("n_baskets"))
 
 
 def approx_frequent_itemsets(
@@ -78,23 +79,22 @@ def approx_frequent_itemsets(
 ) -> DataFrame:
     """``(items, support)`` estimated from a sample whose size depends on the threshold, not on the table.
 
-    The sample is large enough that an estimate is off by more than a tenth of the support, or a quarter of the
-    threshold if that is more, only beyond five standard errors. ``row_key`` names a column that differs between
-    rows, also between copies of an order, which must be drawn independently.
+    It takes five standard errors for an estimate to be off by both a tenth of the support and a quarter of the
+    threshold. ``row_key`` names a column that differs between all rows, so that copies are drawn independently.
     """
     if threshold.min_support == 0:
         raise ValueError("sampling needs a threshold with a min_support")
-    sample_size = math.ceil(1200 / threshold.min_support)
-    share = min(1.0, sample_size / max(baskets.count(), 1))
+    share = _SAMPLED_OCCURRENCES / threshold.min_support / max(baskets.count(), 1)
     if share < 1:
         # Kept, so that the passes over the sample do not scan the whole table again.
         sample = baskets.where(draw_uniform(row_key, F.lit(seed)) < share)
         baskets = checkpoint(sample.select(BASKET).hint("rebalance"))
-    scaled = Threshold(threshold.min_support, max(1, math.floor(threshold.min_count * share)))
-    return frequent_itemsets(baskets, scaled).select("items", "support")
+        threshold = Threshold(threshold.min_support, max(1, math.floor(threshold.min_count * share)))
+    return frequent_itemsets(baskets, threshold).select("items", "support")
 
 
-def _frequent_items(baskets: DataFrame, threshold: Threshold, by: Sequence[str]) -> DataFrame:
+def frequent_items(baskets: DataFrame, threshold: Threshold, by: Sequence[str]) -> DataFrame:
+    """Each frequent ``item`` with its ``freq`` and a unique ``code``, and its group's ``n_baskets`` and ``needed``."""
     counts = with_total(checkpoint(count_items(baskets, *by)), "first_count", "n_baskets", by)
     items = counts.select(
         *by,
@@ -106,44 +106,78 @@ def _frequent_items(baskets: DataFrame, threshold: Threshold, by: Sequence[str])
     return checkpoint(items.where("freq >= needed").withColumn("code", F.monotonically_increasing_id()))
 
 
-def _frequent_pairs(baskets: DataFrame, items: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Frequent pairs, with the rarer product as ``prefix`` and the other as ``added``."""
-    codes = Lookup(items.select(*by, "item", "code", "needed"), *by, "item")
+def frequent_pairs(baskets: DataFrame, items: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each frequent pair with its ``freq``, and its ``rarer`` and ``commoner`` product as ``(freq, item)``.
+
+    Pairs are formed only inside one basket and counted on the spot. Their number depends on the threshold and not
+    on the table, because at most ``mean basket size / min_support`` products can be frequent.
+    """
+    codes = Lookup(items, *by, "item")
     firsts = codes.join(baskets.select(*by, BASKET, F.posexplode_outer(BASKET).alias("start", "item")))
-    seconds = firsts.select(*by, "start", F.col("code").alias("first"), F.posexplode(BASKET).alias("at", "item"))
-    counts = (
+    seconds = firsts.select(*by, "start", F.col("code").alias("first"), F.posexplode_outer(BASKET).alias("at", "item"))
+    members = (
         codes.join(seconds.where("at > start"))
         .groupBy(F.least("first", "code").alias("low"), F.greatest("first", "code").alias("high"), "needed")
-        .agg(F.count("*").alias("pair_freq"))
-        .where("pair_freq >= needed")
+        .count()
+        .where("count >= needed")
+        .select("low", "high", "count", F.explode(F.array("low", "high")).alias("code"))
     )
-    members = counts.select("low", "high", "pair_freq", F.explode(F.array("low", "high")).alias("code"))
-    rarity = F.struct("freq", "item")
+    product = F.struct("freq", "item")
     return checkpoint(
-        Lookup(items, "code")
+        codes.by("code")
         .join(members)
-        .groupBy("low", "high", "pair_freq", *by, "n_baskets", "needed")
-        .agg(F.array(F.min(rarity)["item"]).alias("prefix"), F.array(F.max(rarity)["item"]).alias("added"))
-        .select(*by, "n_baskets", "needed", "prefix", "added", F.col("pair_freq").alias("freq"))
+        .groupBy("low", "high", *by, "n_baskets", "needed")
+        .agg(F.max("count").alias("freq"), F.min(product).alias("rarer"), F.max(product).alias("commoner"))
+        .drop("low", "high")
+    )
+
+
+def whole_tails(baskets: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each basket as the uncut ``tail``, of ``weight`` 1, of every one-product ``prefix`` that it holds."""
+    lines = baskets.select(*by, each_product().alias("item"), F.col(BASKET).alias("tail"))
+    return lines.select(*by, F.array("item").alias("prefix"), "tail", F.lit(1).alias("weight"))
+
+
+def cut_tails(tails: DataFrame, partners: DataFrame, by: Sequence[str], min_size: int) -> DataFrame:
+    """Cut each tail to the ``partners`` of its prefix, in their order, and merge the equal ones.
+
+    The result has the other columns of the ``partners`` table, which must hold each prefix of a group once.
+    """
+    node = partners.drop("partners").columns
+    return checkpoint(
+        Lookup(checkpoint(partners), *by, "prefix")
+        .join(tails.select(*by, "prefix", "tail", "weight"))
+        .select(*node, "weight", pinned(F.array_intersect("partners", "tail")).alias("tail"))
+        .where(F.size("tail") >= min_size)
+        .groupBy(*node, "tail")
+        .agg(F.sum("weight").alias("weight"))
     )
 
 
 def _extend(tails: DataFrame, found: DataFrame, by: Sequence[str]) -> Iterator[DataFrame]:
     """Yield ``found``, the frequent one-product extensions of the tails' prefixes, and then all longer ones."""
-    node = [*by, "n_baskets", "needed", "prefix"]
+    node, size = [*by, "n_baskets", "needed", "prefix"], F.size("tail")
+    rarest_first = F.flatten(F.sort_array(F.collect_list(F.struct("freq", "added")))["added"]).alias("partners")
 
     def frequent(rows: DataFrame, added: Column) -> DataFrame:
-        counts = rows.groupBy(*node, added.alias("added")).agg(F.sum("weight").alias("freq"))
-        return counts.where("freq >= needed")
+        return rows.groupBy(*node, added.alias("added")).agg(F.sum("weight").alias("freq")).where("freq >= needed")
 
     while True:
         yield found
-        tails = _trim(tails, found, by)
-        size = F.size("tail")
-        longest, all_subsets, one_step = tails.agg(F.max(size), F.sum(2**size), F.sum(size**2)).first()
-        if longest is None:
+        tails = cut_tails(tails, found.groupBy(*node).agg(rarest_first).where("size(partners) > 1"), by, min_size=2)
+        shape = tails.agg(
+            F.max(size).alias("longest"),
+            F.max(F.when(F.expr("weight >= needed"), size).otherwise(0)).alias("longest_frequent"),
+            (F.sum(2**size) / F.sum(size**2)).alias("steps_to_list_all"),
+        ).first()
+        if shape.longest is None:
             return
-        if longest <= _LONGEST_LISTED_TAIL and all_subsets <= _STEPS_WORTH_SKIPPING * one_step:
+        if shape.longest_frequent >= _UNLISTABLE_SIZE:
+            raise ValueError(
+                f"a set of over {shape.longest_frequent} products is frequent, and so are all its subsets, "
+                "which are too many to list; raise the threshold or leave out repeated bulk orders"
+            )
+        if shape.longest <= _LONGEST_LISTED_TAIL and shape.steps_to_list_all <= _STEPS_WORTH_SKIPPING:
             subsets = tails.withColumn("mask", F.explode(subset_masks("tail"))).where(F.bit_count("mask") > 1)
             yield frequent(subsets, subset("tail", "mask"))
             return
@@ -151,18 +185,3 @@ def _extend(tails: DataFrame, found: DataFrame, by: Sequence[str]) -> Iterator[D
             {"prefix": F.concat("prefix", F.array("item")), "tail": F.slice("tail", F.col("at") + 2, size)}
         )
         found = checkpoint(frequent(tails.withColumn("item", F.explode("tail")), F.array("item")))
-
-
-def _trim(tails: DataFrame, found: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Cut each tail to the frequent partners of its prefix, rarest first, and merge the equal ones."""
-    node = [*by, "n_baskets", "needed", "prefix"]
-    rarest_first = F.flatten(F.sort_array(F.collect_list(F.struct("freq", "added")))["added"])
-    partners = checkpoint(found.groupBy(*node).agg(rarest_first.alias("partners")).where("size(partners) > 1"))
-    return checkpoint(
-        Lookup(partners, *by, "prefix")
-        .join(tails.select(*by, "prefix", "tail", "weight").where("size(tail) > 1"))
-        .select(*node, "weight", pinned(F.array_intersect("partners", "tail")).alias("tail"))
-        .where("size(tail) > 1")
-        .groupBy(*node, "tail")
-        .agg(F.sum("weight").alias("weight"))
-    )

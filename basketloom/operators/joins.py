@@ -1,11 +1,13 @@
 """Joins that stay balanced when one key holds much of a table."""
 
+from __future__ import annotations
+
 from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import ArrayType, DataType, NumericType, StructType
 
 from basketloom.operators.partitions import checkpoint
 
@@ -13,39 +15,26 @@ BROADCAST_LIMIT_SETTING = "spark.basketloom.broadcastBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
 
-def measure_bytes(rows: DataFrame) -> int:
-    """Scan the rows and add up about how much memory they take."""
-    fields = rows.schema.fields
-    width = F.lit(16 * len(fields))
-    for field in fields:
-        if not isinstance(field.dataType, NumericType):
-            width += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    return rows.agg(F.sum(width)).first()[0] or 0
-
-
-def broadcast_limit(rows: DataFrame) -> int:
-    """How many bytes the session of these rows allows in a broadcast."""
-    return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-
-
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows, as measured, are small enough to send to every executor."""
-    return measure_bytes(rows) <= broadcast_limit(rows)
+    """Scan the rows, and tell whether they take little enough memory to be sent to every executor."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+    measured = rows.agg(F.sum(_bytes_taken(F.struct(*rows.columns), rows.schema))).first()[0]
+    return (measured or 0) <= limit
 
 
 def hot_keys(rows: DataFrame, key: Column | str) -> DataFrame:
     """The keys that would fill more than half of a shuffle partition, and into how many ``parts`` to cut each.
 
-    There are fewer than two such keys per shuffle partition, so a numeric key is always safe to broadcast.
+    There are fewer than two such keys per shuffle partition, so they are always safe to broadcast.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = with_total(rows.groupBy(key).count(), "count", "total")
+    counts = with_total(checkpoint(rows.groupBy(key).count()), "count", "total")
     parts = F.ceil(F.col("count") * (2 * partitions) / F.col("total"))
     return F.broadcast(checkpoint(counts.withColumn("parts", parts).where("parts > 1").drop("count", "total")))
 
 
 def with_total(rows: DataFrame, value: str, name: str, by: Sequence[str] = ()) -> DataFrame:
-    """Add the sum of ``value`` over each group, or over all rows, without moving a group into one task."""
+    """Add the sum of ``value`` over each group, or over all rows. Reads the rows twice but gathers no group."""
     totals = rows.groupBy(*by).agg(F.sum(value).alias(name))
     return Lookup(totals, *by).join(rows) if by else rows.withColumn(name, totals.scalar())
 
@@ -53,8 +42,9 @@ def with_total(rows: DataFrame, value: str, name: str, by: Sequence[str] = ()) -
 class Lookup:
     """A keyed table to be joined to facts, whose keys may be very uneven.
 
-    The table is measured once. If it is small it is broadcast and the facts stay where they are. Otherwise both
-    sides are shuffled, with the facts of each hot key dealt over several tasks and its lookup rows copied to each.
+    The table is measured once. If it is small it is broadcast and the facts stay where they are. Otherwise the
+    facts' keys are counted and both sides are shuffled, with the facts of each hot key dealt over several tasks
+    and its lookup rows copied to each.
     """
 
     def __init__(self, rows: DataFrame, *keys: str):
@@ -66,12 +56,19 @@ class Lookup:
         """Whether joins broadcast the table."""
         return fits_broadcast(self.rows)
 
+    def by(self, *keys: str) -> Lookup:
+        """The same table under other keys, without measuring it again."""
+        rekeyed = Lookup(self.rows, *keys)
+        rekeyed.is_small = self.is_small
+        return rekeyed
+
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Join with the facts on the left; ``how`` is ``inner``, ``left``, ``semi`` or ``anti``."""
         if self.is_small:
             return facts.join(F.broadcast(self.rows), self.keys, how)
 
-        key_hash = F.xxhash64(*self.keys).alias("key_hash")
+        key_types = dict(self.rows.dtypes)
+        key_hash = F.xxhash64(*[F.col(key).try_cast(key_types[key]) for key in self.keys]).alias("key_hash")
         hot = hot_keys(facts, key_hash)
 
         def salted(rows: DataFrame, salt: Column) -> DataFrame:
@@ -83,3 +80,16 @@ class Lookup:
         one_part = F.pmod(F.xxhash64(*facts.columns, F.spark_partition_id()), parts)
         every_part = F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))
         return salted(facts, one_part).join(salted(self.rows, every_part), [*self.keys, "salt"], how).drop("salt")
+
+
+def _bytes_taken(value: Column, kind: DataType) -> Column:
+    """About how much memory a value takes in one of Spark's rows, erring on the high side."""
+    if isinstance(kind, NumericType):
+        return F.lit(16)
+    if isinstance(kind, StructType):
+        content = sum((_bytes_taken(value[field.name], field.dataType) for field in kind), F.lit(0))
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, F.lit(0), lambda total, element: total + _bytes_taken(element, kind.elementType))
+    else:
+        content = F.octet_length(value.cast("string"))
+    return F.coalesce(content, F.lit(0)) + 16

@@ -2,10 +2,14 @@
 
 Spark ML's ALS always starts from random vectors and solves both sides. These steps start from given vectors, and
 they add up a best seller's ratings across many tasks instead of gathering them in one.
+
+Ratings are ``(user_id, product_slug, weight)``; those without a vector on the fixed side are ignored. A vector's
+loss is ``(1 + weight) * (1 - score)**2`` for each of its ratings and ``score**2`` for every other fixed vector,
+plus the regularisation times its number of ratings times its squared length.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -13,56 +17,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.functions import vectors
+from basketloom.functions.normal_equations import Batches, NormalEquations
 from basketloom.operators.joins import Lookup
 from basketloom.operators.partitions import checkpoint
 
 
-def solve_side(ratings: DataFrame, key: str, fixed: DataFrame, regularisation: float) -> DataFrame:
-    """``(key, features)``: the best vector for each key, given the ``fixed`` vectors of the other side.
-
-    ``ratings`` has both sides' keys and a ``weight``; those without a fixed vector are ignored. The loss is the sum
-    of ``(1 + weight) * (1 - score)**2`` over a key's ratings and of ``score**2`` over all other fixed vectors, plus
-    the regularisation times the number of ratings times the vector's squared length.
-    """
-    (fixed_key,) = fixed.drop("features").columns
-    gram = _gram_matrix(fixed)
-    rank = len(gram)
-    schema = f"{key} {dict(ratings.dtypes)[key]}, features array<double>"
-
-    def equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Reduce each run of a key's ratings to its share of the normal equations, as one flat ``[A | b]``."""
-        for batch in (batch[part] for batch in batches for part in vectors.chunks(len(batch), rank * rank)):
-            features, weights = vectors.to_matrix(batch["features"]), batch["weight"].to_numpy()[:, None]
-            weighted = np.hstack([features * weights, 1 + weights])
-            starts = vectors.run_starts(batch[key])
-            ends = np.append(starts[1:], len(batch))
-            shares = np.stack([features[start:end].T @ weighted[start:end] for start, end in zip(starts, ends)])
-            shares += regularisation * (ends - starts)[:, None, None] * np.eye(rank, rank + 1)
-            flat = vectors.from_matrix(shares.reshape(len(starts), -1))
-            yield pa.record_batch({key: batch[key].take(starts), "features": flat})
-
-    def solution(keys: pa.Array, sums: np.ndarray) -> pa.RecordBatch:
-        systems = sums.reshape(len(keys), rank, rank + 1)
-        solved = np.linalg.solve(systems[:, :, :rank] + gram, systems[:, :, rank:])
-        return pa.record_batch({key: keys, "features": vectors.from_matrix(solved[:, :, 0])})
-
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add up each key's shares and solve. The last key of a batch may go on in the next one."""
-        open_key = open_sum = None
-        for batch in filter(len, batches):
-            keys, shares = batch[key], vectors.to_matrix(batch["features"])
-            if open_key is not None:
-                keys, shares = pa.concat_arrays([open_key, keys]), np.vstack([open_sum, shares])
-            starts = vectors.run_starts(keys)
-            keys, sums = keys.take(starts), np.add.reduceat(shares, starts)
-            open_key, open_sum = keys[-1:], sums[-1:]
-            yield solution(keys[:-1], sums[:-1])
-        if open_key is not None:
-            yield solution(open_key, open_sum)
-
-    rated = Lookup(fixed, fixed_key).join(ratings).select(key, F.col("weight").cast("double"), "features")
-    shares = rated.sortWithinPartitions(key).mapInArrow(equations, schema)
-    return shares.repartition(key).sortWithinPartitions(key).mapInArrow(solve, schema)
+def solve_users(ratings: DataFrame, products: DataFrame, regularisation: float) -> DataFrame:
+    """The best vector of each user. A user has one rating per product at most, so one task takes them all."""
+    equations, lookup = NormalEquations(_gram_matrix(products), regularisation), Lookup(products, "product_slug")
+    # Where the join moves no rows, they are shuffled before their vectors are attached.
+    rated = lookup.join(ratings.repartition("user_id")) if lookup.is_small else lookup.join(ratings).repartition("user_id")
+    return _per_key(rated, "user_id", lambda batches: equations.solve(equations.shares(batches)))
+
+
+def solve_products(ratings: DataFrame, users: DataFrame, regularisation: float) -> DataFrame:
+    """The best vector of each product. Every task reduces its own ratings, and only those shares are shuffled."""
+    equations = NormalEquations(_gram_matrix(users), regularisation)
+    shares = _per_key(ratings.join(users, "user_id"), "product_slug", equations.shares)
+    return _per_key(shares.repartition("product_slug"), "product_slug", equations.solve)
 
 
 def alternate(
@@ -72,15 +44,22 @@ def alternate(
     if iterations < 1:
         raise ValueError("at least one iteration is needed")
     for _ in range(iterations):
-        users = checkpoint(solve_side(ratings, "user_id", products, regularisation))
-        products = checkpoint(solve_side(ratings, "product_slug", users, regularisation))
+        users = checkpoint(solve_users(ratings, products, regularisation))
+        products = checkpoint(solve_products(ratings, users, regularisation))
     return users, products
 
 
+def _per_key(rows: DataFrame, key: str, reduce: Callable[[Batches], Batches]) -> DataFrame:
+    """Hand each task's rows to ``reduce`` in the order of their ``key``."""
+    weight = [F.col("weight").cast("double")] if "weight" in rows.columns else []
+    keyed = rows.select(F.col(key).alias("key"), "features", *weight).sortWithinPartitions("key")
+    return keyed.mapInArrow(reduce, f"key {dict(rows.dtypes)[key]}, features array<double>").toDF(key, "features")
+
+
 def _gram_matrix(rows: DataFrame) -> np.ndarray:
     """The sum of every vector's outer product with itself: rank by rank numbers, however many vectors there are."""
 
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def partial_sums(batches: Batches) -> Batches:
         matrices = (vectors.to_matrix(batch["features"]) for batch in filter(len, batches))
         total = sum(matrix.T @ matrix for matrix in matrices)
         if np.ndim(total):

@@ -49,13 +49,20 @@ def unpack_lookup(lookup: DataFrame, position: str = "pos") -> DataFrame:
     return ranked_rows(parse_lookup(lookup), "entries", *lookup.drop("recommendations").columns, rank=position)
 
 
-def upsert(stored: DataFrame, fresh: DataFrame, key: str) -> DataFrame:
-    """One row per key, the fresh one if there is one, with its ``origin``: inserted, updated or kept."""
-    values = stored.drop(key).columns
-    old, new = stored.select(key, F.struct(*values).alias("old")), fresh.select(key, F.struct(*values).alias("new"))
-    origin = F.when(F.col("old").isNull(), "inserted").when(F.col("new").isNull(), "kept").otherwise("updated")
-    merged = old.join(new, key, "full").select(key, F.coalesce("new", "old").alias("row"), origin.alias("origin"))
-    return merged.select(key, "row.*", "origin")
+def merge_lookups(stored: DataFrame, fresh: DataFrame, key: str) -> DataFrame:
+    """One list per key of either lookup, the fresh one if there is one.
+
+    ``origin`` is ``inserted``, ``updated`` or ``kept``, and ``is_changed`` tells whether the stored row differs.
+    """
+    old, new = F.col("old"), F.col("new")
+    before = stored.select(key, F.struct("recommendations").alias("old"))
+    after = fresh.select(key, F.struct("recommendations").alias("new"))
+    return before.join(after, key, "full").select(
+        key,
+        F.coalesce(new, old)["recommendations"].alias("recommendations"),
+        F.when(old.isNull(), "inserted").when(new.isNull(), "kept").otherwise("updated").alias("origin"),
+        (new.isNotNull() & ~new.eqNullSafe(old)).alias("is_changed"),
+    )
 
 
 def compare_lookups(stored: DataFrame, fresh: DataFrame, key: str) -> DataFrame:

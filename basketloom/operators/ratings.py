@@ -26,9 +26,15 @@ class EncodedRatings:
     ids: IdMaps
 
 
+def purchase_counts(baskets: DataFrame) -> DataFrame:
+    """``(user_id, product_slug, item_order_count)``, with all guests together as the null user."""
+    lines = baskets.select("user_id", each_product().alias("product_slug"))
+    return lines.groupBy("user_id", "product_slug").agg(F.count("*").alias("item_order_count"))
+
+
 def user_item_counts(baskets: DataFrame) -> DataFrame:
-    """``(user_id, product_slug, item_order_count)``: how many of a user's baskets hold each product."""
-    return _purchase_counts(baskets.where(F.col("user_id").isNotNull()))
+    """How many of each known user's baskets hold each product."""
+    return purchase_counts(baskets.where(F.col("user_id").isNotNull()))
 
 
 def implicit_ratings(baskets: DataFrame) -> DataFrame:
@@ -65,7 +71,7 @@ def encode_ratings(baskets: DataFrame) -> EncodedRatings:
 
     The count is called ``historical_ordered_amount`` here, and ``total_orders`` is the sum of a user's counts.
     """
-    counts = checkpoint(_purchase_counts(baskets))
+    counts = checkpoint(purchase_counts(baskets))
     ids = IdMaps(dense_ids(counts, "user_id", "user_id_int"), dense_ids(counts, "product_slug", "item_id"))
     by_user = _with_proportions(counts.dropna(subset="user_id")).join(ids.users, "user_id")
     ratings = Lookup(ids.items, "product_slug").join(by_user)
@@ -74,11 +80,6 @@ def encode_ratings(baskets: DataFrame) -> EncodedRatings:
     return EncodedRatings(ratings.select(*columns), ids)
 
 
-def _purchase_counts(baskets: DataFrame) -> DataFrame:
-    lines = baskets.select("user_id", each_product().alias("product_slug"))
-    return lines.groupBy("user_id", "product_slug").agg(F.count("*").alias("item_order_count"))
-
-
 def _with_proportions(counts: DataFrame) -> DataFrame:
     """However many orders a user has, their window holds one row per product."""
     totals = counts.withColumn("total_orders", F.sum("item_order_count").over(Window.partitionBy("user_id")))

@@ -72,21 +72,10 @@ class ServedLists:
         return cls(UserLists(user_lookup), ProductLists(product_lookup))
 
     def answer(self, carts: DataFrame, k: int = 5) -> DataFrame:
-        """Replace ``user_id`` and ``cart`` by the ``answer`` from each row's ``source``; empty if that is null.
-
-        Every row passes both lookups, blank for the one that is not its own, so the input is read only once.
-        """
-        is_user, is_guest = (F.col("source") == SOURCES[mode] for mode in ("known", "anonymous"))
-        routed = carts.withColumns(
-            {
-                "user_id": F.when(is_user, F.col("user_id")),
-                "user_cart": F.when(is_user, F.col("cart")),
-                "cart": F.when(is_guest, F.col("cart")),
-            }
-        )
-        guests = self.products.answer(routed, k).withColumnsRenamed({"answer": "guest_answer", "user_cart": "cart"})
-        answered = self.users.answer(guests, k).withColumn("answer", F.concat("answer", "guest_answer"))
-        return answered.drop("user_id", "guest_answer")
+        """Replace ``user_id`` and ``cart`` by the ``answer`` from each row's ``source``; empty if that is null."""
+        is_user, is_guest = (F.col("source").eqNullSafe(SOURCES[mode]) for mode in ("known", "anonymous"))
+        others = carts.where(~is_user).drop("user_id").withColumn("cart", F.when(is_guest, F.col("cart")))
+        return self.users.answer(carts.where(is_user), k).drop("user_id").unionByName(self.products.answer(others, k))
 
 
 def serve_known(requests: DataFrame, lists: UserLists, k: int = 5) -> DataFrame:
@@ -103,8 +92,9 @@ def serve_anonymous(requests: DataFrame, lists: ProductLists, k: int = 5) -> Dat
 
 def serve_requests(requests: DataFrame, lists: ServedLists, k: int = 5, keep: tuple[str, ...] = ()) -> DataFrame:
     """One response per request: its ``source`` or its ``error``, with parallel ``products`` and ``scores``."""
-    asked = distinct_requests(requests.select("request_id", *keep, "mode", "user_id", "cart"))
-    return lists.answer(validate_requests(asked), k).select(
+    asked = validate_requests(requests.select("request_id", *keep, "mode", "user_id", "cart"))
+    # With the source among the keys, Spark routes the requests first and each is shuffled only on its own route.
+    return lists.answer(asked.dropDuplicates(["request_id", "source"]), k).select(
         "request_id",
         *keep,
         "mode",
@@ -118,7 +108,7 @@ def serve_requests(requests: DataFrame, lists: ServedLists, k: int = 5, keep: tu
 def serve_cart_changes(states: DataFrame, lists: ServedLists, k: int = 5) -> DataFrame:
     """One row per product shown for each of ``cart_states``, and whether it ``is_taken`` by the next change."""
     source = F.when(is_signed_in(), SOURCES["known"]).otherwise(SOURCES["anonymous"])
-    answers = lists.answer(states.withColumn("source", source), k)
+    answers = lists.answer(checkpoint(states.withColumn("source", source)), k)
     showings = ranked_rows(answers, "answer", "event_id", "cart_id", "source", "next_added")
     is_taken = F.col("product").eqNullSafe(F.col("next_added")).alias("is_taken")
     return showings.select("event_id", "rank", "cart_id", "source", "product", "score", is_taken)

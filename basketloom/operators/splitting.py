@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketloom.functions.baskets import BASKET, each_product
+from basketloom.functions.baskets import BASKET, each_product, with_null
 from basketloom.functions.hashing import percent_bucket, salted_md5
 from basketloom.operators.joins import Lookup
 from basketloom.operators.partitions import checkpoint
@@ -33,10 +33,14 @@ def link_holdout(cases: DataFrame, ids: IdMaps) -> DataFrame:
     return Lookup(ids.users, "user_id").join(Lookup(items, "added").join(cases))
 
 
-def answerable_cases(cases: DataFrame, train: DataFrame) -> DataFrame:
-    """The cases that ``link_holdout`` would keep, for callers that have no use for the numbers."""
-    products = checkpoint(train.select(each_product().alias("added")).distinct())
-    users = checkpoint(train.select("user_id").distinct())
+def answerable_cases(cases: DataFrame, train: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """The cases that ``link_holdout`` would keep, without the numbers; if given, only ``among`` a table's users."""
+    # One scan finds both: a row holds either a product or the user of a basket.
+    lines = train.select("user_id", each_product(with_null(BASKET)).alias("added"))
+    seen = checkpoint(lines.withColumn("user_id", F.when(F.col("added").isNull(), F.col("user_id"))).distinct())
+    users, products = (seen.select(column).dropna() for column in ("user_id", "added"))
+    if among is not None:
+        users = checkpoint(users.join(among, "user_id", "semi"))
     return Lookup(users, "user_id").join(Lookup(products, "added").join(cases, "semi"), "semi")
 
 

@@ -1,68 +1,66 @@
 """Hit@k of per-user lists: how often an order's held-out product is among its user's first k entries.
 
-Cases are counted per user and product before they meet the lists, so a shared account with a large part of all
-orders brings no more rows to a join than there are products.
+These functions take the result of ``count_cases``. A shared account with a large part of all orders then brings
+no more rows to a join than there are products.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketloom.operators.features import count_items
+from basketloom.operators.joins import Lookup
 from basketloom.operators.partitions import checkpoint
 from basketloom.operators.ranking import top_per_group
-from basketloom.operators.ratings import user_item_counts
+from basketloom.operators.ratings import purchase_counts
 from basketloom.operators.reports import stack
 
 
-def count_cases(cases: DataFrame) -> DataFrame:
-    """``(user_id, added, n_cases)``."""
-    return cases.groupBy("user_id", "added").agg(F.count("*").alias("n_cases"))
+def count_cases(cases: DataFrame, *details: str) -> DataFrame:
+    """``n_cases`` per ``user_id``, held-out product ``added`` and any further details, kept for reuse."""
+    return checkpoint(cases.groupBy("user_id", "added", *details).agg(F.count("*").alias("n_cases")))
 
 
-def user_hit_rate(cases: DataFrame, lists: DataFrame, k: int = 5) -> DataFrame:
+def user_hit_rate(counted: DataFrame, lists: DataFrame, k: int = 5) -> DataFrame:
     """``(hits, evaluated, hit_at_k)`` over the cases whose user has ``entries``. Cart products stay in the lists."""
-    return counted_hit_rate(count_cases(cases), lists, k)
-
-
-def counted_hit_rate(counted: DataFrame, lists: DataFrame, k: int = 5) -> DataFrame:
-    """``user_hit_rate`` for the result of ``count_cases``, which can be reused for many lists."""
     offered = lists.where(F.size("entries") > 0).select("user_id", F.slice("entries.product", 1, k).alias("offered"))
     return _rate(counted.join(offered, "user_id"))
 
 
-def baseline_hit_rates(cases: DataFrame, train: DataFrame, k: int = 5) -> DataFrame:
-    """Hit@k of offering everyone the best sellers (``popular``) and each user their own favourites (``repeat``)."""
-    counted = checkpoint(count_cases(cases))
-    best_sellers = count_items(train).orderBy(F.desc("basket_count"), "product").limit(k)
-    popular = counted.withColumn("offered", best_sellers.agg(F.collect_list("product")).scalar())
-    favourites = top_per_group(user_item_counts(train), ["user_id"], k, F.desc("item_order_count"), "product_slug")
-    repeat = counted.join(favourites.groupBy("user_id").agg(F.collect_list("product_slug").alias("offered")), "user_id")
+def baseline_hit_rates(counted: DataFrame, train: DataFrame, k: int = 5) -> DataFrame:
+    """Hit@k of offering everyone the best sellers (``popular``) and each user their own favourites (``repeat``).
+
+    As for a factor model, only cases whose user and held-out product occur in training count.
+    """
+    bought = checkpoint(purchase_counts(train).toDF("user_id", "added", "times"))
+    sales = checkpoint(bought.groupBy("added").agg(F.sum("times").alias("times")))
+    most_first, offered = [F.desc("times"), F.asc("added")], F.collect_list("added").alias("offered")
+    favourites = top_per_group(bought, ["user_id"], k, *most_first).groupBy("user_id").agg(offered)
+    repeat = Lookup(sales, "added").join(counted, "semi").join(favourites, "user_id")
+    popular = repeat.withColumn("offered", sales.orderBy(*most_first).limit(k).agg(offered).scalar())
     return stack("baseline", {"popular": _rate(popular), "repeat": _rate(repeat)})
 
 
-def compare_models(rule_outcomes: DataFrame, lists: DataFrame, train: DataFrame) -> DataFrame:
-    """Hits of the rule model, of the per-user lists and of both, by how many training orders the user has."""
+def compare_models(counted: DataFrame, lists: DataFrame, train: DataFrame) -> DataFrame:
+    """Hits of the rule model, of the per-user lists and of both, by how many training orders the user has.
+
+    The cases must have been counted with the rule model's ``hit_rank`` as a detail.
+    """
     orders = F.count("*")
     history = F.when(orders < 5, "light").when(orders < 20, "regular").otherwise("heavy")
-    users = train.groupBy("user_id").agg(history.alias("history"))
-    counted = rule_outcomes.groupBy("user_id", "added").agg(
-        F.count("*").alias("n_cases"), F.count("hit_rank").alias("n_rule_hits")
-    )
-    is_listed = F.coalesce(F.array_contains("entries.product", F.col("added")).cast("int"), F.lit(0))
+    by_rules, by_lists = F.col("hit_rank").isNotNull(), F.array_contains("entries.product", F.col("added"))
+    tallies = {"evaluated": F.lit(True), "rule_hits": by_rules, "factor_hits": by_lists, "both_hits": by_rules & by_lists}
     return (
-        counted.join(users, "user_id")
+        counted.join(train.groupBy("user_id").agg(history.alias("history")), "user_id")
         .join(lists, "user_id", "left")
         .groupBy("history")
-        .agg(
-            F.sum("n_cases").alias("evaluated"),
-            F.sum("n_rule_hits").alias("rule_hits"),
-            F.sum(is_listed * F.col("n_cases")).alias("factor_hits"),
-            F.sum(is_listed * F.col("n_rule_hits")).alias("both_hits"),
-        )
+        .agg(*[_cases_where(condition).alias(name) for name, condition in tallies.items()])
     )
 
 
+def _cases_where(condition: Column) -> Column:
+    return F.zeroifnull(F.sum(F.when(condition, F.col("n_cases"))))
+
+
 def _rate(counted: DataFrame) -> DataFrame:
-    hits = F.sum(F.when(F.array_contains("offered", F.col("added")), F.col("n_cases")))
-    totals = counted.agg(F.zeroifnull(hits).alias("hits"), F.zeroifnull(F.sum("n_cases")).alias("evaluated"))
+    is_hit = F.array_contains("offered", F.col("added"))
+    totals = counted.agg(_cases_where(is_hit).alias("hits"), _cases_where(F.lit(True)).alias("evaluated"))
     return totals.withColumn("hit_at_k", F.try_divide("hits", "evaluated"))

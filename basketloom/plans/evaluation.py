@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from basketloom.functions.baskets import BASKET
 from basketloom.operators import rule_evaluation, splitting, user_evaluation
 from basketloom.operators.cart_scoring import recommend_for_carts
-from basketloom.operators.joins import Lookup
 from basketloom.operators.lookups import parse_lookup
 from basketloom.operators.partitions import checkpoint
 from basketloom.operators.ratings import id_maps
@@ -100,18 +99,20 @@ def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hit@5 of the per-user lists now being served."""
     shop = Shop(spark, data_dir)
-    return user_evaluation.user_hit_rate(shop.answerable_cases, parse_lookup(shop.table("live_user_lists")))
+    counted = splitting.answerable_cases(shop.counted_cases, shop.train)
+    return user_evaluation.user_hit_rate(counted, parse_lookup(shop.table("live_user_lists")))
 
 
 def sampled_user_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quick estimate of the same, from 2,000 of the cases whose user has a list."""
     shop = Shop(spark, data_dir)
     lists = checkpoint(parse_lookup(shop.table("live_user_lists")).where(F.size("entries") > 0))
-    cases = Lookup(lists.select("user_id"), "user_id").join(shop.answerable_cases.drop("cart"), "semi")
-    return user_evaluation.user_hit_rate(splitting.sample_holdout(cases, 2000), lists).fillna(0.0)
+    cases = splitting.answerable_cases(checkpoint(shop.cases("user_id").drop("cart")), shop.train, among=lists)
+    counted = user_evaluation.count_cases(splitting.sample_holdout(cases, 2000))
+    return user_evaluation.user_hit_rate(counted, lists).fillna(0.0)
 
 
 def baseline_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hit@5 of best sellers and of repeat purchases, which a personalised model has to be judged against."""
     shop = Shop(spark, data_dir)
-    return user_evaluation.baseline_hit_rates(shop.answerable_cases, shop.train)
+    return user_evaluation.baseline_hit_rates(shop.counted_cases, shop.train)

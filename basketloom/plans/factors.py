@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketloom.concurrency import side_by_side
 from basketloom.jobs.refresh import upsert_lookup
 from basketloom.operators import tuning, user_evaluation
 from basketloom.operators.cart_scoring import RuleIndex
@@ -43,15 +44,15 @@ def recommend_for_test_users(spark: SparkSession, data_dir: str) -> DataFrame:
     shop, path = Shop(spark, data_dir), scratch_path(spark, "factor-model")
     FactorTrainer(shop.train).fit().save(path)
     model = FactorModel.load(spark, path)
-    return _ranked(model.recommend_for_users(link_holdout(shop.cases("user_id"), model.ids)))
+    return _ranked(model.recommend_for_users(link_holdout(shop.counted_cases, model.ids)))
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules against factors on the same test orders, by how much history the user has."""
     shop = Shop(spark, data_dir)
-    model = FactorTrainer(shop.train).fit()
-    outcomes = link_holdout(with_outcomes(shop.cases("user_id"), RuleIndex(shop.training_rules)), model.ids)
-    return user_evaluation.compare_models(outcomes, model.recommend_for_all_users(), shop.train)
+    model, index = side_by_side(spark, [lambda: FactorTrainer(shop.train).fit(), lambda: RuleIndex(shop.training_rules)])
+    counted = user_evaluation.count_cases(with_outcomes(shop.cases("user_id"), index), "hit_rank")
+    return user_evaluation.compare_models(link_holdout(counted, model.ids), model.recommend_for_all_users(), shop.train)
 
 
 def recommend_for_all_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from basketloom.operators import cart_scoring, itemsets, rules
 from basketloom.operators.cleaning import clean_orders
+from basketloom.operators.product_offers import mine_product_offers
 from basketloom.operators.rule_model import RuleModel
 from basketloom.plans.shop import Shop
 from basketloom.sources.folders import scratch_path
@@ -46,7 +47,7 @@ def rule_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_product_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five next products for each product in each store, from that store's own rules."""
     baskets = Shop(spark, data_dir).baskets.where(F.col("store_id").isNotNull())
-    return cart_scoring.recommend_for_products(rules.association_rules(baskets, by=["store_id"]), by=["store_id"])
+    return mine_product_offers(baskets, by=["store_id"])
 
 
 def recommend_for_carts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ from basketloom.operators.factors import FactorModel, usable_vectors
 from basketloom.operators.requests import distinct_requests
 from basketloom.operators.rules import association_rules
 from basketloom.operators.serving import ServedLists
-from basketloom.operators.splitting import answerable_cases, holdout_last_item, split_orders
+from basketloom.operators.splitting import holdout_last_item, split_orders
+from basketloom.operators.user_evaluation import count_cases
 from basketloom.sources.folders import scratch_path
 from basketloom.sources.readers import read_table, table_path
 from basketloom.sources.stores import FolderStore
@@ -71,9 +72,9 @@ class Shop:
         return holdout_last_item(self.test.select("order_id", *details, BASKET))
 
     @cached_property
-    def answerable_cases(self) -> DataFrame:
-        """The cases whose user and held-out product occur in training."""
-        return answerable_cases(self.cases("user_id"), self.train)
+    def counted_cases(self) -> DataFrame:
+        """The number of cases per user and held-out product."""
+        return count_cases(self.cases("user_id"))
 
     @cached_property
     def rules(self) -> DataFrame:

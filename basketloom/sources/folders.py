@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-_VERSION = re.compile(r"v\d{8}")
+_GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
 
 
 @dataclass(frozen=True)
@@ -34,12 +34,12 @@ class Folder:
         file_system, location = self._resolve()
         return file_system.exists(location)
 
-    def versions(self) -> Iterator[Folder]:
-        """The numbered subfolders, newest first, whether or not their writer finished."""
-        if self.exists():
-            file_system, location = self._resolve()
-            names = [status.getPath().getName() for status in file_system.listStatus(location)]
-            yield from (self / name for name in sorted(filter(_VERSION.match, names), reverse=True))
+    def versions(self, ending: str = "") -> Iterator[Folder]:
+        """The numbered subfolders with this ending, newest first, whether or not their writer finished."""
+        literal = Folder(self.spark, _GLOB_CHARACTER.sub(r"\\\g<0>", self.path))
+        file_system, pattern = (literal / f"v{'[0-9]' * 8}*{ending}")._resolve()
+        for status in reversed(file_system.globStatus(pattern) or []):
+            yield self / status.getPath().getName()
 
     def next_version(self, suffix: str = "") -> Folder:
         """A subfolder, not yet created, that is numbered after all present ones."""

@@ -1,7 +1,7 @@
 """Parquet tables whose readers never see half a write."""
 
+import re
 from collections.abc import Callable
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,8 +33,7 @@ class FolderTable:
 
     def has_applied(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        ending = _label_suffix(label)
-        return any(version.name.endswith(ending) and _finished(version) for version in self.folder.versions())
+        return any(map(_finished, self.folder.versions(_label_suffix(label))))
 
     def current_paths(self) -> list[str]:
         """The Parquet folders that make up the table: its last replacement and all appends since."""
@@ -80,6 +79,6 @@ def _finished(version: Folder) -> bool:
 
 
 def _label_suffix(label: str) -> str:
-    if quote(label, safe="") != label or "." in label:
+    if not re.fullmatch(r"[\w-]+", label, re.ASCII):
         raise ValueError(f"label '{label}' may hold only letters, digits, '-' and '_'")
     return f".from.{label}"

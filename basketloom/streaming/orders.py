@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketloom.functions.arithmetic import exact_ratio
-from basketloom.functions.baskets import BASKET
+from basketloom.functions.baskets import BASKET, each_product, with_null
 from basketloom.operators.cleaning import clean_orders
 from basketloom.operators.features import most_visited
 from basketloom.operators.itemsets import DEFAULT_THRESHOLD, Threshold
@@ -38,7 +38,7 @@ class WeeklySupport(StreamJob):
         baskets = clean_orders(stream).where(F.col("order_date").isNotNull())
         lines = baskets.select(
             F.date_sub("order_date", F.weekday("order_date")).alias("week_start"),
-            F.explode_outer(F.array_append(BASKET, F.lit(None).cast("string"))).alias("product"),
+            each_product(with_null(BASKET)).alias("product"),
         )
         return lines.groupBy("week_start", "product").agg(F.count("*").alias("basket_count"))
 
@@ -100,7 +100,7 @@ class PairRules(StreamJob):
         self._counts = KeyedTable(self.tables, "pair_counts", "low", "high")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        products = F.array_prepend(F.sort_array(BASKET), F.lit(None).cast("string")).alias("products")
+        products = with_null(F.sort_array(BASKET)).alias("products")
         lows = clean_orders(stream).select(products).select("*", F.posexplode_outer("products").alias("at", "low"))
         highs = F.slice("products", F.when(F.col("at") == 0, 1).otherwise(F.col("at") + 2), F.size("products"))
         counts = lows.withColumn("high", F.explode(highs)).groupBy("low", "high").count()

@@ -154,3 +154,4 @@ def test_refreshing_a_lookup_twice_is_the_same_as_once(spark, tmp_path, job, kep
     for _ in range(2):
         job(served, frame(spark, fresh, "live_user_lists"), "user_id")
         assert_rows(served.read(), kept + fresh)
+    assert len(list(served.folder.versions())) == 2

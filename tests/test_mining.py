@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from basketloom.functions.baskets import BASKET
 from basketloom.functions.hashing import draw_below
+from basketloom.operators.cart_scoring import recommend_for_products
 from basketloom.operators.itemsets import Threshold, approx_frequent_itemsets, frequent_itemsets
+from basketloom.operators.product_offers import mine_product_offers
 from basketloom.operators.rules import METRICS, association_rules, multi_consequent_rules
 from basketloom.plans import rules as rule_plans
 from basketloom.plans.shop import Shop
@@ -93,6 +95,29 @@ def test_bulk_orders_count_in_full_without_their_subsets_being_listed(spark):
     assert_rows(mined.select("items", "freq"), expected + [(["hub", product], 3) for product in products])
 
 
+def test_a_result_too_large_to_exist_is_refused_with_advice(spark):
+    with pytest.raises(ValueError, match="raise the threshold"):
+        frequent_itemsets(as_baskets(spark, [[f"p{number}" for number in range(45)]] * 5))
+
+
+@pytest.mark.parametrize("k", [1, 20])
+def test_offers_mined_directly_equal_those_from_all_rules(spark, k):
+    draw = random.Random(k)
+    # Lone purchases weaken the short rules, so that long antecedents decide many lists.
+    rows = [draw.sample(SLUGS, size) for size in [1] * 600 + [2] * 900 + [6] * 12] + [SLUGS[:5]] * 3
+    baskets, threshold = as_baskets(spark, rows), Threshold(min_count=3)
+    expected = rows_of(recommend_for_products(association_rules(baskets, threshold), k))
+    assert 1 / 3 in {row[3] for row in expected}
+    assert rows_of(mine_product_offers(baskets, threshold, k)) == expected
+
+
+def test_offers_are_found_despite_a_standing_bulk_order(spark):
+    products = [f"p{number:02d}" for number in range(60)]
+    offers = mine_product_offers(as_baskets(spark, [products] * 5 + [[product] for product in products] * 20), k=2)
+    partners = {product: [other for other in products[:3] if other != product][:2] for product in products}
+    assert_rows(offers, [(key, rank, other, 0.5) for key in products for rank, other in enumerate(partners[key], 1)])
+
+
 def test_rules_agree_with_spark_ml(spark, small_shop):
     baskets = Shop(spark, small_shop).baskets
     theirs = FPGrowth(itemsCol=BASKET, minSupport=0.004, minConfidence=0.21).fit(baskets).associationRules
