@@ -2,7 +2,12 @@
 
 A rule matches a cart that holds at least one product of its antecedent and lacks its consequent. With ``h``
 shared products it scores ``metric * h**2 / (antecedent size * cart size)``, and a product is as good as its best
-rule. In a table of carts, the columns other than ``cart`` together must tell the rows apart.
+rule. Nulls and repeats in a cart do not count. In a table of carts, the columns other than ``cart`` together must
+tell the rows apart.
+
+A best seller may be in thousands of antecedents, so carts do not meet rules one by one. Every part of an
+antecedent is a *trigger*, and the rules are first reduced to the best one per trigger and consequent. A cart then
+meets only the triggers that it holds in full.
 """
 
 from collections.abc import Sequence
@@ -11,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.functions.arithmetic import exact_ratio
-from basketloom.functions.baskets import contains_all, distinct_products, no_products, subset, subset_masks
+from basketloom.functions.baskets import contains_all, distinct_products, no_products, subset, subset_masks, with_null
 from basketloom.functions.binding import once
 from basketloom.operators.joins import Lookup
 from basketloom.operators.partitions import checkpoint
@@ -21,54 +26,29 @@ from basketloom.operators.rules import COUNTS
 
 
 class RuleIndex:
-    """Rules arranged for scoring many carts.
-
-    Every part of an antecedent that a cart could hold is a *trigger*, filed under one of its products with its
-    offers already ranked. A cart meets only the triggers of its own products and reads only the head of each
-    ranking, which is exact: a product in the cart's top k is also in the top k of the trigger that scores it best.
-
-    With ``by``, the index holds one model per group, and each cart is scored with that of its own group.
-    """
+    """Rules arranged for scoring many carts. With ``by``, each cart is scored by the rules of its own group."""
 
     def __init__(self, rules: DataFrame, metric: str = "confidence", by: Sequence[str] = ()):
-        strength = _strength(rules, metric, F.bit_count("mask"))
-        triggers = (
-            _one_consequent_each(rules)
-            .withColumn("mask", F.explode(subset_masks("antecedent")))
-            .groupBy(*by, F.sort_array(subset("antecedent", "mask")).alias("trigger"), "consequent")
-            .agg((-F.max(strength)).alias("negated"))
-            .groupBy(*by, "trigger")
-            .agg(F.sort_array(F.collect_list(F.struct("negated", "consequent"))).alias("ranking"))
-            .select(
-                *by,
-                F.col("trigger")[0].alias("item"),
-                F.slice("trigger", 2, F.size("trigger")).alias("also_needs"),
-                "ranking",
-            )
-        )
-        self._triggers = Lookup(checkpoint(triggers), *by, "item")
+        rivals = _rules_by_trigger(rules, metric).groupBy(*by, "trigger", "consequent")
+        self._triggers = _file_triggers(rivals.agg(F.min("negated").alias("negated")), by, "negated", "consequent")
 
     def with_offers(self, carts: DataFrame, k: int = 5) -> DataFrame:
-        """Every cart with up to ``k`` ``offers`` of ``(consequent, rule_score)``. Nulls and repeats do not count.
+        """Every cart with up to ``k`` ``offers`` of ``(consequent, rule_score)``.
 
-        Carts that are already partitioned by their id are not shuffled again, as long as the index is small.
+        Only the head of each trigger's ranking is read. That is exact, because a product in the cart's top k is
+        also in the top k of the trigger that scores it best. Carts that are partitioned by their id are not
+        shuffled again, as long as the index is small.
         """
         keys = carts.drop("cart").columns
-        lines = carts.withColumn("held", distinct_products("cart"))
-        lines = lines.select("*", F.posexplode_outer("held").alias("position", "item"))
-        is_triggered = contains_all("held", "also_needs")
         # Each product of the cart outside the trigger can knock one offer out of the head.
         head = F.slice("ranking", 1, k + F.size("held") - F.size("also_needs") - 1)
-        # The first line carries the cart, so that one without any trigger still comes out.
-        is_first_line = F.coalesce("position", F.lit(0)) == 0
         gathered = (
-            self._triggers.join(lines, "left")
-            .where(is_first_line | is_triggered)
-            .select(*keys, F.when(is_triggered, head).alias("head"), F.when(is_first_line, F.col("cart")).alias("cart"))
+            _held_triggers(carts, self._triggers)
+            .select(*keys, head.alias("head"), F.when(F.col("item").isNull(), F.col("cart")).alias("cart"))
             .groupBy(*keys)
-            .agg(F.first("cart", True).alias("cart"), F.flatten(F.collect_list("head")).alias("heads"))
+            .agg(F.first("cart", ignorenulls=True).alias("cart"), F.flatten(F.collect_list("head")).alias("heads"))
         )
-        return gathered.select(*carts.columns, _best_offers("heads", "cart", k).alias("offers"))
+        return gathered.select(*carts.columns, _first_offers("heads", "cart", k).alias("offers"))
 
     def recommend(self, carts: DataFrame, k: int = 5) -> DataFrame:
         """One row per cart and ``rank``, with ``consequent`` and ``rule_score``. An unmatched cart has none."""
@@ -76,12 +56,11 @@ class RuleIndex:
 
     def complete(self, carts: DataFrame, steps: int = 3) -> DataFrame:
         """Build a bundle per cart: add the best offer and score again, for up to ``steps`` products."""
-        keys = carts.drop("cart").columns
-        for step in range(steps):
-            scored = self.with_offers(carts, 1)
-            carts = scored.withColumn("cart", F.concat("cart", "offers.consequent"))
-            carts = carts.withColumnRenamed("offers", f"step_{step}")
-        bundles = carts.withColumn("bundle", F.concat(*[f"step_{step}" for step in range(steps)]))
+        keys, additions = carts.drop("cart").columns, [f"addition_{step}" for step in range(steps)]
+        for addition in additions:
+            scored = self.with_offers(carts, 1).withColumnRenamed("offers", addition)
+            carts = scored.withColumn("cart", F.concat("cart", f"{addition}.consequent"))
+        bundles = carts.withColumn("bundle", F.concat(*additions))
         return ranked_rows(bundles, "bundle", *keys, rank="step").withColumnRenamed("consequent", "product")
 
 
@@ -90,69 +69,61 @@ def recommend_for_carts(carts: DataFrame, rules: DataFrame, k: int = 5, metric:
     return RuleIndex(rules, metric).recommend(carts, k)
 
 
-def recommend_for_products(rules: DataFrame, k: int = 5, by: Sequence[str] = ()) -> DataFrame:
+def recommend_for_products(rules: DataFrame, k: int = 5) -> DataFrame:
     """What a cart holding one product alone is offered: ``(product_slug, rank, consequent, rule_score)``."""
     scored = _one_consequent_each(rules).withColumn("rule_score", _strength(rules, "confidence", F.lit(1)))
-    return best_offers(scored.withColumn("product_slug", F.explode("antecedent")), k, by)
+    return best_offers(scored.withColumn("product_slug", F.explode("antecedent")), k)
+
+
+def best_rule_per_item(carts: DataFrame, rules: DataFrame, metric: str = "confidence") -> DataFrame:
+    """Per cart and consequent: how many rules match, and the one that wins; ties go to the smaller antecedent."""
+    shared = F.size("trigger")
+    # A matching rule is counted under every part of what it shares with the cart. Alternating signs make that one.
+    signed_count = F.count("*") * F.when(shared % 2 == 1, 1).otherwise(-1)
+    winner = F.min(F.struct("negated", "antecedent", shared.alias("shared")))
+    per_trigger = (
+        _rules_by_trigger(rules, metric)
+        .groupBy("trigger", "consequent")
+        .agg(signed_count.alias("signed_count"), winner.alias("winner"))
+    )
+    keys = carts.drop("cart").columns
+    return (
+        _held_triggers(carts, _file_triggers(per_trigger, [], "consequent", "signed_count", "winner"))
+        .select(*keys, "held", F.inline("ranking"))
+        .where(~F.array_contains("held", F.col("consequent")))
+        .groupBy(*keys, "consequent", F.size("held").alias("cart_size"))
+        .agg(F.sum("signed_count").alias("matching_rules"), F.min("winner").alias("winner"))
+        .select(*keys, "consequent", "matching_rules", "cart_size", "winner.*")
+        .withColumns(_scores(-F.col("negated"), F.col("cart_size")))
+        .drop("negated", "cart_size")
+    )
 
 
 def match_rules(carts: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per cart and matching rule, with the number of products that they have ``shared``."""
-    by_item = Lookup(checkpoint(_one_consequent_each(rules).withColumn("item", F.explode("antecedent"))), "item")
+    by_item = _one_consequent_each(rules).select("*", F.posexplode("antecedent").alias("at", "item"))
     lines = carts.withColumn("cart", distinct_products("cart")).withColumn("item", F.explode_outer("cart"))
-    is_single = F.size("antecedent") == 1
-    overlap = F.when(is_single, F.col("antecedent")).otherwise(F.array_intersect("antecedent", "cart"))
     # A rule is met once per shared product; the row of the first one stands for them all.
+    is_first = (F.col("at") == 0) | ~F.arrays_overlap(F.slice("antecedent", 1, F.col("at")), "cart")
+    is_last = F.col("at") == F.size("antecedent") - 1
+    shared = F.when(is_last, 1).otherwise(F.size(F.array_intersect("antecedent", "cart")))
     return (
-        by_item.join(lines)
-        .where(~F.array_contains("cart", F.col("consequent")) & (F.get(overlap, 0) == F.col("item")))
-        .withColumn("shared", F.size(overlap))
-        .drop("item")
+        Lookup(checkpoint(by_item), "item")
+        .join(lines)
+        .where(~F.array_contains("cart", F.col("consequent")) & is_first)
+        .withColumn("shared", shared)
+        .drop("at", "item")
     )
 
 
 def score_rules(matches: DataFrame, metric: str = "confidence") -> DataFrame:
     """Add ``match_score``, the squared cosine of antecedent and cart, and ``rule_score`` to ``match_rules``."""
-    shared = F.col("shared")
-    return matches.withColumns(
-        {
-            "match_score": shared * shared / (F.size("antecedent") * F.size("cart")),
-            "rule_score": _strength(matches, metric, shared) / F.size("cart"),
-        }
-    )
-
-
-def best_rule_per_item(scored: DataFrame, key: str) -> DataFrame:
-    """Per cart and consequent: how many rules match, and the one that wins; ties go to the smaller antecedent."""
-    best = F.min(F.struct((-F.col("rule_score")).alias("negated"), "antecedent", "shared", "match_score"))
-    return scored.groupBy(key, "consequent").agg(
-        F.count("*").alias("matching_rules"),
-        *[best[name].alias(name) for name in ("antecedent", "shared", "match_score")],
-        (-best["negated"]).alias("rule_score"),
-    )
-
-
-def _best_offers(heads: str, cart: str, k: int) -> Column:
-    """The first ``k`` distinct products outside the cart among the sorted heads, each with its best score."""
-
-    def pick(given: Column) -> Column:
-        def offer(product: Column) -> Column:
-            negated = given["negated"][F.array_position(given["products"], product) - 1]
-            return F.struct(product.alias("consequent"), (-negated / F.size(given["held"])).alias("rule_score"))
-
-        return F.transform(F.slice(F.array_except(given["products"], given["held"]), 1, k), offer)
-
-    def unzip(ranked: Column) -> Column:
-        held = F.coalesce(distinct_products(cart), no_products())
-        return F.struct(ranked["consequent"].alias("products"), ranked["negated"].alias("negated"), held.alias("held"))
-
-    return once(once(F.sort_array(heads), unzip), pick)
+    return matches.withColumns(_scores(_strength(matches, metric, F.col("shared")), F.size("cart")))
 
 
-def _one_consequent_each(rules: DataFrame) -> DataFrame:
-    """Offer each product of a bundle rule on its own."""
-    is_bundle = dict(rules.dtypes)["consequent"].startswith("array")
-    return rules.withColumn("consequent", F.explode("consequent")) if is_bundle else rules
+def _scores(strength: Column, cart_size: Column) -> dict[str, Column]:
+    match_score = F.col("shared") * F.col("shared") / (F.size("antecedent") * cart_size)
+    return {"match_score": match_score, "rule_score": strength / cart_size}
 
 
 def _strength(rules: DataFrame, metric: str, shared: Column) -> Column:
@@ -166,3 +137,47 @@ def _strength(rules: DataFrame, metric: str, shared: Column) -> Column:
     if metric == "confidence":
         return freq * overlap / (antecedent_freq * size)
     return exact_ratio([freq * overlap, n_baskets], [antecedent_freq * size, consequent_freq])
+
+
+def _one_consequent_each(rules: DataFrame) -> DataFrame:
+    """Offer each product of a bundle rule on its own."""
+    is_bundle = dict(rules.dtypes)["consequent"].startswith("array")
+    return rules.withColumn("consequent", F.explode("consequent")) if is_bundle else rules
+
+
+def _rules_by_trigger(rules: DataFrame, metric: str) -> DataFrame:
+    """Each rule under each of its triggers, with its strength there ``negated``, so that the best sorts first."""
+    masks = _one_consequent_each(rules).withColumn("mask", F.explode(subset_masks("antecedent")))
+    negated = -_strength(rules, metric, F.bit_count("mask"))
+    return masks.withColumns({"trigger": F.sort_array(subset("antecedent", "mask")), "negated": negated})
+
+
+def _file_triggers(offers: DataFrame, by: Sequence[str], *fields: str) -> Lookup:
+    """One row per trigger, under its first ``item``, with what it ``also_needs`` and a ``ranking`` of the fields."""
+    ranked = offers.groupBy(*by, "trigger").agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("ranking"))
+    rest = F.slice("trigger", 2, F.size("trigger"))
+    filed = ranked.select(*by, F.col("trigger")[0].alias("item"), rest.alias("also_needs"), "ranking")
+    return Lookup(checkpoint(filed), *by, "item")
+
+
+def _held_triggers(carts: DataFrame, triggers: Lookup) -> DataFrame:
+    """A row for each trigger among the products ``held`` by a cart, and one with a null ``item`` for every cart."""
+    lines = carts.withColumn("held", distinct_products("cart")).withColumn("item", F.explode_outer(with_null("held")))
+    return triggers.join(lines, "left").where(F.col("item").isNull() | contains_all("held", "also_needs"))
+
+
+def _first_offers(heads: str, cart: str, k: int) -> Column:
+    """The first ``k`` distinct products outside the cart among the sorted heads, each with its best score."""
+
+    def unzip(ranked: Column) -> Column:
+        held = F.coalesce(distinct_products(cart), no_products())
+        return F.struct(ranked["consequent"].alias("products"), ranked["negated"].alias("negated"), held.alias("held"))
+
+    def pick(given: Column) -> Column:
+        def offer(product: Column) -> Column:
+            negated = given["negated"][F.array_position(given["products"], product) - 1]
+            return F.struct(product.alias("consequent"), (-negated / F.size(given["held"])).alias("rule_score"))
+
+        return F.transform(F.slice(F.array_except(given["products"], given["held"]), 1, k), offer)
+
+    return once(once(F.sort_array(heads), unzip), pick)

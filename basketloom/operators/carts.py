@@ -16,11 +16,12 @@ _SLICE = ["cart_id", "slice"]
 
 def cart_actions(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Events as ``(cart_id, action, product_slug, moment, user_id)``; all but the id is null if one does nothing."""
-    on_sale = Lookup(checkpoint(catalog.select("product_slug", F.lit(True).alias("on_sale")).distinct()), "product_slug")
+    on_sale = checkpoint(catalog.select("product_slug", F.lit(True).alias("on_sale")).distinct())
     kind, slug = F.col("event_type"), F.col("product_slug")
     names_product = ((kind == "add") & F.col("on_sale")) | ((kind == "remove") & slug.isNotNull())
     acts = names_product | (kind == "clear")
-    return on_sale.join(events, "left").select(
+    marked = Lookup(on_sale, "product_slug").join(events, "left")
+    return marked.select(
         "cart_id",
         F.when(acts, kind).alias("action"),
         F.when(names_product, slug).alias("product_slug"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from basketloom.functions.arithmetic import is_finite
 from basketloom.functions.hashing import draw_uniform
 from basketloom.operators.joins import Lookup
-from basketloom.operators.least_squares import alternate, solve_users
+from basketloom.operators.least_squares import Sides, alternate, solve_users
 from basketloom.operators.partitions import checkpoint
 from basketloom.operators.ratings import IdMaps, encode_ratings
 from basketloom.operators.vector_search import top_products
@@ -23,6 +23,7 @@ BLOCK_LIMIT_SETTING = "spark.basketloom.factorBlockBytes"
 _DEFAULT_BLOCK_LIMIT = 2**30
 _RATINGS_PER_BLOCK = 2_000_000
 _MIN_BLOCKS = 4
+_FLOAT_BYTES = 4
 _WEIGHT_COLUMNS = {"proportion": "proportion_of_orders", "count": "historical_ordered_amount"}
 
 
@@ -86,10 +87,9 @@ class FactorTrainer:
     def fit(self, factors: int = 10, max_iter: int = 10, regularisation: float = REGULARISATION) -> FactorModel:
         """Fit vectors of length ``factors`` for all rated users and products."""
         numbered = self.fit_numbered(factors, max_iter, regularisation)
-        users = self.ids.users.join(numbered.users.toDF("user_id_int", "features"), "user_id_int")
-        products = self.ids.items.join(numbered.products.toDF("item_id", "features"), "item_id")
+        users, products = map(checkpoint, self._named(numbered.users, numbered.products))
         details = {"factors": factors, "max_iter": max_iter, "regularisation": regularisation, "seed": self._seed}
-        return FactorModel(checkpoint(users.drop("user_id_int")), checkpoint(products.drop("item_id")), self.ids, details)
+        return FactorModel(users, products, self.ids, details)
 
     def fit_numbered(self, factors: int, max_iter: int, regularisation: float = REGULARISATION) -> FactorModel:
         """Like ``fit``, but users and products go by their numbers in ``ids``.
@@ -101,28 +101,35 @@ class FactorTrainer:
         if not self._n_ratings:
             none = self._ratings.withColumn("features", F.array().cast("array<float>"))
             return FactorModel(none.select("user_id", "features"), none.select("product_slug", "features"))
-        if self._most_raters * factors * 4 > limit:
-            sides = alternate(self._ratings, self._random_products(factors), max_iter, regularisation)
-            return FactorModel(*(side.withColumn("features", F.col("features").cast("array<float>")) for side in sides))
-        # The blocks follow from the data and not from the cluster, so a seed gives the same model anywhere.
-        blocks = max(_MIN_BLOCKS, math.ceil(self._n_ratings / _RATINGS_PER_BLOCK))
-        als = ALS(rank=factors, maxIter=max_iter, regParam=regularisation, implicitPrefs=True, seed=self._seed)
-        als = als.setUserCol("user_id").setItemCol("product_slug").setRatingCol("weight").setNumBlocks(blocks)
-        fitted = als.fit(self._ratings)
-        return FactorModel(fitted.userFactors.toDF("user_id", "features"), fitted.itemFactors.toDF("product_slug", "features"))
+        fit = self._fit_in_blocks if self._most_raters * factors * _FLOAT_BYTES <= limit else self._fit_spread_out
+        users, products = fit(factors, max_iter, regularisation)
+        return FactorModel(users.toDF("user_id", "features"), products.toDF("product_slug", "features"))
 
-    def rating_counts(self) -> tuple[DataFrame, DataFrame]:
+    def rating_counts(self) -> Sides:
         """``n_ratings`` by ``user_id`` and by ``product_slug``."""
+        n_ratings = F.count("*").alias("n_ratings")
+        return self._named(*(self._ratings.groupBy(key).agg(n_ratings) for key in ("user_id", "product_slug")))
 
-        def counted(key: str, names: DataFrame, number: str) -> DataFrame:
-            return names.join(self._ratings.groupBy(key).count().toDF(number, "n_ratings"), number).drop(number)
+    def _named(self, users: DataFrame, products: DataFrame) -> Sides:
+        """Turn the numbers that key two tables back into user ids and slugs."""
+        users = self.ids.users.join(users.withColumnRenamed("user_id", "user_id_int"), "user_id_int")
+        products = self.ids.items.join(products.withColumnRenamed("product_slug", "item_id"), "item_id")
+        return users.drop("user_id_int"), products.drop("item_id")
 
-        return counted("user_id", self.ids.users, "user_id_int"), counted("product_slug", self.ids.items, "item_id")
+    def _fit_in_blocks(self, factors: int, max_iter: int, regularisation: float) -> Sides:
+        # The blocks follow from the data and not from the cluster, so a seed gives the same start anywhere.
+        blocks = max(_MIN_BLOCKS, math.ceil(self._n_ratings / _RATINGS_PER_BLOCK))
+        als = ALS(rank=factors, maxIter=max_iter, regParam=regularisation, implicitPrefs=True, seed=self._seed)
+        als.setParams(userCol="user_id", itemCol="product_slug", ratingCol="weight").setNumBlocks(blocks)
+        fitted = als.fit(self._ratings)
+        return fitted.userFactors, fitted.itemFactors
 
-    def _random_products(self, factors: int) -> DataFrame:
+    def _fit_spread_out(self, factors: int, max_iter: int, regularisation: float) -> Sides:
         dims = F.sequence(F.lit(1), F.lit(factors))
         start = F.transform(dims, lambda dim: draw_uniform("product_slug", dim, F.lit(self._seed)) - 0.5)
-        return checkpoint(self._ratings.select("product_slug").distinct().withColumn("features", start))
+        products = checkpoint(self._ratings.select("product_slug").distinct().withColumn("features", start))
+        sides = alternate(self._ratings, products, max_iter, regularisation)
+        return tuple(side.withColumn("features", F.col("features").cast("array<float>")) for side in sides)
 
 
 def warm_start(

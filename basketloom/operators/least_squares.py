@@ -21,12 +21,18 @@ from basketloom.functions.normal_equations import Batches, NormalEquations
 from basketloom.operators.joins import Lookup
 from basketloom.operators.partitions import checkpoint
 
+# A table about users and one about products.
+Sides = tuple[DataFrame, DataFrame]
+
 
 def solve_users(ratings: DataFrame, products: DataFrame, regularisation: float) -> DataFrame:
     """The best vector of each user. A user has one rating per product at most, so one task takes them all."""
     equations, lookup = NormalEquations(_gram_matrix(products), regularisation), Lookup(products, "product_slug")
-    # Where the join moves no rows, they are shuffled before their vectors are attached.
-    rated = lookup.join(ratings.repartition("user_id")) if lookup.is_small else lookup.join(ratings).repartition("user_id")
+    if lookup.is_small:
+        # This join moves no rows, so they are shuffled before their vectors are attached.
+        rated = lookup.join(ratings.repartition("user_id"))
+    else:
+        rated = lookup.join(ratings).repartition("user_id")
     return _per_key(rated, "user_id", lambda batches: equations.solve(equations.shares(batches)))
 
 
@@ -37,9 +43,7 @@ def solve_products(ratings: DataFrame, users: DataFrame, regularisation: float)
     return _per_key(shares.repartition("product_slug"), "product_slug", equations.solve)
 
 
-def alternate(
-    ratings: DataFrame, products: DataFrame, iterations: int, regularisation: float
-) -> tuple[DataFrame, DataFrame]:
+def alternate(ratings: DataFrame, products: DataFrame, iterations: int, regularisation: float) -> Sides:
     """User and product vectors after solving the users and then the products, ``iterations`` times over."""
     if iterations < 1:
         raise ValueError("at least one iteration is needed")

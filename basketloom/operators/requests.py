@@ -17,7 +17,7 @@ def is_signed_in() -> Column:
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """Each request once, however often it was delivered. Works on streams too."""
+    """Each request once, however often it was delivered."""
     return requests.dropDuplicates(["request_id"])
 
 

@@ -24,7 +24,9 @@ def search_products(searches: DataFrame, catalog: DataFrame, featured: Sequence[
         F.lower(F.coalesce("search_text", F.lit(""))).alias("text"),
         F.coalesce("category", F.lit("")).alias("scope"),
     )
-    index = checkpoint(_gram_index(catalog))
+    name = F.lower("product_name").alias("name")
+    products = catalog.select("product_id", "product_name", "product_slug", "category", name)
+    index = checkpoint(_gram_index(products))
     gram_counts = Lookup(checkpoint(index.groupBy("scope", "gram").count()), "scope", "gram")
 
     grams = _grams("text", F.least(F.length("text"), F.lit(_GRAM_LENGTH)))
@@ -35,24 +37,24 @@ def search_products(searches: DataFrame, catalog: DataFrame, featured: Sequence[
 
     listing = Window.partitionBy("text", "scope").orderBy(category_priority(featured), *display_order())
     matches = (
-        Lookup(index, "scope", "gram")
-        .join(probes)
-        .where(F.lower("product_name").contains(F.col("text")))
+        Lookup(products, "product_id")
+        .join(Lookup(index, "scope", "gram").join(probes))
+        .where(F.col("name").contains(F.col("text")))
         .select("text", "scope", "product_id", "product_slug", F.row_number().over(listing).alias("list_pos"))
     )
     answers = Lookup(checkpoint(matches), "text", "scope").join(asked)
     return answers.select("search_id", "product_id", "product_slug", "list_pos")
 
 
-def _gram_index(catalog: DataFrame) -> DataFrame:
+def _gram_index(products: DataFrame) -> DataFrame:
     """Products by piece of name, once for their own category and once for the empty scope, which means all."""
     pieces = [_grams("name", F.lit(length)) for length in range(1, _GRAM_LENGTH + 1)]
     scopes = F.array_distinct(F.array(F.lit(""), F.coalesce("category", F.lit(""))))
     return (
-        catalog.select("product_id", "product_name", "product_slug", "category", F.lower("product_name").alias("name"))
+        products.repartition("product_id")
+        .select("product_id", scopes.alias("scopes"), "name")
         .withColumn("gram", F.explode_outer(F.concat(F.array(F.lit("")), *pieces)))
-        .withColumn("scope", F.explode_outer(scopes))
-        .drop("name")
+        .select(F.explode_outer("scopes").alias("scope"), "gram", "product_id")
     )
 
 

@@ -56,7 +56,8 @@ class ProductLists:
         )
         order = -(F.col("score") if tie_decimals is None else F.round("score", tie_decimals))
         candidate = F.when(F.col("score").isNotNull(), F.struct(order, F.struct("product", "score").alias("entry")))
-        return totals.groupBy(*keys).agg(F.slice(F.sort_array(F.collect_list(candidate)), 1, k)["entry"].alias("answer"))
+        best = F.slice(F.sort_array(F.collect_list(candidate)), 1, k)
+        return totals.groupBy(*keys).agg(best["entry"].alias("answer"))
 
 
 @dataclass(frozen=True)
@@ -71,11 +72,15 @@ class ServedLists:
         """Parse the two stored tables."""
         return cls(UserLists(user_lookup), ProductLists(product_lookup))
 
-    def answer(self, carts: DataFrame, k: int = 5) -> DataFrame:
-        """Replace ``user_id`` and ``cart`` by the ``answer`` from each row's ``source``; empty if that is null."""
+    def answer(self, carts: DataFrame, key: str, k: int = 5) -> DataFrame:
+        """Replace ``user_id`` and ``cart`` by the ``answer`` from each row's ``source``; empty if that is null.
+
+        Guests' carts are brought together by their ``key`` first, so that their many entries need no shuffle.
+        """
         is_user, is_guest = (F.col("source").eqNullSafe(SOURCES[mode]) for mode in ("known", "anonymous"))
-        others = carts.where(~is_user).drop("user_id").withColumn("cart", F.when(is_guest, F.col("cart")))
-        return self.users.answer(carts.where(is_user), k).drop("user_id").unionByName(self.products.answer(others, k))
+        others = carts.where(~is_user).drop("user_id").repartition(key, "source")
+        for_others = self.products.answer(others.withColumn("cart", F.when(is_guest, F.col("cart"))), k)
+        return self.users.answer(carts.where(is_user), k).drop("user_id").unionByName(for_others)
 
 
 def serve_known(requests: DataFrame, lists: UserLists, k: int = 5) -> DataFrame:
@@ -94,7 +99,7 @@ def serve_requests(requests: DataFrame, lists: ServedLists, k: int = 5, keep: tu
     """One response per request: its ``source`` or its ``error``, with parallel ``products`` and ``scores``."""
     asked = validate_requests(requests.select("request_id", *keep, "mode", "user_id", "cart"))
     # With the source among the keys, Spark routes the requests first and each is shuffled only on its own route.
-    return lists.answer(asked.dropDuplicates(["request_id", "source"]), k).select(
+    return lists.answer(asked.dropDuplicates(["request_id", "source"]), "request_id", k).select(
         "request_id",
         *keep,
         "mode",
@@ -108,7 +113,7 @@ def serve_requests(requests: DataFrame, lists: ServedLists, k: int = 5, keep: tu
 def serve_cart_changes(states: DataFrame, lists: ServedLists, k: int = 5) -> DataFrame:
     """One row per product shown for each of ``cart_states``, and whether it ``is_taken`` by the next change."""
     source = F.when(is_signed_in(), SOURCES["known"]).otherwise(SOURCES["anonymous"])
-    answers = lists.answer(checkpoint(states.withColumn("source", source)), k)
+    answers = lists.answer(checkpoint(states.withColumn("source", source)), "event_id", k)
     showings = ranked_rows(answers, "answer", "event_id", "cart_id", "source", "next_added")
     is_taken = F.col("product").eqNullSafe(F.col("next_added")).alias("is_taken")
     return showings.select("event_id", "rank", "cart_id", "source", "product", "score", is_taken)

@@ -47,12 +47,12 @@ def compare_models(counted: DataFrame, lists: DataFrame, train: DataFrame) -> Da
     orders = F.count("*")
     history = F.when(orders < 5, "light").when(orders < 20, "regular").otherwise("heavy")
     by_rules, by_lists = F.col("hit_rank").isNotNull(), F.array_contains("entries.product", F.col("added"))
-    tallies = {"evaluated": F.lit(True), "rule_hits": by_rules, "factor_hits": by_lists, "both_hits": by_rules & by_lists}
+    hits = {"rule_hits": by_rules, "factor_hits": by_lists, "both_hits": by_rules & by_lists}
     return (
         counted.join(train.groupBy("user_id").agg(history.alias("history")), "user_id")
         .join(lists, "user_id", "left")
         .groupBy("history")
-        .agg(*[_cases_where(condition).alias(name) for name, condition in tallies.items()])
+        .agg(F.sum("n_cases").alias("evaluated"), *[_cases_where(is_hit).alias(name) for name, is_hit in hits.items()])
     )
 
 

@@ -124,7 +124,8 @@ def _search_tiles(
     products = products.withColumn("block", draw_below(blocks, "product_slug")).withColumn("band", every(bands))
     tile = ["cell", "block", "band"]
     found = users.groupBy(*tile).cogroup(products.groupBy(*tile)).applyInArrow(score, schema)
-    keyed = F.transform(F.flatten(F.collect_list("entries")), lambda entry: F.struct(-entry["score"], entry.alias("entry")))
+    candidates = F.flatten(F.collect_list("entries"))
+    keyed = F.transform(candidates, lambda entry: F.struct(-entry["score"], entry.alias("entry")))
     return found.groupBy("user_id").agg(F.slice(F.sort_array(keyed), 1, k)["entry"].alias("entries"))
 
 

@@ -50,7 +50,8 @@ def recommend_for_test_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules against factors on the same test orders, by how much history the user has."""
     shop = Shop(spark, data_dir)
-    model, index = side_by_side(spark, [lambda: FactorTrainer(shop.train).fit(), lambda: RuleIndex(shop.training_rules)])
+    trainings = [lambda: FactorTrainer(shop.train).fit(), lambda: RuleIndex(shop.training_rules)]
+    model, index = side_by_side(spark, trainings)
     counted = user_evaluation.count_cases(with_outcomes(shop.cases("user_id"), index), "hit_rank")
     return user_evaluation.compare_models(link_holdout(counted, model.ids), model.recommend_for_all_users(), shop.train)
 

@@ -75,7 +75,8 @@ def score_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_rule_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every candidate of every cart: how many rules match, which one wins and how its score is made up."""
-    return cart_scoring.best_rule_per_item(_scored_matches(Shop(spark, data_dir)), "request_id")
+    shop = Shop(spark, data_dir)
+    return cart_scoring.best_rule_per_item(shop.carts, shop.rules)
 
 
 def predict_carts(spark: SparkSession, data_dir: str) -> DataFrame:

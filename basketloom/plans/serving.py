@@ -24,7 +24,10 @@ def parse_request_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
 def unpack_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both served lookups as rows, whichever key names their JSON uses."""
     shop = Shop(spark, data_dir)
-    stored = {kind: shop.table(f"live_{kind}_lists").toDF("lookup_key", "recommendations") for kind in ("product", "user")}
+    stored = {
+        "product": shop.table("live_product_lists").withColumnRenamed("product_slug", "lookup_key"),
+        "user": shop.table("live_user_lists").withColumnRenamed("user_id", "lookup_key"),
+    }
     return lookups.unpack_lookup(stack("kind", stored))
 
 

@@ -87,9 +87,11 @@ SELECT call_id, error, sent_mode, sent ->> '$.user_id', sent ->> '$.cart[*]' FRO
 
 LOOKUP_ENTRIES = f"WITH {STORED_ENTRIES} FROM stored_entries"
 
-USER_ANSWERS = f"WITH {RESPONSE_TABLES} SELECT id AS request_id, rank, product, score FROM answers WHERE source = 'als'"
+_ALL_ANSWERS = f"WITH {RESPONSE_TABLES} SELECT id AS request_id, rank, product, score FROM answers"
 
-GUEST_ANSWERS = f"WITH {RESPONSE_TABLES} SELECT id AS request_id, rank, product, score FROM answers WHERE source = 'mba'"
+USER_ANSWERS = f"{_ALL_ANSWERS} WHERE source = 'als'"
+
+GUEST_ANSWERS = f"{_ALL_ANSWERS} WHERE source = 'mba'"
 
 RESPONSES = f"WITH {RESPONSE_TABLES} SELECT * EXCLUDE (requested_at) FROM responses"
 

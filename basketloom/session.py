@@ -10,11 +10,12 @@ def session_builder() -> SparkSession.Builder:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.compress", "true")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
 
 
-def local_session(cores: int = 8, memory: str = "6g") -> SparkSession:
+def local_session(cores: int = 8, memory: str = "4g") -> SparkSession:
     """A session on this machine, sized so that small tables still keep every core busy."""
     return (
         session_builder()
@@ -22,6 +23,7 @@ def local_session(cores: int = 8, memory: str = "6g") -> SparkSession:
         .config("spark.driver.memory", memory)
         .config("spark.sql.shuffle.partitions", cores)
         .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "128k")
+        .config("spark.buffer.pageSize", "4m")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

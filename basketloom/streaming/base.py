@@ -1,7 +1,10 @@
 """What all continuous jobs share: exactly-once writes of each micro-batch, and upserts by key."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,6 +18,19 @@ def batch_label(batch_id: int) -> str:
     return f"batch-{batch_id}"
 
 
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """Each key's first row over the whole life of a stream.
+
+    Unlike in a batch, Spark shuffles every copy to its key's task before dropping it. So the copies within each
+    Arrow batch are dropped first, and a storm of redeliveries does not land on one task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.take(pc.index_in(batch[key].unique(), batch[key])) for batch in batches)
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
 class KeyedTable:
     """A table in which the row from the latest micro-batch stands for its key."""
 

@@ -9,14 +9,14 @@ from basketloom.operators.cleaning import clean_orders
 from basketloom.operators.features import most_visited
 from basketloom.operators.itemsets import DEFAULT_THRESHOLD, Threshold
 from basketloom.operators.joins import Lookup
-from basketloom.streaming.base import KeyedTable, StreamJob, batch_label
+from basketloom.streaming.base import KeyedTable, StreamJob, batch_label, first_deliveries
 
 
 class CleanOrders(StreamJob):
     """Land each order once, cleaned and ready for the next training run."""
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return clean_orders(stream).dropDuplicates(["order_id"])
+        return first_deliveries(clean_orders(stream), "order_id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.tables.table("cleaned_orders").append(batch, batch_label(batch_id))

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketloom.operators.monitoring import HEALTH_KEY, serving_health
-from basketloom.operators.requests import distinct_requests
 from basketloom.operators.rule_model import RuleModel
 from basketloom.operators.serving import ServedLists, serve_requests
-from basketloom.streaming.base import StreamJob, batch_label
+from basketloom.streaming.base import StreamJob, batch_label, first_deliveries
 
 
 class ServeRequests(StreamJob):
@@ -18,7 +17,7 @@ class ServeRequests(StreamJob):
         self._lists, self._k = lists, k
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return distinct_requests(stream)
+        return first_deliveries(stream, "request_id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.tables.table("responses").append(serve_requests(batch, self._lists, self._k), batch_label(batch_id))
@@ -36,7 +35,7 @@ class ServingHealth(StreamJob):
         self._counts = self.tables.table("serving_health", self._add_up)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return distinct_requests(stream)
+        return first_deliveries(stream, "request_id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         responses = serve_requests(batch, self._lists, self._k, keep=("requested_at",))
@@ -58,7 +57,7 @@ class PredictCarts(StreamJob):
         self._model = RuleModel.load(spark, model_path)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return distinct_requests(stream.select("request_id", "cart"))
+        return first_deliveries(stream.select("request_id", "cart"), "request_id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         scores = self._model.index.recommend(batch, self._model.k)

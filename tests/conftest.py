@@ -28,6 +28,7 @@ def strained(spark) -> SparkSession:
     session = spark.newSession()
     session.conf.set(BROADCAST_LIMIT_SETTING, "-1")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.crossJoin.enabled", "false")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     session.conf.set("spark.sql.session.timeZone", "America/New_York")

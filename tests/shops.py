@@ -159,7 +159,7 @@ def _bodies(draw: random.Random) -> list[str | None]:
         "cart": [["tea"], ["a", "a", ""], ["1"], [], None, "tea", [1], [None], [["tea"]], {"0": "tea"}, '["tea"]'],
         "Mode": ["known"],
     }
-    objects = [{key: draw.choice(choices) for key, choices in values.items() if draw.random() < 0.8} for _ in range(200)]
+    objects = [{key: draw.choice(values[key]) for key in values if draw.random() < 0.8} for _ in range(200)]
     whole = '{"mode": "known", "user_id": "u1"}'
     broken = [None, "", " ", "null", "7", '"known"', f"[{whole}]", whole[:-1], f"{whole} x", f"{whole},{whole}"]
     return [json.dumps(body, indent=draw.choice([None, 1])) for body in objects] + broken

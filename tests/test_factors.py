@@ -70,13 +70,16 @@ def test_a_reloaded_model_gives_the_same_lists(spark, planted_model, tmp_path):
 def test_fitted_vectors_are_near_a_minimum_of_the_loss(request, spark, shop):
     data_dir = request.getfixturevalue(shop)
     ratings, fitted = ratings_in(data_dir), factors.fit_als(spark, data_dir)
-    users, products = (vectors_of(fitted.where(fitted.side == side)["entity", "features"]) for side in ("user", "product"))
+    users = vectors_of(fitted.where("side = 'user'").select("entity", "features"))
+    products = vectors_of(fitted.where("side = 'product'").select("entity", "features"))
+    best_users = brute_force.solve_side(ratings, products)
+    best_products = brute_force.solve_side(brute_force.flipped(ratings), users)
     reached = brute_force.loss(ratings, users, products)
     assert (set(users), set(products)) == tuple(map(set, zip(*ratings)))
     assert_rows(fitted.groupBy("side").sum("n_ratings"), [("user", len(ratings)), ("product", len(ratings))])
     assert reached < sum(1 + weight for weight in ratings.values())
-    assert brute_force.loss(ratings, brute_force.solve_side(ratings, products), products) > 0.99 * reached
-    assert brute_force.loss(ratings, users, brute_force.solve_side(brute_force.flipped(ratings), users)) > 0.99 * reached
+    assert brute_force.loss(ratings, best_users, products) > 0.99 * reached
+    assert brute_force.loss(ratings, users, best_products) > 0.99 * reached
 
 
 def test_folded_in_users_match_a_dense_solution(either_session, odd_shop):
@@ -99,7 +102,11 @@ def test_a_warm_start_matches_dense_iterations(either_session, odd_shop):
 
 @pytest.mark.parametrize(
     "query, users_from",
-    [(factors.fit_als_counts, "train"), (factors.recommend_for_test_users, "linked"), (training.train_factor_model, "baskets")],
+    [
+        (factors.fit_als_counts, "train"),
+        (factors.recommend_for_test_users, "linked"),
+        (training.train_factor_model, "baskets"),
+    ],
 )
 def test_personal_lists_beat_the_best_sellers(spark, medium_shop, linked_cases, popular_hits, query, users_from):
     lists = defaultdict(dict)

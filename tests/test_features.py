@@ -35,7 +35,8 @@ def test_estimated_matrix_sizes_are_close_to_the_exact_ones(spark, any_shop):
     counts = """count(DISTINCT id), count(DISTINCT user_id), count(DISTINCT product),
                 count(DISTINCT (user_id, product)) FILTER (user_id IS NOT NULL) FROM bought"""
     sql = f"""WITH {BASKETS}, bought AS (SELECT *, row_number() OVER () AS id, unnest(basket) AS product FROM baskets)
-              SELECT 'all', '', {counts} UNION ALL SELECT 'store', store_id, {counts} WHERE store_id NOTNULL GROUP BY 2"""
+              SELECT 'all', '', {counts}
+              UNION ALL SELECT 'store', store_id, {counts} WHERE store_id IS NOT NULL GROUP BY 2"""
     exact = rows_of(run_sql(sql, any_shop))
     for estimate, truth in zip(rows_of(feature_plans.approx_interaction_stats(spark, any_shop)), exact, strict=True):
         assert estimate[:3] == truth[:3]

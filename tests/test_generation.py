@@ -6,7 +6,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from basketloom.operators.generation import BASKET_SIZE_WEIGHTS, OrderVolume, generate_orders
+from basketloom.operators.generation import OrderVolume, generate_orders
 from basketloom.plans import catalog as catalog_plans
 from basketloom.plans.catalog_sql import AFFINITY_MATRIX, TEMPLATE_CATALOGS
 from tests.helpers import rows_of, run_sql
@@ -50,19 +50,23 @@ def test_ids_and_dates_cover_their_ranges(music_orders):
         assert rows_of(music_orders.agg(F.min(column), F.max(column), F.count_distinct(column))) == [expected]
     assert music_orders.dropna().where("array_distinct(array_compact(products)) = products").count() == 500_000
     assert_shares(music_orders, "store_id", {f"store_{number:03d}": 1 / 50 for number in range(50)})
-    assert_shares(music_orders, F.size("products"), {n: weight / 100 for n, weight in enumerate(BASKET_SIZE_WEIGHTS, 1)})
+    assert_shares(music_orders, F.size("products"), dict(enumerate([0.05, 0.2, 0.3, 0.25, 0.1, 0.05, 0.03, 0.02], 1)))
 
 
 def test_first_products_and_second_categories_follow_the_template(music_orders, small_shop):
-    products = {row[3]: (row[4], row[6]) for row in rows_of(run_sql(TEMPLATE_CATALOGS, small_shop)) if row[0] == "music"}
-    affinity = {row[1:3]: row[3] for row in rows_of(run_sql(AFFINITY_MATRIX, small_shop)) if row[0] == "music"}
+    def music(sql):
+        return run_sql(f"FROM ({sql}) WHERE vertical = 'music'", small_shop).to_pylist()
+
+    products = {row["product_slug"]: (row["category"], row["popularity_weight"]) for row in music(TEMPLATE_CATALOGS)}
+    affinity = {(row["category_a"], row["category_b"]): row["affinity"] for row in music(AFFINITY_MATRIX)}
     firsts, seconds = next_product_chances([], products, affinity), Counter()
     for first, chance in firsts.items():
         for second, following in next_product_chances([first], products, affinity).items():
             seconds[products[second][0]] += chance * following
     categories = {slug: category for slug, (category, _) in products.items()}
     assert_shares(music_orders, F.col("products")[0], firsts)
-    assert_shares(music_orders.select(F.get("products", 1).alias("second")).dropna().replace(categories), "second", seconds)
+    second_products = music_orders.select(F.get("products", 1).alias("second")).dropna()
+    assert_shares(second_products.replace(categories), "second", seconds)
 
 
 def test_whole_baskets_of_a_tiny_range_have_their_exact_chances(spark):
@@ -70,7 +74,8 @@ def test_whole_baskets_of_a_tiny_range_have_their_exact_chances(spark):
     affinity = dict(zip(product(["x", "y", ""], repeat=2), [0.05, 0.9, 0.0, 0.3, 0.5, 1.0, 0.2, 0.2, 0.6]))
     unusable = [(None, "x", 1.0), ("e", None, 1.0), ("f", "x", 0.0), ("g", "x", None), ("h", "y", math.nan)]
     listed = [("a", "x", 2.0), ("a", "y", 3.0), ("b", "x", 0.5), ("c", "y", 2.0), ("d", "", 1.0), *unusable]
-    catalog = frame(spark, [(str(n), "", slug, kind, 1.0, w) for n, (slug, kind, w) in enumerate(listed)], "product_catalog")
+    rows = [(str(n), "", slug, category, 1.0, weight) for n, (slug, category, weight) in enumerate(listed)]
+    catalog = frame(spark, rows, "product_catalog")
     pairs = frame(spark, [(*pair, value) for pair, value in affinity.items()], AFFINITIES)
 
     expected, reach = {}, {(): 1.0}
@@ -94,5 +99,6 @@ def test_orders_depend_on_the_seed_and_not_on_the_plan(spark, strained, small_sh
 
 
 def test_a_catalog_without_weights_is_refused(spark, diner_catalog):
+    weightless = diner_catalog.withColumn("popularity_weight", F.lit(0.0))
     with pytest.raises(ValueError, match="positive weight"):
-        generate_orders(diner_catalog.withColumn("popularity_weight", F.lit(0.0)), frame(spark, [], AFFINITIES), OrderVolume())
+        generate_orders(weightless, frame(spark, [], AFFINITIES), OrderVolume())

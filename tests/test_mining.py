@@ -74,9 +74,12 @@ def test_a_senseless_threshold_is_refused(arguments):
 def test_long_sets_in_dense_groups_match_brute_force(either_session):
     draw = random.Random(1)
     groups = {"dense": (40, 12), "sparse": (200, 4), "tiny": (2, 3)}
-    baskets = {name: [draw.sample(SLUGS, draw.randint(1, most)) for _ in range(n)] for name, (n, most) in groups.items()}
+    baskets = {
+        name: [draw.sample(SLUGS, draw.randint(1, longest)) for _ in range(n)] for name, (n, longest) in groups.items()
+    }
     rows = [(name, basket) for name, group in baskets.items() for basket in group]
-    mined = frequent_itemsets(frame(either_session, rows, f"shop string, {BASKET} array<string>"), Threshold(0.025, 3), ["shop"])
+    grouped = frame(either_session, rows, f"shop string, {BASKET} array<string>")
+    mined = frequent_itemsets(grouped, Threshold(0.025, 3), by=["shop"])
     expected = [
         (name, list(items), count, len(group))
         for name, group in baskets.items()
@@ -122,7 +125,8 @@ def test_rules_agree_with_spark_ml(spark, small_shop):
     baskets = Shop(spark, small_shop).baskets
     theirs = FPGrowth(itemsCol=BASKET, minSupport=0.004, minConfidence=0.21).fit(baskets).associationRules
     expected = rows_of(theirs.select(F.sort_array("antecedent"), F.col("consequent")[0], *METRICS))
-    assert_rows(association_rules(baskets, Threshold(0.004), 0.21).select("antecedent", "consequent", *METRICS), expected)
+    ours = association_rules(baskets, Threshold(0.004), min_confidence=0.21)
+    assert_rows(ours.select("antecedent", "consequent", *METRICS), expected)
 
 
 def test_sampled_sets_stay_within_their_bounds_when_a_third_of_rows_are_copies(spark):

@@ -43,10 +43,9 @@ def store(request, spark):
 
 
 def test_a_publication_replaces_all_rows_and_keeps_values(spark, store):
-    assert publish_tables(store, {"prices": frame(spark, OLD, PRICES)}, {"prices": "slug"}) == {"prices": 3}
-    assert_rows(store.read("prices"), OLD)
-    for rows in (NEW, NEW, []):
-        assert publish_tables(store, {"prices": frame(spark, rows, PRICES)}, {"prices": "slug"}) == {"prices": len(rows)}
+    for rows in (OLD, NEW, NEW, []):
+        counts = publish_tables(store, {"prices": frame(spark, rows, PRICES)}, {"prices": "slug"})
+        assert counts == {"prices": len(rows)}
         assert_rows(store.read("prices"), rows)
 
 

@@ -14,7 +14,8 @@ def random_vectors(spark, key, n, distinct):
     """Vectors that repeat, so that scores tie, and one that is zero."""
     pool = np.random.default_rng(n).normal(size=(distinct, 7))
     pool[0] = 0
-    return frame(spark, [(f"{n - i:03d}", pool[i % distinct].tolist()) for i in range(n)], f"{key} string, features array<float>")
+    rows = [(f"{n - i:03d}", pool[i % distinct].tolist()) for i in range(n)]
+    return frame(spark, rows, f"{key} string, features array<float>")
 
 
 @pytest.mark.parametrize("n_products", [3, 61])
@@ -40,4 +41,5 @@ def test_approximate_search_finds_nearly_all_of_the_best(spark, any_shop):
 
 
 def test_approximate_search_gives_the_same_rows_without_a_broadcast(spark, strained, small_shop):
-    assert rows_of(factors.approx_user_top_k(strained, small_shop)) == rows_of(factors.approx_user_top_k(spark, small_shop))
+    tiled, broadcast = (rows_of(factors.approx_user_top_k(session, small_shop)) for session in (strained, spark))
+    assert tiled == broadcast
