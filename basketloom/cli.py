@@ -1,22 +1,27 @@
-"""Command line: ``python -m basketloom JOB settings.toml`` runs a job and prints its report."""
+"""Command line: run a job from a settings file, or a ready-made query on a data folder."""
 
 import argparse
+import inspect
 import json
 import logging
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 
 from basketloom.jobs.generate import generate_shop
+from basketloom.jobs.intake import check_source
 from basketloom.jobs.prepare import prepare_orders
 from basketloom.jobs.publish import publish
 from basketloom.jobs.retrain import retrain_and_publish
 from basketloom.jobs.settings import Settings, Workspace
 from basketloom.jobs.train import train_factor_model, train_rule_model
+from basketloom.plans import catalog, evaluation, factors, features, orders, rules, serving, streams, training
 from basketloom.session import session_builder
+from basketloom.sources.stores import open_workspace
 
 JOBS = {
     "retrain": retrain_and_publish,
-    "retrain-afresh": partial(retrain_and_publish, resume=False),
+    "check": check_source,
     "generate": generate_shop,
     "prepare": prepare_orders,
     "train-rules": train_rule_model,
@@ -25,14 +30,60 @@ JOBS = {
 }
 
 
+def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of ``basketloom.plans`` by name."""
+    return {
+        name: function
+        for module in (orders, catalog, features, rules, factors, evaluation, serving, training, streams)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    parser = argparse.ArgumentParser(prog="basketloom", description="Train and publish product recommendations.")
-    parser.add_argument("job", choices=JOBS, help="retrain runs all stages, and resumes a run that was stopped")
-    parser.add_argument("settings", help="a TOML file of settings")
-    parsed = parser.parse_args(arguments)
-    settings = Settings.from_file(parsed.settings)
+    """Run the command that the arguments name."""
+    parsed = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("basketloom").setLevel(logging.INFO)
-    report = JOBS[parsed.job](Workspace(session_builder().getOrCreate(), settings))
+    parsed.run(parsed)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="basketloom", description="Basket analytics and product recommendations.")
+    commands = parser.add_subparsers(dest="command", required=True)
+    for name, job in JOBS.items():
+        command = commands.add_parser(name, help=_summary(job))
+        command.add_argument("settings", help="a TOML file of settings")
+        command.set_defaults(run=_run_job, afresh=False)
+    commands.choices["retrain"].add_argument("--afresh", action="store_true", help="do not resume a stopped run")
+    commands.add_parser("queries", help="List the ready-made queries.").set_defaults(run=_list_queries)
+    query = commands.add_parser("query", help="Run a ready-made query.")
+    query.add_argument("name", choices=ready_made_queries(), metavar="name")
+    query.add_argument("data_dir", help="a folder of the shop's tables")
+    query.add_argument("--to", help="a folder or namespace to store the result in, under the query's name")
+    query.set_defaults(run=_run_query)
+    return parser
+
+
+def _run_job(parsed: argparse.Namespace) -> None:
+    settings, options = Settings.from_file(parsed.settings), {"resume": False} if parsed.afresh else {}
+    report = JOBS[parsed.command](Workspace(session_builder().getOrCreate(), settings), **options)
     print(json.dumps(report, indent=2))
+
+
+def _list_queries(_: argparse.Namespace) -> None:
+    for name, query in ready_made_queries().items():
+        print(f"{name:<29}{_summary(query)}")
+
+
+def _run_query(parsed: argparse.Namespace) -> None:
+    spark = session_builder().getOrCreate()
+    result = ready_made_queries()[parsed.name](spark, parsed.data_dir)
+    if parsed.to:
+        open_workspace(spark, parsed.to).replace(parsed.name, result)
+    else:
+        result.show(truncate=60)
+
+
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0].replace("``", "")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from basketloom.functions.binding import once
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
 
 def parse_whole(text: Column | str, schema: str) -> Column:
@@ -17,10 +17,10 @@ def parse_whole(text: Column | str, schema: str) -> Column:
     """
     seal = F.md5(text)
     envelope = F.concat(F.lit('{"content":['), text, F.lit('],"seal":"'), seal, F.lit('"}'))
-    parsed = F.from_json(envelope, f"content array<{schema}>, seal string", _STANDARD_JSON)
+    parsed = F.from_json(envelope, f"content array<{schema}>, seal string, damage string", _STRICT)
 
     def unwrap(opened: Column) -> Column:
-        intact = (opened["seal"] == seal) & (F.array_size(opened["content"]) == 1)
+        intact = (opened["seal"] == seal) & (F.array_size(opened["content"]) == 1) & opened["damage"].isNull()
         return F.when(intact, opened["content"][0])
 
     return once(parsed, unwrap)

@@ -24,14 +24,15 @@ class NormalEquations:
 
     def shares(self, ratings: Batches) -> Batches:
         """Reduce each run of ``(key, weight, features)`` to one row whose ``features`` are its flat ``[A | b]``."""
-        for batch in (batch[part] for batch in ratings for part in chunks(len(batch), self._ridge.size)):
+        for batch in filter(len, ratings):
             features, weights = to_matrix(batch["features"]), batch["weight"].to_numpy()[:, None]
             weighted = np.hstack([features * weights, 1 + weights])
             starts = _run_starts(batch["key"])
             ends = np.append(starts[1:], len(batch))
-            sums = np.stack([features[start:end].T @ weighted[start:end] for start, end in zip(starts, ends)])
-            sums += (ends - starts)[:, None, None] * self._ridge
-            yield _rows(batch["key"].take(starts), sums.reshape(len(starts), -1))
+            for part in chunks(len(starts), self._ridge.size):
+                sums = np.stack([features[run].T @ weighted[run] for run in map(slice, starts[part], ends[part])])
+                sums += (ends - starts)[part, None, None] * self._ridge
+                yield _rows(batch["key"].take(starts[part]), sums.reshape(len(sums), -1))
 
     def solve(self, shares: Batches) -> Batches:
         """Add up each key's shares and solve for its vector. The last key of a batch may go on in the next one."""

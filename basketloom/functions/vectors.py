@@ -10,7 +10,7 @@ from pyspark import cloudpickle
 # Sent along with each task, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_NUMBERS_AT_ONCE = 4_000_000
+_NUMBERS_AT_ONCE = 500_000
 
 Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -27,7 +27,7 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
 
 
 def chunks(length: int, numbers_per_row: int) -> Iterator[slice]:
-    """Ranges of rows whose working memory stays within a few tens of megabytes."""
+    """Ranges of rows whose working memory stays within a few megabytes."""
     step = max(1, _NUMBERS_AT_ONCE // numbers_per_row)
     return (slice(start, start + step) for start in range(0, length, step))
 
@@ -49,10 +49,12 @@ def best_matches(users: np.ndarray, products: np.ndarray, k: int) -> Iterator[Ma
     """
     k = min(k, len(products))
     slack = 1e-12 * np.linalg.norm(users, axis=1) * np.linalg.norm(products, axis=1).max()
+    # The k-th highest of the maxima of some runs of products is a bar that all of the k best clear.
+    runs = np.arange(0, len(products), max(1, len(products) // (4 * k)))
     for part in chunks(len(users), len(products)):
         rough = users[part] @ products.T
-        bar = np.partition(rough, -k, axis=1)[:, -k] - slack[part]
-        rows, columns = np.nonzero(rough >= bar[:, None])
+        bar = np.partition(np.maximum.reduceat(rough, runs, axis=1), -k, axis=1)[:, -k] - slack[part]
+        rows, columns = np.divmod(np.flatnonzero(rough >= bar[:, None]), len(products))
         rows = rows + part.start
         scores = sum(users[rows, dim] * products[columns, dim] for dim in range(users.shape[1]))
         yield keep_best([(rows, columns, scores)], k)

@@ -63,7 +63,7 @@ def cart_states(events: DataFrame, catalog: DataFrame) -> DataFrame:
     changes = _changes(quiet.withColumn("is_carried", F.lit(False)))
     states = _states(changes)
     if busy is not None:
-        replay = busy.withColumn("is_carried", F.lit(False)).unionByName(_carried_over(busy), True)
+        replay = busy.withColumn("is_carried", F.lit(False)).unionByName(_carried_over(busy), allowMissingColumns=True)
         states = states.unionByName(_states(_look_past_slice_ends(checkpoint(_changes(replay)))))
     return states
 
@@ -162,7 +162,7 @@ def _states(changes: DataFrame) -> DataFrame:
     removed_at = F.lead("step").over(_in_time(*_SLICE, "visit", "product_slug"))
     last_step = F.when(_is("add"), F.coalesce(removed_at - 1, F.col("visit_end"))).otherwise(F.col("step"))
     next_added = F.when(F.col("next_change.action") == "add", F.col("next_change.product_slug"))
-    event = F.struct("moment.event_id", "user_id", next_added.alias("next_added"))
+    event = F.when(F.expr("at = step"), F.struct("moment.event_id", "user_id", next_added.alias("next_added")))
     return (
         changes.where(~_is("clear"))
         .withColumn("visit_end", visit_end)
@@ -170,7 +170,7 @@ def _states(changes: DataFrame) -> DataFrame:
         .withColumn("at", F.explode_outer(F.sequence("step", "last_step")))
         .where("at > 0")
         .groupBy(*_SLICE, "visit", "at")
-        .agg(_in_order_of_addition(_is("add")), F.first(F.when(F.expr("at = step"), event), True).alias("event"))
+        .agg(_in_order_of_addition(_is("add")), F.first(event, ignorenulls=True).alias("event"))
         .where(F.size("cart") > 0)
         .select("cart_id", "event.*", "cart")
     )

@@ -49,6 +49,12 @@ def map_to_slugs(orders: DataFrame, catalog: DataFrame, exclude: Sequence[str] =
     )
 
 
+def distinct_orders(baskets: DataFrame) -> DataFrame:
+    """Cleaned orders once each, with their number of ``copies``: the rows that agree in all but the basket."""
+    order = baskets.drop(BASKET).columns
+    return baskets.groupBy(*order).agg(F.max(BASKET).alias(BASKET), F.count("*").alias("copies"))
+
+
 def clean_orders(orders: DataFrame, exclude: Sequence[str] = (), catalog: DataFrame | None = None) -> DataFrame:
     """All cleaning steps, with ``products`` renamed to the basket column. Pass a catalog to map display names."""
     if catalog is not None:

@@ -20,8 +20,8 @@ from basketloom.sources.model_folders import load_model, save_model
 
 REGULARISATION = 0.1
 BLOCK_LIMIT_SETTING = "spark.basketloom.factorBlockBytes"
-_DEFAULT_BLOCK_LIMIT = 2**30
-_RATINGS_PER_BLOCK = 2_000_000
+_DEFAULT_BLOCK_LIMIT = 256 * 2**20
+_RATINGS_PER_BLOCK = 1_000_000
 _MIN_BLOCKS = 4
 _FLOAT_BYTES = 4
 _WEIGHT_COLUMNS = {"proportion": "proportion_of_orders", "count": "historical_ordered_amount"}

@@ -61,6 +61,7 @@ def frequent_itemsets(
     """Every frequent set of any size, as ``(items, freq, n_baskets, support)`` with sorted items.
 
     With ``by``, each group of baskets is mined on its own, all in the same passes. Group keys must not be null.
+    Baskets that are costly to compute, such as those with mapped names, are best written to a table first.
     """
     baskets = spread(baskets.select(*by, BASKET))
     items = frequent_items(baskets, threshold, by)

@@ -30,9 +30,9 @@ def solve_users(ratings: DataFrame, products: DataFrame, regularisation: float)
     equations, lookup = NormalEquations(_gram_matrix(products), regularisation), Lookup(products, "product_slug")
     if lookup.is_small:
         # This join moves no rows, so they are shuffled before their vectors are attached.
-        rated = lookup.join(ratings.repartition("user_id"))
+        rated = lookup.join(_gather(ratings, "user_id"))
     else:
-        rated = lookup.join(ratings).repartition("user_id")
+        rated = _gather(lookup.join(ratings), "user_id")
     return _per_key(rated, "user_id", lambda batches: equations.solve(equations.shares(batches)))
 
 
@@ -40,7 +40,7 @@ def solve_products(ratings: DataFrame, users: DataFrame, regularisation: float)
     """The best vector of each product. Every task reduces its own ratings, and only those shares are shuffled."""
     equations = NormalEquations(_gram_matrix(users), regularisation)
     shares = _per_key(ratings.join(users, "user_id"), "product_slug", equations.shares)
-    return _per_key(shares.repartition("product_slug"), "product_slug", equations.solve)
+    return _per_key(_gather(shares, "product_slug"), "product_slug", equations.solve)
 
 
 def alternate(ratings: DataFrame, products: DataFrame, iterations: int, regularisation: float) -> Sides:
@@ -53,6 +53,15 @@ def alternate(ratings: DataFrame, products: DataFrame, iterations: int, regulari
     return users, products
 
 
+def _gather(rows: DataFrame, key: str) -> DataFrame:
+    """Put all rows of a key into one partition.
+
+    After a join on the same key, Spark would skip a shuffle by the key itself, and may then replan that join in a
+    way that no longer keeps the key's rows together. A shuffle by the key's hash is never skipped.
+    """
+    return rows.repartition(F.xxhash64(key))
+
+
 def _per_key(rows: DataFrame, key: str, reduce: Callable[[Batches], Batches]) -> DataFrame:
     """Hand each task's rows to ``reduce`` in the order of their ``key``."""
     weight = [F.col("weight").cast("double")] if "weight" in rows.columns else []

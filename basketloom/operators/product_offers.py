@@ -29,7 +29,8 @@ def mine_product_offers(
     for size in count(1):
         score = F.col("freq") / (F.col("prefix_freq") * size)
         rules = rules.withColumns({"product_slug": F.col("prefix")[0], "rule_score": score})
-        best = checkpoint(best_offers(rules if best is None else rules.unionByName(best, True), k, by))
+        offers = rules if best is None else rules.unionByName(best, allowMissingColumns=True)
+        best = checkpoint(best_offers(offers, k, by))
         settled = best.where((F.col("rank") == k) & (F.col("rule_score") > 1 / (size + 1)))
         partners = rules.groupBy(*product, "needed", "prefix").agg(F.collect_list("consequent").alias("partners"))
         partners = partners.where(F.size("partners") > 1).join(settled, product, "anti")

@@ -5,7 +5,7 @@ In a table of carts, the columns other than ``cart`` together must tell the rows
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.functions.arithmetic import decimal_sum, exact_decimal, to_four_places
@@ -47,7 +47,7 @@ class ProductLists:
         keys = carts.drop("cart").columns
         lines = carts.select(*keys, F.explode_outer(F.array_distinct("cart")).alias("product_slug"))
         # Each cart product adds an entry without a score for itself, which rules it out of the answer.
-        itself = F.struct(F.col("product_slug").alias("product"), *[F.lit(None).alias(n) for n in ("score", "decimal")])
+        itself = F.expr("named_struct('product', product_slug, 'score', NULL, 'decimal', NULL)")
         totals = (
             self._lists.join(lines, "left")
             .select(*keys, F.inline_outer(F.concat(F.array(itself), F.coalesce("entries", F.array()))))

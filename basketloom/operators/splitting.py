@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from basketloom.functions.baskets import BASKET, each_product, with_null
 from basketloom.functions.hashing import percent_bucket, salted_md5
+from basketloom.operators.cleaning import distinct_orders
 from basketloom.operators.joins import Lookup
 from basketloom.operators.partitions import checkpoint
 from basketloom.operators.ratings import IdMaps
@@ -17,14 +18,9 @@ def split_orders(baskets: DataFrame, train_percent: int = 80, seed: int = 42) ->
 
 
 def holdout_last_item(baskets: DataFrame) -> DataFrame:
-    """One case per order of two or more products: ``added`` is its last product and ``cart`` the rest.
-
-    Rows that agree in all columns but the basket are one order.
-    """
-    order = baskets.drop(BASKET).columns
-    orders = baskets.where(F.size(BASKET) > 1).groupBy(*order).agg(F.max(BASKET).alias(BASKET))
-    cart, added = F.slice(BASKET, 1, F.size(BASKET) - 1), F.element_at(BASKET, -1)
-    return orders.select(*order, cart.alias("cart"), added.alias("added"))
+    """One case per distinct order of two or more products: ``added`` is its last product and ``cart`` the rest."""
+    parts = {"cart": F.slice(BASKET, 1, F.size(BASKET) - 1), "added": F.element_at(BASKET, -1)}
+    return distinct_orders(baskets.where(F.size(BASKET) > 1)).withColumns(parts).drop(BASKET, "copies")
 
 
 def link_holdout(cases: DataFrame, ids: IdMaps) -> DataFrame:

@@ -17,7 +17,7 @@ from basketloom.functions.hashing import draw_below
 from basketloom.operators.joins import fits_broadcast
 from basketloom.operators.partitions import checkpoint
 
-_TILE_SIDE = 100_000
+_TILE_SIDE = 20_000
 _MAX_CELLS = 1024
 _SAMPLED_PRODUCTS_PER_CELL = 50
 _SAMPLED_USERS = 500

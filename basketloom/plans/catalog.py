@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketloom.functions.baskets import BASKET
 from basketloom.jobs.generate import generate_shop
 from basketloom.jobs.settings import Settings, Workspace
 from basketloom.operators import catalogs, search, storefront
@@ -31,7 +32,7 @@ def affinity_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def observed_category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly a basket's first category draws each other category in real orders."""
     shop = Shop(spark, data_dir)
-    return catalogs.observed_category_affinity(shop.baskets, shop.catalog)
+    return catalogs.observed_category_affinity(shop.baskets.select("order_id", BASKET), shop.catalog)
 
 
 def list_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Answer requests, follow carts and watch over the served lookups."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from basketloom.operators import carts, lookups, monitoring, requests, serving, storefront
+from basketloom.jobs.intake import sort_request_bodies
+from basketloom.operators import carts, lookups, monitoring, serving, storefront
 from basketloom.operators.features import user_profiles
 from basketloom.operators.joins import Lookup
 from basketloom.operators.partitions import checkpoint
@@ -14,11 +14,9 @@ from basketloom.plans.shop import Shop
 def parse_request_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort raw JSON bodies into a table of typed requests and one of rejects, and return both."""
     shop = Shop(spark, data_dir)
-    calls, store = checkpoint(requests.parse_request_bodies(shop.table("request_bodies"))), shop.new_store("parse")
-    is_valid = F.col("error").isNull()
-    accepted = store.replace("accepted_requests", calls.where(is_valid).drop("body", "error"))
-    rejected = store.replace("rejected_bodies", calls.where(~is_valid).drop("mode", "user_id", "cart"))
-    return accepted.unionByName(rejected, True).select("call_id", "error", "mode", "user_id", "cart")
+    accepted, rejected = sort_request_bodies(shop.table("request_bodies"), shop.new_store("parse"))
+    calls = accepted.unionByName(rejected, allowMissingColumns=True)
+    return calls.select("call_id", "error", "mode", "user_id", "cart")
 
 
 def unpack_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,9 +32,16 @@ class JdbcStore:
         self._write_options = {"batchsize": batch_size, "numPartitions": connections}
 
     def read(self, name: str) -> DataFrame:
-        """The table's current rows."""
+        """The table's current rows, over one connection."""
         return self._spark.read.jdbc(self._url, _quoted(name), properties=self._properties)
 
+    def row_count(self, name: str) -> int:
+        """How many rows the table holds, as counted by the database."""
+        with self._transaction() as connection:
+            result = connection.createStatement().executeQuery(f"SELECT COUNT(*) FROM {_quoted(name)}")
+            result.next()
+            return result.getLong(1)
+
     def replace(self, name: str, rows: DataFrame, key: str | None = None) -> DataFrame:
         """Create the table if it is missing, with ``key`` as its primary key, and replace its rows."""
         staging = f"{name}_{uuid.uuid4().hex[:12]}"

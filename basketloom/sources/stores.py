@@ -1,6 +1,7 @@
 """Places that hold named tables: a folder, a namespace of the Spark catalog or a relational database."""
 
 from typing import Protocol
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,9 @@ class TableStore(Protocol):
     def read(self, name: str) -> DataFrame:
         """The table's current rows."""
 
+    def row_count(self, name: str) -> int:
+        """How many rows the store holds, without fetching them."""
+
     def replace(self, name: str, rows: DataFrame, key: str | None = None) -> DataFrame:
         """Create or replace a table and return it. Stores that have primary keys use ``key`` as one."""
 
@@ -33,6 +37,10 @@ class FolderStore:
         """The table's current rows."""
         return self.table(name).read()
 
+    def row_count(self, name: str) -> int:
+        """How many rows the table's files hold."""
+        return self.read(name).count()
+
     def replace(self, name: str, rows: DataFrame, key: str | None = None) -> DataFrame:
         """Create or replace a table and return it. Files are sorted by ``key``, so lookups skip most pages."""
         return self.table(name).replace(rows.sortWithinPartitions(key) if key else rows)
@@ -43,7 +51,7 @@ class CatalogStore(FolderStore):
 
     def __init__(self, spark: SparkSession, namespace: str):
         spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:namespace)", {"namespace": namespace})
-        super().__init__(spark, spark.catalog.getDatabase(namespace).locationUri)
+        super().__init__(spark, unquote(spark.catalog.getDatabase(namespace).locationUri))
         self.namespace = namespace
 
     def replace(self, name: str, rows: DataFrame, key: str | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """Parquet tables whose readers never see half a write."""
 
+import logging
 import re
 from collections.abc import Callable
 
@@ -7,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketloom.sources.folders import Folder
 
+log = logging.getLogger(__name__)
+
 Merge = Callable[[DataFrame], DataFrame]
 
 _MAX_UNMERGED_PARTS = 16
@@ -71,6 +74,7 @@ class FolderTable:
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> str:
         path = self.folder.next_version(f".{kind}{_label_suffix(label) if label else ''}").path
         rows.write.parquet(path)
+        log.info("wrote %s", path)
         return path
 
 

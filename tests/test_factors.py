@@ -6,6 +6,8 @@ import pytest
 from basketloom.functions.baskets import BASKET
 from basketloom.operators import tuning
 from basketloom.operators.factors import BLOCK_LIMIT_SETTING, FactorModel, FactorTrainer
+from basketloom.operators.partitions import checkpoint
+from basketloom.operators.ratings import implicit_ratings
 from basketloom.plans import evaluation_sql, factors, features_sql, training
 from basketloom.plans.shop import Shop
 from basketloom.plans.shop_sql import BASKETS
@@ -91,6 +93,18 @@ def test_folded_in_users_match_a_dense_solution(either_session, odd_shop):
     assert_rows(factors.fold_in_new_users(either_session, odd_shop), expected)
 
 
+def test_a_users_ratings_stay_together_when_spark_replans_a_join(spark, odd_shop):
+    session = spark.newSession()
+    # The join to the known users starts as a shuffle by user, and becomes a broadcast while the query runs.
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "10m")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    shop = Shop(session, odd_shop)
+    scattered = checkpoint(implicit_ratings(shop.baskets).repartition(4))
+    folded = shop.saved_model.fold_in(scattered)
+    assert_rows(factors.fold_in_new_users(spark, odd_shop), components(vectors_of(folded)))
+
+
 def test_a_warm_start_matches_dense_iterations(either_session, odd_shop):
     saved = vectors_of(Shop(either_session, odd_shop).saved_model.products)
     ratings = {pair: weight for pair, weight in ratings_in(odd_shop).items() if pair[1] in saved}

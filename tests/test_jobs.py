@@ -6,6 +6,7 @@ import pytest
 from basketloom import cli
 from basketloom.jobs import refresh, retrain
 from basketloom.jobs.generate import generate_shop
+from basketloom.jobs.intake import check_source
 from basketloom.jobs.prepare import prepare_orders
 from basketloom.jobs.publish import serving_summary
 from basketloom.jobs.settings import Settings, Workspace
@@ -13,7 +14,8 @@ from basketloom.operators.factors import FactorModel
 from basketloom.operators.lookups import user_lookup
 from basketloom.operators.ratings import implicit_ratings
 from basketloom.operators.rule_model import RuleModel
-from basketloom.plans import evaluation_sql, features_sql, training_sql
+from basketloom.plans import evaluation_sql, features_sql, orders_sql, training_sql
+from basketloom.plans.shop import Shop
 from basketloom.sources.readers import table_path
 from basketloom.sources.schemas import SchemaError
 from basketloom.sources.tables import FolderTable
@@ -113,6 +115,14 @@ def test_names_stay_as_they_are_when_there_is_no_catalog(spark, settings, odd_sh
     assert "Name 1" in rated and "Name 2" not in rated
 
 
+def test_checking_a_till_export_reports_defects_and_stores_what_would_be_lost(spark, odd_shop):
+    workspace = Shop(spark, odd_shop).new_workspace("check", "till_orders")
+    report = check_source(workspace)
+    assert report["defects"] == dict(rows_of(run_sql(orders_sql.ORDER_DEFECTS, odd_shop)))
+    assert report["quarantined_orders"] == len(run_sql(orders_sql.QUARANTINED_ORDERS, odd_shop))
+    assert_matches_sql(workspace.tables.read("unmapped_product_names"), orders_sql.UNMAPPED_NAMES, odd_shop)
+
+
 def test_an_unknown_template_is_refused(spark, settings, odd_shop):
     workspace = Workspace(spark, replace(settings, templates=table_path(odd_shop, "shop_templates"), vertical="Music"))
     with pytest.raises(ValueError, match="no template 'Music'"):
@@ -138,6 +148,13 @@ def test_the_command_line_takes_a_new_shop_from_template_to_serving(spark, small
     assert (reports["publish"]["product_catalog"], reports["publish"]["als_recommendations"]) == (31, 40)
 
 
+def test_the_command_line_lists_queries_and_stores_a_result(spark, odd_shop, tmp_path, capsys):
+    cli.main(["queries"])
+    assert "The 25 products with the most support." in capsys.readouterr().out
+    cli.main(["query", "top_items", odd_shop, "--to", str(tmp_path)])
+    assert_matches_sql(FolderTable(spark, str(tmp_path / "top_items")).read(), features_sql.TOP_ITEMS, odd_shop)
+
+
 def test_a_load_of_orders_counts_once_however_often_it_is_merged(spark, diner_baskets, tmp_path):
     table = FolderTable(spark, str(tmp_path))
     for store in ("s1", "s1", "s2", "s1", "s2"):

@@ -56,6 +56,12 @@ def test_only_one_whole_json_array_of_objects_is_a_list(spark):
     assert_rows(unpack_lookup(lookup), [("good", 1, "café", 0.001), ("good", 2, "", 0.0)])
 
 
+def test_a_field_that_spark_cannot_read_is_not_taken_for_an_absent_one(spark):
+    # Made up for this test.
+    body = '{"mode": "anonymous", "user_id": {"a": 1, "a": 2}, "cart": ["tea"]}'
+    assert parse_request_bodies(frame(spark, [(body,)], "body string")).first().error is not None
+
+
 def test_bodies_are_judged_by_their_json_types(spark):
     # Made up for this test.
     bodies = {
