@@ -8,10 +8,12 @@ only those rows of the cart ever meet in one task.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from basketloom.functions.binding import pinned
 from basketloom.operators.joins import Lookup, hot_keys
 from basketloom.operators.partitions import checkpoint, ordered_slices
 
 _SLICE = ["cart_id", "slice"]
+_STEPS_PER_RUN = 32
 
 
 def cart_actions(events: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -40,9 +42,10 @@ def fold_actions(actions: DataFrame) -> DataFrame:
     rows, busy = _split_busy_carts(actions.drop("user_id"))
     if busy is not None:
         rows = rows.unionByName(_net_effects(busy))
-    added_at = F.min(F.when(_is("add"), F.col("moment"))).alias("moment")
+    added_at = F.min(F.when(_is("add"), F.col("moment"))).alias("added_at")
     products = _not_undone(rows, "cart_id").groupBy("cart_id", "product_slug").agg(added_at)
-    return products.groupBy("cart_id").agg(_in_order_of_addition(F.col("moment").isNotNull()))
+    held = F.collect_list(F.when(F.col("added_at").isNotNull(), F.struct("added_at", "product_slug")))
+    return products.groupBy("cart_id").agg(F.sort_array(held)["product_slug"].alias("cart"))
 
 
 def live_actions(actions: DataFrame) -> DataFrame:
@@ -80,11 +83,6 @@ def _so_far(*keys: str) -> WindowSpec:
     return _in_time(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _in_order_of_addition(is_held: Column) -> Column:
-    held = F.collect_list(F.when(is_held, F.struct("moment", "product_slug")))
-    return F.sort_array(held)["product_slug"].alias("cart")
-
-
 def _split_busy_carts(actions: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """The ordinary carts, each as one slice, and the busy carts cut into many, if there are any."""
     hot = hot_keys(actions, "cart_id")
@@ -157,20 +155,28 @@ def _look_past_slice_ends(changes: DataFrame) -> DataFrame:
 
 
 def _states(changes: DataFrame) -> DataFrame:
-    """Spread each add over the steps during which its product is held, and gather the products of each step."""
+    """Give each change the products held at its step.
+
+    An add holds its product from its own step to the ``last_step`` before a remove or clear. Steps are taken in
+    short runs, so a change is compared only with the holdings that reach into its run.
+    """
     visit_end = F.max("step").over(Window.partitionBy(*_SLICE, "visit"))
     removed_at = F.lead("step").over(_in_time(*_SLICE, "visit", "product_slug"))
     last_step = F.when(_is("add"), F.coalesce(removed_at - 1, F.col("visit_end"))).otherwise(F.col("step"))
-    next_added = F.when(F.col("next_change.action") == "add", F.col("next_change.product_slug"))
-    event = F.when(F.expr("at = step"), F.struct("moment.event_id", "user_id", next_added.alias("next_added")))
+    first_run, last_run = (F.floor(F.col(step) / _STEPS_PER_RUN) for step in ("step", "last_step"))
+    holding = F.when(_is("add"), F.struct("moment", "product_slug", "step", "last_step"))
+    next_added = F.when(F.col("next_change.action") == "add", F.col("next_change.product_slug")).alias("next_added")
+    is_own_change = ~F.col("is_carried") & (F.col("run") == first_run)
+    change = F.when(is_own_change, F.struct("step", "moment.event_id", "user_id", next_added))
+    held = F.filter("holdings", lambda holding: F.col("step").between(holding["step"], holding["last_step"]))
     return (
         changes.where(~_is("clear"))
         .withColumn("visit_end", visit_end)
         .withColumn("last_step", last_step)
-        .withColumn("at", F.explode_outer(F.sequence("step", "last_step")))
-        .where("at > 0")
-        .groupBy(*_SLICE, "visit", "at")
-        .agg(_in_order_of_addition(_is("add")), F.first(event, ignorenulls=True).alias("event"))
+        .withColumn("run", F.explode_outer(F.sequence(first_run, last_run)))
+        .groupBy(*_SLICE, "visit", "run")
+        .agg(F.sort_array(F.collect_list(holding)).alias("holdings"), F.collect_list(change).alias("changes"))
+        .select("cart_id", "holdings", F.inline("changes"))
+        .select("cart_id", "event_id", "user_id", "next_added", pinned(held["product_slug"]).alias("cart"))
         .where(F.size("cart") > 0)
-        .select("cart_id", "event.*", "cart")
     )

@@ -19,7 +19,7 @@ def test_a_product_that_is_removed_and_added_again_goes_to_the_end(spark, diner_
     assert_rows(current_carts(frame(spark, events, "cart_events"), diner_catalog), [(1, ["fries", "burger"]), (2, [])])
 
 
-@pytest.mark.parametrize("n_events, clears", [(500, 0), (500, 1), (60, 1)])
+@pytest.mark.parametrize("n_events, clears", [(12_000, 0), (500, 0), (500, 1), (60, 1)])
 def test_a_sliced_replay_matches_one_event_at_a_time(spark, n_events, clears):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
