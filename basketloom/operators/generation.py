@@ -9,6 +9,7 @@ not depend on partitioning or on retries.
 import math
 from dataclasses import dataclass
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,18 +59,19 @@ def generate_orders(catalog: DataFrame, affinities: DataFrame, volume: OrderVolu
 
     spark = catalog.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(volume.orders / _ORDERS_PER_TASK))
-    sizes = [size for size, weight in enumerate(BASKET_SIZE_WEIGHTS, 1) for _ in range(weight)]
+    size_draw = draw_below(sum(BASKET_SIZE_WEIGHTS), "key", F.lit("size"))
     orders = spark.range(volume.orders, numPartitions=tasks).withColumn("key", F.xxhash64(F.lit(seed), "id"))
     orders = orders.withColumns(
         {
-            "size": F.lit(sizes)[draw_below(len(sizes), "key", F.lit("size"))],
+            "size": sum(((size_draw >= bound).cast("int") for bound in accumulate(BASKET_SIZE_WEIGHTS)), F.lit(1)),
             "picked": F.array().cast("array<struct<start:bigint,width:bigint,slug:string,category:string>>"),
         }
     )
     orders = _pick(orders, cells, draw_below(length, "key", F.lit("first")))
     orders = _pulls(line, affinities).join(orders.withColumn("category_a", F.col("picked")[0]["category"]), "left")
-    for place in range(2, len(BASKET_SIZE_WEIGHTS) + 1):
-        orders = _pick(orders, cells, F.when(F.col("size") >= place, _next_point(place, whole_range)))
+    next_point = F.when(F.size("picked") < F.col("size"), _next_point(whole_range))
+    for _ in range(len(BASKET_SIZE_WEIGHTS) - 1):
+        orders = _pick(orders, cells, next_point)
 
     return orders.select(
         numbered_id("order", F.col("id"), 9).alias("order_id"),
@@ -120,9 +122,9 @@ def _pick(orders: DataFrame, cells: Lookup, point: Column) -> DataFrame:
     )
 
 
-def _next_point(place: int, whole_range: Column) -> Column:
+def _next_point(whole_range: Column) -> Column:
     """A point on a product that is not yet picked, or null if there is none left."""
-    draw = F.xxhash64("key", F.lit(place))
+    draw = F.xxhash64("key", F.size("picked"))
 
     def free_width(stretch: Column) -> Column:
         def less(free: Column, product: Column) -> Column:

@@ -18,8 +18,8 @@ _DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 def fits_broadcast(rows: DataFrame) -> bool:
     """Scan the rows, and tell whether they take little enough memory to be sent to every executor."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    measured = rows.agg(F.sum(_bytes_taken(F.struct(*rows.columns), rows.schema))).first()[0]
-    return (measured or 0) <= limit
+    row_bytes = " + ".join(_bytes_taken(f"`{field.name}`", field.dataType) for field in rows.schema)
+    return (rows.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= limit
 
 
 def hot_keys(rows: DataFrame, key: Column | str) -> DataFrame:
@@ -82,14 +82,14 @@ class Lookup:
         return salted(facts, one_part).join(salted(self.rows, every_part), [*self.keys, "salt"], how).drop("salt")
 
 
-def _bytes_taken(value: Column, kind: DataType) -> Column:
-    """About how much memory a value takes in one of Spark's rows, erring on the high side."""
+def _bytes_taken(value: str, kind: DataType) -> str:
+    """SQL for about how much memory a value takes in one of Spark's rows, erring on the high side."""
     if isinstance(kind, NumericType):
-        return F.lit(16)
+        return "16"
     if isinstance(kind, StructType):
-        content = sum((_bytes_taken(value[field.name], field.dataType) for field in kind), F.lit(0))
+        content = " + ".join(_bytes_taken(f"{value}.`{field.name}`", field.dataType) for field in kind)
     elif isinstance(kind, ArrayType):
-        content = F.aggregate(value, F.lit(0), lambda total, element: total + _bytes_taken(element, kind.elementType))
+        content = f"aggregate({value}, 0, (total, element) -> total + {_bytes_taken('element', kind.elementType)})"
     else:
-        content = F.octet_length(value.cast("string"))
-    return F.coalesce(content, F.lit(0)) + 16
+        content = f"octet_length(string({value}))"
+    return f"coalesce({content}, 0) + 16"

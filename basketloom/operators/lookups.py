@@ -11,6 +11,7 @@ from basketloom.functions.binding import pinned
 from basketloom.functions.json_text import parse_whole
 from basketloom.operators.cart_scoring import recommend_for_products
 from basketloom.operators.joins import Lookup
+from basketloom.operators.partitions import checkpoint
 from basketloom.operators.ranking import ranked_rows
 
 # Product lookups are written with the first pair of keys and user lookups with the second; either may hold both.
@@ -85,7 +86,7 @@ def audit_lookup(lookup: DataFrame, key: str, expected: DataFrame, catalog: Data
 
     ``expected`` is any table whose ``key`` column holds the keys that should have a list.
     """
-    lists = parse_lookup(lookup)
+    lists = checkpoint(parse_lookup(lookup))
     keys = expected.select(key, F.lit(True).alias("is_expected")).dropna().distinct()
     is_stored, scores = F.col("entries").isNotNull(), F.col("entries.score")
     per_key = lists.join(keys, key, "full").agg(

@@ -45,7 +45,7 @@ def implicit_ratings(baskets: DataFrame) -> DataFrame:
 def add_to_ratings(ratings: DataFrame, baskets: DataFrame) -> DataFrame:
     """Stored ratings brought up to date with new baskets. Only the users of those baskets are recomputed."""
     added = checkpoint(user_item_counts(baskets))
-    buyers = Lookup(added.select("user_id").distinct(), "user_id")
+    buyers = Lookup(checkpoint(added.select("user_id").distinct()), "user_id")
     counts = (
         buyers.join(ratings.select(*added.columns), "semi")
         .unionByName(added)

@@ -11,6 +11,7 @@ from basketloom.operators.joins import Lookup
 from basketloom.operators.partitions import checkpoint, number_rows
 from basketloom.operators.ranking import ranked_rows
 
+# The menu priority of a category that is not featured.
 _UNLISTED_PRIORITY = 99
 
 
@@ -53,6 +54,7 @@ def match_percents(scores: Column | str) -> Column:
         lowest, span = bounds["lowest"], bounds["highest"] - bounds["lowest"]
 
         def percent(score: Column) -> Column:
+            # 60 + 35 * (score - lowest) / span with halves going up, in whole numbers.
             stretched = 60 + F.call_function("div", 70 * (units(score) - lowest) + span, 2 * span)
             return F.when(span >= 10, stretched).otherwise(95).cast("int")
 

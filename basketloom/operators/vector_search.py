@@ -6,6 +6,7 @@ Scores are computed as matrices inside tasks, and only each user's best few ever
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +24,16 @@ _SAMPLED_PRODUCTS_PER_CELL = 50
 _SAMPLED_USERS = 500
 
 
+class _Cells(NamedTuple):
+    """A product lives in the cell of its nearest centre, and a user searches the ``probes`` most promising."""
+
+    centres: np.ndarray
+    probes: int
+
+
 def top_products(users: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
     """Each user's exact best ``k`` products, in double precision; ties go to the smaller product."""
-    return _search(users, products, k, centres=None, probes=1)
+    return _search(users, products, k, cells=None)
 
 
 def approx_top_products(users: DataFrame, products: DataFrame, k: int = 5, recall: float = 0.95) -> DataFrame:
@@ -39,8 +47,9 @@ def approx_top_products(users: DataFrame, products: DataFrame, k: int = 5, recal
         return top_products(users, products, k)
     sample = _sample(products, "product_slug", n_cells * _SAMPLED_PRODUCTS_PER_CELL).toArrow()
     centres = vectors.cluster_centres(vectors.to_matrix(sample["features"]), n_cells)
-    # No cell is empty, so k cells always fill a list.
-    return _search(users, products, k, centres, max(k, _probes_needed(users, products, k, centres, recall)))
+    # Every cell has a product, so k cells always fill a list.
+    probes = max(k, _probes_needed(users, products, k, centres, recall))
+    return _search(users, products, k, _Cells(centres, probes))
 
 
 def _sample(rows: DataFrame, key: str, n: int) -> DataFrame:
@@ -59,36 +68,33 @@ def _probes_needed(users: DataFrame, products: DataFrame, k: int, centres: np.nd
     return int(np.quantile(np.argmax(visiting_order == homes[:, None], axis=1), recall, method="higher")) + 1
 
 
-def _search(users: DataFrame, products: DataFrame, k: int, centres: np.ndarray | None, probes: int) -> DataFrame:
-    """Search each user's ``probes`` most promising cells; without centres, all products are one cell."""
+def _search(users: DataFrame, products: DataFrame, k: int, cells: _Cells | None) -> DataFrame:
+    """Without ``cells``, all products are one cell."""
     users, products = users.select("user_id", "features"), products.select("product_slug", "features")
-    entry = f"struct<product:{products.dtypes[0][1]},score:double>"
-    schema = f"user_id {users.dtypes[0][1]}, entries array<{entry}>"
+    user_type, product_type = dict(users.dtypes)["user_id"], dict(products.dtypes)["product_slug"]
+    schema = f"user_id {user_type}, entries array<struct<product:{product_type},score:double>>"
     search = _search_broadcast if fits_broadcast(products) else _search_tiles
-    return search(users, products, k, centres, probes, schema)
+    return search(users, products, k, cells, schema)
 
 
-def _search_broadcast(
-    users: DataFrame, products: DataFrame, k: int, centres: np.ndarray | None, probes: int, schema: str
-) -> DataFrame:
+def _search_broadcast(users: DataFrame, products: DataFrame, k: int, cells: _Cells | None, schema: str) -> DataFrame:
     """Send all products to every task, so that the users are not shuffled."""
     table = products.toArrow().sort_by("product_slug")
     if not table.num_rows:
         return users.sparkSession.createDataFrame([], schema)
     matrix = vectors.to_matrix(table["features"])
-    centres = np.zeros((1, matrix.shape[1])) if centres is None else centres
+    centres, probes = cells or _Cells(matrix[:1].copy(), 1)
     homes = vectors.nearest_centre(matrix, centres)
-    cells = [(members, matrix[members]) for members in (np.flatnonzero(homes == n) for n in range(len(centres)))]
-    shared = users.sparkSession.sparkContext.broadcast((table["product_slug"].combine_chunks(), cells))
+    contents = {cell: (np.flatnonzero(homes == cell), matrix[homes == cell]) for cell in np.unique(homes)}
+    shared = users.sparkSession.sparkContext.broadcast((table["product_slug"].combine_chunks(), contents))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        product_keys, cells = shared.value
+        product_keys, contents = shared.value
         for batch in filter(len, batches):
             features = vectors.to_matrix(batch["features"])
             visits = vectors.promising_centres(features, centres, probes)
             found = []
-            for cell in np.unique(visits):
-                members, member_features = cells[cell]
+            for cell, (members, member_features) in contents.items():
                 visitors = np.flatnonzero((visits == cell).any(axis=1))
                 matches = vectors.best_matches(features[visitors], member_features, k)
                 found += [(visitors[rows], members[columns], scores) for rows, columns, scores in matches]
@@ -98,18 +104,16 @@ def _search_broadcast(
     return users.mapInArrow(score, schema)
 
 
-def _search_tiles(
-    users: DataFrame, products: DataFrame, k: int, centres: np.ndarray | None, probes: int, schema: str
-) -> DataFrame:
+def _search_tiles(users: DataFrame, products: DataFrame, k: int, cells: _Cells | None, schema: str) -> DataFrame:
     """Cut each cell into blocks of products and the users into bands, score each tile, and merge per user."""
-    home, visits = (F.lit(0), F.array(F.lit(0))) if centres is None else _routing(centres, probes)
+    home, visits = _routing(cells) if cells else (F.lit(0), F.lit([0]))
     products = checkpoint(products.withColumn("cell", home))
-    sizes = dict(products.groupBy("cell").count().collect())
-    blocks = F.lit([math.ceil(sizes.get(cell, 1) / _TILE_SIDE) for cell in range(max(sizes, default=0) + 1)])
-    blocks, bands = blocks[F.col("cell")], max(1, math.ceil(users.count() / _TILE_SIDE))
+    sizes, n_cells = dict(products.groupBy("cell").count().collect()), len(cells.centres) if cells else 1
+    blocks = F.lit([sizes.get(cell, 0) // _TILE_SIDE + 1 for cell in range(n_cells)])[F.col("cell")]
+    bands = F.lit(users.count() // _TILE_SIDE + 1)
 
-    def every(n: Column | int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n) - 1))
+    def every(n: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), n - 1))
 
     def score(band: pa.Table, block: pa.Table) -> pa.Table:
         if not band.num_rows or not block.num_rows:
@@ -119,18 +123,19 @@ def _search_tiles(
         entries = vectors.to_entries(vectors.keep_best(found, k), len(band), block["product_slug"].combine_chunks())
         return pa.table({"user_id": band["user_id"], "entries": entries})
 
-    users = users.withColumn("cell", F.explode_outer(visits)).withColumn("block", every(blocks))
-    users = users.withColumn("band", draw_below(bands, "user_id"))
-    products = products.withColumn("block", draw_below(blocks, "product_slug")).withColumn("band", every(bands))
+    visitors = users.withColumn("cell", F.explode_outer(visits))
+    user_tiles = visitors.withColumns({"block": every(blocks), "band": draw_below(bands, "user_id")})
+    product_tiles = products.withColumns({"block": draw_below(blocks, "product_slug"), "band": every(bands)})
     tile = ["cell", "block", "band"]
-    found = users.groupBy(*tile).cogroup(products.groupBy(*tile)).applyInArrow(score, schema)
+    found = user_tiles.groupBy(*tile).cogroup(product_tiles.groupBy(*tile)).applyInArrow(score, schema)
     candidates = F.flatten(F.collect_list("entries"))
     keyed = F.transform(candidates, lambda entry: F.struct(-entry["score"], entry.alias("entry")))
     return found.groupBy("user_id").agg(F.slice(F.sort_array(keyed), 1, k)["entry"].alias("entries"))
 
 
-def _routing(centres: np.ndarray, probes: int) -> tuple[Column, Column]:
+def _routing(cells: _Cells) -> tuple[Column, Column]:
     """A product's cell, and the list of cells that a user visits."""
+    centres, probes = cells
 
     @F.arrow_udf("int")
     def home(features: pa.Array) -> pa.Array:
@@ -138,7 +143,7 @@ def _routing(centres: np.ndarray, probes: int) -> tuple[Column, Column]:
 
     @F.arrow_udf("array<int>")
     def visits(features: pa.Array) -> pa.Array:
-        cells = vectors.promising_centres(vectors.to_matrix(features), centres, probes)
-        return vectors.from_matrix(cells.astype(np.int32))
+        promising = vectors.promising_centres(vectors.to_matrix(features), centres, probes)
+        return vectors.from_matrix(promising.astype(np.int32))
 
     return home("features"), visits("features")

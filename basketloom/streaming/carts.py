@@ -23,7 +23,8 @@ class CurrentCarts(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._actions.append(live_actions(cart_actions(batch, self._catalog)), batch_label(batch_id))
         touched = Lookup(batch.select("cart_id").distinct(), "cart_id")
-        self._carts.upsert(fold_actions(touched.join(self._actions.read(), "semi")), batch_id)
+        # Read unpruned, so that only the touched carts are shuffled.
+        self._carts.upsert(fold_actions(touched.join(self.tables.read("live_actions"), "semi")), batch_id)
 
     def result(self) -> DataFrame:
         return self._carts.read()

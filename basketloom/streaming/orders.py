@@ -9,6 +9,7 @@ from basketloom.operators.cleaning import clean_orders
 from basketloom.operators.features import most_visited
 from basketloom.operators.itemsets import DEFAULT_THRESHOLD, Threshold
 from basketloom.operators.joins import Lookup
+from basketloom.operators.partitions import checkpoint
 from basketloom.streaming.base import KeyedTable, StreamJob, batch_label, first_deliveries
 
 
@@ -113,7 +114,7 @@ class PairRules(StreamJob):
     def result(self) -> DataFrame:
         counts = self._counts.read()
         counts = counts.withColumn("n_baskets", counts.where("high IS NULL").select("count").scalar())
-        frequent = counts.where(F.col("count") >= self._threshold.baskets_needed(F.col("n_baskets")))
+        frequent = checkpoint(counts.where(F.col("count") >= self._threshold.baskets_needed(F.col("n_baskets"))))
         singles = Lookup(frequent.where("low IS NULL").select("high", "count").toDF("product", "n"), "product")
         both_ways = [
             F.struct(F.col(first).alias("antecedent"), F.col(second).alias("consequent"))

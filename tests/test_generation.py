@@ -86,7 +86,8 @@ def test_whole_baskets_of_a_tiny_range_have_their_exact_chances(spark):
             for slug, step in next_product_chances(basket, products, affinity).items()
         }
         expected |= {"".join(basket): chance * share for basket, chance in reach.items() if chance}
-    assert_shares(generate_orders(catalog, pairs, OrderVolume(orders=100_000)), F.concat_ws("", "products"), expected)
+    # Enough orders that the rarest basket is expected a dozen times.
+    assert_shares(generate_orders(catalog, pairs, OrderVolume(orders=600_000)), F.concat_ws("", "products"), expected)
 
 
 def test_orders_depend_on_the_seed_and_not_on_the_plan(spark, strained, small_shop):

@@ -120,6 +120,12 @@ def test_scratch_paths_are_new_and_lie_in_the_shared_folder(spark):
     assert len(paths) == 2 and all(path.startswith(shared_folder(spark).path) for path in paths)
 
 
+def test_a_local_session_without_a_shared_folder_gets_a_temporary_one():
+    chosen = []
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    assert [shared_folder(SimpleNamespace(conf={}, sparkContext=context)).path] == chosen
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
