@@ -44,7 +44,7 @@ def tally(nodes: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> pa.Reco
         np.minimum.at(roots, roots[ends[apart]], roots[partners[apart]])
         while (roots[roots] != roots).any():
             roots = roots[roots]
-    linked, names = np.flatnonzero(n_links), nodes["node"]
+    linked, names = np.flatnonzero(n_links), pa.StructArray.from_arrays(nodes["node"].flatten(), ["id", "hash"])
     return pa.record_batch({"node": names.take(linked), "root": names.take(roots[linked]), "n_links": n_links[linked]})
 
 
