@@ -11,9 +11,10 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_ITERATIONS = 50
 _SMOOTHING = 0.5
-_MIN_CORRELATION = 0.15
+# How correlated two voters must be in each iteration to count as dependent. Near copies count from the start, or they
+# would be taken for the class. Weak dependencies count once the classes have formed, or they would explain them away.
+_MIN_CORRELATIONS = np.linspace(0.6, 0.15, 50)
 
 
 @dataclass(frozen=True)
@@ -37,13 +38,11 @@ class LabelModel:
         is_anchored = {0, 1} <= set(labels[~unknown])
         discount = min(1, counts[~unknown].sum() / max(1, counts[unknown].sum())) if is_anchored else 1
         weights, guesses = np.where(unknown, counts * discount, counts), 1 - 0.5 ** votes.sum(axis=1)
-        for iteration in range(_ITERATIONS):
+        for min_correlation in _MIN_CORRELATIONS:
             positive = weights * np.where(unknown, guesses, labels)
             pairs = np.stack([_pair_chances(votes, own, weights) for own in (weights - positive, positive)])
             model = cls((positive.sum() + _SMOOTHING) / (weights.sum() + 2), pairs, np.arange(n_voters))
-            # Dependencies are looked for once the classes have formed, or they would explain the classes away.
-            if iteration >= _ITERATIONS // 5:
-                model = cls(model.prior, pairs, _strongest_forest(np.abs(model.correlations)))
+            model = cls(model.prior, pairs, _strongest_forest(np.abs(model.correlations), min_correlation))
             guesses = model.posterior(ballots)
         return model
 
@@ -88,9 +87,9 @@ def _pair_chances(votes: np.ndarray, weights: np.ndarray, overall: np.ndarray) -
     return table / max(weights.sum(), _SMOOTHING) + 1e-9
 
 
-def _strongest_forest(strengths: np.ndarray) -> np.ndarray:
+def _strongest_forest(strengths: np.ndarray, min_strength: float) -> np.ndarray:
     """Each voter's parent in the maximum spanning forest of the strong dependencies, by Prim's algorithm."""
-    parents, pull = np.arange(len(strengths)), np.full(len(strengths), _MIN_CORRELATION)
+    parents, pull = np.arange(len(strengths)), np.full(len(strengths), min_strength)
     outside = np.ones(len(strengths), bool)
     while outside.any():
         joined = np.flatnonzero(outside)[pull[outside].argmax()]
