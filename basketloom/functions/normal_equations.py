@@ -5,6 +5,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 from basketloom.functions.vectors import chunks, from_matrix, to_matrix
@@ -14,43 +15,140 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterator[pa.RecordBatch]
 
+# Sorts ahead of the products' numbers, and holds a share of the users' Gram matrix.
+GRAM_KEY = -1
+
+_RATINGS_AT_ONCE = 1_000_000
+_USERS_AT_ONCE = 100_000
+
 
 class NormalEquations:
-    """Systems of the form ``(gram + A) x = b``, where ``A`` and ``b`` are sums over one key's ratings."""
+    """Systems of the form ``(gram + A) x = b``, where ``A`` and ``b`` are sums over one key's ratings.
+
+    A part of those sums travels as a ``share``: the bytes of ``[A | b]`` from the diagonal on, as ``A`` is symmetric.
+    """
 
     def __init__(self, gram: np.ndarray, regularisation: float):
         self._gram = gram
         self._ridge = regularisation * np.eye(len(gram), len(gram) + 1)
+        rows, columns = np.indices(self._ridge.shape).reshape(2, -1)
+        mirrored = np.minimum(rows, columns) * (len(gram) + 1) + np.maximum(rows, columns)
+        self._folding, self._unfolding = np.unique(mirrored, return_inverse=True)
 
     def shares(self, ratings: Batches) -> Batches:
-        """Reduce each run of ``(key, weight, features)`` to one row whose ``features`` are its flat ``[A | b]``."""
+        """Reduce each run of ``(key, weight, features)`` to one ``share``."""
         for batch in filter(len, ratings):
-            features, weights = to_matrix(batch["features"]), batch["weight"].to_numpy()[:, None]
-            weighted = np.hstack([features * weights, 1 + weights])
-            starts = _run_starts(batch["key"])
-            ends = np.append(starts[1:], len(batch))
-            for part in chunks(len(starts), self._ridge.size):
-                sums = np.stack([features[run].T @ weighted[run] for run in map(slice, starts[part], ends[part])])
-                sums += (ends - starts)[part, None, None] * self._ridge
-                yield _rows(batch["key"].take(starts[part]), sums.reshape(len(sums), -1))
+            features, starts = to_matrix(batch["features"]), _run_starts(batch["key"])
+            for part, sums in self._systems(features, np.arange(len(batch)), batch["weight"].to_numpy(), starts):
+                yield self._folded(batch["key"].take(starts[part]), sums)
 
     def solve(self, shares: Batches) -> Batches:
-        """Add up each key's shares and solve for its vector. The last key of a batch may go on in the next one."""
-        open_key = open_sum = None
-        for batch in filter(len, shares):
-            keys, parts = batch["key"], to_matrix(batch["features"])
-            if open_key is not None:
-                keys, parts = pa.concat_arrays([open_key, keys]), np.vstack([open_sum, parts])
-            starts = _run_starts(keys)
-            keys, sums = keys.take(starts), np.add.reduceat(parts, starts)
+        """Add up each key's shares and solve for its vector."""
+        for keys, sums in _totals(shares):
+            yield _rows(keys, self._solutions(sums.take(self._unfolding, axis=1), self._gram))
+
+    def _folded(self, keys: pa.Array, sums: np.ndarray) -> pa.RecordBatch:
+        folded = sums.take(self._folding, axis=1)
+        shares = pa.Array.from_buffers(pa.binary(folded[0].nbytes), len(folded), [None, pa.py_buffer(folded)])
+        return pa.record_batch({"key": keys, "share": shares.cast(pa.binary())})
+
+    def _systems(
+        self, fixed: np.ndarray, rated: np.ndarray, weights: np.ndarray, starts: np.ndarray
+    ) -> Iterator[tuple[slice, np.ndarray]]:
+        """The flat ``[A | b]`` of each run of ratings of the ``fixed`` vectors. Equally long runs go together."""
+        lengths = np.diff(starts, append=len(rated))
+        for part in chunks(len(starts), self._ridge.size):
+            sums = lengths[part, None, None] * self._ridge
+            for length in np.unique(lengths[part]):
+                runs = np.flatnonzero(lengths[part] == length)
+                ratings = starts[part][runs, None] + np.arange(length)
+                features, weight = fixed[rated[ratings]], weights[ratings, None]
+                sums[runs] += features.mT @ np.concatenate([features * weight, 1 + weight], axis=2)
+            yield part, sums.reshape(len(sums), -1)
+
+    def _solutions(self, sums: np.ndarray, gram: np.ndarray) -> np.ndarray:
+        systems = sums.reshape(len(sums), *self._ridge.shape)
+        return np.linalg.solve(systems[:, :, :-1] + gram, systems[:, :, -1:])[:, :, 0]
+
+
+class Sweep(NormalEquations):
+    """A whole iteration for tasks that hold all product vectors, over users as ``(key, products, weights)``."""
+
+    def __init__(self, keys: pa.Array, vectors: np.ndarray, regularisation: float):
+        super().__init__(vectors.T @ vectors, regularisation)
+        self._keys, self._vectors = keys, vectors
+
+    def users(self, lists: Batches) -> Batches:
+        """Each user's best vector."""
+        for batch in filter(len, lists):
+            yield _rows(batch["key"], self._solve_users(*self._ratings(batch)))
+
+    def product_shares(self, lists: Batches) -> Batches:
+        """Solve the users, and give what they add to the Gram matrix and to the system of each product, by number."""
+        for batch in map(pa.concat_batches, _together(lists)):
+            rated, weights, starts = self._ratings(batch)
+            users, order = self._solve_users(rated, weights, starts), np.argsort(rated, kind="stable")
+            gram = np.pad(users.T @ users, [(0, 0), (0, 1)])
+            yield self._folded(pa.array([GRAM_KEY], pa.int32()), gram.reshape(1, -1))
+            raters = pc.list_parent_indices(batch["products"]).to_numpy()[order]
+            products, starts = np.unique(rated[order], return_index=True)
+            for part, sums in self._systems(users, raters, weights[order], starts):
+                yield self._folded(pa.array(products[part]), sums)
+
+    def products(self, shares: Batches) -> Batches:
+        """Each product's best vector, from its own shares and all those of the Gram matrix."""
+        gram = None
+        for keys, folded in _totals(shares):
+            sums = folded.take(self._unfolding, axis=1)
+            if gram is None:
+                gram, keys, sums = sums[0].reshape(self._ridge.shape)[:, :-1], keys[1:], sums[1:]
+            yield _rows(keys, self._solutions(sums, gram))
+
+    def _ratings(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        rated, lengths = pc.index_in(batch["products"].flatten(), self._keys), batch["products"].value_lengths()
+        return rated.to_numpy(), batch["weights"].flatten().to_numpy(), np.cumsum(lengths) - lengths
+
+    def _solve_users(self, *ratings: np.ndarray) -> np.ndarray:
+        return np.vstack([self._solutions(sums, self._gram) for _, sums in self._systems(self._vectors, *ratings)])
+
+
+def _together(lists: Batches) -> Iterator[list[pa.RecordBatch]]:
+    """As many batches of users at a time as fit in memory, since each lot sends a share for every product."""
+    held, n_users, n_ratings = [], 0, 0
+    for batch in filter(len, lists):
+        held.append(batch)
+        n_users, n_ratings = n_users + len(batch), n_ratings + len(batch["weights"].flatten())
+        if n_users >= _USERS_AT_ONCE or n_ratings >= _RATINGS_AT_ONCE:
+            yield held
+            held, n_users, n_ratings = [], 0, 0
+    if held:
+        yield held
+
+
+def _totals(shares: Batches) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """Some keys at a time with the sums of their shares. The last key of a batch may go on in the next one."""
+    open_key = open_sum = None
+    for batch in filter(len, shares):
+        for part in chunks(len(batch), len(batch["share"][0].as_py()) // 8):
+            keys, starts = batch["key"][part], _run_starts(batch["key"][part])
+            parts = np.frombuffer(b"".join(batch["share"][part].to_pylist())).reshape(len(keys), -1)
+            keys, sums = keys.take(starts), _run_sums(parts, starts)
+            if open_key is not None and open_key.equals(keys[:1]):
+                sums[:1] += open_sum
+            elif open_key is not None:
+                yield open_key, open_sum
             open_key, open_sum = keys[-1:], sums[-1:]
-            yield self._solutions(keys[:-1], sums[:-1])
-        if open_key is not None:
-            yield self._solutions(open_key, open_sum)
+            if len(keys) > 1:
+                yield keys[:-1], sums[:-1]
+    if open_key is not None:
+        yield open_key, open_sum
+
 
-    def _solutions(self, keys: pa.Array, sums: np.ndarray) -> pa.RecordBatch:
-        systems = sums.reshape(len(keys), *self._ridge.shape)
-        return _rows(keys, np.linalg.solve(systems[:, :, :-1] + self._gram, systems[:, :, -1:])[:, :, 0])
+def _run_sums(rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    sums, lengths = rows[starts], np.diff(starts, append=len(rows))
+    for step in range(1, lengths.max()):
+        sums[lengths > step] += rows[starts[lengths > step] + step]
+    return sums
 
 
 def _run_starts(keys: pa.Array) -> np.ndarray:

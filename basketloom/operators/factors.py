@@ -2,28 +2,21 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass, field
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketloom.functions.arithmetic import is_finite
 from basketloom.functions.hashing import draw_uniform
 from basketloom.operators.joins import Lookup
-from basketloom.operators.least_squares import Sides, alternate, solve_users
+from basketloom.operators.least_squares import RatingMatrix, Sides, solve_users
 from basketloom.operators.partitions import checkpoint
 from basketloom.operators.ratings import IdMaps, encode_ratings
 from basketloom.operators.vector_search import top_products
 from basketloom.sources.model_folders import load_model, save_model
 
 REGULARISATION = 0.1
-BLOCK_LIMIT_SETTING = "spark.basketloom.factorBlockBytes"
-_DEFAULT_BLOCK_LIMIT = 256 * 2**20
-_RATINGS_PER_BLOCK = 1_000_000
-_MIN_BLOCKS = 4
-_FLOAT_BYTES = 4
 _WEIGHT_COLUMNS = {"proportion": "proportion_of_orders", "count": "historical_ordered_amount"}
 
 
@@ -81,8 +74,8 @@ class FactorTrainer:
         self._seed = seed
         ratings = encoded.ratings.select("user_id_int", "item_id", _WEIGHT_COLUMNS[weight])
         self._ratings = checkpoint(ratings.toDF("user_id", "product_slug", "weight"))
-        raters = self._ratings.groupBy("product_slug").count()
-        self._n_ratings, self._most_raters = raters.agg(F.sum("count"), F.max("count")).first()
+        self._products = checkpoint(self._ratings.select("product_slug").distinct())
+        self._matrix = RatingMatrix(self._ratings)
 
     def fit(self, factors: int = 10, max_iter: int = 10, regularisation: float = REGULARISATION) -> FactorModel:
         """Fit vectors of length ``factors`` for all rated users and products."""
@@ -94,16 +87,12 @@ class FactorTrainer:
     def fit_numbered(self, factors: int, max_iter: int, regularisation: float = REGULARISATION) -> FactorModel:
         """Like ``fit``, but users and products go by their numbers in ``ids``.
 
-        Spark ML's ALS gathers the vectors of all of a product's buyers in one task. When the best seller has too
-        many buyers for that, the same loss is minimised with steps that spread them out.
+        The starting vectors come from hashes, so a seed gives the same model however the ratings are partitioned.
         """
-        limit = int(self._ratings.sparkSession.conf.get(BLOCK_LIMIT_SETTING, str(_DEFAULT_BLOCK_LIMIT)))
-        if not self._n_ratings:
-            none = self._ratings.withColumn("features", F.array().cast("array<float>"))
-            return FactorModel(none.select("user_id", "features"), none.select("product_slug", "features"))
-        fit = self._fit_in_blocks if self._most_raters * factors * _FLOAT_BYTES <= limit else self._fit_spread_out
-        users, products = fit(factors, max_iter, regularisation)
-        return FactorModel(users.toDF("user_id", "features"), products.toDF("product_slug", "features"))
+        dims = F.sequence(F.lit(1), F.lit(factors))
+        start = F.transform(dims, lambda dim: draw_uniform("product_slug", dim, F.lit(self._seed)) - 0.5)
+        sides = self._matrix.alternate(self._products.withColumn("features", start), max_iter, regularisation)
+        return FactorModel(*(side.withColumn("features", F.col("features").cast("array<float>")) for side in sides))
 
     def rating_counts(self) -> Sides:
         """``n_ratings`` by ``user_id`` and by ``product_slug``."""
@@ -116,21 +105,6 @@ class FactorTrainer:
         products = self.ids.items.join(products.withColumnRenamed("product_slug", "item_id"), "item_id")
         return users.drop("user_id_int"), products.drop("item_id")
 
-    def _fit_in_blocks(self, factors: int, max_iter: int, regularisation: float) -> Sides:
-        # The blocks follow from the data and not from the cluster, so a seed gives the same start anywhere.
-        blocks = max(_MIN_BLOCKS, math.ceil(self._n_ratings / _RATINGS_PER_BLOCK))
-        als = ALS(rank=factors, maxIter=max_iter, regParam=regularisation, implicitPrefs=True, seed=self._seed)
-        als.setParams(userCol="user_id", itemCol="product_slug", ratingCol="weight").setNumBlocks(blocks)
-        fitted = als.fit(self._ratings)
-        return fitted.userFactors, fitted.itemFactors
-
-    def _fit_spread_out(self, factors: int, max_iter: int, regularisation: float) -> Sides:
-        dims = F.sequence(F.lit(1), F.lit(factors))
-        start = F.transform(dims, lambda dim: draw_uniform("product_slug", dim, F.lit(self._seed)) - 0.5)
-        products = checkpoint(self._ratings.select("product_slug").distinct().withColumn("features", start))
-        sides = alternate(self._ratings, products, max_iter, regularisation)
-        return tuple(side.withColumn("features", F.col("features").cast("array<float>")) for side in sides)
-
 
 def warm_start(
     ratings: DataFrame, products: DataFrame, iterations: int = 3, regularisation: float = REGULARISATION
@@ -139,7 +113,7 @@ def warm_start(
     known = checkpoint(Lookup(products.select("product_slug"), "product_slug").join(_weighted(ratings), "semi"))
     start = checkpoint(products.join(known.select("product_slug").distinct(), "product_slug"))
     details = {"warm_start_iterations": iterations, "regularisation": regularisation}
-    return FactorModel(*alternate(known, start, iterations, regularisation), details=details)
+    return FactorModel(*RatingMatrix(known).alternate(start, iterations, regularisation), details=details)
 
 
 def _weighted(ratings: DataFrame) -> DataFrame:

@@ -13,17 +13,22 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.functions import vectors
-from basketloom.functions.normal_equations import Batches, NormalEquations
-from basketloom.operators.joins import Lookup
+from basketloom.functions.normal_equations import GRAM_KEY, Batches, NormalEquations, Sweep
+from basketloom.operators.joins import Lookup, fits_broadcast
 from basketloom.operators.partitions import checkpoint
 
 # A table about users and one about products.
 Sides = tuple[DataFrame, DataFrame]
 
+# A task sends a whole system for each product, which pays off only if it stands for this many ratings on average.
+_RATINGS_PER_SHARE = 250
+_SHARE, _VECTOR = "share binary", "features array<double>"
+
 
 def solve_users(ratings: DataFrame, products: DataFrame, regularisation: float) -> DataFrame:
     """The best vector of each user. A user has one rating per product at most, so one task takes them all."""
@@ -33,24 +38,58 @@ def solve_users(ratings: DataFrame, products: DataFrame, regularisation: float)
         rated = lookup.join(_gather(ratings, "user_id"))
     else:
         rated = _gather(lookup.join(ratings), "user_id")
-    return _per_key(rated, "user_id", lambda batches: equations.solve(equations.shares(batches)))
+    return _per_key(rated, "user_id", lambda batches: equations.solve(equations.shares(batches)), _VECTOR)
 
 
 def solve_products(ratings: DataFrame, users: DataFrame, regularisation: float) -> DataFrame:
     """The best vector of each product. Every task reduces its own ratings, and only those shares are shuffled."""
     equations = NormalEquations(_gram_matrix(users), regularisation)
-    shares = _per_key(ratings.join(users, "user_id"), "product_slug", equations.shares)
-    return _per_key(_gather(shares, "product_slug"), "product_slug", equations.solve)
-
-
-def alternate(ratings: DataFrame, products: DataFrame, iterations: int, regularisation: float) -> Sides:
-    """User and product vectors after solving the users and then the products, ``iterations`` times over."""
-    if iterations < 1:
-        raise ValueError("at least one iteration is needed")
-    for _ in range(iterations):
-        users = checkpoint(solve_users(ratings, products, regularisation))
-        products = checkpoint(solve_products(ratings, users, regularisation))
-    return users, products
+    shares = _per_key(ratings.join(users, "user_id"), "product_slug", equations.shares, _SHARE)
+    return _per_key(_gather(shares, "product_slug"), "product_slug", equations.solve, _VECTOR)
+
+
+class RatingMatrix:
+    """Ratings that are gathered by user once, for any number of fits. They must be cheap to read again."""
+
+    def __init__(self, ratings: DataFrame):
+        self._ratings, self._spark = ratings, ratings.sparkSession
+        n_ratings, n_products = ratings.agg(F.count("*"), F.count_distinct("product_slug")).first()
+        most_parts = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        self._parts = min(most_parts, n_ratings // (_RATINGS_PER_SHARE * n_products + 1) + 1)
+        own = F.sort_array(F.collect_list(F.struct("product_slug", F.col("weight").cast("double").alias("weight"))))
+        lists = ratings.repartition(self._parts, "user_id").groupBy("user_id").agg(own.alias("own"))
+        self._lists = checkpoint(lists.selectExpr("user_id key", "own.product_slug products", "own.weight weights"))
+
+    def alternate(self, products: DataFrame, iterations: int, regularisation: float) -> Sides:
+        """User and product vectors after solving the users and then the products, ``iterations`` times over.
+
+        ``products`` has a starting vector for each rated product and no other. If they are small enough to broadcast,
+        an iteration is one pass that shuffles no rating. Otherwise the same systems are put together by joins.
+        """
+        if iterations < 1:
+            raise ValueError("at least one iteration is needed")
+        if fits_broadcast(products) and (table := products.toArrow()).num_rows:
+            return self._sweep(table.sort_by("product_slug"), iterations, regularisation)
+        for _ in range(iterations):
+            users = checkpoint(solve_users(self._ratings, products, regularisation))
+            products = checkpoint(solve_products(self._ratings, users, regularisation))
+        return users, products
+
+    def _sweep(self, products: pa.Table, iterations: int, regularisation: float) -> Sides:
+        def run(step: Callable, rows: DataFrame, fixed: Broadcast, schema: str) -> DataFrame:
+            return rows.mapInArrow(lambda batches: step(Sweep(*fixed.value, regularisation), batches), schema)
+
+        keys, matrix = products["product_slug"].combine_chunks(), vectors.to_matrix(products["features"])
+        parts = F.expr(f"explode_outer(if(key = {GRAM_KEY}, sequence(0, {self._parts - 1}), array(key)))")
+        for _ in range(iterations):
+            fixed = self._spark.sparkContext.broadcast((keys, matrix))
+            shares = run(Sweep.product_shares, self._lists, fixed, f"key int, {_SHARE}").withColumn("part", parts)
+            gathered = shares.repartitionById(self._parts, "part").sortWithinPartitions("key")
+            solved = run(Sweep.products, gathered, fixed, f"key int, {_VECTOR}").toArrow()
+            matrix = vectors.to_matrix(solved.sort_by("key")["features"])
+        users = run(Sweep.users, self._lists, fixed, f"key {dict(self._lists.dtypes)['key']}, {_VECTOR}")
+        products = pa.table({"product_slug": keys, "features": vectors.from_matrix(matrix)})
+        return users.withColumnRenamed("key", "user_id"), self._spark.createDataFrame(products)
 
 
 def _gather(rows: DataFrame, key: str) -> DataFrame:
@@ -62,11 +101,11 @@ def _gather(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(F.xxhash64(key))
 
 
-def _per_key(rows: DataFrame, key: str, reduce: Callable[[Batches], Batches]) -> DataFrame:
+def _per_key(rows: DataFrame, key: str, reduce: Callable[[Batches], Batches], result: str) -> DataFrame:
     """Hand each task's rows to ``reduce`` in the order of their ``key``."""
-    weight = [F.col("weight").cast("double")] if "weight" in rows.columns else []
-    keyed = rows.select(F.col(key).alias("key"), "features", *weight).sortWithinPartitions("key")
-    return keyed.mapInArrow(reduce, f"key {dict(rows.dtypes)[key]}, features array<double>").toDF(key, "features")
+    values = ["share"] if "share" in rows.columns else ["features", F.col("weight").cast("double")]
+    keyed = rows.select(F.col(key).alias("key"), *values).sortWithinPartitions("key")
+    return keyed.mapInArrow(reduce, f"key {dict(rows.dtypes)[key]}, {result}").withColumnRenamed("key", key)
 
 
 def _gram_matrix(rows: DataFrame) -> np.ndarray:

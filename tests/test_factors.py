@@ -4,8 +4,8 @@ import numpy as np
 import pytest
 
 from basketloom.functions.baskets import BASKET
-from basketloom.operators import tuning
-from basketloom.operators.factors import BLOCK_LIMIT_SETTING, FactorModel, FactorTrainer
+from basketloom.operators import least_squares, tuning
+from basketloom.operators.factors import FactorModel, FactorTrainer
 from basketloom.operators.partitions import checkpoint
 from basketloom.operators.ratings import implicit_ratings
 from basketloom.plans import evaluation_sql, factors, features_sql, training
@@ -34,18 +34,15 @@ def linked_cases(medium_shop):
     return run_sql(evaluation_sql.LINKED_CASES, medium_shop).to_pylist()
 
 
-@pytest.fixture(scope="module", params=["blocked", "spread out"])
-def planted_model(request, spark):
+@pytest.fixture(scope="module")
+def planted_model(either_session):
     """Two groups of users with six products each. Every user has bought all but one of their group's."""
-    session = spark.newSession()
-    if request.param == "spread out":
-        session.conf.set(BLOCK_LIMIT_SETTING, "0")
     baskets = [
         (f"{group}{user}", [f"{group}-{item}" for item in range(6) if item != user % 6])
         for group in "ab"
         for user in range(20)
     ]
-    rows = frame(session, [*baskets, (None, ["unrated"])], f"user_id string, {BASKET} array<string>")
+    rows = frame(either_session, [*baskets, (None, ["unrated"])], f"user_id string, {BASKET} array<string>")
     return FactorTrainer(rows, weight="count").fit(factors=2, max_iter=10)
 
 
@@ -84,6 +81,17 @@ def test_fitted_vectors_are_near_a_minimum_of_the_loss(request, spark, shop):
     assert brute_force.loss(ratings, users, best_products) > 0.99 * reached
 
 
+def test_the_model_is_the_same_in_one_task_in_many_and_without_a_broadcast(spark, strained, small_shop, monkeypatch):
+    def fitted(session):
+        model = FactorTrainer(Shop(session, small_shop).baskets).fit(factors=6, max_iter=3)
+        return np.array([*vectors_of(model.users).values(), *vectors_of(model.products).values()])
+
+    in_one_task = fitted(spark)
+    monkeypatch.setattr(least_squares, "_RATINGS_PER_SHARE", 1)
+    assert fitted(spark) == pytest.approx(in_one_task, abs=1e-6)
+    assert fitted(strained) == pytest.approx(in_one_task, abs=1e-6)
+
+
 def test_folded_in_users_match_a_dense_solution(either_session, odd_shop):
     model = Shop(either_session, odd_shop).saved_model
     known = vectors_of(model.users)
@@ -143,8 +151,8 @@ def test_the_search_finds_a_setting_that_beats_the_best_sellers(spark, medium_sh
 
 
 def test_trial_settings_cover_the_search_space():
-    sizes, iterations = zip(*tuning.trial_settings(5000, seed=1))
-    assert (min(sizes), max(sizes), min(iterations), max(iterations)) == (1, 100, 1, 10)
+    assert tuning.trial_settings(1000, seed=1) == [(size, n) for size in range(1, 101) for n in range(1, 11)]
+    assert [(size - 1) // 5 for size, _ in tuning.trial_settings(20, seed=42)] == list(range(20))
     assert tuning.trial_settings(5, seed=1) != tuning.trial_settings(5, seed=2)
 
 
