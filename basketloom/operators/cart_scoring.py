@@ -8,9 +8,12 @@ tell the rows apart.
 A best seller may be in thousands of antecedents, so carts do not meet rules one by one. Every part of an
 antecedent is a *trigger*, and the rules are first reduced to the best one per trigger and consequent. A cart then
 meets only the triggers that it holds in full.
+
+``RuleIndex`` and the two ``recommend`` functions also take ``condensed_rules``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,13 +27,16 @@ from basketloom.operators.product_offers import best_offers
 from basketloom.operators.ranking import ranked_rows
 from basketloom.operators.rules import COUNTS
 
+# An antecedent of up to this size is expanded into all its triggers at once.
+_LARGEST_EXPANDED = 6
+
 
 class RuleIndex:
     """Rules arranged for scoring many carts. With ``by``, each cart is scored by the rules of its own group."""
 
     def __init__(self, rules: DataFrame, metric: str = "confidence", by: Sequence[str] = ()):
-        rivals = _rules_by_trigger(rules, metric).groupBy(*by, "trigger", "consequent")
-        self._triggers = _file_triggers(rivals.agg(F.min("negated").alias("negated")), by, "negated", "consequent")
+        arrange = _arrange_condensed if "closure" in rules.columns else _arrange
+        self._triggers, self._head = arrange(rules, metric, by)
 
     def with_offers(self, carts: DataFrame, k: int = 5) -> DataFrame:
         """Every cart with up to ``k`` ``offers`` of ``(consequent, rule_score)``.
@@ -40,8 +46,8 @@ class RuleIndex:
         shuffled again, as long as the index is small.
         """
         keys = carts.drop("cart").columns
-        # Each product of the cart outside the trigger can knock one offer out of the head.
-        head = F.slice("ranking", 1, k + F.size("held") - F.size("also_needs") - 1)
+        # Each product of the cart can knock one offer out of the head.
+        head = self._head(k + F.size("held"))
         gathered = (
             _held_triggers(carts, self._triggers)
             .select(*keys, head.alias("head"), F.when(F.col("item").isNull(), F.col("cart")).alias("cart"))
@@ -71,24 +77,26 @@ def recommend_for_carts(carts: DataFrame, rules: DataFrame, k: int = 5, metric:
 
 def recommend_for_products(rules: DataFrame, k: int = 5) -> DataFrame:
     """What a cart holding one product alone is offered: ``(product_slug, rank, consequent, rule_score)``."""
-    scored = _one_consequent_each(rules).withColumn("rule_score", _strength(rules, "confidence", F.lit(1)))
-    return best_offers(scored.withColumn("product_slug", F.explode("antecedent")), k)
+    holders = "closure" if "closure" in rules.columns else "antecedent"
+    offers = _one_consequent_each(rules).withColumn("product_slug", F.explode(holders))
+    size = F.size(F.array_union("antecedent", F.array("product_slug")))
+    return best_offers(offers.withColumn("rule_score", _strength(rules, "confidence", F.lit(1), size)), k)
 
 
 def best_rule_per_item(carts: DataFrame, rules: DataFrame, metric: str = "confidence") -> DataFrame:
     """Per cart and consequent: how many rules match, and the one that wins; ties go to the smaller antecedent."""
     shared = F.size("trigger")
     # A matching rule is counted under every part of what it shares with the cart. Alternating signs make that one.
-    signed_count = F.count("*") * F.when(shared % 2 == 1, 1).otherwise(-1)
+    signed_count = F.sum("n_rules") * F.when(shared % 2 == 1, 1).otherwise(-1)
     winner = F.min(F.struct("negated", "antecedent", shared.alias("shared")))
     per_trigger = (
-        _rules_by_trigger(rules, metric)
+        _rules_by_trigger(rules, metric, [], counted=True)
         .groupBy("trigger", "consequent")
         .agg(signed_count.alias("signed_count"), winner.alias("winner"))
     )
     keys = carts.drop("cart").columns
     return (
-        _held_triggers(carts, _file_triggers(per_trigger, [], "consequent", "signed_count", "winner"))
+        _held_triggers(carts, _file_triggers(_rankings(per_trigger, [], "consequent", "signed_count", "winner"), []))
         .select(*keys, "held", F.inline("ranking"))
         .where(~F.array_contains("held", F.col("consequent")))
         .groupBy(*keys, "consequent", F.size("held").alias("cart_size"))
@@ -118,7 +126,8 @@ def match_rules(carts: DataFrame, rules: DataFrame) -> DataFrame:
 
 def score_rules(matches: DataFrame, metric: str = "confidence") -> DataFrame:
     """Add ``match_score``, the squared cosine of antecedent and cart, and ``rule_score`` to ``match_rules``."""
-    return matches.withColumns(_scores(_strength(matches, metric, F.col("shared")), F.size("cart")))
+    strength = _strength(matches, metric, F.col("shared"), F.size("antecedent"))
+    return matches.withColumns(_scores(strength, F.size("cart")))
 
 
 def _scores(strength: Column, cart_size: Column) -> dict[str, Column]:
@@ -126,17 +135,20 @@ def _scores(strength: Column, cart_size: Column) -> dict[str, Column]:
     return {"match_score": match_score, "rule_score": strength / cart_size}
 
 
-def _strength(rules: DataFrame, metric: str, shared: Column) -> Column:
+def _strength(rules: DataFrame, metric: str, shared: Column, size: Column) -> Column:
     """A rule's score before it is divided by the cart size: one exact division, if the rules have their counts."""
     if metric not in ("confidence", "lift"):
         raise ValueError(f"metric must be 'confidence' or 'lift', not '{metric}'")
-    overlap, size = shared * shared, F.size("antecedent")
     if not set(COUNTS) <= set(rules.columns):
-        return F.col(metric) * overlap / size
-    freq, antecedent_freq, consequent_freq, n_baskets = map(F.col, COUNTS)
+        return F.col(metric) * (shared * shared) / size
+    return _exact_strength(F.struct(*COUNTS), metric, shared, size)
+
+
+def _exact_strength(counts: Column, metric: str, shared: Column, size: Column) -> Column:
+    freq, antecedent_freq, consequent_freq, n_baskets = (counts[name] for name in COUNTS)
     if metric == "confidence":
-        return freq * overlap / (antecedent_freq * size)
-    return exact_ratio([freq * overlap, n_baskets], [antecedent_freq * size, consequent_freq])
+        return freq * shared * shared / (antecedent_freq * size)
+    return exact_ratio([freq * shared * shared, n_baskets], [antecedent_freq * size, consequent_freq])
 
 
 def _one_consequent_each(rules: DataFrame) -> DataFrame:
@@ -145,19 +157,78 @@ def _one_consequent_each(rules: DataFrame) -> DataFrame:
     return rules.withColumn("consequent", F.explode("consequent")) if is_bundle else rules
 
 
-def _rules_by_trigger(rules: DataFrame, metric: str) -> DataFrame:
-    """Each rule under each of its triggers, with its strength there ``negated``, so that the best sorts first."""
-    masks = _one_consequent_each(rules).withColumn("mask", F.explode(subset_masks("antecedent")))
-    negated = -_strength(rules, metric, F.bit_count("mask"))
-    return masks.withColumns({"trigger": F.sort_array(subset("antecedent", "mask")), "negated": negated})
-
-
-def _file_triggers(offers: DataFrame, by: Sequence[str], *fields: str) -> Lookup:
-    """One row per trigger, under its first ``item``, with what it ``also_needs`` and a ``ranking`` of the fields."""
-    ranked = offers.groupBy(*by, "trigger").agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("ranking"))
-    rest = F.slice("trigger", 2, F.size("trigger"))
-    filed = ranked.select(*by, F.col("trigger")[0].alias("item"), rest.alias("also_needs"), "ranking")
-    return Lookup(checkpoint(filed), *by, "item")
+def _arrange(rules: DataFrame, metric: str, by: Sequence[str]) -> tuple[Lookup, Callable[[Column], Column]]:
+    """The triggers, and how to read so many ``(negated, consequent)`` from a ranking, less the trigger's products."""
+    rivals = _rules_by_trigger(rules, metric, by).groupBy(*by, "trigger", "consequent")
+    best = rivals.agg(F.min("negated").alias("negated"))
+    triggers = _file_triggers(_rankings(best, by, "negated", "consequent"), by)
+    return triggers, lambda length: F.slice("ranking", 1, length - F.size("also_needs") - 1)
+
+
+def _arrange_condensed(rules: DataFrame, metric: str, by: Sequence[str]) -> tuple[Lookup, Callable[[Column], Column]]:
+    """The same for generators, whose strength is known only with the cart.
+
+    The antecedent is then all that the cart holds of the ``closure``, and the generator's other ``n_missing`` products.
+    A cart may hold none of the generator itself, so each product of the closure is a trigger too.
+    """
+    has_closure = F.size("closure") > F.size("antecedent")
+    named = rules.withColumn("closure_id", F.when(has_closure, F.unhex(F.md5(F.to_json("closure")))))
+    closures = checkpoint(named.where(has_closure).select("closure_id", "closure").distinct())
+    masks = F.when(has_closure, F.array_prepend(subset_masks("antecedent"), 0)).otherwise(subset_masks("antecedent"))
+    trigger = {"trigger": subset("antecedent", "mask"), "n_missing": F.size("antecedent") - F.bit_count("mask")}
+    rule = F.struct((-_strength(rules, metric, F.lit(1), F.lit(1))).alias("negated"), "consequent", *COUNTS)
+    kind = [*by, "closure_id", "n_missing"]
+    rivals = named.withColumn("rule", rule).withColumn("mask", F.explode(masks)).withColumns(trigger)
+    best = rivals.groupBy(*kind, "trigger", "consequent").agg(F.min("rule").alias("rule"))
+    rankings = Lookup(closures, "closure_id").join(_rankings(best, kind, "rule"), "left")
+    triggers = F.when(F.size("trigger") > 0, F.array("trigger")).otherwise(F.transform("closure", lambda x: F.array(x)))
+
+    def head(length: Column) -> Column:
+        def offer(entry: Column, shared: Column) -> Column:
+            strength = _exact_strength(entry["rule"], metric, shared, shared + F.col("n_missing"))
+            return F.struct((-strength).alias("negated"), entry["rule"]["consequent"].alias("consequent"))
+
+        shared = F.coalesce(F.array_size(F.array_intersect("held", "closure")), F.size("also_needs") + 1)
+        return once(shared, lambda n: F.transform(F.slice("ranking", 1, length), lambda entry: offer(entry, n)))
+
+    return _file_triggers(rankings.withColumn("trigger", F.explode(triggers)).drop("closure_id"), by), head
+
+
+def _rules_by_trigger(rules: DataFrame, metric: str, by: Sequence[str], counted: bool = False) -> DataFrame:
+    """Rules under their triggers, with their strength there ``negated``, so that the best sorts first.
+
+    A frequent set of n products has n * 3**(n - 1) pairs of a rule and a trigger. So long triggers lose one product
+    at a time, and at each step only the best rule per trigger and consequent goes on. If ``counted``, that is the best
+    of each antecedent size, and ``n_rules`` says how many it stands for.
+    """
+    size, shared, fields = F.size("antecedent"), F.size("trigger"), rules.drop(*by, "antecedent", "consequent").columns
+    rule = F.struct((-_strength(rules, metric, F.lit(1), size)).alias("negated"), "antecedent", *fields)
+    waiting = _one_consequent_each(rules).withColumns({"trigger": F.sort_array("antecedent"), "n_rules": F.lit(1)})
+    short = waiting.where(size <= _LARGEST_EXPANDED).withColumn("mask", F.explode(subset_masks("trigger")))
+    levels = [short.withColumn("trigger", subset("trigger", "mask")).drop("mask")]
+    longest = rules.agg(F.max(size)).first()[0] or 0
+    passed_down = waiting.limit(0)
+    for length in range(longest if longest > _LARGEST_EXPANDED else 0, 0, -1):
+        arrivals = passed_down.unionByName(waiting.where((size == length) & (size > _LARGEST_EXPANDED)))
+        rivals = arrivals.groupBy(*by, "trigger", "consequent", *([size] if counted else []))
+        best = rivals.agg(F.min(rule).alias("rule"), F.sum("n_rules").alias("n_rules")).select("*", "rule.*")
+        # A rule arrives once for each product that its antecedent has beyond the trigger.
+        n_rules = F.call_function("div", F.col("n_rules"), F.greatest(size - length, F.lit(1)))
+        levels.append(checkpoint(best.withColumn("n_rules", n_rules).select(waiting.columns)))
+        shorter = F.transform("trigger", lambda item: F.array_remove("trigger", item))
+        passed_down = levels[-1].withColumn("trigger", F.explode(shorter))
+    return reduce(DataFrame.unionByName, levels).withColumn("negated", -_strength(rules, metric, shared, size))
+
+
+def _rankings(offers: DataFrame, kind: Sequence[str], *fields: str) -> DataFrame:
+    """One row per kind and trigger, with the sorted ``ranking`` of the fields."""
+    return offers.groupBy(*kind, "trigger").agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("ranking"))
+
+
+def _file_triggers(rankings: DataFrame, by: Sequence[str]) -> Lookup:
+    """File each trigger under its first ``item``, with what it ``also_needs``."""
+    parts = {"item": F.col("trigger")[0], "also_needs": F.slice("trigger", 2, F.size("trigger"))}
+    return Lookup(checkpoint(rankings.withColumns(parts).drop("trigger")), *by, "item")
 
 
 def _held_triggers(carts: DataFrame, triggers: Lookup) -> DataFrame:

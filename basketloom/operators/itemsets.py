@@ -32,8 +32,12 @@ _LONGEST_LISTED_TAIL = 16
 _STEPS_WORTH_SKIPPING = 4
 # A frequent set of this size has over a trillion frequent subsets.
 _UNLISTABLE_SIZE = 40
-# A sample holds this many baskets of a set that lies on the threshold.
-_SAMPLED_OCCURRENCES = 1200
+# Drawing a little more than is needed makes up for empty baskets and for chance.
+_SPARE_DRAWS = 1.1
+
+
+class TooManySets(ValueError):
+    """A large set is frequent, and so are all its subsets."""
 
 
 @dataclass(frozen=True)
@@ -56,42 +60,65 @@ DEFAULT_THRESHOLD = Threshold(min_support=0.002, min_count=5)
 
 
 def frequent_itemsets(
-    baskets: DataFrame, threshold: Threshold = DEFAULT_THRESHOLD, by: Sequence[str] = ()
+    baskets: DataFrame,
+    threshold: Threshold = DEFAULT_THRESHOLD,
+    by: Sequence[str] = (),
+    refuse_above: int = _UNLISTABLE_SIZE,
 ) -> DataFrame:
     """Every frequent set of any size, as ``(items, freq, n_baskets, support)`` with sorted items.
 
     With ``by``, each group of baskets is mined on its own, all in the same passes. Group keys must not be null.
     Baskets that are costly to compute, such as those with mapped names, are best written to a table first.
+
+    The result is never cut short. If repeated orders show a set of over ``refuse_above`` products to be frequent,
+    ``TooManySets`` is raised. Carts can still be scored then, with ``scoring_rules``.
     """
-    baskets = spread(baskets.select(*by, BASKET))
+    return _mine(spread(baskets.select(*by, BASKET)), threshold, by, refuse_above)
+
+
+def _mine(baskets: DataFrame, threshold: Threshold, by: Sequence[str], refuse_above: int) -> DataFrame:
     items = frequent_items(baskets, threshold, by)
     pairs = frequent_pairs(baskets, items, by)
     pairs = pairs.withColumns({"prefix": F.array("rarer.item"), "added": F.array("commoner.item")})
 
     levels = [items.select(*by, F.array("item").alias("items"), "freq", "n_baskets")]
-    for found in _extend(whole_tails(baskets, by), pairs, by):
+    for found in _extend(whole_tails(baskets, by), pairs, by, refuse_above):
         levels.append(found.select(*by, F.sort_array(F.concat("prefix", "added")).alias("items"), "freq", "n_baskets"))
     itemsets = checkpoint(reduce(DataFrame.unionByName, levels).hint("rebalance"))
     return itemsets.withColumn("support", F.col("freq") / F.col("n_baskets"))
 
 
 def approx_frequent_itemsets(
-    baskets: DataFrame, row_key: str, threshold: Threshold = DEFAULT_THRESHOLD, seed: int = 42
+    baskets: DataFrame,
+    row_key: str,
+    threshold: Threshold = DEFAULT_THRESHOLD,
+    relative_error: float = 0.1,
+    threshold_error: float = 0.25,
+    sigmas: float = 5.0,
+    expected_baskets: int | None = None,
+    seed: int = 42,
 ) -> DataFrame:
-    """``(items, support)`` estimated from a sample whose size depends on the threshold, not on the table.
+    """``(items, support)`` estimated from a sample whose size follows from the wanted precision, not from the table.
 
-    It takes five standard errors for an estimate to be off by both a tenth of the support and a quarter of the
-    threshold. ``row_key`` names a column that differs between all rows, so that copies are drawn independently.
+    It takes ``sigmas`` standard errors for an estimate to be off by both ``relative_error`` times the support and
+    ``threshold_error`` times the threshold. A table with fewer baskets than that needs is its own sample.
+    ``row_key`` names a column that differs between all rows, so that copies are drawn independently.
+    ``expected_baskets``, such as the row count before cleaning, saves a pass; if it is far too high, more is drawn.
     """
     if threshold.min_support == 0:
         raise ValueError("sampling needs a threshold with a min_support")
-    share = _SAMPLED_OCCURRENCES / threshold.min_support / max(baskets.count(), 1)
-    if share < 1:
-        # Kept, so that the passes over the sample do not scan the whole table again.
-        sample = baskets.where(draw_uniform(row_key, F.lit(seed)) < share)
-        baskets = checkpoint(sample.select(BASKET).hint("rebalance"))
-        threshold = Threshold(threshold.min_support, max(1, math.floor(threshold.min_count * share)))
-    return frequent_itemsets(baskets, threshold).select("items", "support")
+    # The bound is tightest at the support where both errors are equal.
+    needed = sigmas**2 / (relative_error * threshold_error * threshold.min_support)
+    n_baskets = baskets.count() if expected_baskets is None else expected_baskets
+    while True:
+        share = min(1.0, _SPARE_DRAWS * needed / max(n_baskets, 1))
+        sample = baskets.where(draw_uniform(row_key, F.lit(seed)) < share).select(BASKET)
+        sample = checkpoint(sample.repartition(baskets.sparkSession.sparkContext.defaultParallelism))
+        if share == 1 or (drawn := sample.count()) >= needed:
+            break
+        n_baskets = max(drawn, 1) / share
+    scaled = Threshold(threshold.min_support, max(1, math.floor(threshold.min_count * share)))
+    return _mine(sample, scaled, (), _UNLISTABLE_SIZE).select("items", "support")
 
 
 def frequent_items(baskets: DataFrame, threshold: Threshold, by: Sequence[str]) -> DataFrame:
@@ -155,7 +182,7 @@ def cut_tails(tails: DataFrame, partners: DataFrame, by: Sequence[str], min_size
     )
 
 
-def _extend(tails: DataFrame, found: DataFrame, by: Sequence[str]) -> Iterator[DataFrame]:
+def _extend(tails: DataFrame, found: DataFrame, by: Sequence[str], refuse_above: int) -> Iterator[DataFrame]:
     """Yield ``found``, the frequent one-product extensions of the tails' prefixes, and then all longer ones."""
     node, size = [*by, "n_baskets", "needed", "prefix"], F.size("tail")
     rarest_first = F.flatten(F.sort_array(F.collect_list(F.struct("freq", "added")))["added"]).alias("partners")
@@ -173,8 +200,8 @@ def _extend(tails: DataFrame, found: DataFrame, by: Sequence[str]) -> Iterator[D
         ).first()
         if shape.longest is None:
             return
-        if shape.longest_frequent >= _UNLISTABLE_SIZE:
-            raise ValueError(
+        if shape.longest_frequent >= refuse_above:
+            raise TooManySets(
                 f"a set of over {shape.longest_frequent} products is frequent, and so are all its subsets, "
                 "which are too many to list; raise the threshold or leave out repeated bulk orders"
             )

@@ -24,7 +24,7 @@ def mine_product_offers(
 ) -> DataFrame:
     """The rows that ``recommend_for_products`` gives for the ``association_rules`` of each group of baskets."""
     baskets = spread(baskets.select(*by, BASKET))
-    rules = _pair_rules(itemsets.frequent_pairs(baskets, itemsets.frequent_items(baskets, threshold, by), by), by)
+    rules = pair_rules(itemsets.frequent_pairs(baskets, itemsets.frequent_items(baskets, threshold, by), by), by)
     tails, product, best = itemsets.whole_tails(baskets, by), [*by, "product_slug"], None
     for size in count(1):
         score = F.col("freq") / (F.col("prefix_freq") * size)
@@ -38,7 +38,7 @@ def mine_product_offers(
         if tails.isEmpty():
             return best
         tails = _lengthen(tails)
-        rules = checkpoint(_count_rules(tails, by))
+        rules = checkpoint(count_rules(tails, by))
 
 
 def best_offers(offers: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
@@ -48,7 +48,7 @@ def best_offers(offers: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
     return ranked.select(*by, "product_slug", "rank", "consequent", "rule_score")
 
 
-def _pair_rules(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
+def pair_rules(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
     """Both rules of each pair. A ``prefix`` is an antecedent, led by the product whose list it competes for."""
     both_ways = [
         F.struct(
@@ -67,7 +67,7 @@ def _lengthen(tails: DataFrame) -> DataFrame:
     return additions.withColumn("prefix", F.concat("prefix", F.array("item")))
 
 
-def _count_rules(tails: DataFrame, by: Sequence[str]) -> DataFrame:
+def count_rules(tails: DataFrame, by: Sequence[str]) -> DataFrame:
     """The frequent rules of each prefix. Its last product is still in the tails, and counts the prefix itself."""
     node = [*by, "needed", "prefix"]
     return (

@@ -20,7 +20,11 @@ def association_rules(
     baskets: DataFrame, threshold: Threshold = DEFAULT_THRESHOLD, min_confidence: float = 0.0, by: Sequence[str] = ()
 ) -> DataFrame:
     """Mine rules with a sorted ``antecedent`` list and one ``consequent``, with their metrics and counts."""
-    itemsets = frequent_itemsets(baskets, threshold, by)
+    return one_consequent_rules(frequent_itemsets(baskets, threshold, by), min_confidence, by)
+
+
+def one_consequent_rules(itemsets: DataFrame, min_confidence: float = 0.0, by: Sequence[str] = ()) -> DataFrame:
+    """A rule for every way to split one product off a frequent set."""
     splits = itemsets.where(F.size("items") > 1).withColumn("consequent", F.explode("items"))
     rules = _measure(splits.withColumn("consequent", F.array("consequent")), itemsets, min_confidence, by)
     return rules.withColumn("consequent", F.col("consequent")[0])

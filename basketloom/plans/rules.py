@@ -18,9 +18,9 @@ def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of those sets, from a sample that stops growing with the table."""
-    row_key = F.xxhash64("order_id", "_metadata.file_name", "_metadata.row_index")
+    row_key = F.xxhash64("_metadata.file_name", "_metadata.row_index")
     orders = Shop(spark, data_dir).table("raw_orders").select(row_key.alias("row_key"), "products")
-    return itemsets.approx_frequent_itemsets(clean_orders(orders), "row_key")
+    return itemsets.approx_frequent_itemsets(clean_orders(orders), "row_key", expected_baskets=orders.count())
 
 
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,13 +53,13 @@ def store_product_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_for_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best next products for every request's cart, by confidence."""
     shop = Shop(spark, data_dir)
-    return cart_scoring.recommend_for_carts(shop.carts, shop.rules)
+    return cart_scoring.recommend_for_carts(shop.carts, shop.scoring_rules)
 
 
 def recommend_for_carts_by_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same by lift, which favours distinctive pairings over best sellers."""
     shop = Shop(spark, data_dir)
-    return cart_scoring.recommend_for_carts(shop.carts, shop.rules, metric="lift")
+    return cart_scoring.recommend_for_carts(shop.carts, shop.scoring_rules, metric="lift")
 
 
 def match_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,14 +82,14 @@ def best_rule_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the rule model, load it again and give every cart an answer, empty if nothing matches."""
     shop, path = Shop(spark, data_dir), scratch_path(spark, "rule-model")
-    RuleModel(shop.rules).save(path)
+    RuleModel(shop.scoring_rules).save(path)
     return RuleModel.load(spark, path).predict(shop.carts, "request_id")
 
 
 def complete_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An add-on bundle of up to three products for every cart."""
     shop = Shop(spark, data_dir)
-    return cart_scoring.RuleIndex(shop.rules).complete(shop.carts)
+    return cart_scoring.RuleIndex(shop.scoring_rules).complete(shop.carts)
 
 
 def _scored_matches(shop: Shop) -> DataFrame:

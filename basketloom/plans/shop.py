@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basketloom.functions.baskets import BASKET
 from basketloom.jobs.settings import Settings, Workspace
 from basketloom.operators.cleaning import clean_orders
+from basketloom.operators.condensed_rules import scoring_rules
 from basketloom.operators.factors import FactorModel, usable_vectors
 from basketloom.operators.requests import distinct_requests
 from basketloom.operators.rules import association_rules
@@ -81,10 +82,15 @@ class Shop:
         """The rules of all baskets."""
         return association_rules(self.baskets)
 
+    @cached_property
+    def scoring_rules(self) -> DataFrame:
+        """As many of those as scoring carts takes."""
+        return scoring_rules(self.baskets)
+
     @cached_property
     def training_rules(self) -> DataFrame:
-        """The rules of the training baskets."""
-        return association_rules(self.train)
+        """The same for the training baskets."""
+        return scoring_rules(self.train)
 
     @cached_property
     def requests(self) -> DataFrame:

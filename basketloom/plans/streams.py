@@ -56,6 +56,6 @@ def stream_serving_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_predict_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the rule model, then score each request's whole cart with it."""
     model_path = scratch_path(spark, "rule-model")
-    RuleModel(Shop(spark, data_dir).rules).save(model_path)
+    RuleModel(Shop(spark, data_dir).scoring_rules).save(model_path)
     job = PredictCarts(spark, scratch_path(spark, "cart-scores"), model_path)
     return job.drain(stream_table(spark, data_dir, "recommend_requests"))
