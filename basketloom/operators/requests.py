@@ -32,6 +32,8 @@ def parse_request_bodies(calls: DataFrame) -> DataFrame:
     """Add the ``error`` of each bad ``body``, and the ``mode``, ``user_id`` and ``cart`` of each good one.
 
     Fields are read as variants, because Spark would otherwise turn a number into a string without complaint.
+    A variant cannot hold an object that repeats a key. Such a value is valid JSON of the wrong type for every field,
+    so an empty object stands in for it.
     """
 
     def json_type(value: Column | str) -> Column:
@@ -40,7 +42,13 @@ def parse_request_bodies(calls: DataFrame) -> DataFrame:
     def text(value: Column) -> Column:
         return F.when(json_type(value) == "STRING", value.cast("string"))
 
-    sent = parse_whole("body", "struct<mode:variant,user_id:variant,cart:variant>")
+    def on_its_own(field: str) -> Column:
+        stand_in = F.struct(F.parse_json(F.lit("{}")).alias(field))
+        return F.coalesce(parse_whole("body", f"struct<{field}:variant>"), stand_in)[field].alias(field)
+
+    is_object = parse_whole("body", "struct<mode:string>").isNotNull()
+    one_by_one = F.when(is_object, F.struct(*map(on_its_own, ("mode", "user_id", "cart"))))
+    sent = F.coalesce(parse_whole("body", "struct<mode:variant,user_id:variant,cart:variant>"), one_by_one)
     typed = calls.withColumn("sent", pinned(sent)).withColumns(
         {
             "mode": text(F.col("sent.mode")),

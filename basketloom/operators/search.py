@@ -1,23 +1,22 @@
 """Substring search of the catalog for a whole log of searches."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketloom.operators.joins import Lookup
-from basketloom.operators.partitions import checkpoint
-from basketloom.operators.storefront import category_priority, display_order
+from basketloom.operators.partitions import checkpoint, ordered_slices
+from basketloom.operators.storefront import Featured, category_priority, display_order
 
 _GRAM_LENGTH = 3
 
 
-def search_products(searches: DataFrame, catalog: DataFrame, featured: Sequence[str] = ()) -> DataFrame:
+def search_products(searches: DataFrame, catalog: DataFrame, featured: Featured = ()) -> DataFrame:
     """Every product whose name contains the ``search_text``, ignoring case, within the search's ``category``.
 
     Names are indexed by their pieces of up to three characters. Each distinct search is answered once, by testing
     its whole text against the products that have its rarest piece. ``list_pos`` numbers a search's matches in
-    display order, featured categories first.
+    display order, featured categories first. They are numbered in slices of the catalog, so that a search which
+    matches everything is not sorted by one task.
     """
     asked = searches.select(
         "search_id",
@@ -26,6 +25,7 @@ def search_products(searches: DataFrame, catalog: DataFrame, featured: Sequence[
     )
     name = F.lower("product_name").alias("name")
     products = catalog.select("product_id", "product_name", "product_slug", "category", name)
+    products = ordered_slices(products, category_priority(featured), *display_order())
     index = checkpoint(_gram_index(products))
     gram_counts = Lookup(checkpoint(index.groupBy("scope", "gram").count()), "scope", "gram")
 
@@ -35,17 +35,23 @@ def search_products(searches: DataFrame, catalog: DataFrame, featured: Sequence[
     rarest = F.min(F.struct("count", "gram"))["gram"].alias("gram")
     probes = gram_counts.join(probes, "left").groupBy("text", "scope").agg(rarest)
 
-    listing = Window.partitionBy("text", "scope").orderBy(category_priority(featured), *display_order())
-    matches = (
-        Lookup(products, "product_id")
-        .join(Lookup(index, "scope", "gram").join(probes))
-        .where(F.col("name").contains(F.col("text")))
-        .select("text", "scope", "product_id", "product_slug", F.row_number().over(listing).alias("list_pos"))
-    )
-    answers = Lookup(checkpoint(matches), "text", "scope").join(asked)
+    matches = Lookup(products, "product_id").join(Lookup(index, "scope", "gram").join(probes))
+    matches = matches.where(F.col("name").contains(F.col("text")))
+    answers = Lookup(checkpoint(_numbered(matches)), "text", "scope").join(asked)
     return answers.select("search_id", "product_id", "product_slug", "list_pos")
 
 
+def _numbered(matches: DataFrame) -> DataFrame:
+    """Number each search's matches within a slice, and add those that it has in earlier slices."""
+    part = ["text", "scope", "slice"]
+    in_slice = F.row_number().over(Window.partitionBy(part).orderBy("slice_row")).alias("in_slice")
+    matches = checkpoint(matches.select(*part, "product_id", "product_slug", in_slice))
+    earlier = F.sum("count").over(Window.partitionBy("text", "scope").orderBy("slice")) - F.col("count")
+    offsets = matches.groupBy(part).count().select(*part, earlier.alias("earlier"))
+    list_pos = (F.col("earlier") + F.col("in_slice")).cast("int").alias("list_pos")
+    return matches.join(offsets, part).select("text", "scope", "product_id", "product_slug", list_pos)
+
+
 def _gram_index(products: DataFrame) -> DataFrame:
     """Products by piece of name, once for their own category and once for the empty scope, which means all."""
     pieces = [_grams("name", F.lit(length)) for length in range(1, _GRAM_LENGTH + 1)]

@@ -1,23 +1,28 @@
 """What the shop displays: listings, recommendation cards, cart prices and user pickers."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketloom.functions.arithmetic import is_finite
 from basketloom.functions.baskets import distinct_products
 from basketloom.functions.binding import once
 from basketloom.operators.joins import Lookup
 from basketloom.operators.partitions import checkpoint, number_rows
 from basketloom.operators.ranking import ranked_rows
 
+# The categories that head the menu: in order, or each with a priority, which several may share.
+Featured = Sequence[str] | Mapping[str, int]
+
 # The menu priority of a category that is not featured.
 _UNLISTED_PRIORITY = 99
 
 
-def category_priority(featured: Sequence[str]) -> Column:
-    """The position of the row's ``category`` among the featured ones, from 0, or 99 for any other."""
-    ranks = [F.when(F.col("category") == name, position) for position, name in enumerate(featured)]
+def category_priority(featured: Featured) -> Column:
+    """The priority of the row's ``category``, or its position from 0 in a list; 99 if it is not featured."""
+    priorities = featured.items() if isinstance(featured, Mapping) else zip(featured, range(len(featured)))
+    ranks = [F.when(F.col("category") == name, priority) for name, priority in priorities]
     return F.coalesce(*ranks, F.lit(_UNLISTED_PRIORITY))
 
 
@@ -31,7 +36,7 @@ def list_products(catalog: DataFrame) -> DataFrame:
     return number_rows(catalog.drop("popularity_weight"), "list_pos", *display_order())
 
 
-def list_categories(catalog: DataFrame, featured: Sequence[str] = ()) -> DataFrame:
+def list_categories(catalog: DataFrame, featured: Featured = ()) -> DataFrame:
     """``(category, priority, list_pos)``: the menu, featured categories first."""
     categories = catalog.select("category").dropna().distinct().withColumn("priority", category_priority(featured))
     return number_rows(categories, "list_pos", "priority", "category")
@@ -45,23 +50,30 @@ def products_by_slug(catalog: DataFrame, *columns: str) -> Lookup:
 
 
 def match_percents(scores: Column | str) -> Column:
-    """Stretch one response's four-place scores over 60 to 95 percent; all get 95 if they differ by under 0.001."""
+    """Stretch one response's four-place scores over 60 to 95 percent; all get 95 if they differ by under 0.001.
+
+    The arithmetic is exact in decimals. Scores from 1e26 on have too many digits for that, and are taken as doubles.
+    """
 
     def units(score: Column) -> Column:
         return (score * 10000).try_cast("decimal(30,0)")
 
     def percents(bounds: Column) -> Column:
-        lowest, span = bounds["lowest"], bounds["highest"] - bounds["lowest"]
+        lowest, span = bounds["lowest"], bounds["span"]
 
         def percent(score: Column) -> Column:
             # 60 + 35 * (score - lowest) / span with halves going up, in whole numbers.
-            stretched = 60 + F.call_function("div", 70 * (units(score) - lowest) + span, 2 * span)
-            return F.when(span >= 10, stretched).otherwise(95).cast("int")
+            stretched = 60 + F.call_function("div", 70 * (units(score) - units(lowest)) + span, 2 * span)
+            # Halved, so that the difference of two huge scores stays finite.
+            share = F.try_divide(score / 2 - lowest / 2, bounds["highest"] / 2 - lowest / 2)
+            of_huge = F.coalesce(F.floor(60.5 + 35 * share), F.lit(95))
+            return F.when(span.isNull(), of_huge).when(span >= 10, stretched).otherwise(95).cast("int")
 
         return F.transform(scores, percent)
 
-    bounds = F.struct(units(F.array_min(scores)).alias("lowest"), units(F.array_max(scores)).alias("highest"))
-    return once(bounds, percents)
+    lowest, highest = F.array_min(scores), F.array_max(scores)
+    span = (units(highest) - units(lowest)).alias("span")
+    return once(F.struct(lowest.alias("lowest"), highest.alias("highest"), span), percents)
 
 
 def enrich_recommendations(recommendations: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -83,18 +95,19 @@ def recommendation_cards(responses: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def cart_subtotals(carts: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Replace ``cart`` by its ``item_count`` and ``subtotal``. A product without a usable price adds nothing."""
+    """Replace ``cart`` by its ``item_count`` and ``subtotal``.
+
+    A product without a finite price adds nothing. A subtotal too large for its 16 whole digits is null.
+    """
     keys = carts.drop("cart").columns
     lines = carts.select(*keys, F.explode_outer(distinct_products("cart")).alias("product_slug"))
-    total = F.sum(F.col("base_price").try_cast("decimal(38,20)")).cast("decimal(18,2)")
+    price = F.when(is_finite(F.col("base_price")), F.col("base_price")).otherwise(0).try_cast("decimal(38,20)")
+    total = F.when(F.count(price) == F.count("*"), F.try_sum(price).try_cast("decimal(18,2)"))
     return (
         products_by_slug(catalog, "base_price")
         .join(lines, "left")
         .groupBy(*keys)
-        .agg(
-            F.count("product_slug").cast("int").alias("item_count"),
-            F.coalesce(total, F.lit(0).cast("decimal(18,2)")).alias("subtotal"),
-        )
+        .agg(F.count("product_slug").cast("int").alias("item_count"), total.alias("subtotal"))
     )
 
 

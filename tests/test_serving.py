@@ -3,9 +3,11 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from basketloom.operators import storefront
+from basketloom.operators import search, storefront
 from basketloom.operators.lookups import product_lookup, unpack_lookup
+from basketloom.operators.partitions import checkpoint
 from basketloom.operators.requests import parse_request_bodies
 from basketloom.operators.serving import ProductLists, ServedLists, serve_requests
 from tests.helpers import assert_rows, rows_of
@@ -56,10 +58,17 @@ def test_only_one_whole_json_array_of_objects_is_a_list(spark):
     assert_rows(unpack_lookup(lookup), [("good", 1, "café", 0.001), ("good", 2, "", 0.0)])
 
 
-def test_a_field_that_spark_cannot_read_is_not_taken_for_an_absent_one(spark):
+def test_a_field_with_a_repeated_key_inside_has_the_wrong_type(spark):
     # Made up for this test.
-    body = '{"mode": "anonymous", "user_id": {"a": 1, "a": 2}, "cart": ["tea"]}'
-    assert parse_request_bodies(frame(spark, [(body,)], "body string")).first().error is not None
+    twice = '{"a": 1, "a": 2}'
+    bodies = {
+        f'{{"mode": "anonymous", "user_id": {twice}, "cart": ["tea"]}}': "bad_user",
+        f'{{"mode": {twice}, "user_id": {twice}}}': "bad_mode",
+        f'{{"mode": "known", "user_id": "7", "cart": {twice}}}': "bad_cart",
+        f'{{"mode": "anonymous", "cart": ["tea", {twice}]}}': "bad_cart",
+        f'{{"mode": "anonymous", "user_id": {twice}': "bad_json",
+    }
+    assert_rows(parse_request_bodies(frame(spark, list(zip(bodies)), "body string"))["body", "error"], bodies.items())
 
 
 def test_bodies_are_judged_by_their_json_types(spark):
@@ -79,7 +88,15 @@ def test_bodies_are_judged_by_their_json_types(spark):
 
 @pytest.mark.parametrize(
     "scores, percents",
-    [([1.0, 0.5, 0.0], [95, 78, 60]), ([0.4], [95]), ([0.3009, 0.3], [95, 95]), ([0.1, 0.101, 0.1001], [60, 95, 64])],
+    [
+        ([1.0, 0.5, 0.0], [95, 78, 60]),
+        ([0.4], [95]),
+        ([0.3009, 0.3], [95, 95]),
+        ([0.1, 0.101, 0.1001], [60, 95, 64]),
+        ([1e30, 0.5, 0.1], [95, 60, 60]),
+        ([1e30, 1e30], [95, 95]),
+        ([1.5e308, 0.0, -1.5e308], [95, 78, 60]),
+    ],
 )
 def test_match_percentages(spark, scores, percents):
     response = frame(spark, [(scores,)], "scores array<double>")
@@ -89,3 +106,32 @@ def test_match_percentages(spark, scores, percents):
 def test_subtotals_count_each_product_once(spark, diner_catalog):
     carts = frame(spark, [(1, ["burger", "fries", "soda", "soda", "napkin"]), (2, [])], "id int, cart array<string>")
     assert_rows(storefront.cart_subtotals(carts, diner_catalog), [(1, 4, Decimal("13.75")), (2, 0, Decimal("0.00"))])
+
+
+def test_a_price_too_large_to_add_is_not_taken_for_nothing(spark):
+    products = [(str(price), "", str(price), None, price, None) for price in (1.0, 1e17, 1e30)]
+    catalog = frame(spark, products, "product_catalog")
+    carts = frame(spark, [(1, ["1.0"]), (2, ["1.0", "1e+17"]), (3, ["1.0", "1e+30"])], "id int, cart array<string>")
+    assert_rows(storefront.cart_subtotals(carts, catalog), [(1, 1, Decimal("1.00")), (2, 2, None), (3, 2, None)])
+
+
+def test_categories_may_share_a_priority(spark):
+    catalog = frame(spark, list(zip("dcba")), "category string")
+    menu = storefront.list_categories(catalog, {"d": 1, "b": 1, "c": 0})
+    assert_rows(menu, [("c", 0, 1), ("b", 1, 2), ("d", 1, 3), ("a", 99, 4)])
+
+
+def test_an_empty_search_of_a_large_catalog_is_numbered_by_several_tasks(strained, monkeypatch):
+    def noting_tasks(rows):
+        rows = checkpoint(rows)
+        if "in_slice" in rows.columns:
+            tasks.extend(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect())
+        return rows
+
+    tasks, name = [], F.format_string("%05d", "id")
+    monkeypatch.setattr(search, "checkpoint", noting_tasks)
+    columns = dict.fromkeys(["product_id", "product_name", "product_slug", "category"], name)
+    catalog = strained.range(5000).withColumns(columns)
+    found = search.search_products(frame(strained, [(1, NOON, "", None)], "product_searches"), catalog)
+    assert_rows(found.select("product_id", "list_pos"), [(f"{n:05d}", n + 1) for n in range(5000)])
+    assert len(tasks) >= 3 and sum(tasks) == 5000
