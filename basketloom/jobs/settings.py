@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tomllib
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 from functools import cached_property
 
@@ -23,6 +23,9 @@ class Settings:
     Attributes:
         output: The folder or namespace for the jobs' tables and models.
         serving: The folder, namespace or JDBC URL to publish to. By default, ``serving`` inside the output.
+        jdbc_properties: What else a connection to that URL needs, such as ``user`` and ``password``.
+        jdbc_text_type: The database's column type for text.
+        jdbc_list_type: Its column type for the JSON lists, such as ``JSONB``. By default, that for text.
         source: The order table. By default, the generated ``raw_orders`` in the output.
         catalog: The product catalog. By default, ``product_catalog`` in the output, if it is there.
         display_names: Whether the source lists display names, which the catalog maps to slugs.
@@ -38,6 +41,9 @@ class Settings:
 
     output: str
     serving: str | None = None
+    jdbc_properties: dict[str, str] = field(default_factory=dict, repr=False)
+    jdbc_text_type: str = "TEXT"
+    jdbc_list_type: str | None = None
     source: str | None = None
     catalog: str | None = None
     display_names: bool = False
@@ -96,7 +102,10 @@ class Workspace:
     @cached_property
     def serving(self) -> TableStore:
         """The published tables."""
-        return open_store(self.spark, self.settings.serving or (self.tables.folder / "serving").path)
+        settings = self.settings
+        place = settings.serving or (self.tables.folder / "serving").path
+        types = {"text_type": settings.jdbc_text_type, "list_type": settings.jdbc_list_type}
+        return open_store(self.spark, place, properties=settings.jdbc_properties, **types)
 
     def orders(self) -> DataFrame:
         """The raw orders, without any extra columns."""

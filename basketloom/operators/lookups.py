@@ -50,6 +50,23 @@ def unpack_lookup(lookup: DataFrame, position: str = "pos") -> DataFrame:
     return ranked_rows(parse_lookup(lookup), "entries", *lookup.drop("recommendations").columns, rank=position)
 
 
+def repair_lookup(lookup: DataFrame, key: str, catalog: DataFrame) -> DataFrame:
+    """The lookup with only products on sale, each once and best first, and without the lists that this leaves empty.
+
+    Equal scores keep their stored order. A lookup by ``product_slug`` also loses the lists of retired products, and
+    no product offers itself.
+    """
+    on_sale = Lookup(checkpoint(catalog.select(F.col("product_slug").alias("slug")).distinct()), "slug")
+    entries, stored = unpack_lookup(lookup.select(key, "recommendations")), "struct<product:string,score:double>"
+    if key == "product_slug":
+        entries = on_sale.join(entries.withColumn("slug", F.col(key)), "semi").where("product != slug")
+        stored = "struct<consequent:string,rule_score:double>"
+    place = F.struct(-F.col("score"), "pos", F.struct("product", "score").cast(stored).alias("entry"))
+    valid = on_sale.join(entries.withColumn("slug", F.col("product")), "semi").repartition(key)
+    firsts = valid.groupBy(key, "product").agg(F.min(place).alias("place"))
+    return firsts.groupBy(key).agg(F.to_json(F.sort_array(F.collect_list("place"))["entry"]).alias("recommendations"))
+
+
 def merge_lookups(stored: DataFrame, fresh: DataFrame, key: str) -> DataFrame:
     """One list per key of either lookup, the fresh one if there is one.
 

@@ -42,17 +42,25 @@ def implicit_ratings(baskets: DataFrame) -> DataFrame:
     return _with_proportions(user_item_counts(baskets)).drop("total_orders")
 
 
-def add_to_ratings(ratings: DataFrame, baskets: DataFrame) -> DataFrame:
-    """Stored ratings brought up to date with new baskets. Only the users of those baskets are recomputed."""
+def updated_ratings(ratings: DataFrame, baskets: DataFrame) -> DataFrame:
+    """All the ratings of the users of some new baskets. The stored ``ratings`` may still hold earlier versions."""
     added = checkpoint(user_item_counts(baskets))
     buyers = Lookup(checkpoint(added.select("user_id").distinct()), "user_id")
     counts = (
-        buyers.join(ratings.select(*added.columns), "semi")
+        latest_ratings(buyers.join(ratings, "semi"))
+        .select(added.columns)
         .unionByName(added)
         .groupBy("user_id", "product_slug")
         .agg(F.sum("item_order_count").alias("item_order_count"))
     )
-    return _with_proportions(counts).drop("total_orders").unionByName(buyers.join(ratings, "anti"))
+    return _with_proportions(counts).drop("total_orders")
+
+
+def latest_ratings(versions: DataFrame) -> DataFrame:
+    """The newest version of each rating. Counts only grow, and while one stays the same its share only falls."""
+    newest = F.max(F.struct("item_order_count", (-F.col("proportion_of_orders")).alias("negated")))
+    values = newest["item_order_count"].alias("item_order_count"), (-newest["negated"]).alias("proportion_of_orders")
+    return versions.groupBy("user_id", "product_slug").agg(*values)
 
 
 def dense_ids(rows: DataFrame, column: str, name: str) -> DataFrame:

@@ -67,9 +67,9 @@ def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the ratings table from three loads: the history up to October, November, and all the rest."""
     shop = Shop(spark, data_dir)
-    table = shop.new_store("merge").table("user_item_ratings")
+    store = shop.new_store("merge")
     day = F.col("order_date")
     load_of_order = F.when(day < "2025-11-01", "history").when(day < "2025-12-01", "november").otherwise("rest")
     for load in ("history", "november", "rest"):
-        merged = refresh.merge_ratings(table, shop.baskets.where(load_of_order == load), load)
+        merged = refresh.merge_ratings(store, shop.baskets.where(load_of_order == load), load)
     return merged

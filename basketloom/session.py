@@ -1,5 +1,7 @@
 """Spark sessions for the command line and for local work. The library itself runs in any session."""
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 
@@ -28,3 +30,16 @@ def local_session(cores: int = 8, memory: str = "4g") -> SparkSession:
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
+
+
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The session's ``spark.checkpoint.dir``. A cluster must name it; a local session without one gets a new one."""
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not path:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        path = tempfile.mkdtemp(prefix="basketloom-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(path)
+    return path

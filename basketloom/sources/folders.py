@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import json
 import re
-import tempfile
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from basketloom.session import checkpoint_folder
+
 _GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
+_VERSION_NAME = re.compile(r"/(v\d{8}[\w.-]*)(?=,\w+:/|}$)")
 
 
 @dataclass(frozen=True)
@@ -38,8 +40,11 @@ class Folder:
         """The numbered subfolders with this ending, newest first, whether or not their writer finished."""
         literal = Folder(self.spark, _GLOB_CHARACTER.sub(r"\\\g<0>", self.path))
         file_system, pattern = (literal / f"v{'[0-9]' * 8}*{ending}")._resolve()
-        for status in reversed(file_system.globStatus(pattern) or []):
-            yield self / status.getPath().getName()
+        # All names cross over from the JVM in one text, rather than in two calls each.
+        apache = self.spark._jvm.org.apache
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(pattern))
+        names = _VERSION_NAME.findall(apache.commons.lang3.ArrayUtils.toString(paths))
+        return (self / name for name in reversed(names))
 
     def next_version(self, suffix: str = "") -> Folder:
         """A subfolder, not yet created, that is numbered after all present ones."""
@@ -75,19 +80,8 @@ class Folder:
 
 
 def shared_folder(spark: SparkSession) -> Folder:
-    """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
-
-    Only a local session may leave the setting out; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not path:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        path = tempfile.mkdtemp(prefix="basketloom-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(path)
-    return Folder(spark, path)
+    """The folder that all executors can reach, as named by ``spark.checkpoint.dir``."""
+    return Folder(spark, checkpoint_folder(spark))
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

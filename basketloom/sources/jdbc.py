@@ -14,6 +14,9 @@ class JdbcStore:
 
     Spark's writer commits partition by partition, so executors load a staging table in parallel and the database
     then moves the rows in one transaction. The served table keeps its grants and indexes.
+
+    ``properties`` go to every connection. Strings become ``text_type``, except for the JSON in ``recommendations``,
+    which becomes ``list_type`` if that is given, such as PostgreSQL's JSONB.
     """
 
     def __init__(
@@ -22,6 +25,7 @@ class JdbcStore:
         url: str,
         properties: dict[str, str] | None = None,
         text_type: str = "TEXT",
+        list_type: str | None = None,
         batch_size: int = 5000,
         connections: int = 16,
     ):
@@ -29,6 +33,7 @@ class JdbcStore:
         self._url = url
         self._properties = properties or {}
         self._column_types = {**_COLUMN_TYPES, "string": text_type}
+        self._list_type = list_type or text_type
         self._write_options = {"batchsize": batch_size, "numPartitions": connections}
 
     def read(self, name: str) -> DataFrame:
@@ -45,25 +50,32 @@ class JdbcStore:
     def replace(self, name: str, rows: DataFrame, key: str | None = None) -> DataFrame:
         """Create the table if it is missing, with ``key`` as its primary key, and replace its rows."""
         staging = f"{name}_{uuid.uuid4().hex[:12]}"
-        types = {_quoted(column): self._column_types.get(kind, kind.upper()) for column, kind in rows.dtypes}
-        definitions = [f"{column} {kind}" for column, kind in types.items()]
-        definitions += [f"PRIMARY KEY ({_quoted(key)})"] if key else []
-        values = ", ".join(f"CAST({column} AS {kind})" for column, kind in types.items())
+        create, *move = self.statements(name, staging, rows.dtypes, key)
         try:
             rows.write.options(**self._write_options).jdbc(self._url, _quoted(staging), None, self._properties)
             if not self._exists(name):
-                self._execute(f"CREATE TABLE {_quoted(name)} ({', '.join(definitions)})")
-            # DISTINCT, because a task that is lost just after its commit loads its rows a second time.
-            self._execute(
-                f"DELETE FROM {_quoted(name)}",
-                f"INSERT INTO {_quoted(name)} ({', '.join(types)}) "
-                f"SELECT DISTINCT {values} FROM {_quoted(staging)}",
-            )
+                self._execute(create)
+            self._execute(*move)
         finally:
             if self._exists(staging):
                 self._execute(f"DROP TABLE {_quoted(staging)}")
         return self.read(name)
 
+    def statements(self, name: str, staging: str, columns: list[tuple[str, str]], key: str | None) -> list[str]:
+        """The SQL that creates a table with these Spark ``columns``, empties it, and fills it from ``staging``."""
+        types = {_quoted(column): self._column_types.get(kind, kind.upper()) for column, kind in columns}
+        if _quoted("recommendations") in types:
+            types[_quoted("recommendations")] = self._list_type
+        definitions = [f"{column} {kind}" for column, kind in types.items()]
+        definitions += [f"PRIMARY KEY ({_quoted(key)})"] if key else []
+        values = ", ".join(f"CAST({column} AS {kind})" for column, kind in types.items())
+        # DISTINCT, because a task that is lost just after its commit loads its rows a second time.
+        return [
+            f"CREATE TABLE {_quoted(name)} ({', '.join(definitions)})",
+            f"DELETE FROM {_quoted(name)}",
+            f"INSERT INTO {_quoted(name)} ({', '.join(types)}) SELECT DISTINCT {values} FROM {_quoted(staging)}",
+        ]
+
     def _exists(self, name: str) -> bool:
         with self._transaction() as connection:
             return connection.getMetaData().getTables(None, connection.getSchema(), name, None).next()

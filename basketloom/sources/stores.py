@@ -29,9 +29,9 @@ class FolderStore:
     def __init__(self, spark: SparkSession, path: str):
         self.folder = Folder(spark, path)
 
-    def table(self, name: str, merge: Merge | None = None) -> FolderTable:
+    def table(self, name: str, merge: Merge | None = None, sort_by: str | None = None) -> FolderTable:
         """The table of this name, whether or not it has been written yet."""
-        return FolderTable(self.folder.spark, (self.folder / name).path, merge)
+        return FolderTable(self.folder.spark, (self.folder / name).path, merge, sort_by)
 
     def read(self, name: str) -> DataFrame:
         """The table's current rows."""
@@ -67,6 +67,6 @@ def open_workspace(spark: SparkSession, place: str) -> FolderStore:
     return FolderStore(spark, place) if "/" in place else CatalogStore(spark, place)
 
 
-def open_store(spark: SparkSession, place: str) -> TableStore:
-    """The store for published tables: a JDBC URL, or anything that ``open_workspace`` takes."""
-    return JdbcStore(spark, place) if place.startswith("jdbc:") else open_workspace(spark, place)
+def open_store(spark: SparkSession, place: str, **jdbc_options) -> TableStore:
+    """The store for published tables: a JDBC URL with the options of ``JdbcStore``, or a workspace."""
+    return JdbcStore(spark, place, **jdbc_options) if place.startswith("jdbc:") else open_workspace(spark, place)

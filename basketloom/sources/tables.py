@@ -3,6 +3,8 @@
 import logging
 import re
 from collections.abc import Callable
+from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +14,15 @@ log = logging.getLogger(__name__)
 
 Merge = Callable[[DataFrame], DataFrame]
 
-_MAX_UNMERGED_PARTS = 16
+_PARTS_PER_TIER = 8
+
+
+class _Part(NamedTuple):
+    """A subfolder that holds the rows of the writes numbered ``first`` to ``last``."""
+
+    path: str
+    first: int
+    last: int
 
 
 class FolderTable:
@@ -22,13 +32,15 @@ class FolderTable:
     it was. A write may carry a label, such as the name of a load; one whose label is already there is skipped.
 
     ``merge`` reduces the rows of several appends to what the table should show, such as the newest row per key.
-    That makes an upsert cost as much as its own rows, not as much as the table.
+    That makes an upsert cost as much as its own rows, not as much as the table. Appended rows are stored in the
+    order of the column ``sort_by``, if given, so that a filter on it skips most of the files.
     """
 
-    def __init__(self, spark: SparkSession, path: str, merge: Merge | None = None):
+    def __init__(self, spark: SparkSession, path: str, merge: Merge | None = None, sort_by: str | None = None):
         self.folder = Folder(spark, path)
         self._spark = spark
         self._merge = merge
+        self._sort_by = sort_by
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -39,13 +51,14 @@ class FolderTable:
         return any(map(_finished, self.folder.versions(_label_suffix(label))))
 
     def current_paths(self) -> list[str]:
-        """The Parquet folders that make up the table: its last replacement and all appends since."""
-        paths = []
-        for version in filter(_finished, self.folder.versions()):
-            paths.append(version.path)
-            if version.name.split(".")[1] == "full":
-                break
-        return paths
+        """The Parquet folders that make up the table, newest first."""
+        return [part.path for part in self._parts()]
+
+    def superseded_paths(self) -> list[str]:
+        """The folders whose Parquet files may be expired once no reader is left. Their ``_SUCCESS`` must stay."""
+        current = self.current_paths()
+        earlier = (version.path for version in self.folder.versions() if current and version.path < current[0])
+        return [path for path in earlier if path not in current]
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned rows."""
@@ -62,14 +75,29 @@ class FolderTable:
         return self._spark.read.schema(rows.schema).parquet(self._write(rows, "full", label))
 
     def append(self, rows: DataFrame, label: str) -> None:
-        """Add rows that need no merging among themselves. Now and then this also merges what has piled up."""
+        """Add rows that need no merging among themselves.
+
+        Every eighth part of a size takes in the seven before it. So the number of parts, and of times that a row is
+        written again, both grow with the logarithm of the number of appends.
+        """
         if self.has_applied(label):
             return
-        paths = self.current_paths() if self._merge else []
-        if len(paths) >= _MAX_UNMERGED_PARTS:
-            self._write(self._merge(rows.unionByName(self._spark.read.parquet(*paths))), "full", label)
-        else:
-            self._write(rows, "part", label)
+        taken = _full_tiers(self._parts())
+        if taken:
+            rows = rows.unionByName(self._spark.read.parquet(*(part.path for part in taken)))
+            rows = self._merge(rows) if self._merge else rows.hint("rebalance")
+        if self._sort_by:
+            rows = (rows.repartitionByRange(self._sort_by) if taken else rows).sortWithinPartitions(self._sort_by)
+        self._write(rows, f"since{taken[-1].first}" if taken else "part", label)
+
+    def _parts(self) -> list[_Part]:
+        parts = []
+        for version in self.folder.versions():
+            number, kind = int(version.name[1:9]), version.name.split(".")[1]
+            if (not parts or number < parts[-1].first) and _finished(version):
+                first = {"full": 0, "part": number}.get(kind, kind.removeprefix("since"))
+                parts.append(_Part(version.path, int(first), number))
+        return parts
 
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> str:
         path = self.folder.next_version(f".{kind}{_label_suffix(label) if label else ''}").path
@@ -78,6 +106,12 @@ class FolderTable:
         return path
 
 
+def _full_tiers(parts: list[_Part], size: int = _PARTS_PER_TIER) -> list[_Part]:
+    """The newest parts of under ``size`` writes if one more fills their tier, and so on for the tiers above."""
+    tier = list(takewhile(lambda part: part.last - part.first + 1 < size, parts))
+    return tier + _full_tiers(parts[len(tier) :], size * _PARTS_PER_TIER) if len(tier) + 1 >= _PARTS_PER_TIER else []
+
+
 def _finished(version: Folder) -> bool:
     return (version / "_SUCCESS").exists()
 

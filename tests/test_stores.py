@@ -5,6 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketloom.jobs.publish import PublishError, publish_tables
+from basketloom.jobs.settings import Settings, Workspace
+from basketloom.sources import tables
 from basketloom.sources.folders import scratch_path, shared_folder
 from basketloom.sources.jdbc import JdbcStore
 from basketloom.sources.model_folders import load_model, save_model
@@ -103,6 +105,39 @@ def test_appends_are_merged_and_never_applied_twice(spark, tmp_path):
     assert len(table.current_paths()) < 10
 
 
+def test_plain_appends_are_compacted_in_tiers(spark, tmp_path, monkeypatch):
+    table = FolderTable(spark, str(tmp_path / "v00000001, a table"))
+    for number in range(73):
+        table.append(spark.range(number, number + 1, numPartitions=1), f"load-{number}")
+    assert [spark.read.parquet(path).count() for path in table.current_paths()] == [1, 8, 64]
+    assert len(table.superseded_paths()) == 70 and table.has_applied("load-3")
+
+    looked_at = []
+    monkeypatch.setattr(tables, "_finished", lambda version: looked_at.append(version) or True)
+    assert_rows(table.read(), list(zip(range(73))))
+    assert len(looked_at) == 3
+
+
+def test_settings_reach_the_statements_for_the_database(spark, tmp_path):
+    # A made-up address and login; nothing connects to them.
+    (tmp_path / "shop.toml").write_text(f"""
+        output = "{tmp_path}"
+        serving = "jdbc:postgresql://db.example.org/shop"
+        jdbc_properties = {{ user = "shop", password = "not-a-secret" }}
+        jdbc_text_type = "VARCHAR(200)"
+        jdbc_list_type = "JSONB"
+    """)
+    settings = Settings.from_file(str(tmp_path / "shop.toml"))
+    store = Workspace(spark, settings).serving
+    assert store._properties == {"user": "shop", "password": "not-a-secret"} and "not-a-secret" not in repr(settings)
+    assert store.statements("lists", "staged", [("user_id", "string"), ("recommendations", "string")], "user_id") == [
+        'CREATE TABLE "lists" ("user_id" VARCHAR(200), "recommendations" JSONB, PRIMARY KEY ("user_id"))',
+        'DELETE FROM "lists"',
+        'INSERT INTO "lists" ("user_id", "recommendations") '
+        'SELECT DISTINCT CAST("user_id" AS VARCHAR(200)), CAST("recommendations" AS JSONB) FROM "staged"',
+    ]
+
+
 def test_a_stopped_save_leaves_the_previous_model(spark, tmp_path):
     rows = frame(spark, OLD, PRICES)
     save_model(str(tmp_path), "rule", {"first": rows, "second": rows}, {"version": 1})
