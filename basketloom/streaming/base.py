@@ -1,10 +1,7 @@
 """What all continuous jobs share: exactly-once writes of each micro-batch, and upserts by key."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,6 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from basketloom.sources.stores import FolderStore
 from basketloom.sources.tables import FolderTable
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_ROCKSDB_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
 
 def batch_label(batch_id: int) -> str:
     """The label under which a micro-batch is written, so that its replay after a restart is skipped."""
@@ -21,14 +22,11 @@ def batch_label(batch_id: int) -> str:
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
     """Each key's first row over the whole life of a stream.
 
-    Unlike in a batch, Spark shuffles every copy to its key's task before dropping it. So the copies within each
-    Arrow batch are dropped first, and a storm of redeliveries does not land on one task.
+    Unlike in a batch, Spark shuffles every copy to its key's task before dropping it. So copies are first dropped by
+    key and by the input partition that they came in, and a storm of redeliveries does not land on one task.
     """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (batch.take(pc.index_in(batch[key].unique(), batch[key])) for batch in batches)
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+    thinned = stream.withColumn("delivered_in", F.spark_partition_id()).dropDuplicates([key, "delivered_in"])
+    return thinned.drop("delivered_in").dropDuplicates([key])
 
 
 class KeyedTable:
@@ -54,7 +52,8 @@ class KeyedTable:
 class StreamJob(ABC):
     """A streaming query whose progress, state and tables all live in one folder, so it resumes from there.
 
-    No job sets a watermark: rows count however late they come, at the price of state that is never dropped.
+    No job sets a watermark: rows count however late they come, at the price of state that is never dropped. That
+    state is kept on disk, in RocksDB, unless the session names a state store of its own.
     """
 
     output_mode = "append"
@@ -76,6 +75,10 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the query, with the arguments of ``DataStreamWriter.trigger`` if any."""
+        settings = stream.sparkSession.conf
+        if settings.get(_STATE_STORE, None) is None:
+            settings.set(_ROCKSDB_CHANGELOG, "true")
+            settings.set(_STATE_STORE, _ROCKSDB)
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._handle)
         writer = writer.option("checkpointLocation", (self.tables.folder / "progress").path)
         return (writer.trigger(**trigger) if trigger else writer).start()

@@ -1,30 +1,46 @@
 """The job over the stream of cart events."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketloom.operators.carts import cart_actions, fold_actions, live_actions
 from basketloom.operators.joins import Lookup
 from basketloom.streaming.base import KeyedTable, StreamJob, batch_label
 
+_ID_RANGES = 32
+
 
 class CurrentCarts(StreamJob):
     """Every cart's content, from events that come late, twice and out of order.
 
     The state is a table of the actions that a late event could still bring into play. Keeping it in a table and not
-    in Spark's state store spares a busy cart from being one state row, handled by one task.
+    in Spark's state store spares a busy cart from being one state row, handled by one task. The table is sorted by
+    cart, and a batch reads only the ranges of ids that it touches, so carts that have long been left are not scanned.
     """
 
     def __init__(self, spark: SparkSession, folder: str, catalog: DataFrame):
         super().__init__(spark, folder)
         self._catalog = catalog
-        self._actions = self.tables.table("live_actions", live_actions)
+        self._actions = self.tables.table("live_actions", live_actions, sort_by="cart_id")
         self._carts = KeyedTable(self.tables, "carts", "cart_id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._actions.append(live_actions(cart_actions(batch, self._catalog)), batch_label(batch_id))
         touched = Lookup(batch.select("cart_id").distinct(), "cart_id")
-        # Read unpruned, so that only the touched carts are shuffled.
-        self._carts.upsert(fold_actions(touched.join(self.tables.read("live_actions"), "semi")), batch_id)
+        # Read unmerged, so that only the touched carts are shuffled.
+        nearby = self.tables.read("live_actions").where(in_ranges_of(batch, "cart_id"))
+        self._carts.upsert(fold_actions(touched.join(nearby, "semi")), batch_id)
 
     def result(self) -> DataFrame:
         return self._carts.read()
+
+
+def in_ranges_of(rows: DataFrame, column: str) -> Column:
+    """A filter that a Parquet scan can use: a few ranges that cover all the whole numbers in a column."""
+    number, bounds = F.col(column), [F.min(column), F.max(column)]
+    low, high = (float(bound or 0) for bound in rows.agg(*bounds).first())
+    ranges = rows.groupBy(F.width_bucket(number, F.lit(low), F.lit(high), _ID_RANGES)).agg(*bounds).collect()
+    return reduce(or_, (number.between(first, last) for _, first, last in ranges), F.lit(False))

@@ -8,10 +8,10 @@ from basketloom.operators.rule_model import RuleModel
 from basketloom.plans import features_sql, rules_sql, serving_sql, streams_sql
 from basketloom.plans.shop import Shop
 from basketloom.sources.readers import stream_table, table_path
-from basketloom.streaming.carts import CurrentCarts
+from basketloom.streaming.carts import CurrentCarts, in_ranges_of
 from basketloom.streaming.orders import CleanOrders, PairRules, UserProfiles, WeeklySupport
 from basketloom.streaming.requests import PredictCarts, ServeRequests, ServingHealth
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, assert_rows, plan_of
 
 # Each job with its input table, the fixtures that it is built from and its expected result.
 JOBS = {
@@ -75,3 +75,28 @@ def test_batches_and_restarts_do_not_change_the_result(request, spark, odd_shop,
     with pytest.raises(StreamingQueryException, match="stopped"):
         failing_after_its_write(restart()).drain(stream)
     assert_matches_sql(restart().drain(stream), sql, odd_shop)
+
+
+def test_forty_batches_with_a_restart_keep_their_state_on_disk_and_their_table_compact(spark, odd_shop, tmp_path):
+    rows, inbox = pq.read_table(table_path(odd_shop, "raw_orders")), tmp_path / "raw_orders.parquet"
+    inbox.mkdir()
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    stream = stream_table(session, str(tmp_path), "raw_orders", files_per_batch=1)
+    for parts in (range(23), range(23, 40)):
+        for part in parts:
+            pq.write_table(rows.take(list(range(part, len(rows), 40))), inbox / f"{part}.parquet")
+        job = CleanOrders(session, str(tmp_path / "job"))
+        query = job.start(stream, availableNow=True)
+        query.awaitTermination()
+    assert_matches_sql(job.result(), streams_sql.DISTINCT_CLEANED_ORDERS, odd_shop)
+    assert query.lastProgress.batchId == 39 and len(job.tables.table("cleaned_orders").current_paths()) == 5
+    assert all("rocksdbSstFileSize" in state.customMetrics for state in query.lastProgress.stateOperators)
+
+
+def test_a_batch_reads_only_the_ranges_of_ids_that_it_touches(spark, tmp_path):
+    spark.range(10_000).write.parquet(str(tmp_path / "ids"))
+    touched = spark.createDataFrame([(3,), (5,), (9000,)], "id long")
+    nearby = spark.read.parquet(str(tmp_path / "ids")).where(in_ranges_of(touched, "id"))
+    assert_rows(nearby, [(3,), (4,), (5,), (9000,)])
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(id," in plan_of(nearby)
