@@ -32,32 +32,38 @@ def chunks(length: int, numbers_per_row: int) -> Iterator[slice]:
     return (slice(start, start + step) for start in range(0, length, step))
 
 
-def keep_best(found: Iterable[Matches], k: int) -> Matches:
+def keep_best(found: Iterable[Matches], k: int, tie_decimals: int | None = None) -> Matches:
     """Each user's ``k`` best of ``(user, product, score)`` triples, in order; ties go to the smaller product."""
     users, products, scores = map(np.concatenate, zip(*found))
-    order = np.lexsort((products, -scores, users))
+    order = np.lexsort((products, -(scores if tie_decimals is None else scores.round(tie_decimals)), users))
     place = np.arange(len(order)) - np.searchsorted(users[order], users[order])
     best = order[place < k]
     return users[best], products[best], scores[best]
 
 
-def best_matches(users: np.ndarray, products: np.ndarray, k: int) -> Iterator[Matches]:
+def best_matches(
+    users: np.ndarray, products: np.ndarray, k: int, tie_decimals: int | None = None, barred: np.ndarray | None = None
+) -> Iterator[Matches]:
     """Each user's ``k`` highest dot products, as row numbers and scores.
 
-    A matrix product may differ in the last bit between equal vectors. So it only shortlists, and the shortlist is
-    added up again in a fixed order.
+    ``barred`` lists pairs to leave out, as ascending values of ``user * len(products) + product``. A matrix product
+    may differ in the last bit between equal vectors. So it only shortlists, and the shortlist is added up again in a
+    fixed order.
     """
     k = min(k, len(products))
     slack = 1e-12 * np.linalg.norm(users, axis=1) * np.linalg.norm(products, axis=1).max()
+    slack += 0 if tie_decimals is None else 10.0**-tie_decimals
     # The k-th highest of the maxima of some runs of products is a bar that all of the k best clear.
     runs = np.arange(0, len(products), max(1, len(products) // (4 * k)))
     for part in chunks(len(users), len(products)):
-        rough = users[part] @ products.T
+        rough, first_pair = users[part] @ products.T, part.start * len(products)
+        if barred is not None:
+            start, end = barred.searchsorted([first_pair, first_pair + rough.size])
+            rough.flat[barred[start:end] - first_pair] = -np.inf
         bar = np.partition(np.maximum.reduceat(rough, runs, axis=1), -k, axis=1)[:, -k] - slack[part]
-        rows, columns = np.divmod(np.flatnonzero(rough >= bar[:, None]), len(products))
-        rows = rows + part.start
+        rows, columns = np.divmod(np.flatnonzero(rough >= np.nan_to_num(bar)[:, None]) + first_pair, len(products))
         scores = sum(users[rows, dim] * products[columns, dim] for dim in range(users.shape[1]))
-        yield keep_best([(rows, columns, scores)], k)
+        yield keep_best([(rows, columns, scores)], k, tie_decimals)
 
 
 def nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -69,17 +75,13 @@ def nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 def promising_centres(users: np.ndarray, centres: np.ndarray, n: int) -> np.ndarray:
     """For each user, the ``n`` centres with the highest dot product, best first."""
-    parts = chunks(len(users), len(centres))
-    return np.concatenate([np.argsort(-users[part] @ centres.T, axis=1, kind="stable")[:, :n] for part in parts])
-
-
-def cluster_centres(sample: np.ndarray, n: int, iterations: int = 10) -> np.ndarray:
-    """Up to ``n`` k-means centres of a shuffled sample, each of them the nearest to some sampled vector."""
-    centres = sample[:n]
-    for _ in range(iterations):
-        cells = nearest_centre(sample, centres)
-        centres = np.stack([sample[cells == cell].mean(axis=0) for cell in np.unique(cells)])
-    return centres[np.unique(nearest_centre(sample, centres))]
+    found = []
+    for part in chunks(len(users), len(centres)):
+        negated = -users[part] @ centres.T
+        best = np.sort(np.argpartition(negated, min(n, len(centres)) - 1, axis=1)[:, :n], axis=1)
+        order = np.argsort(np.take_along_axis(negated, best, axis=1), axis=1, kind="stable")
+        found.append(np.take_along_axis(best, order, axis=1))
+    return np.concatenate(found)
 
 
 def to_entries(matches: Matches, n_users: int, product_keys: pa.Array) -> pa.Array:

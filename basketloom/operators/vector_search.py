@@ -19,9 +19,6 @@ from basketloom.operators.joins import fits_broadcast
 from basketloom.operators.partitions import checkpoint
 
 _TILE_SIDE = 20_000
-_MAX_CELLS = 1024
-_SAMPLED_PRODUCTS_PER_CELL = 50
-_SAMPLED_USERS = 500
 
 
 class _Cells(NamedTuple):
@@ -31,33 +28,66 @@ class _Cells(NamedTuple):
     probes: int
 
 
-def top_products(users: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
-    """Each user's exact best ``k`` products, in double precision; ties go to the smaller product."""
-    return _search(users, products, k, cells=None)
+def top_products(users: DataFrame, products: DataFrame, k: int = 5, tie_decimals: int | None = None) -> DataFrame:
+    """Each user's exact best ``k`` products, in double precision.
 
-
-def approx_top_products(users: DataFrame, products: DataFrame, k: int = 5, recall: float = 0.95) -> DataFrame:
+    Ties go to the smaller product. Scores tie if they are equal, or equal to ``tie_decimals`` places if that is given.
+    """
+    return _search(users, products, k, None, tie_decimals)
+
+
+def approx_top_products(
+    users: DataFrame,
+    products: DataFrame,
+    k: int = 5,
+    recall: float = 0.95,
+    recall_error: float = 0.01,
+    n_cells: int | None = None,
+    iterations: int = 4,
+) -> DataFrame:
     """Nearly the best ``k`` products, with true scores, from a fraction of the comparisons.
 
-    Products are clustered into cells, and a user searches only the cells whose centres score best. How many that
-    takes to find the share ``recall`` of the true best is measured first, on a sample of users.
+    All products are clustered by ``iterations`` of k-means into ``n_cells`` cells, by default twice the root of their
+    number, and a user searches only the cells whose centres score best. How many that takes to find the share
+    ``recall`` of the true best is measured first, on enough users for a standard error of ``recall_error``.
     """
-    n_cells = min(_MAX_CELLS, math.ceil(2 * math.sqrt(products.count())))
-    if n_cells <= k:
+    n_products = products.count()
+    if not n_products:
         return top_products(users, products, k)
-    sample = _sample(products, "product_slug", n_cells * _SAMPLED_PRODUCTS_PER_CELL).toArrow()
-    centres = vectors.cluster_centres(vectors.to_matrix(sample["features"]), n_cells)
+    centres = _cell_centres(products, n_cells or math.ceil(2 * math.sqrt(n_products)), iterations)
+    n_users = math.ceil(max(recall * (1 - recall), recall_error) / recall_error**2)
+    sample = checkpoint(_sample(users, "user_id", n_users))
     # Every cell has a product, so k cells always fill a list.
-    probes = max(k, _probes_needed(users, products, k, centres, recall))
-    return _search(users, products, k, _Cells(centres, probes))
+    probes = max(k, _probes_needed(sample, products, k, centres, recall))
+    return _search(users, products, k, _Cells(centres, probes), None)
+
+
+def _cell_centres(products: DataFrame, n_cells: int, iterations: int) -> np.ndarray:
+    """Up to ``n_cells`` centres, each of them the nearest to some product. Only sums per cell are collected."""
+
+    def cell_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(centres), centres.shape[1] + 1))
+        for matrix in (vectors.to_matrix(batch["features"]) for batch in filter(len, batches)):
+            np.add.at(sums, vectors.nearest_centre(matrix, centres), np.column_stack([matrix, np.ones(len(matrix))]))
+        yield pa.record_batch({"place": np.flatnonzero(sums), "value": sums[sums != 0]})
+
+    means = vectors.to_matrix(_sample(products, "product_slug", n_cells).toArrow()["features"])
+    for _ in range(iterations + 1):
+        centres, sums = means, np.zeros((len(means), means.shape[1] + 1))
+        shares = products.select("features").mapInArrow(cell_sums, "place long, value double")
+        places, values = (column.to_numpy() for column in shares.groupBy("place").sum("value").toArrow().columns)
+        sums.flat[places] = values
+        is_used = sums[:, -1] > 0
+        # Single precision hides the order in which the tasks' sums were added.
+        means = (sums[is_used, :-1] / sums[is_used, -1:]).astype(np.float32).astype(np.float64)
+    return centres[is_used]
 
 
 def _sample(rows: DataFrame, key: str, n: int) -> DataFrame:
     return rows.orderBy(F.xxhash64(key), key).limit(n)
 
 
-def _probes_needed(users: DataFrame, products: DataFrame, k: int, centres: np.ndarray, recall: float) -> int:
-    sample = checkpoint(_sample(users, "user_id", _SAMPLED_USERS))
+def _probes_needed(sample: DataFrame, products: DataFrame, k: int, centres: np.ndarray, recall: float) -> int:
     best = top_products(sample, products, k).select("user_id", F.explode("entries.product").alias("product_slug"))
     pairs = best.join(sample, "user_id").join(products.withColumnRenamed("features", "found"), "product_slug")
     pairs = pairs.select("features", "found").toArrow()
@@ -68,16 +98,18 @@ def _probes_needed(users: DataFrame, products: DataFrame, k: int, centres: np.nd
     return int(np.quantile(np.argmax(visiting_order == homes[:, None], axis=1), recall, method="higher")) + 1
 
 
-def _search(users: DataFrame, products: DataFrame, k: int, cells: _Cells | None) -> DataFrame:
+def _search(users: DataFrame, products: DataFrame, k: int, cells: _Cells | None, tie_decimals: int | None) -> DataFrame:
     """Without ``cells``, all products are one cell."""
     users, products = users.select("user_id", "features"), products.select("product_slug", "features")
     user_type, product_type = dict(users.dtypes)["user_id"], dict(products.dtypes)["product_slug"]
     schema = f"user_id {user_type}, entries array<struct<product:{product_type},score:double>>"
     search = _search_broadcast if fits_broadcast(products) else _search_tiles
-    return search(users, products, k, cells, schema)
+    return search(users, products, k, cells, tie_decimals, schema)
 
 
-def _search_broadcast(users: DataFrame, products: DataFrame, k: int, cells: _Cells | None, schema: str) -> DataFrame:
+def _search_broadcast(
+    users: DataFrame, products: DataFrame, k: int, cells: _Cells | None, tie_decimals: int | None, schema: str
+) -> DataFrame:
     """Send all products to every task, so that the users are not shuffled."""
     table = products.toArrow().sort_by("product_slug")
     if not table.num_rows:
@@ -93,18 +125,21 @@ def _search_broadcast(users: DataFrame, products: DataFrame, k: int, cells: _Cel
         for batch in filter(len, batches):
             features = vectors.to_matrix(batch["features"])
             visits = vectors.promising_centres(features, centres, probes)
-            found = []
+            order, found = np.argsort(visits, axis=None, kind="stable"), []
+            edges = np.searchsorted(visits.flat[order], np.arange(len(centres) + 1))
             for cell, (members, member_features) in contents.items():
-                visitors = np.flatnonzero((visits == cell).any(axis=1))
-                matches = vectors.best_matches(features[visitors], member_features, k)
+                visitors = order[edges[cell] : edges[cell + 1]] // visits.shape[1]
+                matches = vectors.best_matches(features[visitors], member_features, k, tie_decimals)
                 found += [(visitors[rows], members[columns], scores) for rows, columns, scores in matches]
-            entries = vectors.to_entries(vectors.keep_best(found, k), len(batch), product_keys)
+            entries = vectors.to_entries(vectors.keep_best(found, k, tie_decimals), len(batch), product_keys)
             yield pa.record_batch({"user_id": batch["user_id"], "entries": entries})
 
     return users.mapInArrow(score, schema)
 
 
-def _search_tiles(users: DataFrame, products: DataFrame, k: int, cells: _Cells | None, schema: str) -> DataFrame:
+def _search_tiles(
+    users: DataFrame, products: DataFrame, k: int, cells: _Cells | None, tie_decimals: int | None, schema: str
+) -> DataFrame:
     """Cut each cell into blocks of products and the users into bands, score each tile, and merge per user."""
     home, visits = _routing(cells) if cells else (F.lit(0), F.lit([0]))
     products = checkpoint(products.withColumn("cell", home))
@@ -115,12 +150,16 @@ def _search_tiles(users: DataFrame, products: DataFrame, k: int, cells: _Cells |
     def every(n: Column) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), n - 1))
 
+    def rounded(score: Column) -> Column:
+        return score if tie_decimals is None else F.rint(score * 10**tie_decimals)
+
     def score(band: pa.Table, block: pa.Table) -> pa.Table:
         if not band.num_rows or not block.num_rows:
             return pa.table({})
         block = block.sort_by("product_slug")
-        found = vectors.best_matches(vectors.to_matrix(band["features"]), vectors.to_matrix(block["features"]), k)
-        entries = vectors.to_entries(vectors.keep_best(found, k), len(band), block["product_slug"].combine_chunks())
+        found = vectors.best_matches(*(vectors.to_matrix(side["features"]) for side in (band, block)), k, tie_decimals)
+        best = vectors.keep_best(found, k, tie_decimals)
+        entries = vectors.to_entries(best, len(band), block["product_slug"].combine_chunks())
         return pa.table({"user_id": band["user_id"], "entries": entries})
 
     visitors = users.withColumn("cell", F.explode_outer(visits))
@@ -129,7 +168,7 @@ def _search_tiles(users: DataFrame, products: DataFrame, k: int, cells: _Cells |
     tile = ["cell", "block", "band"]
     found = user_tiles.groupBy(*tile).cogroup(product_tiles.groupBy(*tile)).applyInArrow(score, schema)
     candidates = F.flatten(F.collect_list("entries"))
-    keyed = F.transform(candidates, lambda entry: F.struct(-entry["score"], entry.alias("entry")))
+    keyed = F.transform(candidates, lambda entry: F.struct(-rounded(entry["score"]), entry.alias("entry")))
     return found.groupBy("user_id").agg(F.slice(F.sort_array(keyed), 1, k)["entry"].alias("entries"))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from basketloom.concurrency import side_by_side
 from basketloom.jobs.refresh import upsert_lookup
-from basketloom.operators import tuning, user_evaluation
+from basketloom.operators import merchandising, tuning, user_evaluation
 from basketloom.operators.cart_scoring import RuleIndex
 from basketloom.operators.factors import FactorModel, FactorTrainer, warm_start
 from basketloom.operators.lookups import unpack_lookup, user_lookup
@@ -83,6 +83,20 @@ def approx_user_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ranked(approx_top_products(model.users, model.products))
 
 
+def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a table of the five products most like each one on sale, also those too rare for a rule, and unpack it."""
+    shop = Shop(spark, data_dir)
+    lists = merchandising.similar_products(_products_on_sale(shop))
+    written = shop.new_store("similar").replace("related_products", lists, "product_slug")
+    return ranked_rows(written, "entries", "product_slug").withColumnRenamed("score", "similarity")
+
+
+def product_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A campaign audience for every product on sale: the 100 likeliest users who have never bought it."""
+    shop = Shop(spark, data_dir)
+    return merchandising.product_audiences(shop.saved_model.users, _products_on_sale(shop), shop.baskets)
+
+
 def fold_in_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vectors for the buyers whom the saved model does not know, without retraining it."""
     shop = Shop(spark, data_dir)
@@ -97,6 +111,10 @@ def warm_start_als(spark: SparkSession, data_dir: str) -> DataFrame:
     return _components(model.products, "product_slug")
 
 
+def _products_on_sale(shop: Shop) -> DataFrame:
+    return shop.saved_model.products.join(shop.catalog, "product_slug", "semi")
+
+
 def _lists_of_active_users(shop: Shop) -> DataFrame:
     return shop.saved_model.recommend_for_users(shop.requests.where(F.col("mode") == "known"))
 

@@ -22,3 +22,30 @@ FROM fresh
 UNION ALL
 SELECT lookup_key, pos, product, score, 'kept'
 FROM stored_entries WHERE kind = 'user' AND lookup_key NOT IN (SELECT user_id FROM fresh)"""
+
+_ON_SALE = f"""
+on_sale AS MATERIALIZED (
+    SELECT product_slug, features::DOUBLE[] AS vector FROM product_factors
+    WHERE {_IS_USABLE} AND product_slug IN (SELECT product_slug FROM product_catalog)
+)"""
+
+SIMILAR_PRODUCTS = f"""
+WITH {_ON_SALE}, measured AS (SELECT *, sqrt(list_dot_product(vector, vector)) AS size FROM on_sale WHERE size > 0)
+SELECT product_slug,
+       (row_number() OVER (PARTITION BY product_slug ORDER BY round(similarity, 9) DESC, product))::INT AS rank,
+       product, similarity
+FROM (
+    SELECT a.product_slug, b.product_slug AS product,
+           list_dot_product(a.vector, b.vector) / a.size / b.size AS similarity
+    FROM measured a JOIN measured b ON a.product_slug <> b.product_slug
+) QUALIFY rank <= 5"""
+
+PRODUCT_AUDIENCES = f"""
+WITH {_ON_SALE}
+SELECT product_slug, (row_number() OVER (PARTITION BY product_slug ORDER BY score DESC, user_id))::INT AS rank,
+       user_id, score
+FROM (
+    SELECT product_slug, user_id, list_dot_product(features::DOUBLE[], vector) AS score
+    FROM (FROM user_factors WHERE {_IS_USABLE}), on_sale
+) ANTI JOIN (SELECT user_id, unnest(products) AS product_slug FROM raw_orders) USING (user_id, product_slug)
+QUALIFY rank <= 100"""
