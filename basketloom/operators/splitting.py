@@ -31,15 +31,38 @@ def link_holdout(cases: DataFrame, ids: IdMaps) -> DataFrame:
 
 def answerable_cases(cases: DataFrame, train: DataFrame, among: DataFrame | None = None) -> DataFrame:
     """The cases that ``link_holdout`` would keep, without the numbers; if given, only ``among`` a table's users."""
-    # One scan finds both: a row holds either a product or the user of a basket.
-    lines = train.select("user_id", each_product(with_null(BASKET)).alias("added"))
-    seen = checkpoint(lines.withColumn("user_id", F.when(F.col("added").isNull(), F.col("user_id"))).distinct())
-    users, products = (seen.select(column).dropna() for column in ("user_id", "added"))
+    users, products = _seen_in(train)
     if among is not None:
         users = checkpoint(users.join(among, "user_id", "semi"))
     return Lookup(users, "user_id").join(Lookup(products, "added").join(cases, "semi"), "semi")
 
 
+def holdout_attrition(train: DataFrame, test: DataFrame) -> DataFrame:
+    """``(outcome, order_count, share)``: how many test orders a factor model can be judged on, and why not the rest."""
+    users, products = _seen_in(train)
+    orders = distinct_orders(test.select("order_id", "user_id", BASKET))
+    kinds = orders.groupBy("user_id", F.when(F.size(BASKET) > 1, F.element_at(BASKET, -1)).alias("added")).count()
+    kinds = kinds.join(users.withColumn("user_seen", F.lit(True)), "user_id", "left")
+    kinds = Lookup(products.withColumn("product_seen", F.lit(True)), "added").join(kinds, "left")
+    # Each reason, in the order in which they apply, with the column that is null then.
+    reasons = dict(one_product="added", null_user="user_id", unseen_user="user_seen", unseen_product="product_seen")
+    outcome = F.coalesce(*(F.when(F.isnull(column), reason) for reason, column in reasons.items()), F.lit("evaluable"))
+    rows = []
+    for name in [*reasons, "evaluable"]:
+        count = F.zeroifnull(F.sum(F.when(outcome == name, F.col("count"))))
+        share = F.try_divide(count, F.sum("count"))
+        rows.append(F.struct(F.lit(name).alias("outcome"), count.alias("order_count"), share.alias("share")))
+    return kinds.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+
+
 def sample_holdout(cases: DataFrame, n: int, seed: int = 42) -> DataFrame:
     """At most ``n`` cases, the same ones every time; a smaller sample is part of a larger one."""
     return cases.orderBy(salted_md5("order_id", f"sample:{seed}"), "order_id").limit(n)
+
+
+def _seen_in(train: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct ``user_id`` and the distinct products, as ``added``."""
+    # One scan finds both: a row holds either a product or the user of a basket.
+    lines = train.select("user_id", each_product(with_null(BASKET)).alias("added"))
+    seen = checkpoint(lines.withColumn("user_id", F.when(F.col("added").isNull(), F.col("user_id"))).distinct())
+    return seen.select("user_id").dropna(), seen.select("added").dropna()

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketloom.functions.baskets import BASKET
-from basketloom.operators import rule_evaluation, splitting, user_evaluation
+from basketloom.operators import rule_evaluation, served_evaluation, splitting, user_evaluation
 from basketloom.operators.cart_scoring import recommend_for_carts
 from basketloom.operators.lookups import parse_lookup
 from basketloom.operators.partitions import checkpoint
 from basketloom.operators.ratings import id_maps
 from basketloom.operators.reports import stack
+from basketloom.operators.rules import association_rules
 from basketloom.plans.shop import Shop
 
 log = logging.getLogger(__name__)
@@ -40,6 +41,12 @@ def link_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return linked
 
 
+def holdout_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many test orders count towards the factor model's Hit@5, and why the others are dropped."""
+    shop = Shop(spark, data_dir)
+    return splitting.holdout_attrition(shop.train, shop.test)
+
+
 def sample_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of 3,000 cases."""
     return splitting.sample_holdout(Shop(spark, data_dir).cases("user_id"), 3000)
@@ -87,7 +94,7 @@ def tune_rule_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model size against coverage and Hit@5, for three minimum supports and three minimum confidences."""
     shop = Shop(spark, data_dir)
     return rule_evaluation.tune_rule_thresholds(
-        shop.cases(), shop.training_rules, supports=(0.002, 0.005, 0.01), confidences=(0, 0.1, 0.3)
+        shop.cases(), association_rules(shop.train), supports=(0.002, 0.005, 0.01), confidences=(0, 0.1, 0.3)
     )
 
 
@@ -112,6 +119,12 @@ def sampled_user_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_evaluation.user_hit_rate(counted, lists).fillna(0.0)
 
 
+def hybrid_fallback_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hit@5 if short or missing user lists were filled up from the product lists of the cart."""
+    shop = Shop(spark, data_dir)
+    return served_evaluation.hybrid_fallback_hit_rate(shop.cases("user_id"), shop.served_lists)
+
+
 def baseline_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hit@5 of best sellers and of repeat purchases, which a personalised model has to be judged against."""
     shop = Shop(spark, data_dir)

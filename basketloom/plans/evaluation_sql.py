@@ -1,5 +1,6 @@
 """The results of ``evaluation``, stated in DuckDB SQL."""
 
+from basketloom.plans.serving_sql import ANSWERS
 from basketloom.plans.shop_sql import (
     BASKETS,
     IS_TRAINING,
@@ -145,3 +146,65 @@ SELECT *, hits / nullif(evaluated, 0) AS hit_at_k FROM (
     UNION ALL
     SELECT 'repeat', count(*) FROM linked JOIN favourites ON favourites.user_id = linked.user_id AND product = added
 ), (SELECT count(*) AS evaluated FROM linked)"""
+
+HOLDOUT_ATTRITION = f"""
+WITH {BASKETS},
+judged AS (
+    SELECT CASE WHEN len(basket) = 1 THEN 'one_product'
+                WHEN user_id IS NULL THEN 'null_user'
+                WHEN user_id NOT IN (SELECT user_id FROM train WHERE user_id IS NOT NULL) THEN 'unseen_user'
+                WHEN basket[-1] NOT IN (SELECT product FROM train_lines) THEN 'unseen_product'
+                ELSE 'evaluable' END AS reached
+    FROM (SELECT DISTINCT order_id, user_id, basket FROM baskets WHERE NOT ({IS_TRAINING}))
+)
+SELECT outcome, count(reached) AS order_count, order_count / nullif((SELECT count(*) FROM judged), 0) AS share
+FROM unnest(['one_product', 'null_user', 'unseen_user', 'unseen_product', 'evaluable']) AS outcomes(outcome)
+LEFT JOIN judged ON reached = outcome GROUP BY outcome"""
+
+HYBRID_HIT_RATES = f"""
+WITH {BASKETS},
+asked AS (
+    SELECT (order_id, source) AS id, source, user_id, cart
+    FROM cases, unnest(['als', 'mba']) AS sources(source) WHERE user_id <> ''
+),
+{ANSWERS},
+listed AS (SELECT id, list(product ORDER BY rank) AS products FROM answers GROUP BY id),
+filled AS (
+    SELECT added, coalesce(u.products, []) AS own,
+           list_filter(p.products, lambda x: NOT list_contains(coalesce(u.products, []), x)) AS others,
+           list_concat(own, others)[:5] AS mix,
+           CASE len(own) WHEN 0 THEN 'empty' WHEN 5 THEN 'full' ELSE 'short' END AS kind
+    FROM cases LEFT JOIN listed u ON u.id = (order_id, 'als') LEFT JOIN listed p ON p.id = (order_id, 'mba')
+    WHERE user_id <> ''
+)
+SELECT segment, count(kind) AS evaluated, count(*) FILTER (len(mix) > len(own)) AS filled,
+       count(*) FILTER (list_contains(own, added)) AS user_hits,
+       count(*) FILTER (list_contains(mix, added)) AS hybrid_hits,
+       user_hits / nullif(evaluated, 0) AS user_hit_at_k, hybrid_hits / nullif(evaluated, 0) AS hybrid_hit_at_k
+FROM unnest(['empty', 'short', 'full', 'all']) AS segments(segment)
+LEFT JOIN filled ON segment IN (kind, 'all') GROUP BY segment"""
+
+# The columns of the release gate that do not depend on the newly fitted factors.
+RELEASE_COUNTS = f"""
+WITH {BASKETS},
+asked AS (
+    SELECT (order_id, source) AS id, source, user_id, cart, added
+    FROM cases, unnest(['als', 'mba']) AS sources(source) WHERE source = 'mba' OR user_id <> ''
+),
+{ANSWERS},
+live AS (
+    SELECT asked.source = 'mba' AS by_product, count(product) > 0 AS is_covered, bool_or(product = added) AS is_hit
+    FROM asked LEFT JOIN answers USING (id) GROUP BY id, by_product
+)
+SELECT * EXCLUDE (covered, hits), covered AS product_new_covered, hits AS product_new_hits,
+       product_cases > 0 AND hits >= product_live_hits AND 10 * covered >= 9 * product_live_covered AS product_publish
+FROM (
+    SELECT count(*) FILTER (by_product) AS product_cases,
+           count(*) FILTER (by_product AND is_covered) AS product_live_covered,
+           count(*) FILTER (by_product AND is_hit) AS product_live_hits,
+           count(*) FILTER (NOT by_product) AS user_cases,
+           count(*) FILTER (NOT by_product AND is_covered) AS user_live_covered,
+           count(*) FILTER (NOT by_product AND is_hit) AS user_live_hits,
+           user_live_hits / nullif(user_cases, 0) AS user_live_hit_at_k
+    FROM live
+), (SELECT covered, hits FROM ({SERVED_HIT_RATE}) WHERE method = 'served')"""

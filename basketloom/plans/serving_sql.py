@@ -3,7 +3,7 @@
 from basketloom.plans.shop_sql import BASKETS, PRODUCT_DETAILS, PROFILES, REQUEST_CARTS, STORED_ENTRIES
 
 # Ranks the answers to a table ``asked`` of (id, source, user_id, cart).
-_ANSWERS = f"""
+ANSWERS = f"""
 {STORED_ENTRIES},
 answers AS (
     SELECT id, source, (row_number() OVER (PARTITION BY id ORDER BY pos))::INT AS rank, product, score
@@ -30,7 +30,7 @@ asked AS (
            CASE WHEN error IS NULL THEN if(mode = 'known', 'als', 'mba') END AS source
     FROM recommend_requests
 ),
-{_ANSWERS},
+{ANSWERS},
 served AS (SELECT * REPLACE (floor(score * 10000 + 0.5) / 10000 AS score) FROM answers),
 responses AS (
     SELECT id AS request_id, requested_at, mode, source, error,
@@ -66,7 +66,7 @@ WITH changes AS (
            lead(if(event_type = 'add', product_slug, NULL)) OVER (PARTITION BY cart_id ORDER BY step) AS next_added
     FROM replay JOIN numbered USING (cart_id, step) WHERE cart <> previous
 ),
-asked AS (FROM changes WHERE len(cart) > 0), {_ANSWERS}"""
+asked AS (FROM changes WHERE len(cart) > 0), {ANSWERS}"""
 
 PARSED_BODIES = """
 WITH judged AS (

@@ -41,3 +41,13 @@ SELECT product_slug, CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN '
        coalesce(len(old), 0)::INT AS old_size, coalesce(len(new), 0)::INT AS new_size,
        coalesce(len(list_intersect(old, new)), 0)::INT AS kept, coalesce(old[1] <> new[1], true) AS top_changed
 FROM served FULL JOIN trained USING (product_slug)"""
+
+REPAIRED_ENTRIES = f"""
+WITH {STORED_ENTRIES}, on_sale AS (SELECT product_slug FROM product_catalog),
+firsts AS (
+    FROM stored_entries
+    WHERE product IN (FROM on_sale) AND (kind = 'user' OR lookup_key IN (FROM on_sale) AND product <> lookup_key)
+    QUALIFY row_number() OVER (PARTITION BY kind, lookup_key, product ORDER BY score DESC, pos) = 1
+)
+SELECT * REPLACE ((row_number() OVER (PARTITION BY kind, lookup_key ORDER BY score DESC, pos))::INT AS pos)
+FROM firsts"""

@@ -18,6 +18,7 @@ from basketloom.plans import evaluation_sql, features_sql, orders_sql, training_
 from basketloom.plans.shop import Shop
 from basketloom.sources.readers import table_path
 from basketloom.sources.schemas import SchemaError
+from basketloom.sources.stores import FolderStore
 from basketloom.sources.tables import FolderTable
 from tests.helpers import assert_matches_sql, assert_rows, rows_of, run_sql
 from tests.shops import frame
@@ -76,6 +77,9 @@ def test_a_run_that_lost_one_model_publishes_nothing_and_then_resumes(spark, set
     best = tables.read("als_trials").where("is_best").first()
     assert (model.details["factors"], model.details["validation_hit_at_k"]) == (best.factors, best.hit_at_k)
     assert_rows(workspace.serving.read("als_recommendations"), rows_of(user_lookup(model.recommend_for_all_users())))
+    outcomes = {outcome: count for outcome, count, _ in rows_of(run_sql(evaluation_sql.HOLDOUT_ATTRITION, odd_shop))}
+    assert reports["factors"]["evaluable_orders"] == outcomes.pop("evaluable") == best.evaluated
+    assert reports["factors"]["dropped_orders"] == sum(outcomes.values())
     assert_rows(tables.read("als_user_mapping"), rows_of(model.ids.users))
     assert_rows(tables.read("als_item_mapping"), rows_of(model.ids.items))
 
@@ -156,12 +160,21 @@ def test_the_command_line_lists_queries_and_stores_a_result(spark, odd_shop, tmp
 
 
 def test_a_load_of_orders_counts_once_however_often_it_is_merged(spark, diner_baskets, tmp_path):
-    table = FolderTable(spark, str(tmp_path))
+    tables = FolderStore(spark, str(tmp_path))
     for store in ("s1", "s1", "s2", "s1", "s2"):
-        merged = refresh.merge_ratings(table, diner_baskets.where(diner_baskets.store_id == store), store)
+        merged = refresh.merge_ratings(tables, diner_baskets.where(diner_baskets.store_id == store), store)
     assert_rows(merged, rows_of(implicit_ratings(diner_baskets)))
 
 
+def test_a_load_writes_only_the_ratings_of_its_own_users(spark, diner_baskets, tmp_path):
+    tables = FolderStore(spark, str(tmp_path))
+    again = diner_baskets.where("user_id = 'u1'").orderBy("order_id").limit(1)
+    refresh.merge_ratings(tables, diner_baskets, "all")
+    assert_rows(refresh.merge_ratings(tables, again, "again"), rows_of(implicit_ratings(diner_baskets.union(again))))
+    written = spark.read.parquet(tables.table("merged_ratings").current_paths()[0])
+    assert_rows(written.select("user_id").distinct(), [("u1",)])
+
+
 @pytest.mark.parametrize(
     "job, kept", [(refresh.sync_lookup, []), (refresh.upsert_lookup, [("a", None)])], ids=["sync", "upsert"]
 )

@@ -68,6 +68,7 @@ SQL = {
     evaluation.split_orders: evaluation_sql.SPLIT_ORDERS,
     evaluation.holdout_last_item: evaluation_sql.HOLDOUT_CASES,
     evaluation.link_holdout: evaluation_sql.LINKED_CASES,
+    evaluation.holdout_attrition: evaluation_sql.HOLDOUT_ATTRITION,
     evaluation.sample_holdout: evaluation_sql.SAMPLED_CASES,
     evaluation.recommend_for_holdout: evaluation_sql.HOLDOUT_OFFERS,
     evaluation.cart_hit_rate: evaluation_sql.CART_HIT_RATE,
@@ -79,9 +80,12 @@ SQL = {
     evaluation.monthly_backtest: evaluation_sql.HIT_RATE_BY_MONTH,
     evaluation.user_hit_rate: evaluation_sql.USER_HIT_RATE,
     evaluation.sampled_user_hit_rate: evaluation_sql.SAMPLED_USER_HIT_RATE,
+    evaluation.hybrid_fallback_hit_rate: evaluation_sql.HYBRID_HIT_RATES,
     evaluation.baseline_hit_rates: evaluation_sql.BASELINE_HIT_RATES,
     factors.recommend_for_all_users: factors_sql.TOP_PRODUCTS,
     factors.recommend_for_users: factors_sql.TOP_PRODUCTS_OF_ACTIVE_USERS,
+    factors.similar_products: factors_sql.SIMILAR_PRODUCTS,
+    factors.product_audiences: factors_sql.PRODUCT_AUDIENCES,
     factors.sync_user_lookup: factors_sql.SYNCED_USER_ENTRIES,
     serving.parse_request_bodies: serving_sql.PARSED_BODIES,
     serving.unpack_lookup: serving_sql.LOOKUP_ENTRIES,
@@ -101,6 +105,7 @@ SQL = {
     training.publish_serving_tables: training_sql.PUBLISHED_COUNTS,
     training.retrain_and_publish: training_sql.RETRAINED_COUNTS,
     training.retrain_from_till_orders: training_sql.TILL_PRODUCT_LOOKUP,
+    training.repair_lookups: training_sql.REPAIRED_ENTRIES,
     training.refresh_product_lookup: training_sql.PRODUCT_LOOKUP_CHANGES,
     streams.stream_clean_orders: streams_sql.DISTINCT_CLEANED_ORDERS,
     streams.stream_weekly_support: streams_sql.WEEKLY_SUPPORT,
