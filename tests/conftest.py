@@ -42,13 +42,20 @@ def either_session(request) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def small_shop() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+def data_folders() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium_shop() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def small_shop(data_folders) -> str:
+    return str(data_folders / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_shop(data_folders) -> str:
+    return str(data_folders / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -9,6 +9,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from basketloom.sources.schemas import SHOP_TABLES
 
@@ -48,10 +49,14 @@ def assert_rows(actual: DataFrame | pa.Table, expected: list[tuple]) -> None:
 
 
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
-    """The same columns and rows as the SQL."""
-    expected = run_sql(sql, data_dir)
-    assert actual.columns == expected.column_names
-    assert_rows(actual, rows_of(expected))
+    """The same columns, types and rows as the SQL."""
+    expected, found = run_sql(sql, data_dir), actual.toArrow()
+    assert _columns(found) == _columns(expected), f"{_columns(found)} for {_columns(expected)}"
+    assert_rows(found, rows_of(expected))
+
+
+def _columns(table: pa.Table) -> str:
+    return from_arrow_schema(table.schema, prefer_timestamp_ntz=True).simpleString()
 
 
 def _sort_key(row: tuple) -> tuple:

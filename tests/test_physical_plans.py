@@ -34,3 +34,14 @@ def test_scans_read_only_the_columns_in_use(spark, small_shop):
 
 def test_the_request_mode_is_filtered_in_the_scan(spark, small_shop):
     assert "EqualTo(mode,known)" in plan_of(serving.serve_known(spark, small_shop))
+
+
+@pytest.mark.parametrize("session, most_jobs", [("spark", 45), ("strained", 110)])
+def test_the_flagship_keeps_to_its_budget_of_jobs(request, small_shop, session, most_jobs):
+    spark, group = request.getfixturevalue(session), f"flagship in {session}"
+    spark.sparkContext.setJobGroup(group, group)
+    try:
+        evaluation.recommend_for_holdout(spark, small_shop).count()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)) <= most_jobs
