@@ -38,7 +38,8 @@ def test_overlaps_match_brute_force_even_when_the_bitmap_is_full(spark, monkeypa
     texts = [draws.choices("ab", k=draws.randint(0, 30)) for _ in range(300)] + items
     hits = [[n for n, item in enumerate(items) if overlaps(text, item)] for text in texts]
     benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in enumerate(items)], ITEMS)
-    marked = with_contamination(documents(spark, [(n, ", ".join(text).upper()) for n, text in enumerate(texts)]), benchmark)
+    docs = documents(spark, [(n, ", ".join(text).upper()) for n, text in enumerate(texts)])
+    marked = with_contamination(docs, benchmark)
     expected = [(n, len(found), min(found, default=None)) for n, found in enumerate(hits)]
     assert_rows(marked.select("doc_id", "n_items", "first_item_id"), expected)
 

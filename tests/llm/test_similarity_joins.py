@@ -90,7 +90,7 @@ def test_pruning_keeps_pairs_at_the_threshold_and_drops_distant_ones():
 
 def test_odd_and_very_long_texts(spark):
     long_text = prose(100_000, 1)
-    docs = documents(spark, [*odd_rows(), (1, long_text), (2, long_text + " end"), (3, long_text[: len(long_text) // 2])])
+    docs = documents(spark, [*odd_rows(), (1, long_text), (2, long_text + " end"), (3, prose(50_000, 1))])
     expected = [(900, 2, 900, True), (901, 2, 900, False), (None, 2, 900, False), (None, 0, None, True)]
     expected += [(doc, 0, doc, True) for doc in (902, 903, 904, 904, 3)]
     expected += [(905, 1, 905, True), (905, 1, 905, True), (1, 1, 1, True), (2, 1, 1, False)]
@@ -110,12 +110,15 @@ def test_vector_links_match_brute_force_in_one_tile_in_many_and_in_cells(spark,
     draws = np.random.default_rng(0)
     centres = unit(draws.standard_normal((100, 32)))
     crowd = at_cosine(centres[[0] * 150], 0.965, draws)
-    vectors = np.vstack([centres, at_cosine(centres, 0.9301, draws), at_cosine(centres, 0.9299, draws), crowd, crowd[:9]])
+    borderline = [at_cosine(centres, cosine, draws) for cosine in (0.9301, 0.9299)]
+    vectors = np.vstack([centres, *borderline, crowd, crowd[:9]])
     ids, labels = draws.permutation(len(vectors)).tolist(), (draws.random(len(vectors)) < 0.2).astype(int).tolist()
-    links = [(ids[a], ids[b]) for a, b in np.argwhere(np.triu(vectors @ vectors.T >= 0.93, 1)) if labels[a] == labels[b]]
+    close = np.argwhere(np.triu(vectors @ vectors.T >= 0.93, 1))
+    links = [(ids[a], ids[b]) for a, b in close if labels[a] == labels[b]]
     search = CollisionSearch(block_rows=block_rows)
     assert (search.cell_plan(labels.count(0))[1] > 1) == (block_rows == 8)
-    found = with_embedding_classes(spark.createDataFrame(list(zip(ids, (3 * vectors).tolist(), labels)), VECTORS), search)
+    table = spark.createDataFrame(list(zip(ids, (3 * vectors).tolist(), labels)), VECTORS)
+    found = with_embedding_classes(table, search)
     assert_rows(found.select("vec_id", "n_links", "component_id", "kept"), classes(ids, links))
 
 

@@ -48,12 +48,15 @@ def test_the_classifier_learns_words_that_no_voter_knows_without_any_label(spark
 
 def test_lexicons_are_induced_from_a_bounded_sample_of_odd_labels(spark):
     draws = random.Random(0)
-    rows = [(n, prose(80, n) + "".join(f" xurp{draws.randrange(99)}" for _ in range(3 * (n % 4 == 0)))) for n in range(400)]
+    insults = [[f"xurp{draws.randrange(99)}" for _ in range(3)] if n % 4 == 0 else [] for n in range(400)]
+    rows = [(n, " ".join([prose(80, n), *own])) for n, own in enumerate(insults)]
     labels = [(n, int(n % 4 == 0)) for n in range(200)] + [(None, 1), (1, None), (0, 0), (5000, 1), (900, 0), (905, 0)]
-    model = ToxicityModel.train(documents(spark, rows + odd_rows()), spark.createDataFrame(labels, LABELS), sample_size=150)
+    docs = documents(spark, rows + odd_rows())
+    model = ToxicityModel.train(docs, spark.createDataFrame(labels, LABELS), sample_size=150)
     long_texts = [(400, prose(100_000, 1) + " xurp7 xurpy" * 500), (401, prose(100_000, 2) + " xurp7")]
     scored = model.score(documents(spark, rows[200:] + long_texts + odd_rows()))
-    assert set(CLASHING) < set(scored.columns) and scored.where("score between 0 and 1").count() == 202 + len(odd_rows())
+    assert set(CLASHING) < set(scored.columns)
+    assert scored.where("score between 0 and 1").count() == 202 + len(odd_rows())
     assert_rows(scored.where("predicted = 1").select("doc_id"), [(n,) for n in range(200, 401, 4)])
 
 
@@ -62,7 +65,8 @@ def test_held_out_labels_are_predicted_and_never_read(spark, medium_shop, tmp_pa
     labelled = scores.join(read_corpus_table(spark, medium_shop, "labels"), "doc_id")
     right = dict(labelled.where("held_out").groupBy("toxic").agg(F.expr("avg(int(predicted = toxic))")).collect())
     assert right[0] > 0.97 and right[1] > 0.8
-    labelled.selectExpr("doc_id", "if(held_out, 1 - toxic, toxic) toxic").write.parquet(str(tmp_path / "labels.parquet"))
+    flipped = labelled.selectExpr("doc_id", "if(held_out, 1 - toxic, toxic) toxic")
+    flipped.write.parquet(str(tmp_path / "labels.parquet"))
     texts = read_corpus_table(spark, medium_shop, "documents").select("doc_id", "text")
     texts.repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
     again = queries.toxicity_scores(spark, str(tmp_path))

@@ -78,7 +78,7 @@ def test_small_payloads_are_all_responses(spark, tmp_path):
 def test_the_ready_made_query_returns_every_page(spark, small_shop):
     first, expected = {}, []
     for page_id, _, html in sorted(read_corpus_table(spark, small_shop, "pages").collect()):
-        expected.append((page_id, *described(html), *(("revisit", first[html]) if html in first else ("response", None))))
+        expected.append((page_id, *described(html), "revisit" if html in first else "response", first.get(html)))
         first.setdefault(html, page_id)
     assert_rows(queries.archived_pages(spark, small_shop), expected)
 
