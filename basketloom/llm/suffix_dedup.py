@@ -3,12 +3,12 @@
 The corpus's suffix array is built in independent buckets. A suffix's *window* is its first ``min_bytes`` bytes, and
 its bucket is the window's *anchor*: the substring of a fixed, shorter length with the least hash. Equal windows have
 equal anchors, so no match crosses buckets. Neighbouring suffixes mostly share an anchor, and travel together as one
-*segment* of text. Segments are first counted by their hashes alone, which sorts the buckets into four kinds:
+*segment* of text. Segments are first counted by their hashes alone. Copies of a segment tie in suffix order, so they
+enter their bucket once, at their first place. That leaves three kinds of bucket:
 
-- one segment: it repeats nothing, and its text is never moved;
-- copies of one segment: their suffixes tie, so suffix order is corpus order and all but the first are repeats;
-- different segments: their bytes are fetched, and one task builds the suffix array and reads off the factors;
-- too many segments for one task: they go round again with longer anchors, in the end as long as the window itself.
+- one segment: there is nothing to sort, and its text is never moved;
+- several: their bytes are fetched, and one task builds the suffix array and reads off the factors;
+- too many for one task: they go round again with longer anchors, in the end as long as the window itself.
 """
 
 from functools import partial, reduce
@@ -49,17 +49,20 @@ def with_repeated_spans(
     for anchor_bytes in sorted({max(1, min_bytes // 4), min_bytes - min_bytes // 12, min_bytes}):
         scan = partial(_segments, min_bytes=min_bytes, anchor_bytes=anchor_bytes, keep_first=keep_first)
         segments = settle(texts.mapInArrow(scan, f"{_SPAN}, origin int, anchor long, digest long"))
-        shared = _shared(segments.where("anchor is not null"))
-        is_copy = "verbatim and not is_first" if keep_first else "verbatim or n_rows > 1"
-        fetched = _with_bytes(shared.where("not verbatim"), texts)
-        crowded = (F.col("size") > bucket_segments) & F.lit(anchor_bytes < min_bytes)
-        matches = settle(_matches(fetched.where(~crowded), min_bytes, keep_first))
-        found += [segments.where("anchor is null"), shared.where(is_copy), matches]
-        if shared.where(crowded & ~F.col("verbatim")).isEmpty():
+        firsts, copies = _collapse(segments.where("anchor is not null"))
+        found += [segments.where("anchor is null"), copies.where("not is_first") if keep_first else copies]
+
+        crowded = (F.col("count") > bucket_segments) & F.lit(anchor_bytes < min_bytes)
+        buckets = settle(firsts.groupBy("anchor").count().where("count > 1").select("anchor", crowded.alias("crowded")))
+        if buckets.isEmpty():
+            break
+        fetched = _with_bytes(firsts.join(buckets, "anchor"), texts)
+        found.append(settle(_matches(fetched.where("not crowded"), min_bytes, keep_first)))
+        if buckets.where("crowded").isEmpty():
             break
-        texts = fetched.where(crowded).select("key", "utf8", "start")
+        texts = fetched.where("crowded").select("key", "utf8", "start")
     spans = reduce(DataFrame.union, (part.select("key", "start", "end") for part in found))
-    return with_spans(docs, settle(spans_by_document(spans)))
+    return with_spans(docs, settle(spans_by_document(spans.distinct())))
 
 
 def _segments(texts: Batches, min_bytes: int, anchor_bytes: int, keep_first: bool) -> Batches:
@@ -90,13 +93,13 @@ def _segments(texts: Batches, min_bytes: int, anchor_bytes: int, keep_first: boo
             yield pa.record_batch({**repeats, "origin": batch["start"].take(rows[echo_starts]), **no_details})
 
 
-def _shared(segments: DataFrame) -> DataFrame:
-    """The segments that are not alone in their bucket, with its ``size`` and whether it holds ``verbatim`` copies."""
-    place, verbatim = F.struct("key", "start"), F.min("digest") == F.max("digest")
-    summary = F.count("*").alias("size"), verbatim.alias("verbatim"), F.min(place).alias("first")
-    buckets = settle(segments.groupBy("anchor").agg(*summary).where("size > 1"))
-    shared = segments.join(buckets, "anchor").withColumn("is_first", place == F.col("first")).drop("first", "digest")
-    return settle(shared.groupBy(shared.columns).agg(F.count("*").alias("n_rows")))
+def _collapse(segments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Of the segments that are not alone in their bucket: the first of each text, and all that have a copy."""
+    shared = settle(segments.join(settle(segments.groupBy("anchor").count().where("count > 1")), "anchor", "semi"))
+    place = F.struct("key", "start", "end", "origin")
+    firsts = settle(shared.groupBy("anchor", "digest").agg(F.min(place).alias("first"), F.count("*").alias("n")))
+    copies = shared.join(firsts.where("n > 1"), ["anchor", "digest"]).withColumn("is_first", place == F.col("first"))
+    return firsts.select("anchor", "first.*"), copies
 
 
 def _with_bytes(segments: DataFrame, texts: DataFrame) -> DataFrame:
@@ -106,17 +109,17 @@ def _with_bytes(segments: DataFrame, texts: DataFrame) -> DataFrame:
         for batch in small_batches(batches):
             data, offsets = bytes_of(batch["utf8"])
             rows = owners(batch["wanted"].offsets.to_numpy())
-            start, end, anchor, size = batch["wanted"].flatten().flatten()
+            start, end, anchor, crowded = batch["wanted"].flatten().flatten()
             shifts, view = (offsets[:-1] - batch["origin"].to_numpy())[rows], data.tobytes()
             edges = zip((start.to_numpy() + shifts).tolist(), (end.to_numpy() + shifts).tolist())
             parts = pa.array([view[low:high] for low, high in edges], pa.binary())
             keys = batch["key"].take(rows)
-            yield pa.record_batch({"key": keys, "start": start, "anchor": anchor, "size": size, "utf8": parts})
+            yield pa.record_batch({"key": keys, "start": start, "anchor": anchor, "crowded": crowded, "utf8": parts})
 
-    wanted = F.collect_list(F.struct("start", "end", "anchor", "size")).alias("wanted")
+    wanted = F.collect_list(F.struct("start", "end", "anchor", "crowded")).alias("wanted")
     sources = texts.withColumnRenamed("start", "origin").dropDuplicates(["key", "origin"])
     requests = sources.join(segments.groupBy("key", "origin").agg(wanted), ["key", "origin"])
-    return settle(requests.mapInArrow(cut, f"key {KEY}, start int, anchor long, size long, utf8 binary"))
+    return settle(requests.mapInArrow(cut, f"key {KEY}, start int, anchor long, crowded boolean, utf8 binary"))
 
 
 def _matches(segments: DataFrame, min_bytes: int, keep_first: bool) -> DataFrame:
@@ -138,7 +141,7 @@ def _matches(segments: DataFrame, min_bytes: int, keep_first: bool) -> DataFrame
                     merged = merge_spans(rows, starts, starts + min_bytes)
                     yield pa.record_batch(_spans(batch[chosen], offsets, *merged))
 
-    in_corpus_order = segments.drop("size").repartition("anchor").sortWithinPartitions("anchor", "key", "start")
+    in_corpus_order = segments.drop("crowded").repartition("anchor").sortWithinPartitions("anchor", "key", "start")
     return in_corpus_order.mapInArrow(factorise, _SPAN)
 
 
