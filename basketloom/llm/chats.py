@@ -2,14 +2,20 @@
 
 A service that logs the whole history with every request leaves many snapshots of one conversation, each a prefix of
 the next. Training on all of them would overweight opening turns, so only the maximal conversations are rendered.
+They are found from digests of the turns, and no text is moved until then.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketloom.llm.corpus import settle
+from basketloom.llm.corpus import NO_ID, settle
+
+_TURN = ["conv_id", "turn", "digest"]
+_TURNS_PER_STRETCH = 2**14
+_HALVES = "high", "low"
 
 
 @dataclass(frozen=True)
@@ -22,63 +28,72 @@ class ChatTemplate:
     trained_role: str = "assistant"
 
 
-def format_chats(log: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """``(conv_id, n_turns, n_copies, text, trained_spans)`` from a log of ``(conv_id, turn, role, text)``.
+def format_chats(log: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = 4096) -> DataFrame:
+    """``(conv_id, part, n_turns, n_copies, text, trained_spans)`` from a log of ``(conv_id, turn, role, text)``.
 
     A conversation goes if its roles and texts are the first turns of a longer one. Of equal conversations the smallest
-    id stays, and ``n_copies`` counts them. ``trained_spans`` are the half-open ranges of characters that hold the
-    trained role's texts and what closes them, for a loss mask.
+    id stays, and ``n_copies`` counts them. One of over ``part_turns`` turns goes on in further rows, numbered by
+    ``part`` from 0. ``trained_spans`` are the half-open ranges of characters that hold the trained role's texts and
+    what closes them, for a loss mask.
 
-    A null role is ``unknown`` and a null text is empty. Turns go in the order of ``turn``, nulls last, then of role
-    and text, and a repeated row counts once. Rows without ``conv_id`` belong to no conversation. Texts are rendered
-    whole, so a conversation has to fit into one row. Other columns are ignored.
+    A null role is ``unknown``, a null text is empty, and long texts are rendered whole. Turns go in the order of
+    ``turn``, nulls last, then of their digests, and a repeated row counts once. Rows without ``conv_id`` belong to no
+    conversation. Other columns are ignored.
     """
-    turns = settle(ordered_turns(log))
-    rendered = render(turns, template).join(maximal_conversations(turns), "conv_id")
-    return rendered.select("conv_id", "n_turns", "n_copies", "text", "trained_spans")
+    said = F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
+    turn, digest = F.coalesce("turn", F.lit(NO_ID)), F.unhex(F.md5(F.to_json(F.struct(*said))))
+    turns = log.where("conv_id is not null").select("conv_id", turn.alias("turn"), digest.alias("digest"), *said)
+    hashed = _with_prefix_hashes(turns.select(_TURN).distinct())
+    kept = hashed.join(settle(_maximal_conversations(hashed)), "conv_id")
+    part = F.floor((F.col("position") - 1) / part_turns)
+    return _render(kept.join(turns.dropDuplicates(_TURN), _TURN).withColumn("part", part), template)
+
+
+def _with_prefix_hashes(turns: DataFrame) -> DataFrame:
+    """Add each turn's ``position``, and 128-bit rolling hashes of the turns ``before`` it and ``through`` it."""
+
+    def own(half: str) -> Column:
+        return F.xxhash64(F.lit(half), "position", "digest")
+
+    stretched = turns.withColumn("stretch", F.call_function("div", F.col("turn"), F.lit(_TURNS_PER_STRETCH)))
+    numbered = _running(stretched, F.sum, position=F.lit(1))
+    rolled = _running(numbered, F.bit_xor, **{half: own(half) for half in _HALVES})
+    before = F.struct(*(F.col(half).bitwiseXOR(own(half)).alias(half) for half in _HALVES))
+    return rolled.select(*_TURN, "position", before.alias("before"), F.struct(*_HALVES).alias("through"))
 
 
-def ordered_turns(log: DataFrame) -> DataFrame:
-    """``(conv_id, position, role, text, prefix, is_last)``, where ``prefix`` hashes all turns up to this one."""
-    role, text = F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
-    turns = log.where("conv_id is not null").select("conv_id", "turn", role, text).distinct()
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    is_last = F.lead("role").over(in_order).isNull()
-    numbered = turns.withColumns({"position": F.row_number().over(in_order), "is_last": is_last})
-    # Each turn is folded in with its position, in two halves of 64 bits.
-    halves = {half: F.bit_xor(F.xxhash64(F.lit(half), "position", "role", "text")) for half in ("high", "low")}
-    prefix = F.struct(*(rolled.over(so_far).alias(half) for half, rolled in halves.items())).alias("prefix")
-    return numbered.select("conv_id", "position", "role", "text", prefix, "is_last")
+def _running(turns: DataFrame, fold: Callable[[str], Column], **values: Column) -> DataFrame:
+    """Fold values over each conversation so far, a stretch at a time, so that no task holds a runaway conversation."""
+    turns, stretch = turns.withColumns(values), ["conv_id", "stretch"]
+    earlier = Window.partitionBy("conv_id").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    carried = turns.groupBy(stretch).agg(*(fold(name).alias(name) for name in values))
+    carried = carried.withColumns({name: fold(name).over(earlier) for name in values}).dropna()
+    in_order = Window.partitionBy(stretch).orderBy(F.asc_nulls_first("turn"), "digest")
+    so_far = {name: fold(name).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) for name in values}
+    return settle(turns.unionByName(carried, allowMissingColumns=True).withColumns(so_far).dropna(subset="turn"))
 
 
-def maximal_conversations(turns: DataFrame) -> DataFrame:
-    """``(conv_id, n_copies)`` of the conversations in ``ordered_turns`` that no other one continues.
+def _maximal_conversations(hashed: DataFrame) -> DataFrame:
+    """``(conv_id, n_copies)`` of the conversations that no turn continues.
 
     Both sides of the anti-join have one row per hash, so a popular opening is not a hot key.
     """
-    summary = F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies")
-    wholes = turns.where("is_last").groupBy("prefix").agg(*summary)
-    return wholes.join(turns.where("not is_last").select("prefix").distinct(), "prefix", "anti").drop("prefix")
+    wholes = hashed.groupBy("conv_id").agg(F.max_by("through", "position").alias("prefix"))
+    distinct = settle(wholes.groupBy("prefix").agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies")))
+    return distinct.join(hashed.select(F.col("before").alias("prefix")).distinct(), "prefix", "anti").drop("prefix")
 
 
-def render(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """``(conv_id, n_turns, text, trained_spans)`` for every conversation in ``ordered_turns``."""
+def _render(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     opening = F.concat(F.lit(template.before_role), "role", F.lit(template.after_role))
     body = F.concat("text", F.lit(template.after_text))
-    end = F.sum(F.length(opening) + F.length(body)).over(Window.partitionBy("conv_id").orderBy("position"))
+    end = F.sum(F.length(opening) + F.length(body)).over(Window.partitionBy("conv_id", "part").orderBy("position"))
     span = F.struct((F.col("end") - F.length(body)).alias("start"), "end")
-    trained = F.when(F.col("role") == template.trained_role, span)
-    return (
-        turns.withColumn("end", end)
-        .groupBy("conv_id")
-        .agg(
-            F.count("*").alias("n_turns"),
-            F.array_join(_in_order(F.concat(opening, body)), "").alias("text"),
-            F.array_sort(F.collect_list(trained)).alias("trained_spans"),
-        )
-    )
-
-
-def _in_order(value: Column) -> Column:
-    return F.array_sort(F.collect_list(F.struct("position", value.alias("value"))))["value"]
+    rendered = F.array_sort(F.collect_list(F.struct("position", F.concat(opening, body).alias("text"))))
+    summary = {
+        "n_turns": F.count("*"),
+        "n_copies": F.max("n_copies"),
+        "text": F.array_join(rendered["text"], ""),
+        "trained_spans": F.array_sort(F.collect_list(F.when(F.col("role") == template.trained_role, span))),
+    }
+    parts = turns.withColumn("end", end).groupBy("conv_id", "part")
+    return parts.agg(*(value.alias(name) for name, value in summary.items()))

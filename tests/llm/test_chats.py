@@ -1,9 +1,12 @@
 """All chat turns here are made up."""
 
 import random
+from hashlib import md5
 
+from basketloom.llm import queries
 from basketloom.llm.chats import ChatTemplate, format_chats
-from tests.helpers import assert_rows, plan_of
+from basketloom.llm.corpus import read_corpus_table
+from tests.helpers import assert_rows, plan_of, rows_of
 from tests.llm.corpora import prose, with_clashes
 
 LOG = "conv_id long, turn long, role string, text string"
@@ -21,23 +24,41 @@ def test_only_maximal_conversations_are_rendered(strained):
         if chats.index(chat) == conv and not any(other[: len(chat)] == chat != other for other in chats)
     ]
     formatted = format_chats(strained.createDataFrame(draws.sample(log, len(log)), LOG), PLAIN)
-    assert_rows(formatted.drop("trained_spans"), expected)
-    assert "LeftAnti" in plan_of(formatted) and "Python" not in plan_of(formatted)
+    assert_rows(formatted.drop("part", "trained_spans"), expected)
+    assert "Python" not in plan_of(formatted)
+
+
+def test_a_runaway_conversation_is_hashed_in_stretches_and_rendered_in_parts(spark):
+    def snapshot(conv_id: int, n_turns: int, turn: str):
+        return spark.range(n_turns).selectExpr(f"{conv_id} conv_id", f"{turn} turn", "'u' role", "string(id) text")
+
+    log = snapshot(1, 2400, "id").union(snapshot(2, 2500, "id * 77 - 5000")).union(snapshot(3, 2500, "id * 1000"))
+    texts = ["".join(f"<u>{turn};" for turn in range(2500)[start : start + 1000]) for start in (0, 1000, 2000)]
+    expected = [(2, part, text.count(";"), 2, text, []) for part, text in enumerate(texts)]
+    assert_rows(format_chats(log, PLAIN, part_turns=1000), expected)
+
+
+def test_the_ready_made_query_loses_no_turn_of_distinct_conversations(spark, small_shop):
+    turns = read_corpus_table(spark, small_shop, "conversations").groupBy("conv_id").count()
+    assert_rows(queries.formatted_chats(spark, small_shop).select("conv_id", "n_turns"), rows_of(turns))
 
 
 def test_spans_cover_what_the_assistant_says(spark):
     long_answer = prose(100_000, 1)
-    turns = [("system", "Be kind."), ("user", "Hé 🙂"), ("assistant", "Hello"), ("user", "Go on"), ("assistant", long_answer)]
+    roles = "system", "user", "assistant", "user", "assistant"
+    turns = list(zip(roles, ["Be kind.", "Hé 🙂", "Hello", "Go on", long_answer]))
     log = [(length, turn, *turns[turn]) for length in (2, 3, 5) for turn in range(length)]
     (chat,) = format_chats(spark.createDataFrame(log, LOG)).collect()
     assert chat.conv_id == 5 and chat.text.startswith("<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>user\n")
-    assert [chat.text[start:end] for start, end in chat.trained_spans] == ["Hello<|im_end|>\n", f"{long_answer}<|im_end|>\n"]
+    trained = [chat.text[start:end] for start, end in chat.trained_spans]
+    assert trained == ["Hello<|im_end|>\n", f"{long_answer}<|im_end|>\n"]
 
 
 def test_odd_turns_have_a_fixed_order_and_rendering(spark):
     log = [(1, None, "user", "last"), (1, 0, None, None), (1, 1, "user", "b"), (1, 1, "user", "a"), (1, 1, "user", "a")]
     log += [(None, 0, "user", "nobody's"), (2, 0, "unknown", ""), (3, 0, "us", "erx"), (4, 0, "user", "x")]
-    expected = [(1, 4, "<unknown>;<user>a;<user>b;<user>last;"), (3, 1, "<us>erx;"), (4, 1, "<user>x;")]
+    one, other = sorted("ab", key=lambda text: md5(f'{{"role":"user","text":"{text}"}}'.encode()).digest())
+    expected = [(1, 4, f"<unknown>;<user>{one};<user>{other};<user>last;"), (3, 1, "<us>erx;"), (4, 1, "<user>x;")]
     formatted = format_chats(with_clashes(spark.createDataFrame(log, LOG)), PLAIN)
     assert_rows(formatted.select("conv_id", "n_turns", "text"), expected)
 
