@@ -27,8 +27,8 @@ PATTERNS = {
     "shouting": r"\b(?:[A-Z]{2,} ){2,}[A-Z]{2,}!|!{4}",
 }
 
-_MIN_GAIN = 4
-_FALSE_ALARM_COST = 2
+# By how many uses a cue must lead in the toxic examples that are not covered yet.
+_MIN_GAIN = 3
 _MOST_CUES = 128
 
 
@@ -68,7 +68,7 @@ def induce_lexicons(counts: StemCounts, vocabulary: Vocabulary, is_toxic: np.nda
     toxic text that was copied many times does not crowd out what toxic texts have in common.
     """
     evidence, n_stems, lexicons = counts.evidence, len(vocabulary.stems), {}
-    costs = _FALSE_ALARM_COST * np.bincount(counts.columns, evidence * ~is_toxic[counts.rows], n_stems)
+    costs = np.bincount(counts.columns, evidence * ~is_toxic[counts.rows], n_stems)
     for length in STEM_LENGTHS:
         own = is_toxic[counts.rows] & (length_of(vocabulary.stems) == length)[counts.columns]
         rows, columns, worth = counts.rows[own], counts.columns[own], evidence[own]
