@@ -59,8 +59,8 @@ class ToxicityModel:
         Null labels and null ids teach nothing. An id with several labels is toxic if one says so, and of its texts
         the greatest is sampled. If no voter ever votes, every score is low.
         """
-        known = labels.where("toxic is not null").groupBy("doc_id")
-        labelled = _sample(docs, known.agg(F.max(F.col("toxic").cast("double")).alias("label")), sample_size)
+        label = F.max(F.col("toxic").cast("boolean")).cast("double").alias("label")
+        labelled = _sample(docs, labels.where("toxic is not null").groupBy("doc_id").agg(label), sample_size)
         candidates = Vocabulary(_telling_stems(labelled, n_stems))
         lexicons = {name: Lexicon(whole_words(words)) for name, words in word_lists.items()}
         voters = Voters(lexicons | _induce(labelled, candidates), patterns)
