@@ -45,7 +45,7 @@ def _numbered(matches: DataFrame) -> DataFrame:
     """Number each search's matches within a slice, and add those that it has in earlier slices."""
     part = ["text", "scope", "slice"]
     in_slice = F.row_number().over(Window.partitionBy(part).orderBy("slice_row")).alias("in_slice")
-    matches = checkpoint(matches.select(*part, "product_id", "product_slug", in_slice))
+    matches = checkpoint(matches.repartition(*part).select(*part, "product_id", "product_slug", in_slice))
     earlier = F.sum("count").over(Window.partitionBy("text", "scope").orderBy("slice")) - F.col("count")
     offsets = matches.groupBy(part).count().select(*part, earlier.alias("earlier"))
     list_pos = (F.col("earlier") + F.col("in_slice")).cast("int").alias("list_pos")
