@@ -12,6 +12,8 @@ from dataclasses import dataclass
 import numpy as np
 
 _SMOOTHING = 0.5
+# What each vote is taken to be worth before anything is estimated.
+_ASSUMED_PRECISION = 0.9
 # How correlated two voters must be in each iteration to count as dependent. Near copies count from the start, or they
 # would be taken for the class. Weak dependencies count once the classes have formed, or they would explain them away.
 _MIN_CORRELATIONS = np.linspace(0.6, 0.15, 50)
@@ -37,7 +39,8 @@ class LabelModel:
         votes, unknown = _votes(ballots, n_voters), np.isnan(labels)
         is_anchored = {0, 1} <= set(labels[~unknown])
         discount = min(1, counts[~unknown].sum() / max(1, counts[unknown].sum())) if is_anchored else 1
-        weights, guesses = np.where(unknown, counts * discount, counts), 1 - 0.5 ** votes.sum(axis=1)
+        weights = np.where(unknown, counts * discount, counts)
+        guesses = 1 - (1 - _ASSUMED_PRECISION) ** votes.sum(axis=1)
         for min_correlation in _MIN_CORRELATIONS:
             positive = weights * np.where(unknown, guesses, labels)
             pairs = np.stack([_pair_chances(votes, own, weights) for own in (weights - positive, positive)])
