@@ -9,7 +9,7 @@ from basketloom.llm.corpus import settle
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, root)`` for each node of a two-column edge table that is not the least node of its component.
 
-    In a round, every node takes its least neighbour as its parent. The edge to the parent moves up to the grandparent,
+    In each pass, a node takes its least neighbour as its parent. The edge to the parent moves up to the grandparent,
     and every other edge moves to the parents of its ends. That keeps components connected and halves long paths.
     A node's neighbours are only ever aggregated, never listed.
     """

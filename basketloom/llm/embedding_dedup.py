@@ -5,7 +5,7 @@ projections on which one falls into a window centred on the other is binomial, a
 threshold almost surely reaches can be worked out. Only pairs that reach it have their cosine computed.
 
 Counting happens in tiles of bounded size. So that the tiles of a very large label do not grow with its square, it is
-first dealt into cells by the signs of further projections, in as many rounds as the same recall needs.
+first dealt into cells by the signs of further projections, as many times over as the same recall needs.
 """
 
 import math
@@ -57,7 +57,7 @@ class CollisionSearch:
         return binomial_quantile(self.n_projections, math.erf(_WINDOW / math.sqrt(2)), self.miss_rate / 2)
 
     def cell_plan(self, n_vectors: int) -> tuple[int, int]:
-        """The sign bits per cell and the rounds that take the least work for a label of this size."""
+        """The sign bits per cell and the number of deals that take the least work for a label of this size."""
         same_sign = 1 - math.acos(self.threshold) / math.pi
         plans = [(0, 1)] + [
             (bits, math.ceil(math.log(self.miss_rate / 2) / math.log1p(-(same_sign**bits))))
@@ -66,15 +66,15 @@ class CollisionSearch:
         return min(plans, key=lambda plan: plan[1] * (n_vectors / 2 ** plan[0] + self.block_rows))
 
     def cells(self, vectors: pa.Array, label_sizes: pa.Array) -> pa.Array:
-        """Each vector's cell in every round."""
+        """Each vector's cell in every deal."""
         kinds = np.stack([vectors.value_lengths().to_numpy(), label_sizes.to_numpy()], axis=1)
         kinds, kind_of_row = np.unique(kinds, axis=0, return_inverse=True)
         rows, cells = np.argsort(kind_of_row, kind="stable"), []
         for (_, size), own in zip(kinds, np.split(rows, np.cumsum(np.bincount(kind_of_row)))):
-            bits, rounds = self.cell_plan(int(size))
-            signs = self._project(_unit(vectors.take(own)), bits * rounds, stream=1) > 0
-            numbers = signs.reshape(len(own), rounds, bits) @ (1 << np.arange(bits))
-            cells.append(list_column(numbers.ravel().astype(np.int32), np.full(len(own), rounds)))
+            bits, deals = self.cell_plan(int(size))
+            signs = self._project(_unit(vectors.take(own)), bits * deals, stream=1) > 0
+            numbers = signs.reshape(len(own), deals, bits) @ (1 << np.arange(bits))
+            cells.append(list_column(numbers.ravel().astype(np.int32), np.full(len(own), deals)))
         return pa.concat_arrays(cells).take(np.argsort(rows))
 
     def collisions(self, queries: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -86,12 +86,12 @@ class CollisionSearch:
             order = np.argsort(values)
             ranks[order] = np.arange(len(order))
             low, high = np.searchsorted(values[order], [centres - reach, centres + reach]).astype(np.uint16)
-            # A rank below the window wraps round to a large number.
+            # A rank below the window wraps to a large number.
             counts += (ranks - low[:, None] < (high - low)[:, None]).view(np.uint8)
         return counts
 
     def search(self, tile: pa.Table) -> pa.Table:
-        """Tally the links of one tile. A pair counts in the first round that puts it into one cell."""
+        """Tally the links of one tile. A pair counts in the first deal that puts it into one cell."""
         ids, hashes = (part.to_numpy() for part in tile["node"].flatten())
         nodes = pa.concat_batches(tile.to_batches()).take(np.lexsort((hashes, ids)))
         units, blocks = _unit(nodes["vector"]), nodes["block"].to_numpy()
@@ -101,7 +101,7 @@ class CollisionSearch:
             queries, others = np.flatnonzero(blocks == blocks[0]), np.flatnonzero(blocks != blocks[0])
             left, right = np.nonzero(self.collisions(units[queries], units[others]) >= self.min_collisions)
             left, right = queries[left], others[right]
-        for earlier in to_matrix(nodes["cells"]).T[: nodes["round"][0].as_py()]:
+        for earlier in to_matrix(nodes["cells"]).T[: nodes["deal"][0].as_py()]:
             is_new = earlier[left] != earlier[right]
             left, right = left[is_new], right[is_new]
         is_close = np.zeros(len(left), bool)
@@ -134,12 +134,14 @@ def with_embedding_classes(embeddings: DataFrame, search: CollisionSearch = Coll
     rows = embeddings.where(usable).select(key.alias("key"), digest.alias("digest"), *content)
     nodes = collapse_copies(rows)
 
-    label, cell = ["label", "dims"], ["label", "dims", "round", "cell"]
+    label = ["label", "dims"]
+    cell, tile = [*label, "deal", "cell"], [*label, "deal", "cell", "tile"]
     routed = _with_size(nodes.drop("digest"), label)
     routed = settle(routed.withColumn("cells", F.arrow_udf(cells, "array<int>")("vector", "size")).drop("size"))
-    in_cells = _with_size(routed.select("*", F.posexplode("cells").alias("round", "cell")), cell)
-    tiles = into_tiles(in_cells, F.ceil(F.col("size") / search.block_rows)).groupBy(*cell, "tile")
-    classes = link_classes(rows, nodes, tiles.applyInArrow(lambda tile: search.search(tile), TALLIES))
+    in_cells = _with_size(routed.select("*", F.posexplode("cells").alias("deal", "cell")), cell)
+    # Left to itself, Spark would keep all tiles of a cell in the partition where the join put them.
+    tiles = into_tiles(in_cells, F.ceil(F.col("size") / search.block_rows)).repartition(*tile).groupBy(tile)
+    classes = link_classes(rows, nodes, tiles.applyInArrow(lambda members: search.search(members), TALLIES))
 
     linked = classes.select("key", "n_links", F.nullif("root.id", F.lit(NO_ID)).alias("component_id"))
     alone = {"n_links": F.coalesce("n_links", F.lit(0)), "component_id": F.coalesce("component_id", "vec_id")}

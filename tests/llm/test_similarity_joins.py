@@ -6,13 +6,15 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from basketloom.llm import queries
+from basketloom.llm import embedding_dedup, queries
 from basketloom.llm.components import connected_components
 from basketloom.llm.corpus import read_corpus_table
 from basketloom.llm.embedding_dedup import CollisionSearch, with_embedding_classes
 from basketloom.llm.jaccard_join import JaccardSearch, drop_near_duplicates, with_near_duplicate_classes
 from basketloom.llm.kernels.shingles import Shingles
+from basketloom.llm.similarity import link_classes
 from tests.helpers import assert_rows
 from tests.llm.corpora import documents, odd_rows, prose, with_clashes, words
 
@@ -122,6 +124,27 @@ def test_vector_links_match_brute_force_in_one_tile_in_many_and_in_cells(spark,
     assert_rows(found.select("vec_id", "n_links", "component_id", "kept"), classes(ids, links))
 
 
+def test_the_tiles_of_one_label_go_to_several_tasks(strained, monkeypatch):
+    def noting_tasks(rows, nodes, tallies):
+        tasks.extend(tallies.select(F.spark_partition_id()).distinct().collect())
+        return link_classes(rows, nodes, tallies)
+
+    tasks = []
+    monkeypatch.setattr(embedding_dedup, "link_classes", noting_tasks)
+    table = strained.range(40).selectExpr("id vec_id", "array(1000D, double(id)) embedding", "1 label")
+    found = with_embedding_classes(table, CollisionSearch(block_rows=10))
+    assert_rows(found.select("n_links", "component_id"), [(39, 0)] * 40)
+    assert len(tasks) >= 3
+
+
+def test_vector_links_match_brute_force_on_the_given_embeddings(spark, small_shop):
+    ids, vectors, labels = zip(*read_corpus_table(spark, small_shop, "embeddings").collect())
+    units = unit(np.array(vectors))
+    close = np.argwhere(np.triu(units @ units.T >= 0.93, 1))
+    links = [(ids[a], ids[b]) for a, b in close if labels[a] == labels[b]]
+    assert_rows(queries.embedding_near_duplicates(spark, small_shop), classes(ids, links))
+
+
 def test_the_collision_count_passes_close_pairs_and_stops_random_ones():
     draws, search = np.random.default_rng(1), CollisionSearch()
     vectors = unit(draws.standard_normal((1000, 64)))
@@ -130,8 +153,8 @@ def test_the_collision_count_passes_close_pairs_and_stops_random_ones():
 
 
 def test_the_work_on_a_huge_label_grows_far_slower_than_its_square():
-    bits, rounds = CollisionSearch().cell_plan(10**9)
-    assert rounds * 10**9 / 2**bits < 10**5
+    bits, deals = CollisionSearch().cell_plan(10**9)
+    assert deals * 10**9 / 2**bits < 10**5
 
 
 def test_odd_vectors_link_with_nothing(spark):
