@@ -10,18 +10,25 @@ from basketloom.llm.kernels.arrays import offsets_of, portions, run_offsets
 
 Batches = Iterator[pa.RecordBatch]
 
-MOST_ROWS = 2048
+_LEAST_ROW_BYTES = 128
 
 
 def small_batches(batches: Batches, max_bytes: int = 2**18) -> Batches:
-    """Batches with at most ``max_bytes`` in their ``utf8`` column, or one longer text, and ``MOST_ROWS`` rows.
+    """Batches with at most ``max_bytes`` in their ``utf8`` column, or one longer text. A row counts 128 at least.
 
     Working memory is a multiple of the bytes in a batch, so this bounds it whatever Spark's batch size is.
     """
     for batch in batches:
-        weights = np.maximum(pc.binary_length(batch["utf8"]).to_numpy(), -(-max_bytes // MOST_ROWS))
+        weights = np.maximum(pc.binary_length(batch["utf8"]).to_numpy(), _LEAST_ROW_BYTES)
         for rows in portions(weights, max_bytes):
             yield batch[rows]
+        release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back. Spark reuses a Python worker, which would otherwise keep its peak for later stages."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def whole_groups(batches: Batches, *keys: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

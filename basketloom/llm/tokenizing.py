@@ -1,56 +1,80 @@
 """Turn documents into token ids, cut into pieces that fit a training sequence."""
 
 import re
-from array import array
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from basketloom.llm.corpus import utf8
-from basketloom.llm.kernels.arrays import offsets_of, owners, ranges
-from basketloom.llm.kernels.batches import Batches, binary_column, small_batches
+from basketloom.llm.kernels.arrays import offsets_of, owners, portions, ranges
+from basketloom.llm.kernels.batches import Batches, binary_column, release_memory, small_batches
 
-_REMEMBERED_WORDS = 750_000
+_IDS = pa.list_(pa.uint32())
+_IDS_AT_ONCE = 2**18
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x180))))
 _SENTENCE_MARKS = ".,;:!?"
 
 
-class WordIds(dict):
-    """The packed ids of each word, worked out when it is first asked for.
+class TextEncoder:
+    """Hands each text to the tokenizer."""
+
+    batch_bytes = 2**18
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The list of ids of each text."""
+        encodings = self._tokenizer.encode_batch_fast(_decoded(texts), add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], _IDS)
+
+
+class WordEncoder(TextEncoder):
+    """Gives the same ids several times faster if the tokenizer drops white space, by encoding each word once.
 
     Normalising and splitting take most of a tokenizer's time. So it is asked once how it spells each Latin letter
     inside a word and which marks it splits off, and words made of only those go straight to its model.
     """
 
+    batch_bytes = 2**23
+
     def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self._tokenizer, self._tokenize = tokenizer, tokenizer.model.tokenize
+        super().__init__(tokenizer)
         inside = {letter: self._split(f"a{letter}a") for letter in _LATIN_LETTERS}
         self._spelling = {ord(letter): parts[0][1:-1] for letter, parts in inside.items() if len(parts) == 1}
-        marks = "".join(mark for mark in _SENTENCE_MARKS if self._split(f"a{mark}") == ["a", mark])
-        self._plain = re.compile(f"[{''.join(map(chr, self._spelling))}]+(|{'|'.join(map(re.escape, marks))})")
-
-    def __missing__(self, word: bytes) -> bytes:
-        text = word.decode(errors="replace")
-        plain = self._plain.fullmatch(text)
-        if not plain:
-            ids = _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
-        elif plain[1]:
-            ids = self[word[:-1]] + self[word[-1:]]
-        else:
-            ids = _packed([token.id for token in self._tokenize(text.translate(self._spelling))])
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        self[word] = ids
-        return ids
-
-    def encode(self, text: bytes) -> bytes:
-        """The packed ids of a whole text."""
-        return b"".join(map(self.__getitem__, text.split()))
+        self._plain = f"[{''.join(map(chr, self._spelling))}]+"
+        self._marks = "|".join(re.escape(mark) for mark in _SENTENCE_MARKS if self._split(f"a{mark}") == ["a", mark])
+
+    @staticmethod
+    def suits(tokenizer: Tokenizer) -> bool:
+        """Whether it drops white space and has no added token that could span words or hide in a plain one."""
+        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+        parts = [part for part, _ in splitter.pre_tokenize_str(" a  b\t\r\n\v\fc ")] if splitter else []
+        return parts == ["a", "b", "c"] and all(re.fullmatch(r"[<\[]\S+", token.content) for token in added)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The list of ids of each text."""
+        return _word_by_word(texts.view(pa.string()), self._encode_with_marks)
+
+    def _encode_with_marks(self, words: pa.Array) -> pa.Array:
+        spaced = pc.replace_substring_regex(words, f"^({self._plain})({self._marks})$", r"\1 \2")
+        return _word_by_word(spaced, self._encode_words)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        is_plain, tokenize = re.compile(self._plain).fullmatch, self._tokenizer.model.tokenize
+
+        def ids(word: str) -> list[int]:
+            if is_plain(word):
+                return [token.id for token in tokenize(word.translate(self._spelling))]
+            return self._tokenizer.encode(word, add_special_tokens=False).ids
+
+        return pa.array(map(ids, _decoded(words)), _IDS)
 
     def _split(self, text: str) -> list[str]:
         normalizer = self._tokenizer.normalizer
@@ -75,35 +99,35 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int = 2048, e
         tokenizer = Tokenizer.from_str(definition.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        words, end = WordIds(tokenizer) if _goes_by_words(tokenizer) else None, _packed([end_id])
-        for batch in small_batches(batches):
-            texts = batch["utf8"].to_pylist()
-            if words is None:
-                decoded = [text.decode(errors="replace") for text in texts]
-                encoded = [_packed(one.ids) for one in tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
-            else:
-                encoded = [words.encode(text) for text in texts]
-            ids = np.frombuffer(end.join([*encoded, b""]), np.uint32).astype("<u4")
-            yield _pieces(batch["doc_id"], ids, np.array([len(one) // 4 + 1 for one in encoded]), max_tokens)
+        encoder = (WordEncoder if WordEncoder.suits(tokenizer) else TextEncoder)(tokenizer)
+        for batch in small_batches(batches, encoder.batch_bytes):
+            encoded = encoder.encode(batch["utf8"])
+            release_memory()
+            for rows in portions(encoded.value_lengths().to_numpy(), _IDS_AT_ONCE):
+                yield _pieces(batch["doc_id"][rows], encoded[rows], max_tokens, end_id)
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8())
     return texts.mapInArrow(tokenize, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def _goes_by_words(tokenizer: Tokenizer) -> bool:
-    """Whether it drops white space and has no added token that could span words or hide in a plain one."""
-    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-    drops_space = splitter and [part for part, _ in splitter.pre_tokenize_str(" a  b\t\r\n\v\fc ")] == ["a", "b", "c"]
-    return bool(drops_space) and all(re.fullmatch(r"[<\[]\S+", token.content) for token in added)
+def _word_by_word(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """Encode the distinct words of some texts, and put the ids of each text together from theirs."""
+    words = pc.ascii_split_whitespace(texts)
+    distinct = words.flatten().dictionary_encode()
+    ids = encode(distinct.dictionary).take(distinct.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
 
 
-def _pieces(doc_ids: pa.Array, ids: np.ndarray, n_ids: np.ndarray, max_tokens: int) -> pa.RecordBatch:
+def _decoded(texts: pa.Array) -> list[str]:
+    return [text.decode(errors="replace") for text in texts.view(pa.binary()).to_pylist()]
+
+
+def _pieces(doc_ids: pa.Array, encoded: pa.Array, max_tokens: int, end_id: int) -> pa.RecordBatch:
+    offsets = offsets_of(encoded.value_lengths().to_numpy())
+    ids, n_ids = np.insert(encoded.flatten().to_numpy(), offsets[1:], end_id), np.diff(offsets) + 1
     n_pieces = -(-n_ids // max_tokens)
     rows, piece = owners(offsets_of(n_pieces)), ranges(0, n_pieces)
     length = np.minimum(n_ids[rows] - piece * max_tokens, max_tokens)
     place = {"doc_id": doc_ids.take(rows), "piece": piece.astype(np.int32), "start": piece * max_tokens}
-    return pa.record_batch({**place, "length": length, "ids": binary_column(ids, offsets_of(length))})
-
-
-def _packed(ids: list[int]) -> bytes:
-    return array("I", ids).tobytes()
+    packed = binary_column(ids.astype("<u4", copy=False), offsets_of(length))
+    return pa.record_batch({**place, "length": length, "ids": packed})

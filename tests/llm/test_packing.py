@@ -5,6 +5,7 @@ import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,10 +15,12 @@ from basketloom.llm import queries
 from basketloom.llm.corpus import read_corpus_table
 from basketloom.llm.packing import assemble_sequences, pack_pieces
 from basketloom.llm.packing_plan import Layout, best_fit, plan_layouts
-from basketloom.llm.tokenizing import WordIds, token_pieces
+from basketloom.llm.tokenizing import WordEncoder, token_pieces
 from tests.helpers import assert_rows
 from tests.llm.corpora import documents, odd_rows, prose, with_clashes
 
+AWKWARD_CHARACTERS = "aeİßÉſΣé.,!?'1 \n\x1c\x85\xa0\u0301日"
+
 
 @pytest.fixture(scope="module")
 def tokenizer() -> Tokenizer:
@@ -45,11 +48,11 @@ def count_sequences(packed: list, capacity: int) -> int:
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from([*"aeİßÉſΣé.,!?'1 \n\x1c\x85\xa0́日", "'s", "<|endoftext|>"]) | st.text(max_size=3)))
+@given(st.lists(st.sampled_from([*AWKWARD_CHARACTERS, "'s", "<|endoftext|>"]) | st.text(max_size=3)))
 def test_ids_by_word_are_the_ids_of_the_whole_text(tokenizer, parts):
     text = "".join(parts)
     ids = tokenizer.encode(text, add_special_tokens=False).ids
-    assert WordIds(tokenizer).encode(text.encode()) == struct.pack(f"{len(ids)}I", *ids)
+    assert WordEncoder(tokenizer).encode(pa.array([b"", text.encode(), text.encode()])).to_pylist() == [[], ids, ids]
 
 
 @settings(deadline=None)
@@ -65,7 +68,7 @@ def test_gaps_are_filled_by_singles_pairs_and_triples_within_the_stock():
     assert plan_layouts({51: 10**9, 26: 10**9, 23: 10**9}, 100) == [Layout((51, 26, 23), 10**9)]
     assert plan_layouts({40: 1, 25: 1, 20: 1, 15: 1}, 100) == [Layout((40, 25, 20, 15), 1)]
     awkward = {51: 6, 27: 6, 26: 6, 23: 12}
-    assert sum(times for _, times in plan_layouts(awkward, 100)) == 9 < sum(times for _, times in best_fit(awkward, 100))
+    assert [sum(times for _, times in plan(awkward, 100)) for plan in (plan_layouts, best_fit)] == [9, 11]
 
 
 @pytest.mark.parametrize("centre", [4, 5, 6.4])
