@@ -92,6 +92,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule
     candidates = _seeds(keyed_texts(docs), rule, _bitmap(items)).drop("bits")
     # Hits are verified against distinct surroundings, so wording that many items share is compared once.
     hits = candidates.join(settle(items.select("seed", "in_item").distinct()), "seed")
+    # In the same stage as the scan, verifying would double the Python workers that each executor keeps.
+    hits = hits.hint("rebalance")
 
     def holds(in_document: pa.Array, in_item: pa.Array) -> pa.Array:
         return rule.holds(in_document, in_item)
