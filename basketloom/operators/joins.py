@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NumericType, StructType
 
@@ -28,9 +28,13 @@ def hot_keys(rows: DataFrame, key: Column | str) -> DataFrame:
     There are fewer than two such keys per shuffle partition, so they are always safe to broadcast.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = with_total(checkpoint(rows.groupBy(key).count()), "count", "total")
-    parts = F.ceil(F.col("count") * (2 * partitions) / F.col("total"))
-    return F.broadcast(checkpoint(counts.withColumn("parts", parts).where("parts > 1").drop("count", "total")))
+    (name,) = rows.select(key).columns
+    # The total is the largest count of all, so one pass finds it along with the commonest keys.
+    counts = rows.select(key).rollup(name).agg(F.count("*").alias("count"), F.grouping(name).alias("is_total"))
+    commonest = counts.orderBy(F.desc("count")).limit(2 * partitions + 1)
+    parts = F.ceil(F.col("count") * (2 * partitions) / F.max("count").over(Window.partitionBy()))
+    hot = commonest.withColumn("parts", parts).where("parts > 1 AND is_total = 0")
+    return F.broadcast(checkpoint(hot.select(name, "parts")))
 
 
 def with_total(rows: DataFrame, value: str, name: str, by: Sequence[str] = ()) -> DataFrame:
