@@ -9,7 +9,11 @@ from basketloom.sources.readers import table_path
 KEY = "struct<id: long, hash: long>"
 NO_ID = 2**63 - 1
 
-_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# In force while a step runs: its shuffle files go when it ends, and long texts do not make Arrow batches large.
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8000000",
+}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -48,9 +52,11 @@ def with_results(rows: DataFrame, key: Column, results: DataFrame) -> DataFrame:
 def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint the rows in the shared folder, and free the disk that the shuffles behind them took."""
     settings = rows.sparkSession.conf
-    before = settings.get(_DROP_SHUFFLES)
-    settings.set(_DROP_SHUFFLES, "true")
+    before = {name: settings.get(name) for name in _STEP_SETTINGS}
     try:
+        for name, value in _STEP_SETTINGS.items():
+            settings.set(name, value)
         return checkpoint(rows.select("*"))
     finally:
-        settings.set(_DROP_SHUFFLES, before)
+        for name, value in before.items():
+            settings.set(name, value)
