@@ -8,7 +8,7 @@ enter their bucket once, at their first place. That leaves three kinds of bucket
 
 - one segment: there is nothing to sort, and its text is never moved;
 - several: their bytes are fetched, and one task builds the suffix array and reads off the factors;
-- too many for one task: they go round again with longer anchors, in the end as long as the window itself.
+- too many for one task: they are bucketed again by longer anchors, in the end as long as the window itself.
 """
 
 from functools import partial, reduce
@@ -116,9 +116,10 @@ def _with_bytes(segments: DataFrame, texts: DataFrame) -> DataFrame:
             keys = batch["key"].take(rows)
             yield pa.record_batch({"key": keys, "start": start, "anchor": anchor, "crowded": crowded, "utf8": parts})
 
-    wanted = F.collect_list(F.struct("start", "end", "anchor", "crowded")).alias("wanted")
-    sources = texts.withColumnRenamed("start", "origin").dropDuplicates(["key", "origin"])
-    requests = sources.join(segments.groupBy("key", "origin").agg(wanted), ["key", "origin"])
+    source, wanted = F.struct("key", "origin").alias("source"), F.struct("start", "end", "anchor", "crowded")
+    sources = texts.withColumnRenamed("start", "origin").select(source, "utf8").dropDuplicates(["source"])
+    requests = sources.join(segments.groupBy(source).agg(F.collect_list(wanted).alias("wanted")), "source")
+    requests = requests.select("source.*", "utf8", "wanted")
     return settle(requests.mapInArrow(cut, f"key {KEY}, start int, anchor long, crowded boolean, utf8 binary"))
 
 
