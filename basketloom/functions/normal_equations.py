@@ -76,7 +76,9 @@ class Sweep(NormalEquations):
 
     def __init__(self, keys: pa.Array, vectors: np.ndarray, regularisation: float):
         super().__init__(vectors.T @ vectors, regularisation)
-        self._keys, self._vectors = keys, vectors
+        spectrum, self._axes = np.linalg.eigh(self._gram)
+        self._keys, self._regularisation = keys, regularisation
+        self._spectrum, self._rotated = spectrum.clip(0), vectors @ self._axes
 
     def users(self, lists: Batches) -> Batches:
         """Each user's best vector."""
@@ -108,8 +110,24 @@ class Sweep(NormalEquations):
         rated, lengths = pc.index_in(batch["products"].flatten(), self._keys), batch["products"].value_lengths()
         return rated.to_numpy(), batch["weights"].flatten().to_numpy(), np.cumsum(lengths) - lengths
 
-    def _solve_users(self, *ratings: np.ndarray) -> np.ndarray:
-        return np.vstack([self._solutions(sums, self._gram) for _, sums in self._systems(self._vectors, *ratings)])
+    def _solve_users(self, rated: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Solve users with equally many ratings together, along axes where what they share is the identity."""
+        lengths, users = np.diff(starts, append=len(rated)), np.empty((len(starts), len(self._axes)))
+        for length in np.unique(lengths):
+            alike, scale = np.flatnonzero(lengths == length), (self._spectrum + self._regularisation * length) ** -0.5
+            for part in chunks(len(alike), length * len(scale)):
+                ratings = starts[alike[part], None] + np.arange(length)
+                features = self._rotated[rated[ratings]] * scale
+                users[alike[part]] = _solve_near_identity(features, weights[ratings, None])[:, :, 0] * scale
+        return users @ self._axes.T
+
+
+def _solve_near_identity(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Solve ``(I + F'WF) x = F'(1 + w)``. By Woodbury's identity, few ratings need only one unknown each."""
+    _, n_ratings, rank = features.shape
+    if n_ratings < rank:
+        return features.mT @ np.linalg.solve(weights * (features @ features.mT) + np.eye(n_ratings), 1 + weights)
+    return np.linalg.solve(features.mT @ (weights * features) + np.eye(rank), features.mT @ (1 + weights))
 
 
 def _together(lists: Batches) -> Iterator[list[pa.RecordBatch]]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
@@ -70,20 +70,28 @@ class Lookup:
         """Join with the facts on the left; ``how`` is ``inner``, ``left``, ``semi`` or ``anti``."""
         if self.is_small:
             return facts.join(F.broadcast(self.rows), self.keys, how)
+        return SkewedFacts(facts, dict(self.rows.select(self.keys).dtypes)).join(self.rows, how)
 
-        key_types = dict(self.rows.dtypes)
-        key_hash = F.xxhash64(*[F.col(key).try_cast(key_types[key]) for key in self.keys]).alias("key_hash")
-        hot = hot_keys(facts, key_hash)
 
-        def salted(rows: DataFrame, salt: Column) -> DataFrame:
-            with_parts = rows.select("*", key_hash).join(hot, "key_hash", "left")
-            return with_parts.select(*rows.columns, salt.alias("salt"))
+class SkewedFacts:
+    """Facts whose hot keys are counted once, for any number of shuffled joins on keys of the given types."""
 
+    def __init__(self, facts: DataFrame, key_types: Mapping[str, str]):
+        self._facts, self._keys = facts, list(key_types)
+        self._key_hash = F.xxhash64(*(F.col(key).try_cast(kind) for key, kind in key_types.items())).alias("key_hash")
+        self._hot = hot_keys(facts, self._key_hash)
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Deal the facts of each hot key over several tasks, and join them to a copy of its ``rows`` in each."""
         parts = F.coalesce("parts", F.lit(1))
         # The partition id tells exact copies of a row apart, and is the same when a task is retried.
-        one_part = F.pmod(F.xxhash64(*facts.columns, F.spark_partition_id()), parts)
-        every_part = F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))
-        return salted(facts, one_part).join(salted(self.rows, every_part), [*self.keys, "salt"], how).drop("salt")
+        dealt = self._salted(self._facts, F.pmod(F.xxhash64(*self._facts.columns, F.spark_partition_id()), parts))
+        copied = self._salted(rows, F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+        return dealt.join(copied, [*self._keys, "salt"], how).drop("salt")
+
+    def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
+        with_parts = rows.select("*", self._key_hash).join(self._hot, "key_hash", "left")
+        return with_parts.select(*rows.columns, salt.alias("salt"))
 
 
 def _bytes_taken(value: str, kind: DataType) -> str:

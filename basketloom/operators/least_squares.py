@@ -10,6 +10,7 @@ plus the regularisation times its number of ratings times its squared length.
 
 import math
 from collections.abc import Callable
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from basketloom.functions import vectors
 from basketloom.functions.normal_equations import GRAM_KEY, Batches, NormalEquations, Sweep
-from basketloom.operators.joins import Lookup, fits_broadcast
+from basketloom.operators.joins import Lookup, SkewedFacts, fits_broadcast
 from basketloom.operators.partitions import checkpoint
 
 # A table about users and one about products.
@@ -32,13 +33,13 @@ _SHARE, _VECTOR = "share binary", "features array<double>"
 
 def solve_users(ratings: DataFrame, products: DataFrame, regularisation: float) -> DataFrame:
     """The best vector of each user. A user has one rating per product at most, so one task takes them all."""
-    equations, lookup = NormalEquations(_gram_matrix(products), regularisation), Lookup(products, "product_slug")
+    lookup = Lookup(products, "product_slug")
     if lookup.is_small:
         # This join moves no rows, so they are shuffled before their vectors are attached.
         rated = lookup.join(_gather(ratings, "user_id"))
     else:
         rated = _gather(lookup.join(ratings), "user_id")
-    return _per_key(rated, "user_id", lambda batches: equations.solve(equations.shares(batches)), _VECTOR)
+    return _solve_gathered(rated, products, regularisation)
 
 
 def solve_products(ratings: DataFrame, users: DataFrame, regularisation: float) -> DataFrame:
@@ -71,10 +72,15 @@ class RatingMatrix:
         if fits_broadcast(products) and (table := products.toArrow()).num_rows:
             return self._sweep(table.sort_by("product_slug"), iterations, regularisation)
         for _ in range(iterations):
-            users = checkpoint(solve_users(self._ratings, products, regularisation))
+            rated = _gather(self._by_product.join(products), "user_id")
+            users = checkpoint(_solve_gathered(rated, products, regularisation))
             products = checkpoint(solve_products(self._ratings, users, regularisation))
         return users, products
 
+    @cached_property
+    def _by_product(self) -> SkewedFacts:
+        return SkewedFacts(self._ratings, dict(self._ratings.select("product_slug").dtypes))
+
     def _sweep(self, products: pa.Table, iterations: int, regularisation: float) -> Sides:
         def run(step: Callable, rows: DataFrame, fixed: Broadcast, schema: str) -> DataFrame:
             return rows.mapInArrow(lambda batches: step(Sweep(*fixed.value, regularisation), batches), schema)
@@ -92,6 +98,12 @@ class RatingMatrix:
         return users.withColumnRenamed("key", "user_id"), self._spark.createDataFrame(products)
 
 
+def _solve_gathered(rated: DataFrame, products: DataFrame, regularisation: float) -> DataFrame:
+    """Solve users whose ratings carry their products' vectors and lie in one partition."""
+    equations = NormalEquations(_gram_matrix(products), regularisation)
+    return _per_key(rated, "user_id", lambda batches: equations.solve(equations.shares(batches)), _VECTOR)
+
+
 def _gather(rows: DataFrame, key: str) -> DataFrame:
     """Put all rows of a key into one partition.
 
@@ -118,5 +130,5 @@ def _gram_matrix(rows: DataFrame) -> np.ndarray:
             yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
 
     sums = rows.select("features").mapInArrow(partial_sums, "cell long, value double").groupBy("cell").sum("value")
-    values = [value for _, value in sorted(sums.collect())]
-    return np.array(values).reshape(2 * [math.isqrt(len(values))])
+    values = sums.toArrow().sort_by("cell")[1].to_numpy()
+    return values.reshape(2 * [math.isqrt(len(values))])
