@@ -2,7 +2,8 @@
 
 A service that logs the whole history with every request leaves many snapshots of one conversation, each a prefix of
 the next. Training on all of them would overweight opening turns, so only the maximal conversations are rendered.
-They are found from digests of the turns, and no text is moved until then.
+They are found from digests of the turns, and no text is moved until then. It then takes one shuffle, except in a
+*bulky* conversation: one with too many rows for a task, which is rid of repeated rows and cut into parts first.
 """
 
 from collections.abc import Callable
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketloom.llm.corpus import NO_ID, settle
+from basketloom.operators.joins import Lookup
 
 _TURN = ["conv_id", "turn", "digest"]
 _TURNS_PER_STRETCH = 2**14
@@ -40,13 +42,25 @@ def format_chats(log: DataFrame, template: ChatTemplate = ChatTemplate(), part_t
     ``turn``, nulls last, then of their digests, and a repeated row counts once. Rows without ``conv_id`` belong to no
     conversation. Other columns are ignored.
     """
+    if part_turns < 1:
+        raise ValueError("part_turns must be positive")
     said = F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
-    turn, digest = F.coalesce("turn", F.lit(NO_ID)), F.unhex(F.md5(F.to_json(F.struct(*said))))
-    turns = log.where("conv_id is not null").select("conv_id", turn.alias("turn"), digest.alias("digest"), *said)
-    hashed = _with_prefix_hashes(turns.select(_TURN).distinct())
-    kept = hashed.join(settle(_maximal_conversations(hashed)), "conv_id")
-    part = F.floor((F.col("position") - 1) / part_turns)
-    return _render(kept.join(turns.dropDuplicates(_TURN), _TURN).withColumn("part", part), template)
+    turns = log.where("conv_id is not null").select("conv_id", F.coalesce("turn", F.lit(NO_ID)).alias("turn"), *said)
+    hashed = _with_prefix_hashes(_with_digest(turns).select(_TURN).distinct())
+    kept = settle(_maximal_conversations(hashed))
+    bulky_ids = turns.groupBy("conv_id").count().where(F.col("count") > part_turns).drop("count")
+    bulky = Lookup(settle(bulky_ids.join(kept, "conv_id", "left")), "conv_id")
+
+    ordinary = _with_digest(bulky.join(turns, "anti").repartition("conv_id")).dropDuplicates(_TURN)
+    in_one_part = ordinary.join(kept, "conv_id").withColumn("part", F.lit(0).cast("long"))
+    part = F.floor((F.col("position") - 1) / part_turns).alias("part")
+    places = bulky.join(hashed).where("n_copies is not null").select(*_TURN, "n_copies", part)
+    in_parts = _with_digest(bulky.join(turns, "semi")).dropDuplicates(_TURN).join(places, _TURN)
+    return _render(in_one_part, template).union(_render(in_parts, template))
+
+
+def _with_digest(turns: DataFrame) -> DataFrame:
+    return turns.withColumn("digest", F.unhex(F.md5(F.to_json(F.struct("role", "text")))))
 
 
 def _with_prefix_hashes(turns: DataFrame) -> DataFrame:
@@ -86,9 +100,10 @@ def _maximal_conversations(hashed: DataFrame) -> DataFrame:
 def _render(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     opening = F.concat(F.lit(template.before_role), "role", F.lit(template.after_role))
     body = F.concat("text", F.lit(template.after_text))
-    end = F.sum(F.length(opening) + F.length(body)).over(Window.partitionBy("conv_id", "part").orderBy("position"))
+    in_order = Window.partitionBy("conv_id", "part").orderBy("turn", "digest")
+    end = F.sum(F.length(opening) + F.length(body)).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     span = F.struct((F.col("end") - F.length(body)).alias("start"), "end")
-    rendered = F.array_sort(F.collect_list(F.struct("position", F.concat(opening, body).alias("text"))))
+    rendered = F.array_sort(F.collect_list(F.struct("end", F.concat(opening, body).alias("text"))))
     summary = {
         "n_turns": F.count("*"),
         "n_copies": F.max("n_copies"),

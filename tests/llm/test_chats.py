@@ -38,6 +38,16 @@ def test_a_runaway_conversation_is_hashed_in_stretches_and_rendered_in_parts(spa
     assert_rows(format_chats(log, PLAIN, part_turns=1000), expected)
 
 
+def test_bulky_and_ordinary_conversations_continue_each_other(either_session):
+    def turns(conv_id: int, texts: str) -> list[tuple]:
+        return [(conv_id, turn, "u", text) for turn, text in enumerate(texts)]
+
+    log = 50 * turns(1, "a") + turns(2, "ab") + turns(3, "x") + turns(4, "xyz") + 50 * turns(5, "q") + turns(6, "q")
+    expected = [(2, 0, 2, 1, "<u>a;<u>b;"), (4, 0, 2, 1, "<u>x;<u>y;"), (4, 1, 1, 1, "<u>z;"), (5, 0, 1, 2, "<u>q;")]
+    formatted = format_chats(either_session.createDataFrame(log, LOG), PLAIN, part_turns=2)
+    assert_rows(formatted.drop("trained_spans"), expected)
+
+
 def test_the_ready_made_query_loses_no_turn_of_distinct_conversations(spark, small_shop):
     turns = read_corpus_table(spark, small_shop, "conversations").groupBy("conv_id").count()
     assert_rows(queries.formatted_chats(spark, small_shop).select("conv_id", "n_turns"), rows_of(turns))
