@@ -2,6 +2,7 @@
 
 import io
 import math
+from collections.abc import Iterable
 from contextlib import redirect_stdout
 from pathlib import Path
 
@@ -14,10 +15,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from basketloom.sources.schemas import SHOP_TABLES
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
+def run_sql(sql: str, data_dir: str, tables: Iterable[str] = SHOP_TABLES) -> pa.Table:
     """The result of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as database:
-        for name in SHOP_TABLES:
+        for name in tables:
             path = Path(data_dir, f"{name}.parquet")
             database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         return database.sql(sql).to_arrow_table()
@@ -48,9 +49,9 @@ def assert_rows(actual: DataFrame | pa.Table, expected: list[tuple]) -> None:
     assert not differing and len(found) == len(expected), f"{len(found)} for {len(expected)} rows: {differing[:3]}"
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str, tables: Iterable[str] = SHOP_TABLES) -> None:
     """The same columns, types and rows as the SQL."""
-    expected, found = run_sql(sql, data_dir), actual.toArrow()
+    expected, found = run_sql(sql, data_dir, tables), actual.toArrow()
     assert _columns(found) == _columns(expected), f"{_columns(found)} for {_columns(expected)}"
     assert_rows(found, rows_of(expected))
 
