@@ -29,6 +29,8 @@ from basketloom.llm.toxicity_voters import PATTERNS, WORD_LISTS, Lexicon, Voters
 # There are two to this power ballots at most, whose counts are collected.
 _MOST_VOTERS = 20
 _PENALTY = 0.5
+# Every step of the fit is a job, so its tasks follow the size of the sample and not that of the cluster.
+_TEXTS_PER_TASK = 10_000
 
 
 @dataclass(frozen=True)
@@ -163,5 +165,5 @@ def _fit_classifier(weak: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray
     examples = weak.mapInArrow(sparse_vectors, StructType().add("chance", DoubleType()).add("features", VectorUDT()))
     examples = examples.selectExpr("features", "stack(2, 1D, chance, 0D, 1 - chance) as (label, weight)")
     learner = LogisticRegression(weightCol="weight", regParam=_PENALTY / n_texts, standardization=False, maxIter=60)
-    fitted = learner.fit(settle(examples.repartition(weak.sparkSession.sparkContext.defaultParallelism)))
+    fitted = learner.fit(settle(examples.repartition(n_texts // _TEXTS_PER_TASK + 1)))
     return fitted.coefficients.toArray(), fitted.intercept
