@@ -18,6 +18,7 @@ from basketloom.llm.suffix_dedup import with_repeated_spans
 from basketloom.llm.tokenizing import token_pieces
 from basketloom.llm.toxicity import ToxicityModel
 from basketloom.llm.warc import page_index, read_archives, write_archives
+from basketloom.operators.partitions import spread
 from basketloom.sources.folders import scratch_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -31,7 +32,7 @@ def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, from a model that never saw the labels of the held-out fifth."""
-    docs, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(0, of=5)
+    docs, held_out = _spread_documents(spark, data_dir), _in_fold(0, of=5)
     model = ToxicityModel.train(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
     return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
@@ -43,7 +44,7 @@ def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens, with a checksum of its ids."""
-    pieces = token_pieces(read_corpus_table(spark, data_dir, "documents"), tokenizer_path())
+    pieces = token_pieces(_spread_documents(spark, data_dir), tokenizer_path())
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
@@ -67,7 +68,7 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by profiles that never saw the held-out quarter."""
-    docs, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(2, of=4)
+    docs, held_out = _spread_documents(spark, data_dir), _in_fold(2, of=4)
     identified = LanguageProfiles.learn(docs.where(~held_out)).identify(docs)
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
@@ -89,6 +90,11 @@ def tokenizer_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def _spread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents for operators whose work per text far outweighs dealing out a table of few files."""
+    return spread(read_corpus_table(spark, data_dir, "documents"))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)
