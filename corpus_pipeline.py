@@ -16,6 +16,7 @@ from basketloom.llm.spans import bytes_in_spans, cut_spans
 from basketloom.llm.suffix_dedup import with_repeated_spans
 from basketloom.llm.tokenizing import token_pieces
 from basketloom.llm.toxicity import ToxicityModel
+from basketloom.operators.partitions import spread
 from basketloom.sources.folders import scratch_path
 
 # Fifty words of three letters and a space each, so that a repeated passage of over fifty words is caught.
@@ -65,7 +66,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written to the shared folder and read again from there."""
-    docs, folder = read_corpus_table(spark, sf_dir, "documents"), scratch_path(spark, "corpus")
+    docs, folder = spread(read_corpus_table(spark, sf_dir, "documents")), scratch_path(spark, "corpus")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
