@@ -76,6 +76,7 @@ class FactorTrainer:
         self._ratings = checkpoint(ratings.toDF("user_id", "product_slug", "weight"))
         self._products = checkpoint(self._ratings.select("product_slug").distinct())
         self._matrix = RatingMatrix(self._ratings)
+        self.fits_at_once = self._matrix.fits_at_once
 
     def fit(self, factors: int = 10, max_iter: int = 10, regularisation: float = REGULARISATION) -> FactorModel:
         """Fit vectors of length ``factors`` for all rated users and products."""

@@ -61,6 +61,11 @@ class RatingMatrix:
         lists = ratings.repartition(self._parts, "user_id").groupBy("user_id").agg(own.alias("own"))
         self._lists = checkpoint(lists.selectExpr("user_id key", "own.product_slug products", "own.weight weights"))
 
+    @property
+    def fits_at_once(self) -> int:
+        """How many fits it takes to keep all cores busy. It is two at least, as each idles between its stages."""
+        return max(2, self._spark.sparkContext.defaultParallelism // self._parts)
+
     def alternate(self, products: DataFrame, iterations: int, regularisation: float) -> Sides:
         """User and product vectors after solving the users and then the products, ``iterations`` times over.
 
