@@ -55,6 +55,7 @@ class RatingMatrix:
     def __init__(self, ratings: DataFrame):
         self._ratings, self._spark = ratings, ratings.sparkSession
         n_ratings, n_products = ratings.agg(F.count("*"), F.count_distinct("product_slug")).first()
+        self._is_empty = not n_ratings
         most_parts = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
         self._parts = min(most_parts, n_ratings // (_RATINGS_PER_SHARE * n_products + 1) + 1)
         own = F.sort_array(F.collect_list(F.struct("product_slug", F.col("weight").cast("double").alias("weight"))))
@@ -76,7 +77,7 @@ class RatingMatrix:
             raise ValueError("at least one iteration is needed")
         if fits_broadcast(products) and (table := products.toArrow()).num_rows:
             return self._sweep(table.sort_by("product_slug"), iterations, regularisation)
-        for _ in range(iterations):
+        for _ in range(1 if self._is_empty else iterations):
             rated = _gather(self._by_product.join(products), "user_id")
             users = checkpoint(_solve_gathered(rated, products, regularisation))
             products = checkpoint(solve_products(self._ratings, users, regularisation))
