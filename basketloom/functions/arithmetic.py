@@ -2,12 +2,16 @@
 
 import math
 from collections.abc import Sequence
-from decimal import Decimal
+from decimal import Decimal, localcontext
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SUM_TYPE = "decimal(34,24)"
+# Spark adds ten digits for a sum, so ten billion of these cannot overflow.
+_SUM_TYPE = "decimal(28,24)"
+# More than lie between the first digit of the largest double and the last digit of the smallest.
+_ALL_DIGITS = 700
 
 
 def share_of(count: Column, share: float) -> Column:
@@ -38,10 +42,20 @@ def exact_decimal(score: Column) -> Column:
     return F.when(decimal.cast("double") == score, decimal)
 
 
-def decimal_sum(score: str, decimal: str) -> Column:
-    """Sum scores by their ``exact_decimal``, so that 0.1 + 0.2 ties with 0.3; as doubles if one has none."""
-    exact = F.when(F.count(decimal) == F.count(score), F.try_sum(decimal))
-    return F.coalesce(exact.cast("double"), F.sum(score))
+def decimal_sum(decimal: str) -> Column:
+    """Sum scores by their ``exact_decimal``, so that 0.1 + 0.2 ties with 0.3."""
+    return F.sum(decimal).cast("double")
+
+
+def wide_decimal_sum(score: str) -> Column:
+    """The same sum for doubles of any magnitude. It lists each group, so it is slower and suits small groups only."""
+
+    def add_up(groups: pa.Array) -> pa.Array:
+        with localcontext(prec=_ALL_DIGITS, traps=[]):
+            sums = [float(sum(Decimal(repr(term)) for term in terms)) for terms in groups.to_pylist()]
+        return pa.array(sums, pa.float64())
+
+    return F.arrow_udf(add_up, "double")(F.collect_list(score))
 
 
 def to_four_places(score: Column) -> Column:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketloom.functions.arithmetic import decimal_sum, exact_decimal, to_four_places
+from basketloom.functions.arithmetic import decimal_sum, exact_decimal, to_four_places, wide_decimal_sum
 from basketloom.functions.baskets import no_products
 from basketloom.operators.joins import Lookup
 from basketloom.operators.lookups import parse_lookup
@@ -38,6 +38,8 @@ class ProductLists:
         lists = parse_lookup(lookup.select("product_slug", "recommendations"))
         entries = F.transform("entries", lambda entry: entry.withField("decimal", exact_decimal(entry["score"])))
         self._lists = Lookup(checkpoint(lists.withColumn("entries", entries)), "product_slug")
+        (has_extremes,) = self._lists.rows.agg(F.bool_or(F.exists("entries.decimal", F.isnull))).first()
+        self._total = wide_decimal_sum("score") if has_extremes else decimal_sum("decimal")
 
     def answer(self, carts: DataFrame, k: int = 5, tie_decimals: int | None = None) -> DataFrame:
         """Replace ``cart`` by ``answer``: the ``k`` products outside it with the highest sum over its lists.
@@ -52,7 +54,7 @@ class ProductLists:
             self._lists.join(lines, "left")
             .select(*keys, F.inline_outer(F.concat(F.array(itself), F.coalesce("entries", F.array()))))
             .groupBy(*keys, "product")
-            .agg(F.when(F.count("score") == F.count("*"), decimal_sum("score", "decimal")).alias("score"))
+            .agg(F.when(F.count("score") == F.count("*"), self._total).alias("score"))
         )
         order = -(F.col("score") if tie_decimals is None else F.round("score", tie_decimals))
         candidate = F.when(F.col("score").isNotNull(), F.struct(order, F.struct("product", "score").alias("entry")))

@@ -1,6 +1,7 @@
 import json
 from datetime import datetime
 from decimal import Decimal
+from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,7 +46,14 @@ def test_summed_scores_tie_as_decimals_and_survive_extremes(spark):
     cart = frame(spark, [(1, ["x", "y"])], "id int, cart array<string>")
     answer = dict(ProductLists(frame(spark, lookup, "live_product_lists")).answer(cart, k=9).first().answer)
     assert list(answer) == ["huge", "a", "b", "c", "tiny", "nil"]
-    assert (answer["b"], answer["tiny"]) == (0.3, 1e-40 + 2e-40)
+    assert (answer["b"], answer["tiny"]) == (0.3, 3e-40)
+
+
+def test_extreme_scores_add_up_exactly_in_any_order(either_session):
+    lookup = [("x", stored(a=1e30, b=1e-30, c=8e-30)), ("y", stored(a=0.5, b=7e-30)), ("z", stored(a=-1e30))]
+    carts = frame(either_session, list(enumerate(map(list, permutations("xyz")))), "id int, cart array<string>")
+    answers = ProductLists(frame(either_session, lookup, "live_product_lists")).answer(carts)
+    assert [row.answer for row in answers.collect()] == 6 * [[("a", 0.5), ("b", 8e-30), ("c", 8e-30)]]
 
 
 def test_only_one_whole_json_array_of_objects_is_a_list(spark):
