@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketloom.jobs.export import export_workspace
 from basketloom.jobs.generate import generate_shop
 from basketloom.jobs.intake import check_source
 from basketloom.jobs.prepare import prepare_orders
@@ -27,6 +28,7 @@ JOBS = {
     "train-rules": train_rule_model,
     "train-factors": train_factor_model,
     "publish": publish,
+    "export": export_workspace,
 }
 
 

@@ -26,6 +26,8 @@ class Settings:
         jdbc_properties: What else a connection to that URL needs, such as ``user`` and ``password``.
         jdbc_text_type: The database's column type for text.
         jdbc_list_type: Its column type for the JSON lists, such as ``JSONB``. By default, that for text.
+        export: The folder for releases of plain tables. By default, ``export`` inside the output.
+        export_format: Their file format, which must allow lists: ``parquet``, ``orc`` or ``json``.
         source: The order table. By default, the generated ``raw_orders`` in the output.
         catalog: The product catalog. By default, ``product_catalog`` in the output, if it is there.
         display_names: Whether the source lists display names, which the catalog maps to slugs.
@@ -44,6 +46,8 @@ class Settings:
     jdbc_properties: dict[str, str] = field(default_factory=dict, repr=False)
     jdbc_text_type: str = "TEXT"
     jdbc_list_type: str | None = None
+    export: str | None = None
+    export_format: str = "parquet"
     source: str | None = None
     catalog: str | None = None
     display_names: bool = False
