@@ -64,9 +64,10 @@ class FactorTrainer:
     """The rating matrix of some baskets, encoded once and ready for any number of fits.
 
     ``weight`` is ``proportion``, under which every user has the same say, or ``count``, which favours repeat buys.
+    ``n_fits`` is how many fits will share the cores.
     """
 
-    def __init__(self, baskets: DataFrame, weight: str = "proportion", seed: int = 42):
+    def __init__(self, baskets: DataFrame, weight: str = "proportion", seed: int = 42, n_fits: int = 1):
         if weight not in _WEIGHT_COLUMNS:
             raise ValueError(f"weight must be 'proportion' or 'count', not '{weight}'")
         encoded = encode_ratings(baskets)
@@ -75,7 +76,7 @@ class FactorTrainer:
         ratings = encoded.ratings.select("user_id_int", "item_id", _WEIGHT_COLUMNS[weight])
         self._ratings = checkpoint(ratings.toDF("user_id", "product_slug", "weight"))
         self._products = checkpoint(self._ratings.select("product_slug").distinct())
-        self._matrix = RatingMatrix(self._ratings)
+        self._matrix = RatingMatrix(self._ratings, n_fits)
         self.fits_at_once = self._matrix.fits_at_once
 
     def fit(self, factors: int = 10, max_iter: int = 10, regularisation: float = REGULARISATION) -> FactorModel:

@@ -28,6 +28,8 @@ Sides = tuple[DataFrame, DataFrame]
 
 # A task sends a whole system for each product, which pays off only if it stands for this many ratings on average.
 _RATINGS_PER_SHARE = 250
+# On a core that would otherwise idle, it pays off sooner.
+_RATINGS_PER_IDLE_SHARE = 50
 _SHARE, _VECTOR = "share binary", "features array<double>"
 
 
@@ -50,14 +52,19 @@ def solve_products(ratings: DataFrame, users: DataFrame, regularisation: float)
 
 
 class RatingMatrix:
-    """Ratings that are gathered by user once, for any number of fits. They must be cheap to read again."""
+    """Ratings that are gathered by user once, for any number of fits. They must be cheap to read again.
 
-    def __init__(self, ratings: DataFrame):
+    ``n_fits`` is how many fits will share the cores. It sets the number of tasks, and not the result.
+    """
+
+    def __init__(self, ratings: DataFrame, n_fits: int = 1):
         self._ratings, self._spark = ratings, ratings.sparkSession
         n_ratings, n_products = ratings.agg(F.count("*"), F.count_distinct("product_slug")).first()
         self._is_empty = not n_ratings
         most_parts = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-        self._parts = min(most_parts, n_ratings // (_RATINGS_PER_SHARE * n_products + 1) + 1)
+        per_product, own_cores = n_ratings // max(n_products, 1), self._spark.sparkContext.defaultParallelism // n_fits
+        on_idle_cores = min(own_cores, per_product // _RATINGS_PER_IDLE_SHARE)
+        self._parts = min(most_parts, max(per_product // _RATINGS_PER_SHARE + 1, on_idle_cores))
         own = F.sort_array(F.collect_list(F.struct("product_slug", F.col("weight").cast("double").alias("weight"))))
         lists = ratings.repartition(self._parts, "user_id").groupBy("user_id").agg(own.alias("own"))
         self._lists = checkpoint(lists.selectExpr("user_id key", "own.product_slug products", "own.weight weights"))

@@ -174,3 +174,13 @@ def test_both_models_are_compared_on_the_same_cases(spark, medium_shop, popular_
 )
 def test_no_orders_give_no_rows(spark, empty_shop, query):
     assert query(spark, empty_shop).isEmpty()
+
+
+def test_a_lone_fit_takes_more_cores_and_finds_the_same_vectors(spark):
+    weight = "(id % 7 + 1) / 7D weight"
+    ratings = spark.range(1200).where("id % 5 > 0").selectExpr("id div 4 user_id", "id % 4 product_slug", weight)
+    start = spark.range(4).selectExpr("id product_slug", "array(sin(id), cos(id)) features")
+    lone, shared = (least_squares.RatingMatrix(ratings, n_fits) for n_fits in (1, 20))
+    assert lone.fits_at_once < shared.fits_at_once
+    for found, expected in zip(lone.alternate(start, 2, 0.1), shared.alternate(start, 2, 0.1)):
+        assert_rows(found, rows_of(expected))
