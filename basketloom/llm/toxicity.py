@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from basketloom.llm.corpus import settle, utf8
+from basketloom.llm.jaccard_join import JaccardSearch
 from basketloom.llm.kernels.arrays import owners
 from basketloom.llm.kernels.batches import Batches, list_column, small_batches, summed
 from basketloom.llm.kernels.stems import StemCounts, Vocabulary, count_all_stems, whole_words
@@ -31,6 +32,8 @@ _MOST_VOTERS = 20
 _PENALTY = 0.5
 # Every step of the fit is a job, so its tasks follow the size of the sample and not that of the cluster.
 _TEXTS_PER_TASK = 10_000
+# A larger draw of ids meets its texts in a shuffle.
+_MOST_BROADCAST_IDS = 500_000
 
 
 @dataclass(frozen=True)
@@ -51,19 +54,21 @@ class ToxicityModel:
         word_lists: Mapping[str, str] = WORD_LISTS,
         patterns: Mapping[str, str] = PATTERNS,
         sample_size: int = 20_000,
-        n_stems: int = 2048,
     ) -> ToxicityModel:
         """Train on ``(doc_id, text)`` and on ``(doc_id, toxic)`` for any number of them, even none.
 
         Ballots are counted over all documents. Lexicons are induced from at most ``sample_size`` labelled ones, and
-        the classifier is fitted to as many with posterior labels, over the ``n_stems`` most telling stems.
+        the classifier is fitted to as many with posterior labels, over all telling stems. In both samples a group of
+        exact or near copies counts once, or once per class if some of them are toxic and others clean.
 
         Null labels and null ids teach nothing. An id with several labels is toxic if one says so, and of its texts
         the greatest is sampled. If no voter ever votes, every score is low.
         """
         label = F.max(F.col("toxic").cast("boolean")).cast("double").alias("label")
-        labelled = _sample(docs, labels.where("toxic is not null").groupBy("doc_id").agg(label), sample_size)
-        candidates = Vocabulary(_telling_stems(labelled, n_stems))
+        known = labels.where("toxic is not null").groupBy("doc_id").agg(label)
+        ids = docs.select("doc_id").dropna().distinct()
+        labelled = _sample(docs, ids.join(known, "doc_id"), F.col("label"), sample_size)
+        candidates = Vocabulary(_telling_stems(labelled))
         lexicons = {name: Lexicon(whole_words(words)) for name, words in word_lists.items()}
         voters = Voters(lexicons | _induce(labelled, candidates), patterns)
         if not 0 < len(voters.names) <= _MOST_VOTERS:
@@ -75,8 +80,8 @@ class ToxicityModel:
         label_model = LabelModel.fit(len(voters.names), ballots, counts, known_labels)
 
         posterior = _per_text(lambda part: label_model.posterior(voters.ballots(part)), "double", F.col("utf8"))
-        weak = settle(_sample(docs, docs.select("doc_id").distinct(), sample_size).withColumn("label", posterior))
-        vocabulary = Vocabulary(np.concatenate([_telling_stems(weak, n_stems), voters.vocabulary.stems]))
+        weak = _sample(docs, ids, posterior, sample_size)
+        vocabulary = Vocabulary(np.concatenate([_telling_stems(weak), voters.vocabulary.stems]))
         return cls(vocabulary, *_fit_classifier(weak, vocabulary), voters, label_model)
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -104,17 +109,54 @@ def _per_text(compute: Callable[[pa.Array], np.ndarray], kind: str, texts: Colum
     return F.arrow_udf(in_small_batches, kind)(texts)
 
 
-def _sample(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
-    """``utf8`` and the other columns of ``ids``, for the ``size`` ids with the least hashes."""
-    ids = settle(ids.join(docs.select("doc_id").distinct(), "doc_id"))
-    draw = F.pmod(F.xxhash64("doc_id"), 2**53) / 2**53
-    chosen = ids.where(draw * ids.count() < 2 * size).orderBy(draw, "doc_id").limit(size)
-    texts = docs.select("doc_id", utf8()).join(F.broadcast(chosen), "doc_id")
-    return settle(texts.groupBy(ids.columns).agg(F.max("utf8").alias("utf8")).drop("doc_id"))
+def _sample(docs: DataFrame, ids: DataFrame, label: Column, size: int) -> DataFrame:
+    """``(utf8, label)`` for the ``size`` ids with the least hashes whose texts do not copy one with a lesser hash.
 
+    Copies take no places in the sample: the draw widens until it holds enough other texts, or all ids.
+    """
+    ids, draw = settle(ids), F.pmod(F.xxhash64("doc_id"), 2**53)
+    n_ids, n_drawn = ids.count(), 2 * size
+    while True:
+        is_drawn = draw / 2**53 * n_ids < n_drawn
+        drawn = F.broadcast(ids.where(is_drawn)) if n_drawn <= _MOST_BROADCAST_IDS else ids.where(is_drawn)
+        texts = docs.where(is_drawn).select("doc_id", utf8()).join(drawn, "doc_id")
+        texts = texts.groupBy(ids.columns).agg(F.max("utf8").alias("utf8"))
+        texts = settle(texts.select(draw.alias("draw"), "utf8", label.alias("label")))
+        originals = _originals(texts)
+        if n_drawn >= n_ids or originals.count() >= size:
+            return texts.join(F.broadcast(settle(originals.orderBy("draw").limit(size))), "draw", "semi").drop("draw")
+        n_drawn *= 4
 
-def _telling_stems(sample: DataFrame, n: int) -> np.ndarray:
-    """The ``n`` stems whose uses in toxic texts most outweigh those in clean ones, if several toxic texts use them."""
+
+def _originals(texts: DataFrame) -> DataFrame:
+    """The ``draw`` of each text that is no exact or near copy of one of its class with a lesser draw.
+
+    A text's MinHash signature is compared only with the first in each of its buckets, so the work for a group of
+    copies grows with its size and not with the square of it.
+    """
+    search = JaccardSearch()
+    keyed = texts.select(F.struct("draw", (F.col("label") > 0.5).alias("toxic")).alias("key"), "utf8")
+    columns = "key struct<draw: long, toxic: boolean>, digest binary, n_shingles long, signature binary"
+    signed = settle(keyed.mapInArrow(search.sign, columns).select("key.*", "signature"))
+
+    starts = F.sequence(F.lit(1), F.lit(search.n_values), F.lit(search.band_values))
+    bucket = F.xxhash64("toxic", "start", F.substring("signature", F.col("start"), search.band_values))
+    banded = signed.withColumn("start", F.explode(starts)).select("draw", bucket.alias("bucket"))
+    buckets = banded.groupBy("bucket").agg(F.count("*").alias("size"), F.min("draw").alias("leader"))
+    followers = banded.join(settle(buckets.where("size > 1")), "bucket").where("draw != leader")
+    pairs = followers.select("draw", "leader").distinct().join(signed, "draw")
+    pairs = pairs.join(signed.selectExpr("draw as leader", "signature as leading"), "leader")
+
+    def agrees(place: Column) -> Column:
+        return F.substring("signature", place, 1) == F.substring("leading", place, 1)
+
+    n_matches = F.size(F.filter(F.sequence(F.lit(1), F.lit(search.n_values)), agrees))
+    copies = pairs.where(n_matches >= search.min_matches[-1]).select("draw")
+    return settle(signed.select("draw").join(copies, "draw", "anti"))
+
+
+def _telling_stems(sample: DataFrame) -> np.ndarray:
+    """All stems whose uses in toxic texts outweigh those in clean ones, if several toxic texts use them."""
 
     def weigh(batches: Batches) -> Batches:
         for batch in small_batches(batches):
@@ -125,7 +167,7 @@ def _telling_stems(sample: DataFrame, n: int) -> np.ndarray:
 
     weighed = sample.mapInArrow(lambda rows: summed(weigh(rows), "stem"), "stem long, n_toxic double, lead double")
     totals = weighed.groupBy("stem").agg(*(F.round(F.sum(name), 6).alias(name) for name in ("n_toxic", "lead")))
-    return totals.where("n_toxic > 1.5 and lead > 2").orderBy(F.desc("lead"), "stem").limit(n).toArrow()[0].to_numpy()
+    return totals.where("n_toxic > 1.5 and lead > 2").toArrow()[0].to_numpy()
 
 
 def _induce(labelled: DataFrame, candidates: Vocabulary) -> dict[str, Lexicon]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from basketloom.llm import queries
 from basketloom.llm.corpus import read_corpus_table
+from basketloom.llm.kernels.stems import whole_words
 from basketloom.llm.label_model import LabelModel
 from basketloom.llm.toxicity import ToxicityModel
 from basketloom.llm.toxicity_voters import PATTERNS, Voters
@@ -60,6 +61,35 @@ def test_lexicons_are_induced_from_a_bounded_sample_of_odd_labels(spark):
     assert_rows(scored.where("predicted = 1").select("doc_id"), [(n,) for n in range(200, 401, 4)])
 
 
+@pytest.mark.parametrize(
+    "n_copies, ending, sample_size",
+    [(300, "", 20_000), (300, " post {}", 20_000), (2400, " post {}", 200)],
+    ids=["exact", "near", "more than the sample"],
+)
+def test_copies_of_a_long_toxic_text_crowd_out_no_language(spark, n_copies, ending, sample_size):
+    insults = {"en": "stupid moron", "de": "blöder Trottel", "fr": "sale abruti", "es": "maldito tarado"}
+    languages = {n: list(insults)[n // 5 % 4] for n in range(0, 800, 5)}
+    rows = [(n, f"{prose(60, n)} {insults.get(languages.get(n), '')}") for n in range(800)]
+    long_text = prose(1490, 5000) + " stupid moron" * 5
+    copies = [(n, long_text + ending.format(n)) for n in range(1000, 1000 + n_copies)]
+    labels = [(n, int(n in languages)) for n in range(600)] + [(n, 1) for n, _ in copies]
+    docs = documents(spark, rows[:600] + copies)
+    model = ToxicityModel.train(docs, spark.createDataFrame(labels, LABELS), sample_size=sample_size)
+    flagged = {row.doc_id for row in model.score(documents(spark, rows[600:] + copies[:1])).collect() if row.predicted}
+    unseen = {name: [n for n in range(600, 800) if languages.get(n) == name] for name in insults}
+    assert {name: np.mean([n in flagged for n in own]) for name, own in unseen.items()} == dict.fromkeys(insults, 1)
+    assert flagged - set(languages) == {1000}
+
+
+def test_every_telling_stem_is_kept_however_many_there_are(spark):
+    draws, insults = random.Random(0), [f"{n:03}xurpish" for n in range(600)]
+    rows = [(n, " ".join(["stupid moron", *draws.sample(insults, 100)])) for n in range(100)]
+    rows += [(n, prose(60, n)) for n in range(100, 400)]
+    labels = spark.createDataFrame([(n, int(n < 100)) for n in range(400)], LABELS)
+    model = ToxicityModel.train(documents(spark, rows), labels)
+    assert np.isin(whole_words(" ".join(insults)), model.vocabulary.stems).all()
+
+
 def test_held_out_labels_are_predicted_and_never_read(spark, medium_shop, tmp_path):
     scores = queries.toxicity_scores(spark, medium_shop)
     labelled = scores.join(read_corpus_table(spark, medium_shop, "labels"), "doc_id")
