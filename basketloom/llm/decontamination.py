@@ -5,7 +5,8 @@ of both tables are joined, and each hit is verified on the words around it, whic
 the benchmark's seeds, of bounded size, stops nearly all seeds of the corpus before they leave their task.
 """
 
-from collections.abc import Iterator
+import warnings
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -22,6 +23,8 @@ from basketloom.llm.kernels.hashing import random_numbers
 from basketloom.llm.kernels.words import Words
 
 _MOST_BITMAP_CELLS = 2**21
+# With a word replaced, a shorter item is as likely another phrase as a copy.
+_LEAST_WORDS_TO_ALTER = 7
 
 
 def _bits(seeds: np.ndarray) -> np.ndarray:
@@ -37,8 +40,9 @@ def _ones(mask: str) -> np.ndarray:
 class OverlapRule:
     """Texts overlap where ``window`` consecutive words agree in all but ``substitutions`` places.
 
-    An item shorter than the window must appear whole and unchanged, and one shorter than every mask is too short to
-    tell. The masks must leave no way to spoil all seeds of a window, so that no overlap is missed.
+    A shorter item is its own window. From seven words on, one of them may differ, unless ``substitutions`` is 0; an
+    item of one to six words must appear unchanged. The masks must leave no way to spoil all seeds of a full window,
+    so that no overlap is missed. Shorter windows have masks of their own.
     """
 
     window: int = 13
@@ -56,11 +60,32 @@ class OverlapRule:
     @property
     def reach(self) -> np.ndarray:
         """Where the words of all windows around a seed lie, counted from the seed's first word."""
-        return np.arange(min(map(len, self.masks)) - self.window, self.window)
+        return np.arange(min(len(mask) - width for width, mask in self.all_masks), self.window)
 
-    def seeds(self, words: Words, bitmap: np.ndarray | None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each mask: the texts, hashes and surroundings of its seeds. A place outside the text is 0."""
-        for mask, factors in zip(self.masks, random_numbers(len(self.masks) * self.window).reshape(-1, self.window)):
+    @property
+    def all_masks(self) -> list[tuple[int, str]]:
+        """Each mask with the width of the windows that it serves.
+
+        A repeated 110 that fits into a window three times leaves out each of its words at least once.
+        """
+        short = [(n, ("110" * n)[: n - 2] if self.allowed(n) else "1" * n) for n in range(1, self.window)]
+        return [(self.window, mask) for mask in self.masks] + short
+
+    def allowed(self, n_words: np.ndarray | int) -> np.ndarray | int:
+        """How many words may differ in an item shorter than the window."""
+        return min(1, self.substitutions) * (n_words >= _LEAST_WORDS_TO_ALTER)
+
+    def seeds(
+        self, words: Words, bitmap: np.ndarray | None, widths: Collection[int] | None
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each mask: its width, and the texts, hashes and surroundings of its seeds. A place outside the text is 0.
+
+        Texts are seeded for windows of the given ``widths``, or else each for its own width as an item.
+        """
+        masks, own_widths = self.all_masks, np.minimum(np.diff(words.offsets), self.window)
+        for (width, mask), factors in zip(masks, random_numbers(len(masks) * self.window).reshape(-1, self.window)):
+            if width not in (own_widths if widths is None else widths):
+                continue
             n = max(0, len(words.hashes) - len(mask) + 1)
             seeds = sum(words.hashes[place : place + n] * (factors[place] | 1) for place in _ones(mask))
             if bitmap is None:
@@ -70,9 +95,12 @@ class OverlapRule:
                 starts = np.flatnonzero(bitmap[seeds & len(bitmap) - 1] & bits == bits)
             rows = np.searchsorted(words.offsets, starts, "right") - 1
             fits = starts + len(mask) <= words.offsets[rows + 1]
+            if widths is None:
+                fits &= own_widths[rows] == width
             rows, places = rows[fits], starts[fits, None] + self.reach
             inside = (places >= words.offsets[rows, None]) & (places < words.offsets[rows + 1, None])
-            yield rows, seeds[starts[fits]], (words.hashes.take(places, mode="clip").astype(np.uint32) | 1) * inside
+            around = (words.hashes.take(places, mode="clip").astype(np.uint32) | 1) * inside
+            yield width, rows, seeds[starts[fits]], around
 
     def holds(self, in_document: pa.Array, in_item: pa.Array) -> pa.Array:
         """Whether the surroundings of each hit hold an overlap."""
@@ -81,15 +109,21 @@ class OverlapRule:
         n_agreeing = sliding_window_view(agrees, self.window, axis=1).sum(axis=2)
         is_whole = sliding_window_view(in_both, self.window, axis=1).all(axis=2)
         has_window = (is_whole & (n_agreeing >= self.window - self.substitutions)).any(axis=1)
-        has_short_item = (theirs[:, 0] == 0) & (theirs[:, -1] == 0) & (agrees == (theirs > 0)).all(axis=1)
+        # The surroundings hold all of a short item, and at least a window of any other.
+        n_words = (theirs > 0).sum(axis=1)
+        is_covered = (n_words < self.window) & (in_both.sum(axis=1) == n_words)
+        has_short_item = is_covered & (agrees.sum(axis=1) >= n_words - self.allowed(n_words))
         return pa.array(has_window | has_short_item)
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """``(key, item)``: the keys of each document and each item of ``(item_id, text)`` that overlap."""
-    items = settle(_seeds(benchmark.select(row_key("item_id", "text").alias("key"), utf8()).distinct(), rule))
-    items = items.withColumnsRenamed({"key": "item", "around": "in_item"})
-    candidates = _seeds(keyed_texts(docs), rule, _bitmap(items)).drop("bits")
+    texts = benchmark.select(row_key("item_id", "text").alias("key"), utf8()).distinct()
+    items = settle(_seeds(texts, rule)).withColumnsRenamed({"key": "item", "around": "in_item"})
+    by_width = dict(items.groupBy("width").agg(F.count_distinct("item")).collect())
+    if n_unchecked := texts.count() - sum(by_width.values()):
+        warnings.warn(f"benchmark items without a word cannot be checked: {n_unchecked}", stacklevel=2)
+    candidates = _seeds(keyed_texts(docs), rule, _bitmap(items), set(by_width)).drop("bits", "width")
     # Hits are verified against distinct surroundings, so wording that many items share is compared once.
     hits = candidates.join(settle(items.select("seed", "in_item").distinct()), "seed")
     # In the same stage as the scan, verifying would double the Python workers that each executor keeps.
@@ -108,6 +142,9 @@ def with_contamination(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule
     Case and punctuation do not count, and long texts are read whole. Null and empty texts overlap nothing, and neither
     does an empty benchmark. Repeated documents get the same result, and repeated items count once. Ids may be null.
     Other columns are kept, unless they have the name of an added one.
+
+    Every item with a word is checked, so one that is just a common phrase marks all texts that use it. A warning says
+    how many items have no word.
     """
     summary = F.count("*").alias("n_items"), F.nullif(F.min("item.id"), F.lit(NO_ID)).alias("first_item_id")
     leaks = settle(benchmark_overlaps(docs, benchmark, rule).groupBy("key").agg(*summary))
@@ -115,15 +152,18 @@ def with_contamination(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule
     return marked.withColumns({"n_items": F.coalesce("n_items", F.lit(0)), "contaminated": F.isnotnull("n_items")})
 
 
-def _seeds(texts: DataFrame, rule: OverlapRule, bitmap: Broadcast | None = None) -> DataFrame:
+def _seeds(
+    texts: DataFrame, rule: OverlapRule, bitmap: Broadcast | None = None, widths: Collection[int] | None = None
+) -> DataFrame:
     def hash_seeds(batches: Batches) -> Batches:
         for batch in small_batches(batches):
-            for rows, seeds, around in rule.seeds(Words(batch["utf8"]), bitmap and bitmap.value):
+            for width, rows, seeds, around in rule.seeds(Words(batch["utf8"]), bitmap and bitmap.value, widths):
+                origins = {"key": batch["key"].take(rows), "width": np.full(len(rows), width, np.int32)}
                 hashes = {"seed": seeds.view(np.int64), "bits": _bits(seeds).view(np.int64)}
                 packed = binary_column(around, np.arange(len(rows) + 1) * around.shape[1])
-                yield pa.record_batch({"key": batch["key"].take(rows), **hashes, "around": packed})
+                yield pa.record_batch({**origins, **hashes, "around": packed})
 
-    return texts.mapInArrow(hash_seeds, f"key {KEY}, seed long, bits long, around binary")
+    return texts.mapInArrow(hash_seeds, f"key {KEY}, width int, seed long, bits long, around binary")
 
 
 def _bitmap(seeds: DataFrame) -> Broadcast:

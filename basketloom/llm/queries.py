@@ -80,7 +80,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document shares 13 words with a benchmark item, of which two may differ."""
+    """Whether each document shares 13 words with a benchmark item, of which two may differ, or quotes a shorter one."""
     docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return with_contamination(docs, benchmark).select("doc_id", "contaminated", "n_items", "first_item_id")
 

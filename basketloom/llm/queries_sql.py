@@ -57,9 +57,9 @@ leaks AS (
     SELECT d.id AS doc_id, i.id AS item_id FROM blocks d JOIN blocks i USING (shift, block)
     WHERE i.is_item AND NOT d.is_item AND len([1 FOR pair IN list_zip(d.words, i.words) IF pair[1] = pair[2]]) >= 11
     UNION
-    SELECT d.id, i.id FROM texts d JOIN texts i
-        ON contains(' ' || array_to_string(d.words, ' ') || ' ', ' ' || array_to_string(i.words, ' ') || ' ')
-    WHERE i.is_item AND NOT d.is_item AND len(i.words) BETWEEN 7 AND 12
+    SELECT d.id, i.id FROM windows d JOIN texts i ON len(d.words) >= len(i.words)
+    WHERE i.is_item AND NOT d.is_item AND len(i.words) BETWEEN 1 AND 12
+      AND len([1 FOR pair IN list_zip(d.words, i.words) IF pair[1] != pair[2]]) <= (len(i.words) >= 7)::INT
 )
 SELECT doc_id, count(item_id) > 0 AS contaminated, count(item_id) AS n_items, min(item_id) AS first_item_id
 FROM documents LEFT JOIN leaks USING (doc_id) GROUP BY doc_id"""

@@ -2,20 +2,22 @@ import random
 import re
 from itertools import combinations
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from basketloom.llm import decontamination, queries
+from basketloom.llm import decontamination, queries, queries_sql
 from basketloom.llm.corpus import read_corpus_table
 from basketloom.llm.decontamination import OverlapRule, with_contamination
-from tests.helpers import assert_rows
+from tests.helpers import assert_matches_sql, assert_rows
 from tests.llm.corpora import CLASHING, documents, odd_rows, prose, with_clashes, words
 
 ITEMS = "item_id long, text string"
 
 
 def overlaps(document: list[str], item: list[str]) -> bool:
-    width, allowed = (13, 2) if len(item) >= 13 else (len(item), 0)
-    return width >= 7 and any(
+    width, allowed = (13, 2) if len(item) >= 13 else (len(item), int(len(item) >= 7))
+    return width > 0 and any(
         sum(ours != theirs for ours, theirs in zip(document[at : at + width], item[start:])) <= allowed
         for at in range(len(document) - width + 1)
         for start in range(len(item) - width + 1)
@@ -30,6 +32,30 @@ def test_any_two_substitutions_are_tolerated_and_no_three(spark):
     assert_rows(marked.select("doc_id", "contaminated"), [(n, len(places) == 2) for n, places in enumerate(changes)])
 
 
+def test_short_items_are_found_unchanged_and_from_seven_words_with_one_replaced(spark, tmp_path):
+    items, texts, expected = {n: [f"w{n}x{at}" for at in range(n)] for n in range(1, 13)}, [], []
+    for length, item in items.items():
+        for places in (places for n in range(3) for places in combinations(range(length), n)):
+            edited, n = " ".join("other" if at in places else word for at, word in enumerate(item)), len(texts)
+            texts += [f"{prose(n % 3, n)} {edited} {prose(n % 4, -n)}", " ".join(item[1:])]
+            expected += [(n, length if len(places) <= (length >= 7) else None), (n + 1, None)]
+    tables = {
+        "documents": {"doc_id": range(len(texts)), "text": texts},
+        "benchmark": {"item_id": list(items), "text": [" ".join(item) for item in items.values()]},
+    }
+    for name, columns in tables.items():
+        pq.write_table(pa.table(columns), tmp_path / f"{name}.parquet")
+    marked = queries.benchmark_contamination(spark, str(tmp_path))
+    assert_rows(marked.select("doc_id", "first_item_id"), expected)
+    assert_matches_sql(marked, queries_sql.BENCHMARK_CONTAMINATION, str(tmp_path), list(tables))
+
+
+def test_items_without_a_word_are_reported(spark):
+    benchmark = spark.createDataFrame([(1, None), (2, "?!"), (2, "?!"), (3, "word")], ITEMS)
+    with pytest.warns(UserWarning, match="cannot be checked: 2"):
+        with_contamination(documents(spark, []), benchmark)
+
+
 @pytest.mark.parametrize("bitmap_cells", [2**21, 1])
 def test_overlaps_match_brute_force_even_when_the_bitmap_is_full(spark, monkeypatch, bitmap_cells):
     monkeypatch.setattr(decontamination, "_MOST_BITMAP_CELLS", bitmap_cells)
