@@ -3,7 +3,13 @@
 import time
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pytest
+
+from basketloom.functions import normal_equations
 from basketloom.operators import least_squares
+from tests.helpers import assert_rows, rows_of
 
 
 def ratings_and_start(spark, n_users, n_products, rank):
@@ -29,3 +35,20 @@ def test_the_iterations_of_a_fit_leave_no_systems_on_disk(spark):
     while shuffles_left() > 4 and time.monotonic() < deadline:
         time.sleep(0.1)
     assert shuffles_left() <= 4
+
+
+@pytest.mark.parametrize("n_held, n_shares", [(3, 3), (1, 21), (0, 30)])
+def test_a_task_sends_one_share_for_each_product_that_it_can_hold(monkeypatch, n_held, n_shares):
+    def shares():
+        return pa.Table.from_batches(sweep.product_shares(lots)).sort_by("key")
+
+    def solved(table):
+        return pa.Table.from_batches(sweep.products(table.to_batches()))
+
+    sweep = normal_equations.Sweep(pa.array([7, 8, 9]), np.array([[1, 0.5], [0.2, -1], [0.3, 0.4]]), 0.1)
+    lots = [pa.record_batch({"key": [n], "products": [[7, 8, 9]], "weights": [[n / 10, 0.5, 1.0]]}) for n in range(10)]
+    in_one_lot = rows_of(solved(shares()))
+    monkeypatch.setattr(normal_equations, "_USERS_AT_ONCE", 1)
+    monkeypatch.setattr(normal_equations, "_HELD_SHARE_BYTES", n_held * len(shares()["share"][0].as_py()))
+    assert sum(key != normal_equations.GRAM_KEY for key in shares()["key"].to_pylist()) == n_shares
+    assert_rows(solved(shares()), in_one_lot)
