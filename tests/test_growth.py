@@ -52,3 +52,13 @@ def test_a_task_sends_one_share_for_each_product_that_it_can_hold(monkeypatch, n
     monkeypatch.setattr(normal_equations, "_HELD_SHARE_BYTES", n_held * len(shares()["share"][0].as_py()))
     assert sum(key != normal_equations.GRAM_KEY for key in shares()["key"].to_pylist()) == n_shares
     assert_rows(solved(shares()), in_one_lot)
+
+
+def test_large_fits_divide_the_cores_and_find_the_same_vectors(spark, monkeypatch):
+    ratings, start = ratings_and_start(spark, 9000, 4, rank=2)
+    in_one_piece_each = least_squares.RatingMatrix(ratings, n_fits=20)
+    assert in_one_piece_each.fits_at_once == 4
+    monkeypatch.setattr(least_squares, "_RATINGS_PER_PIECE", 1000)
+    in_many_pieces = least_squares.RatingMatrix(ratings, n_fits=20)
+    for found, expected in zip(in_many_pieces.alternate(start, 2, 0.1), in_one_piece_each.alternate(start, 2, 0.1)):
+        assert_rows(found, rows_of(expected))
