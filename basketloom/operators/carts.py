@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from basketloom.functions.binding import pinned
 from basketloom.operators.joins import Lookup, hot_keys
-from basketloom.operators.partitions import checkpoint, ordered_slices
+from basketloom.operators.partitions import checkpoint, in_portions, ordered_slices
 
 _SLICE = ["cart_id", "slice"]
 _STEPS_PER_RUN = 32
+# A replay sorts its events several times within one task.
+_EVENTS_PER_TASK = 200_000
 
 
 def cart_actions(events: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -63,6 +65,7 @@ def cart_states(events: DataFrame, catalog: DataFrame) -> DataFrame:
     cart's next change adds, null if that change is no add.
     """
     quiet, busy = _split_busy_carts(cart_actions(events, catalog).where(F.col("action").isNotNull()))
+    quiet = in_portions(quiet, events.count() / _EVENTS_PER_TASK, "cart_id")
     changes = _changes(quiet.withColumn("is_carried", F.lit(False)))
     states = _states(changes)
     if busy is not None:

@@ -1,5 +1,7 @@
 """What a task holds, sends and leaves on disk stays bounded as the tables grow."""
 
+import random
+import re
 import time
 from pathlib import Path
 
@@ -8,8 +10,12 @@ import pyarrow as pa
 import pytest
 
 from basketloom.functions import normal_equations
-from basketloom.operators import least_squares
-from tests.helpers import assert_rows, rows_of
+from basketloom.operators import carts, least_squares
+from basketloom.operators.serving import ProductLists
+from basketloom.plans import serving
+from basketloom.plans.shop import Shop
+from tests.helpers import assert_rows, plan_of, rows_of
+from tests.shops import frame
 
 
 def ratings_and_start(spark, n_users, n_products, rank):
@@ -62,3 +68,37 @@ def test_large_fits_divide_the_cores_and_find_the_same_vectors(spark, monkeypatc
     in_many_pieces = least_squares.RatingMatrix(ratings, n_fits=20)
     for found, expected in zip(in_many_pieces.alternate(start, 2, 0.1), in_one_piece_each.alternate(start, 2, 0.1)):
         assert_rows(found, rows_of(expected))
+
+
+def test_more_cart_events_are_replayed_in_more_tasks(spark, small_shop, monkeypatch):
+    shop = Shop(spark, small_shop)
+    events = shop.table("cart_events")
+    expected = rows_of(carts.cart_states(events, shop.catalog))
+    monkeypatch.setattr(carts, "_EVENTS_PER_TASK", events.count() // 20)
+    states = carts.cart_states(events, shop.catalog)
+    assert states.rdd.getNumPartitions() >= 20
+    assert_rows(states, expected)
+
+
+@pytest.mark.parametrize("tie_decimals", [None, 9])
+def test_carts_get_the_same_answers_in_place_and_by_a_join(spark, strained, tie_decimals):
+    draws, scores = random.Random(1), [0, -0.5, 0.1, 0.2, 0.3, 0.3000000001, 0.2999999996, 1 / 3, 1e-12]
+    entries = [f'{{"product": "{product}", "score": {score}}}' for product in "abcdefgé" for score in scores]
+    lookup = [(slug, f"[{','.join(draws.choices(entries, k=6))}]") for slug in [*"abcdee", None]] + [("f", None)]
+    rows = [(n, draws.choices([*"abcdefgx", None], k=n % 6)) for n in range(300)] + [(300, None)]
+    in_place, joined = (
+        ProductLists(session.createDataFrame(lookup, "product_slug string, recommendations string")).answer(
+            frame(session, rows, "id int, cart array<string>"), 2, tie_decimals
+        )
+        for session in (spark, strained)
+    )
+    assert rows_of(in_place) == rows_of(joined)
+    assert not re.search("Exchange|Aggregate", plan_of(in_place))
+
+
+def regroups_list_entries(table):
+    return bool(re.search(r"Aggregate\(keys?=\[[^]]*\w#\d+L?, product#", plan_of(table)))
+
+
+def test_cart_changes_are_served_without_regrouping_list_entries(spark, small_shop):
+    assert not regroups_list_entries(serving.serve_cart_changes(spark, small_shop))
