@@ -110,3 +110,7 @@ def test_uptake_is_counted_without_regrouping_list_entries(spark, small_shop):
 
 def test_requests_are_served_without_regrouping_list_entries(spark, small_shop):
     assert not regroups_list_entries(serving.serve_requests(spark, small_shop))
+
+
+def test_coverage_is_counted_without_regrouping_list_entries(spark, small_shop):
+    assert not regroups_list_entries(serving.catalog_coverage(spark, small_shop))
