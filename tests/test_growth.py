@@ -114,3 +114,7 @@ def test_requests_are_served_without_regrouping_list_entries(spark, small_shop):
 
 def test_coverage_is_counted_without_regrouping_list_entries(spark, small_shop):
     assert not regroups_list_entries(serving.catalog_coverage(spark, small_shop))
+
+
+def test_cards_are_made_without_regrouping_list_entries(spark, small_shop):
+    assert not regroups_list_entries(serving.recommendation_cards(spark, small_shop))
