@@ -12,7 +12,7 @@ import pytest
 from basketloom.functions import normal_equations
 from basketloom.operators import carts, least_squares
 from basketloom.operators.serving import ProductLists
-from basketloom.plans import evaluation, serving
+from basketloom.plans import evaluation, serving, training
 from basketloom.plans.shop import Shop
 from tests.helpers import assert_rows, plan_of, rows_of
 from tests.shops import frame
@@ -122,3 +122,7 @@ def test_cards_are_made_without_regrouping_list_entries(spark, small_shop):
 
 def test_served_hits_are_counted_without_regrouping_list_entries(spark, small_shop):
     assert not regroups_list_entries(evaluation.served_hit_rate(spark, small_shop))
+
+
+def test_a_release_is_judged_without_regrouping_list_entries(spark, small_shop):
+    assert not regroups_list_entries(training.lookup_release_gate(spark, small_shop))
