@@ -10,10 +10,13 @@ import pyarrow as pa
 import pytest
 
 from basketloom.functions import normal_equations
+from basketloom.jobs import refresh
 from basketloom.operators import carts, least_squares
+from basketloom.operators.ratings import implicit_ratings
 from basketloom.operators.serving import ProductLists
 from basketloom.plans import evaluation, serving, training
 from basketloom.plans.shop import Shop
+from basketloom.sources.stores import FolderStore
 from tests.helpers import assert_rows, plan_of, rows_of
 from tests.shops import frame
 
@@ -126,3 +129,10 @@ def test_served_hits_are_counted_without_regrouping_list_entries(spark, small_sh
 
 def test_a_release_is_judged_without_regrouping_list_entries(spark, small_shop):
     assert not regroups_list_entries(training.lookup_release_gate(spark, small_shop))
+
+
+def test_a_load_of_most_users_leaves_one_version_of_each_rating(spark, diner_baskets, tmp_path):
+    tables = FolderStore(spark, str(tmp_path))
+    for load in ("first", "second", "first", "second"):
+        refresh.merge_ratings(tables, diner_baskets, load)
+    assert_rows(tables.read("merged_ratings"), rows_of(implicit_ratings(diner_baskets.union(diner_baskets))))
