@@ -11,13 +11,13 @@ import pytest
 
 from basketloom.functions import normal_equations
 from basketloom.jobs import refresh
-from basketloom.operators import carts, least_squares
+from basketloom.operators import carts, least_squares, rule_evaluation
 from basketloom.operators.ratings import implicit_ratings
 from basketloom.operators.serving import ProductLists
-from basketloom.plans import evaluation, serving, training
+from basketloom.plans import evaluation, evaluation_sql, serving, training
 from basketloom.plans.shop import Shop
 from basketloom.sources.stores import FolderStore
-from tests.helpers import assert_rows, plan_of, rows_of
+from tests.helpers import assert_matches_sql, assert_rows, plan_of, rows_of
 from tests.shops import frame
 
 
@@ -136,3 +136,14 @@ def test_a_load_of_most_users_leaves_one_version_of_each_rating(spark, diner_bas
     for load in ("first", "second", "first", "second"):
         refresh.merge_ratings(tables, diner_baskets, load)
     assert_rows(tables.read("merged_ratings"), rows_of(implicit_ratings(diner_baskets.union(diner_baskets))))
+
+
+def scoring_tasks(table):
+    return max(map(int, re.findall(r"hashpartitioning\(order_id[^)]*, (\d+)\)", plan_of(table))))
+
+
+def test_a_sweep_over_more_carts_is_scored_in_more_tasks(spark, small_shop, monkeypatch):
+    monkeypatch.setattr(rule_evaluation, "_CARTS_PER_TASK", 200)
+    report = evaluation.tune_rule_thresholds(spark, small_shop)
+    assert scoring_tasks(report) > 12
+    assert_matches_sql(report, evaluation_sql.HIT_RATE_BY_THRESHOLD, small_shop)
