@@ -147,3 +147,10 @@ def test_a_sweep_over_more_carts_is_scored_in_more_tasks(spark, small_shop, monk
     report = evaluation.tune_rule_thresholds(spark, small_shop)
     assert scoring_tasks(report) > 12
     assert_matches_sql(report, evaluation_sql.HIT_RATE_BY_THRESHOLD, small_shop)
+
+
+def test_a_backtest_over_more_carts_is_scored_in_more_tasks(spark, small_shop, monkeypatch):
+    monkeypatch.setattr(rule_evaluation, "_CARTS_PER_TASK", 120)
+    report = evaluation.monthly_backtest(spark, small_shop)
+    assert scoring_tasks(report) > 12
+    assert_matches_sql(report, evaluation_sql.HIT_RATE_BY_MONTH, small_shop)
