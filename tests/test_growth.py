@@ -154,3 +154,7 @@ def test_a_backtest_over_more_carts_is_scored_in_more_tasks(spark, small_shop, m
     report = evaluation.monthly_backtest(spark, small_shop)
     assert scoring_tasks(report) > 12
     assert_matches_sql(report, evaluation_sql.HIT_RATE_BY_MONTH, small_shop)
+
+
+def test_a_fallback_is_weighed_with_one_shuffle_of_its_cases(spark, small_shop):
+    assert plan_of(evaluation.hybrid_fallback_hit_rate(spark, small_shop)).count("Exchange hashpartitioning") == 1
