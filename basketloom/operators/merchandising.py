@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from basketloom.functions import vectors
 from basketloom.functions.binding import pinned
 from basketloom.functions.hashing import draw_below
+from basketloom.operators.joins import Lookup
 from basketloom.operators.partitions import checkpoint
 from basketloom.operators.ranking import top_per_group
-from basketloom.operators.ratings import user_item_counts
+from basketloom.operators.ratings import dense_ids, user_item_counts
 from basketloom.operators.vector_search import top_products
 
 _TIE_DECIMALS = 9
@@ -37,7 +38,7 @@ def product_audiences(users: DataFrame, products: DataFrame, baskets: DataFrame,
     """``(product_slug, rank, user_id, score)``: the ``k`` best-scoring users who have never bought each product.
 
     Users and products meet in tiles of bounded size, and each tile passes on only its own best. Ties go to the
-    smaller user.
+    smaller user. Purchases would be most of a tile, so they travel as product numbers rather than as slugs.
     """
 
     def best_of_tile(band: pa.Table, block: pa.Table) -> pa.Table:
@@ -45,19 +46,22 @@ def product_audiences(users: DataFrame, products: DataFrame, baskets: DataFrame,
             return pa.table({})
         band, slugs = band.sort_by("user_id"), block["product_slug"].combine_chunks()
         bought = band["bought"].combine_chunks()
-        barred = pc.add(pc.multiply(pc.index_in(bought.flatten(), slugs), len(band)), pc.list_parent_indices(bought))
+        places = pc.index_in(bought.flatten(), block["item_id"].combine_chunks())
+        barred = pc.add(pc.multiply(places, len(band)), pc.list_parent_indices(bought))
         matrices = (vectors.to_matrix(side["features"]) for side in (block, band))
         found = vectors.best_matches(*matrices, k, barred=np.sort(barred.drop_null().to_numpy()))
         rows, columns, scores = vectors.keep_best(found, k)
         return pa.table({"product_slug": slugs.take(rows), "user_id": band["user_id"].take(columns), "score": scores})
 
     products = checkpoint(products.select("product_slug", "features"))
+    numbers = Lookup(dense_ids(products, "product_slug", "item_id"), "product_slug")
     bands, blocks = users.count() // _USERS_PER_TILE + 1, products.count() // _PRODUCTS_PER_TILE + 1
-    histories = user_item_counts(baskets).groupBy("user_id").agg(F.collect_list("product_slug").alias("bought"))
+    purchases = numbers.join(user_item_counts(baskets))
+    histories = purchases.groupBy("user_id").agg(F.collect_list("item_id").alias("bought"))
     user_tiles = users.select("user_id", "features").join(histories, "user_id", "left").withColumns(
         {"band": draw_below(bands, "user_id"), "block": F.expr(f"explode(sequence(0L, {blocks - 1}))")}
     )
-    product_tiles = products.withColumns(
+    product_tiles = numbers.join(products, "left").withColumns(
         {"band": F.expr(f"explode(sequence(0L, {bands - 1}))"), "block": draw_below(blocks, "product_slug")}
     )
     tiles = user_tiles.groupBy("band", "block").cogroup(product_tiles.groupBy("band", "block"))

@@ -14,7 +14,7 @@ from basketloom.jobs import refresh
 from basketloom.operators import carts, least_squares, rule_evaluation
 from basketloom.operators.ratings import implicit_ratings
 from basketloom.operators.serving import ProductLists
-from basketloom.plans import evaluation, evaluation_sql, serving, training
+from basketloom.plans import evaluation, evaluation_sql, factors, serving, training
 from basketloom.plans.shop import Shop
 from basketloom.sources.stores import FolderStore
 from tests.helpers import assert_matches_sql, assert_rows, plan_of, rows_of
@@ -158,3 +158,7 @@ def test_a_backtest_over_more_carts_is_scored_in_more_tasks(spark, small_shop, m
 
 def test_a_fallback_is_weighed_with_one_shuffle_of_its_cases(spark, small_shop):
     assert plan_of(evaluation.hybrid_fallback_hit_rate(spark, small_shop)).count("Exchange hashpartitioning") == 1
+
+
+def test_purchases_reach_the_tiles_of_an_audience_as_numbers(spark, small_shop):
+    assert set(re.findall(r"collect_list\((\w+)", plan_of(factors.product_audiences(spark, small_shop)))) == {"item_id"}
