@@ -90,6 +90,20 @@ def test_pruning_keeps_pairs_at_the_threshold_and_drops_distant_ones():
     assert matches.mean() == pytest.approx(128, abs=1) and matches.var() == pytest.approx(25.6, rel=0.25)
 
 
+def test_a_tile_of_near_copies_reports_whole_homes_rather_than_their_nodes():
+    search, numbers = JaccardSearch(), np.arange(400)
+    place = {name: numbers * 0 for name in ("band", "bucket", "block", "tile")}
+    tile = pa.record_batch({"node": numbers, "home": numbers % 4, "signature": [bytes(search.n_values)] * 400, **place})
+    reports = pa.Table.from_batches(search.screen([tile]))
+    assert_rows(reports.select(["home", "other_home"]), [(home, other) for home in range(4) for other in range(4)])
+
+
+def test_homes_that_visit_as_a_whole_keep_every_link(spark):
+    rows = [(n, f"{prose(60, 1)} {prose(1 + n % 12, 100 + n)}") for n in range(240)]
+    found = with_near_duplicate_classes(documents(spark, rows), JaccardSearch(block_rows=80))
+    assert_rows(found.select("doc_id", "n_links", "class_id", "kept"), text_classes(rows))
+
+
 def test_odd_and_very_long_texts(spark):
     long_text = prose(100_000, 1)
     docs = documents(spark, [*odd_rows(), (1, long_text), (2, long_text + " end"), (3, prose(50_000, 1))])
