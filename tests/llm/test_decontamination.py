@@ -9,7 +9,7 @@ import pytest
 from basketloom.llm import decontamination, queries, queries_sql
 from basketloom.llm.corpus import read_corpus_table
 from basketloom.llm.decontamination import OverlapRule, with_contamination
-from tests.helpers import assert_matches_sql, assert_rows
+from tests.helpers import assert_matches_sql, assert_rows, plan_of
 from tests.llm.corpora import CLASHING, documents, odd_rows, prose, with_clashes, words
 
 ITEMS = "item_id long, text string"
@@ -99,3 +99,9 @@ def test_empty_tables_overlap_nothing(spark):
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss an overlap"):
         OverlapRule(masks=("1111101",))
+
+
+def test_no_task_needs_one_worker_to_scan_and_another_to_verify(spark):
+    docs, items = documents(spark, [(1, prose(40, 1))]), spark.createDataFrame([(1, prose(20, 1))], ITEMS)
+    plan = plan_of(decontamination.benchmark_overlaps(docs, items))
+    assert "Exchange" in plan[plan.index("ArrowEvalPython") : plan.index("MapInArrow")]

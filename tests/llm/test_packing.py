@@ -1,6 +1,7 @@
 import os
 import random
 import struct
+import uuid
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate
@@ -108,3 +109,14 @@ def test_an_empty_table_packs_into_nothing_and_bad_lengths_are_refused(spark):
     assert pack_pieces(token_pieces(documents(spark, []), queries.tokenizer_path())).collect() == []
     with pytest.raises(ValueError, match="3 pieces"):
         pack_pieces(spark.createDataFrame([(None,), (0,), (11,), (5,)], "length int"), 10)
+
+
+def test_a_worker_loads_one_tokenizer_for_all_its_tasks(spark, tmp_path, monkeypatch):
+    def note_load(loaded: Tokenizer) -> bool:
+        (tmp_path / f"{os.getpid()}-{vars(loaded).setdefault('load', uuid.uuid4().hex)}").touch()
+        return True
+
+    monkeypatch.setattr(WordEncoder, "suits", staticmethod(note_load))
+    docs = spark.range(60, numPartitions=60).selectExpr("id doc_id", "'some words' text")
+    assert len(token_pieces(docs, queries.tokenizer_path()).collect()) == 60
+    assert set(Counter(note.name.split("-")[0] for note in tmp_path.iterdir()).values()) == {1}
