@@ -99,13 +99,14 @@ def test_carts_get_the_same_answers_in_place_and_by_a_join(spark, strained, tie_
     assert not re.search("Exchange|Aggregate", plan_of(in_place))
 
 
-def test_more_carts_are_summed_by_a_join_in_more_tasks(either_session, monkeypatch):
-    # No decimal holds the first score, so even a small lookup is joined.
-    lookup = [("a", '[{"product": "b", "score": 1e30}, {"product": "c", "score": 0.5}]')]
-    lists = ProductLists(frame(either_session, lookup, "live_product_lists"))
+@pytest.mark.parametrize("session, score, shuffles", [("strained", 0.7, 1), ("strained", 1e30, 2), ("spark", 1e30, 2)])
+def test_more_carts_are_summed_by_a_join_in_more_tasks(request, monkeypatch, session, score, shuffles):
+    spark = request.getfixturevalue(session)
+    lookup = [("a", f'[{{"product": "b", "score": {score}}}, {{"product": "c", "score": 0.5}}]')]
+    lists = ProductLists(frame(spark, lookup, "live_product_lists"))
     monkeypatch.setattr("basketloom.operators.serving._ENTRIES_PER_TASK", 15)
-    answers = lists.answer(either_session.range(100).selectExpr("id", "array('a') cart"))
-    assert plan_of(answers).count("hashpartitioning(id") == 1
+    answers = lists.answer(spark.range(100).selectExpr("id", "array('a') cart"))
+    assert plan_of(answers).count("hashpartitioning(id") == shuffles
     assert answers.rdd.getNumPartitions() >= 20
     assert_rows(answers.select("id", "answer.product"), [(n, ["b", "c"]) for n in range(100)])
 
