@@ -12,7 +12,7 @@ import pytest
 from basketloom.functions import normal_equations
 from basketloom.jobs import refresh
 from basketloom.operators import carts, least_squares, rule_evaluation
-from basketloom.operators.ratings import implicit_ratings
+from basketloom.operators.ratings import encode_ratings, implicit_ratings
 from basketloom.operators.serving import ProductLists
 from basketloom.plans import evaluation, evaluation_sql, factors, serving, training
 from basketloom.plans.shop import Shop
@@ -143,6 +143,11 @@ def test_a_release_is_judged_without_regrouping_list_entries(spark, small_shop):
     assert not regroups_list_entries(training.lookup_release_gate(spark, small_shop))
 
 
+def test_products_are_numbered_before_ratings_are_shuffled_by_user(diner_baskets):
+    after_the_shuffle, before_it = plan_of(encode_ratings(diner_baskets).ratings).split("hashpartitioning(user_id", 1)
+    assert "product_slug" in before_it and "product_slug" not in after_the_shuffle
+
+
 def test_a_load_of_most_users_leaves_one_version_of_each_rating(spark, diner_baskets, tmp_path):
     tables = FolderStore(spark, str(tmp_path))
     for load in ("first", "second", "first", "second"):
