@@ -11,12 +11,13 @@ import pytest
 
 from basketloom.functions import normal_equations
 from basketloom.jobs import refresh
-from basketloom.operators import carts, least_squares, rule_evaluation
+from basketloom.operators import carts, cleaning, least_squares, rule_evaluation
 from basketloom.operators.ratings import encode_ratings, implicit_ratings
 from basketloom.operators.serving import ProductLists
 from basketloom.plans import evaluation, evaluation_sql, factors, serving, training
 from basketloom.plans.shop import Shop
 from basketloom.sources.stores import FolderStore
+from tests import brute_force
 from tests.helpers import assert_matches_sql, assert_rows, plan_of, rows_of
 from tests.shops import frame
 
@@ -73,6 +74,52 @@ def test_large_fits_divide_the_cores_and_find_the_same_vectors(spark, monkeypatc
         assert_rows(found, rows_of(expected))
 
 
+@pytest.mark.parametrize("weights", [[1e-6, 0.3, 1, 40], [0, 0.3]])
+def test_many_users_are_solved_in_step_and_match_a_dense_iteration(monkeypatch, weights):
+    def counting_solve(systems, sides):
+        one_by_one.append(len(systems))
+        return solve(systems, sides)
+
+    draws, solve, one_by_one = np.random.default_rng(1), np.linalg.solve, []
+    start = draws.normal(size=(30, 8))
+    rated = [draws.choice(12, length, replace=False) for length in [1, 3, 7, 8, 11] * 300] + [np.arange(30)]
+    own = [draws.choice(weights, len(products)) for products in rated]
+    # The dense solver reads a weight of zero as no rating.
+    ratings = {(user, key): max(w, 1e-300) for user, row in enumerate(zip(rated, own)) for key, w in zip(*row)}
+    users = brute_force.solve_side(ratings, dict(enumerate(start)))
+    products = brute_force.solve_side(brute_force.flipped(ratings), users)
+
+    monkeypatch.setattr(np.linalg, "solve", counting_solve)
+    sweep = normal_equations.Sweep(pa.array(range(30)), start, 0.1)
+    lots = [pa.record_batch({"key": range(len(rated)), "products": rated, "weights": own})]
+    assert_rows(pa.Table.from_batches(sweep.users(lots)), [(key, vector.tolist()) for key, vector in users.items()])
+    assert sum(one_by_one) == 1
+    monkeypatch.setattr(normal_equations, "_NUMBERS_IN_CACHE", 100)
+    shares = pa.Table.from_batches(sweep.product_shares(lots)).sort_by("key").to_batches()
+    assert_rows(pa.Table.from_batches(sweep.products(shares)), [(key, row.tolist()) for key, row in products.items()])
+
+
+def test_a_panel_gets_the_vectors_of_the_whole_fit(either_session):
+    ratings, start = ratings_and_start(either_session, 60, 12, rank=3)
+    matrix = least_squares.RatingMatrix(ratings)
+    panel = matrix.panel(frame(either_session, [(3,), (3,), (41,), (999,), (None,)], "user_id long"))
+    (everyone, expected), (users, products) = (matrix.alternate(start, 2, 0.1, among) for among in (None, panel))
+    assert users.count() == 2
+    assert_rows(users, rows_of(everyone.where("user_id in (3, 41)")))
+    assert_rows(products, rows_of(expected))
+
+
+def test_the_vectors_of_a_panel_are_neither_joined_nor_shuffled(spark):
+    ratings, start = ratings_and_start(spark, 60, 12, rank=3)
+    matrix = least_squares.RatingMatrix(ratings)
+    users, _ = matrix.alternate(start, 1, 0.1, matrix.panel(ratings.where("user_id < 20")))
+    assert not re.search("Exchange|Join", plan_of(users))
+
+
+def test_tickets_are_mapped_to_slugs_with_one_shuffle(diner_orders, diner_catalog):
+    assert plan_of(cleaning.map_to_slugs(diner_orders, diner_catalog)).count("Exchange hashpartitioning") == 1
+
+
 def test_more_cart_events_are_replayed_in_more_tasks(spark, small_shop, monkeypatch):
     shop = Shop(spark, small_shop)
     events = shop.table("cart_events")
